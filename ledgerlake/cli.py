@@ -1,0 +1,265 @@
+"""The command line, for a scheduler or a person: ``python -m ledgerlake --method <job> ...``.
+
+All arguments are checked before a Spark session is started.
+"""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerlake import named_queries
+from ledgerlake.jobs import file_loads, interval_loads, maintenance, upserts, writes
+from ledgerlake.plans.intervals import DEFAULT_INTERVAL, TimeWindow, parse_time
+from ledgerlake.schema import TRANSACTIONS_SCHEMA
+from ledgerlake.session import build_session
+from ledgerlake.sources.feed import Feed
+from ledgerlake.sources.rejects import REJECTS_SCHEMA
+from ledgerlake.streaming import ingest
+from ledgerlake.streaming.runner import Run
+from ledgerlake.tables import CatalogTable, Partitioning, Table, VersionedTable
+
+
+class Invocation:
+    """One call of the command line: its arguments, and the sources and tables that they name."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace):
+        self.spark = spark
+        self.args = args
+
+    def window(self) -> TimeWindow:
+        return TimeWindow(self.args.fetch_start, self.args.fetch_end)
+
+    def source(self) -> DataFrame:
+        return self.spark.read.parquet(self.args.source)
+
+    def feed(self) -> Feed:
+        return Feed(self.source())
+
+    def table(
+        self, schema: StructType = TRANSACTIONS_SCHEMA, partitioning: Partitioning | None = None
+    ) -> Table:
+        return self._open(self.args.table, schema, partitioning or Partitioning.by_steps())
+
+    def quarantine(self) -> Table:
+        return self._open(self.args.quarantine, REJECTS_SCHEMA, Partitioning.by_day("received_ts"))
+
+    def deliver(self, result: DataFrame) -> None:
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            result.show(truncate=False)
+
+    def _open(self, target: str, schema: StructType, partitioning: Partitioning) -> Table:
+        if not _is_path(target):
+            return CatalogTable.create(self.spark, target, schema, table_format=self.args.format)
+        if VersionedTable.exists(self.spark, target):
+            return VersionedTable(self.spark, target)
+        return VersionedTable.create(self.spark, target, schema, partitioning)
+
+
+class Method(NamedTuple):
+    """A job, the arguments that it needs, and those of them that must name a versioned table."""
+
+    run: Callable[[Invocation], object]
+    needs: Sequence[str]
+    versioned: Sequence[str]
+
+
+METHODS: dict[str, Method] = {}
+_WINDOW = ("fetch_start", "fetch_end")
+
+
+def _method(*needs: str, versioned: Sequence[str] = ()):
+    def register(run: Callable[[Invocation], object]):
+        METHODS[run.__name__] = Method(run, (*needs, *versioned), versioned)
+        return run
+
+    return register
+
+
+@_method()
+def reset_schema(call: Invocation) -> None:
+    """Drop --schema with all its tables and create an empty transactions table."""
+    maintenance.reset_schema(call.spark, call.args.schema, call.args.output, call.args.format)
+
+
+@_method("source", "quarantine", *_WINDOW)
+def load_transactions(call: Invocation) -> None:
+    """Append a folder of CSV files."""
+    file_loads.load_transactions(call.args.source, call.table(), call.quarantine(), call.window())
+
+
+@_method("source", "quarantine", *_WINDOW)
+def load_intervals(call: Invocation) -> None:
+    """Backfill a window of the feed, interval by interval."""
+    table = call.table(interval_loads.INTERVALS_SCHEMA, Partitioning.by_day("interval_start"))
+    interval_loads.load_intervals(
+        call.feed(), table, call.quarantine(), call.window(), call.args.interval
+    )
+
+
+@_method("source", "request_id", "trigger_utc")
+def load_last_hours(call: Invocation) -> None:
+    """Load the four hours of the feed before a trigger."""
+    table = call.table(interval_loads.RUNS_SCHEMA, Partitioning.by_day("window_start"))
+    interval_loads.load_last_hours(call.feed(), table, call.args.request_id, call.args.trigger_utc)
+
+
+@_method("source", "attempts", "quarantine", "first_step_at", *_WINDOW, versioned=["table"])
+def resume_load(call: Invocation) -> None:
+    """Finish a stopped load of a window."""
+    interval_loads.resume_load(
+        call.feed(),
+        call.spark.read.parquet(call.args.attempts),
+        call.table(),
+        call.quarantine(),
+        call.window(),
+        call.args.first_step_at,
+        call.args.interval,
+    )
+
+
+@_method("source", "first_step_at", *_WINDOW)
+def reload_window(call: Invocation) -> None:
+    """Make the steps of a window mirror the feed again."""
+    interval_loads.reload_steps(call.feed(), call.table(), [call.window()], call.args.first_step_at)
+
+
+@_method("source", "first_step_at", "fetch_end")
+def load_newer_steps(call: Invocation) -> None:
+    """Append the feed's steps after the table's last, up to --fetch_end."""
+    start, end = call.args.first_step_at, call.args.fetch_end
+    _, last_step = TimeWindow(start, end).steps(start)
+    interval_loads.load_newer_steps(call.feed(), call.table(), last_step, load_time=end)
+
+
+@_method("source", "quarantine")
+def upsert_feed(call: Invocation) -> None:
+    """Merge the feed, the last record of each key winning."""
+    upserts.upsert_feed(call.feed(), call.table(), call.quarantine())
+
+
+@_method("source")
+def append(call: Invocation) -> None:
+    """Append the distinct records of a Parquet source."""
+    writes.append_records(call.table(), call.source().drop(*call.args.ignore_columns))
+
+
+@_method("source")
+def merge(call: Invocation) -> None:
+    """Merge the records of a Parquet source."""
+    args, records = call.args, call.source().drop(*call.args.ignore_columns)
+    writes.merge_records(call.table(), records, args.merge_columns, args.set_columns, args.order_by)
+
+
+@_method()
+def compact(call: Invocation) -> None:
+    """Rewrite the table without repeated records."""
+    maintenance.compact(call.table())
+
+
+@_method(versioned=["table"])
+def rollback(call: Invocation) -> None:
+    """Return the table to --version, by default the previous one."""
+    VersionedTable(call.spark, call.args.table).rollback(call.args.version)
+
+
+@_method("source", "checkpoint", versioned=["table", "quarantine"])
+def watch_files(call: Invocation) -> None:
+    """Load each CSV file of a folder once, as a stream."""
+    table = call.table(ingest.FILE_RECORDS_SCHEMA, ingest.FILE_RECORDS_PARTITIONING)
+    run = Run(call.args.checkpoint, call.args.every)
+    ingest.ingest_files(call.args.source, table, call.quarantine(), run).awaitTermination()
+
+
+@_method("statement")
+def sql(call: Invocation) -> None:
+    """Run an SQL statement. A versioned --table goes by the name transactions in it."""
+    if _is_path(call.args.table):
+        VersionedTable(call.spark, call.args.table).read().createOrReplaceTempView("transactions")
+    call.deliver(call.spark.sql(call.args.statement))
+
+
+@_method("name", "source")
+def query(call: Invocation) -> None:
+    """Run the query --name on the data folder --source."""
+    call.deliver(named_queries.by_name()[call.args.name](call.spark, call.args.source))
+
+
+def _is_path(target: str) -> bool:
+    return "/" in target
+
+
+def _minutes(text: str) -> timedelta:
+    if int(text) <= 0:
+        raise argparse.ArgumentTypeError("must be above zero")
+    return timedelta(minutes=int(text))
+
+
+def _parser() -> argparse.ArgumentParser:
+    methods = "\n".join(f"  {name:<18} {method.run.__doc__}" for name, method in METHODS.items())
+    parser = argparse.ArgumentParser(
+        prog="ledgerlake",
+        epilog=f"methods:\n{methods}\n\nTimes are written as YYYY-MM-DDTHH:MM:SS.",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    add = parser.add_argument
+    add("--method", required=True, choices=METHODS, metavar="METHOD", help="the job; see below")
+
+    add = parser.add_argument_group("input and output").add_argument
+    add("--source", help="the file or folder to read")
+    add(
+        "--table",
+        default=f"{maintenance.MONITOR_SCHEMA}.transactions",
+        help="a catalog name, or the path of a versioned table; created if missing",
+    )
+    add("--quarantine", help="the table for rejects, given like --table")
+    add("--format", default="parquet", help="of new catalog tables: parquet, iceberg or delta")
+    add("--schema", default=maintenance.MONITOR_SCHEMA, help="the schema to reset")
+    add("--output", help="a new folder for the result; without one, its first rows are shown")
+
+    add = parser.add_argument_group("time").add_argument
+    add("--fetch_start", type=parse_time, help="start of the window, in local time")
+    add("--fetch_end", type=parse_time, help="end of the window, which it excludes")
+    add("--interval_minutes", dest="interval", type=_minutes, default=DEFAULT_INTERVAL)
+    add("--first_step_at", type=parse_time, help="when step 1 starts")
+    add("--trigger_utc", type=parse_time, help="when the scheduled run was triggered")
+    add("--request_id", type=int, help="the scheduled run; give a retry the same one")
+    add("--attempts", help="the Parquet log of earlier attempts")
+
+    add = parser.add_argument_group("appending and merging").add_argument
+    add("--merge_columns", nargs="+", help="the key; by default all columns")
+    add("--set_columns", nargs="+", default=(), help="what matched rows take from their record")
+    add("--order_by", nargs="+", default=(), help="the last record of a key in this order counts")
+    add("--ignore_columns", nargs="+", default=(), help="source columns to leave out")
+    add("--version", type=int, help="the table version to return to")
+
+    add = parser.add_argument_group("streams and queries").add_argument
+    add("--checkpoint", help="the folder in which a stream keeps its place")
+    add("--every", help="keep the stream running, with a batch every, say, '1 minute'")
+    add("--statement", help="the SQL to run")
+    add("--name", choices=named_queries.by_name(), metavar="NAME", help="the query to run")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name. Bad arguments end the process with status 2."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    method = METHODS[args.method]
+    if missing := [f"--{name}" for name in method.needs if getattr(args, name) is None]:
+        parser.error(f"{args.method} needs {', '.join(missing)}")
+    if names := [f"--{name}" for name in method.versioned if not _is_path(getattr(args, name))]:
+        parser.error(f"{args.method} needs the path of a versioned table as {', '.join(names)}")
+    method.run(Invocation(spark or build_session(), args))
+
+
+def configure_logging() -> None:
+    """Show the jobs' counts and warnings on standard error."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)

@@ -1,0 +1,56 @@
+"""Rules that spread the rows of a versioned table over folders."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.names import quoted
+from ledgerlake.functions.wall_clock import STEPS_PER_DAY
+
+# Partition numbers wrap around here, so that stray values can't make folders without end.
+MAX_PARTITIONS = 4096
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """An integer SQL expression over one column. Rows with the same number share a folder.
+
+    A merge whose key includes the column reads and rewrites only the partitions of its source.
+    """
+
+    column: str | None = None
+    expression: str = "0"
+
+    @classmethod
+    def by_steps(cls, n_steps: int = STEPS_PER_DAY) -> Self:
+        """Runs of consecutive hourly steps, by default days."""
+        return cls("step", f"(step - 1L) div {int(n_steps)}")
+
+    @classmethod
+    def by_day(cls, column: str) -> Self:
+        """The calendar day of a time."""
+        return cls(column, f"unix_date(date({quoted(column)}))")
+
+    @classmethod
+    def by_hash(cls, column: str, n_partitions: int) -> Self:
+        """An even spread, for keys that have nothing to do with time."""
+        return cls(column, f"pmod(xxhash64({quoted(column)}), {int(n_partitions)})")
+
+    def number(self) -> Column:
+        """The partition of a row; -1 where the expression is null."""
+        return F.expr(self._number_sql)
+
+    def among(self, numbers: Iterable[int]) -> Column:
+        """Whether a row belongs to one of the partitions."""
+        return F.expr(f"{self._number_sql} IN ({', '.join(map(str, numbers))})")
+
+    def numbers(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows belong to: at most ``MAX_PARTITIONS``, and one for null."""
+        return {number for (number,) in rows.select(self.number()).distinct().collect()}
+
+    @property
+    def _number_sql(self) -> str:
+        return f"int(coalesce(pmod({self.expression}, {MAX_PARTITIONS}), -1))"
