@@ -38,13 +38,19 @@ class Conversion(NamedTuple):
 
 def to_string(text: Column) -> Column:
     """The text without surrounding white space. Blank text becomes empty, not null."""
+    # Text that begins and ends with a visible ASCII character, as most does, needs no search.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(_strip(text))
+
+
+def _strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def to_integer(text: Column) -> Column:
     """Optionally signed ASCII digits as a 32-bit integer."""
     return F.when(text.rlike(r"\A[0-9]{1,9}+\z"), text.cast("int")).when(
-        text.rlike(rf"\A{_PADDING}{_INTEGER}{_PADDING}\z"), to_string(text).try_cast("int")
+        text.rlike(rf"\A{_PADDING}{_INTEGER}{_PADDING}\z"), _strip(text).try_cast("int")
     )
 
 
@@ -71,7 +77,7 @@ def to_flag(text: Column) -> Column:
 
 def _number(text: Column) -> Column:
     """The value of text that is known to be a number. The cast fails only on a NaN with a sign."""
-    return F.coalesce(to_string(text).try_cast("double"), F.lit(float("nan")))
+    return F.coalesce(_strip(text).try_cast("double"), F.lit(float("nan")))
 
 
 def round_decimal(number: Column, digits: int = MONEY_DIGITS) -> Column:

@@ -176,10 +176,9 @@ def _check_headers(lines: DataFrame) -> DataFrame:
 
 def _with_raw_fields(lines: DataFrame) -> DataFrame:
     """Add the required columns as text. They are null where empty, and on unusable lines."""
-    return lines.selectExpr(
-        "*",
-        *(
-            f"nullif(get(fields, IF(is_usable, positions[{index}] - 1, NULL)), '') AS {name}"
-            for index, name in enumerate(REQUIRED_COLUMNS)
-        ),
+    texts = (
+        f"nullif(get(fields, IF(is_usable, positions[{index}] - 1, NULL)), '') AS {name}"
+        for index, name in enumerate(REQUIRED_COLUMNS)
     )
+    raw = F.expr(f"struct({', '.join(texts)})")
+    return with_column_once(lines, "raw", raw).select(*lines.columns, "raw.*")
