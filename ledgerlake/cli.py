@@ -46,7 +46,7 @@ class Invocation:
         return self._open(self.args.table, schema, partitioning or Partitioning.by_steps())
 
     def quarantine(self) -> Table:
-        return self._open(self.args.quarantine, REJECTS_SCHEMA, Partitioning.by_day("received_ts"))
+        return self._open(self.args.quarantine, REJECTS_SCHEMA, Partitioning.by_week("received_ts"))
 
     def deliver(self, result: DataFrame) -> None:
         if self.args.output:
@@ -97,7 +97,7 @@ def load_transactions(call: Invocation) -> None:
 @_method("source", "quarantine", *_WINDOW)
 def load_intervals(call: Invocation) -> None:
     """Backfill a window of the feed, interval by interval."""
-    table = call.table(interval_loads.INTERVALS_SCHEMA, Partitioning.by_day("interval_start"))
+    table = call.table(interval_loads.INTERVALS_SCHEMA, Partitioning.by_days("interval_start"))
     interval_loads.load_intervals(
         call.feed(), table, call.quarantine(), call.window(), call.args.interval
     )
@@ -106,7 +106,7 @@ def load_intervals(call: Invocation) -> None:
 @_method("source", "request_id", "trigger_utc")
 def load_last_hours(call: Invocation) -> None:
     """Load the four hours of the feed before a trigger."""
-    table = call.table(interval_loads.RUNS_SCHEMA, Partitioning.by_day("window_start"))
+    table = call.table(interval_loads.RUNS_SCHEMA, Partitioning.by_days("window_start"))
     interval_loads.load_last_hours(call.feed(), table, call.args.request_id, call.args.trigger_utc)
 
 
@@ -134,7 +134,7 @@ def reload_window(call: Invocation) -> None:
 def load_newer_steps(call: Invocation) -> None:
     """Append the feed's steps after the table's last, up to --fetch_end."""
     start, end = call.args.first_step_at, call.args.fetch_end
-    _, last_step = TimeWindow(start, end).steps(start)
+    last_step = len(TimeWindow(start, end).steps(start))
     interval_loads.load_newer_steps(call.feed(), call.table(), last_step, load_time=end)
 
 
@@ -172,7 +172,7 @@ def rollback(call: Invocation) -> None:
 @_method("source", "checkpoint", versioned=["table", "quarantine"])
 def watch_files(call: Invocation) -> None:
     """Load each CSV file of a folder once, as a stream."""
-    table = call.table(ingest.FILE_RECORDS_SCHEMA, ingest.FILE_RECORDS_PARTITIONING)
+    table = call.table(ingest.FILE_RECORDS_SCHEMA)
     run = Run(call.args.checkpoint, call.args.every)
     ingest.ingest_files(call.args.source, table, call.quarantine(), run).awaitTermination()
 

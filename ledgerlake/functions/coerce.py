@@ -2,6 +2,7 @@
 
 Spark's own casts are too forgiving for money: they read ``'1.0d'`` and ``'0x1p3'`` as numbers,
 yet refuse a number padded with a no-break space. Text is therefore matched before it is cast.
+Nearly all values are plain, so each function tries a cheap pattern before the full one.
 """
 
 from typing import NamedTuple
@@ -25,8 +26,8 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Quantifiers are possessive, so matching takes linear time on text of any length.
 _PADDING = r"[\s\x1c-\x1f\x85\p{Z}]*+"
-_INTEGER = r"[+-]?+[0-9]++"
-_NUMBER = r"[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:infinity|inf|nan))"
+_INTEGER = r"[0-9]++"
+_NUMBER = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:infinity|inf|nan)"
 
 
 class Conversion(NamedTuple):
@@ -36,52 +37,57 @@ class Conversion(NamedTuple):
     failed: Column
 
 
-def to_string(text: Column) -> Column:
-    """The text without surrounding white space. Blank text becomes empty, not null."""
-    # Text that begins and ends with a visible ASCII character, as most does, needs no search.
-    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_bare, text).otherwise(_strip(text))
+def convert(raw: Column, raw_type: DataType, data_type: DataType) -> Conversion:
+    """Convert a text, number or boolean column to string, int, double or boolean."""
+    match raw_type, data_type:
+        case _, StringType():
+            return Conversion(to_string(raw.cast("string")), F.lit(False))
+        case StringType(), DoubleType():
+            converts = _is_plain_decimal(raw, MONEY_DIGITS) | _is_written_as(raw, _NUMBER)
+            return Conversion(to_decimal(raw), raw.isNotNull() & ~converts)
+        case StringType(), BooleanType():
+            converts = (raw == "0") | _is_written_as(raw, _NUMBER)
+            return Conversion(to_flag(raw), raw.isNotNull() & ~converts)
+        case StringType(), IntegerType():
+            value = to_integer(raw)
+        case _, IntegerType():
+            value = truncate(raw)
+        case _, DoubleType():
+            value = round_decimal(raw.cast("double"))
+        case _, BooleanType():
+            value = is_truthy(raw, raw_type)
+        case _:
+            raise TypeError(f"no conversion to {data_type.simpleString()}")
+    return Conversion(value, raw.isNotNull() & value.isNull())
 
 
-def _strip(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def to_string(text: Column) -> Column:
+    """The text without surrounding white space. Blank text becomes empty, not null."""
+    has_visible_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_visible_ends, text).otherwise(_strip(text))
 
 
 def to_integer(text: Column) -> Column:
     """Optionally signed ASCII digits as a 32-bit integer."""
     return F.when(text.rlike(r"\A[0-9]{1,9}+\z"), text.cast("int")).when(
-        text.rlike(rf"\A{_PADDING}{_INTEGER}{_PADDING}\z"), _strip(text).try_cast("int")
+        _is_written_as(text, _INTEGER), _strip(text).try_cast("int")
     )
 
 
-def is_number(text: Column) -> Column:
-    """Whether the text is an ASCII decimal number, ``inf``, ``infinity`` or ``nan``."""
-    return text.rlike(rf"\A(?:[0-9]++\.?+[0-9]*+\z|{_PADDING}{_NUMBER}{_PADDING}\z)")
-
-
 def to_decimal(text: Column, digits: int = MONEY_DIGITS) -> Column:
-    """A number as a double with at most ``digits`` decimals.
-
-    Nearly all values are unpadded and short enough already; they skip stripping and rounding.
-    """
-    is_plain = text.rlike(rf"\A[0-9]++\.?+[0-9]{{0,{digits}}}+\z")
-    return F.when(is_plain, text.cast("double")).when(
-        is_number(text), round_decimal(_number(text), digits)
+    """An ASCII decimal number, ``inf``, ``infinity`` or ``nan``, rounded to ``digits`` decimals."""
+    return F.when(_is_plain_decimal(text, digits), text.cast("double")).when(
+        _is_written_as(text, _NUMBER), round_decimal(_number(text), digits)
     )
 
 
 def to_flag(text: Column) -> Column:
     """A number as a boolean: true unless it is zero. Words such as ``'true'`` fail."""
-    return F.when(text == "0", False).when(is_number(text), _number(text) != 0)
-
-
-def _number(text: Column) -> Column:
-    """The value of text that is known to be a number. The cast fails only on a NaN with a sign."""
-    return F.coalesce(_strip(text).try_cast("double"), F.lit(float("nan")))
+    return F.when(text == "0", False).when(_is_written_as(text, _NUMBER), _number(text) != 0)
 
 
 def round_decimal(number: Column, digits: int = MONEY_DIGITS) -> Column:
-    """The double rounded half up. NaN and infinities stay, and -0 becomes 0."""
+    """The double rounded half up, as written in decimals. NaN and infinities stay; -0 becomes 0."""
     return F.round(number, digits)
 
 
@@ -99,23 +105,19 @@ def is_truthy(value: Column, data_type: DataType) -> Column:
     return value.cast("double") != 0
 
 
-def convert(raw: Column, raw_type: DataType, data_type: DataType) -> Conversion:
-    """Convert a text, number or boolean column to string, int, double or boolean."""
-    match raw_type, data_type:
-        case _, StringType():
-            return Conversion(to_string(raw.cast("string")), F.lit(False))
-        case StringType(), DoubleType():
-            return Conversion(to_decimal(raw), raw.isNotNull() & ~is_number(raw))
-        case StringType(), BooleanType():
-            return Conversion(to_flag(raw), raw.isNotNull() & ~is_number(raw))
-        case StringType(), IntegerType():
-            value = to_integer(raw)
-        case _, IntegerType():
-            value = truncate(raw)
-        case _, DoubleType():
-            value = round_decimal(raw.cast("double"))
-        case _, BooleanType():
-            value = is_truthy(raw, raw_type)
-        case _:
-            raise TypeError(f"no conversion to {data_type.simpleString()}")
-    return Conversion(value, raw.isNotNull() & value.isNull())
+def _is_plain_decimal(text: Column, digits: int) -> Column:
+    """Whether the text is a number that needs neither stripping nor rounding."""
+    return text.rlike(rf"\A[0-9]++\.?+[0-9]{{0,{digits}}}+\z")
+
+
+def _is_written_as(text: Column, unsigned: str) -> Column:
+    return text.rlike(rf"\A{_PADDING}[+-]?+(?:{unsigned}){_PADDING}\z")
+
+
+def _number(text: Column) -> Column:
+    """The value of text that is known to be a number. The cast fails only on a NaN with a sign."""
+    return F.coalesce(_strip(text).try_cast("double"), F.lit(float("nan")))
+
+
+def _strip(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))

@@ -50,6 +50,7 @@ def day_no(step: Column) -> Column:
     return (floor_div(step.cast("long") - 1, STEPS_PER_DAY) + 1).cast("int")
 
 
-def hour_of_day(step: Column) -> Column:
-    """The hour, 0 to 23, at which a step starts."""
-    return F.pmod(step.cast("long") - 1, STEPS_PER_DAY).cast("int")
+def steps_of_day(day: Column) -> Column:
+    """An array of the steps that make up the day."""
+    last_step = day.cast("long") * STEPS_PER_DAY
+    return F.sequence(last_step - (STEPS_PER_DAY - 1), last_step)

@@ -1,6 +1,7 @@
 """Loads of whole deliveries: the CSV snapshot, and all three sources at once."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from ledgerlake.schema import FIELD_NAMES, RECORD_SCHEMA, columns
 from ledgerlake.sources import messages
 from ledgerlake.sources.csv_files import CsvFiles
 from ledgerlake.sources.feed import Feed
-from ledgerlake.staging import stage
 from ledgerlake.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -33,25 +33,19 @@ def load_transactions(
     if window.start >= window.end:
         logger.info("the window %s is empty", window)
         return WriteReport()
-    with CsvFiles.from_folder(table.spark, folder) as delivered:
-        append_missing(quarantine, delivered.rejects())
-        return append_if_any(table, delivered.records())
+    with CsvFiles.from_folder(table.spark, folder) as files, files.shape().staged() as lines:
+        append_missing(quarantine, lines.rejects())
+        return append_if_any(table, lines.records())
 
 
 def combine_sources(
     feed: Feed, delivered: CsvFiles, raw_messages: DataFrame, table: Table, quarantine: Table
 ) -> None:
     """Make the table hold each distinct record once, with how often each source gave it."""
-    with stage(messages.shape(raw_messages)) as parsed:
-        rejects = feed.rejects().union(delivered.rejects()).union(messages.rejects(parsed.rows))
-        append_missing(quarantine, rejects)
-        records = (
-            feed.records().withColumn("source", F.lit("feed"))
-            .union(delivered.records().withColumn("source", F.lit("csv")))
-            .union(messages.records(parsed.rows).withColumn("source", F.lit("messages")))
-        )
-        counts = (
-            F.count_if(F.col("source") == source).alias(f"n_{source}")
-            for source in ("feed", "csv", "messages")
-        )
-        table.overwrite(records.groupBy(*FIELD_NAMES).agg(*counts))
+    with delivered.shape().staged() as lines, messages.shape(raw_messages).staged() as parsed:
+        sources = {"feed": feed, "csv": lines, "messages": parsed}
+        rejects = (source.rejects() for source in sources.values())
+        append_missing(quarantine, reduce(DataFrame.union, rejects))
+        records = (source.records(F.lit(name).alias("source")) for name, source in sources.items())
+        counts = (F.count_if(F.col("source") == name).alias(f"n_{name}") for name in sources)
+        table.overwrite(reduce(DataFrame.union, records).groupBy(*FIELD_NAMES).agg(*counts))

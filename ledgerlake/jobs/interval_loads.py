@@ -9,8 +9,9 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import batched
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
@@ -20,7 +21,7 @@ from ledgerlake.jobs.writes import WriteReport, append_if_any, append_missing
 from ledgerlake.operators.time_ranges import TimeRanges
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, TimeWindow
 from ledgerlake.plans.requests import scheduled_window
-from ledgerlake.schema import FIELD_NAMES, RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
+from ledgerlake.schema import RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
 from ledgerlake.sources.feed import Feed
 from ledgerlake.tables import Table, VersionedTable
 
@@ -48,10 +49,11 @@ def load_intervals(
     retrier: Retrier | None = None,
     intervals_per_write: int = INTERVALS_PER_WRITE,
 ) -> None:
-    """Make the table hold the distinct good records of each interval, under its ``interval_start``.
+    """Make the table hold each interval's distinct good records, under its ``interval_start``.
 
-    If a write of many intervals fails, they are loaded one by one with retries. All intervals before
-    one that keeps failing are then in the table, and the error names the one at fault.
+    A write of many intervals that fails is tried again in halves, down to single intervals, which
+    get the retrier's retries. If one keeps failing, all before it are in the table by then, and the
+    error names it.
     """
     retrier = retrier or Retrier(max_retries=5)
 
@@ -60,41 +62,39 @@ def load_intervals(
         append_missing(quarantine, fetched.rejects())
         records = fetched.records(window.interval_start(F.col("event_ts"), length))
         table.replace_where(span.holds(F.col("interval_start")), records.distinct())
+        logger.info("loaded %s into %s", span, table.name)
+
+    def load_or_halve(span: TimeWindow) -> None:
+        n_intervals = span.count(length)
+        if n_intervals == 1:
+            retrier.run(partial(load, span), span)
+        elif not retrier.attempt(partial(load, span), span):
+            for half in span.split(length * ceil(n_intervals / 2)):
+                load_or_halve(half)
 
     for span in window.split(length * intervals_per_write):
-        try:
-            load(span)
-        except Exception as error:
-            retrier.note(error, span)
-            for interval in span.split(length):
-                retrier.run(partial(load, interval), interval)
-        logger.info("loaded %s into %s", span, table.name)
+        load_or_halve(span)
 
 
-def load_runs(
-    feed: Feed, runs: DataFrame, table: Table, retrier: Retrier | None = None
-) -> WriteReport:
+def load_runs(feed: Feed, runs: DataFrame, table: Table, retrier: Retrier | None = None) -> None:
     """Append, for each run, the distinct good records of its window.
 
     ``runs`` has the columns ``request_id``, ``window_start`` and ``window_end``. Overlapping runs
-    each append their own copy, but a run whose rows are already in the table is skipped.
+    each append their own copy. A run that is repeated adds only what it hasn't stored yet, so even
+    a write that stopped halfway is completed rather than doubled.
     """
 
-    def load() -> WriteReport:
+    def load() -> None:
         windows = TimeRanges(runs, "window_start", "window_end")
-        if not table.is_empty():
-            done = table.read().where(windows.spans("window_start")).select("request_id").distinct()
-            pending = windows.rows.join(done, "request_id", "left_anti")
-            windows = TimeRanges(pending, "window_start", "window_end")
         fetched = windows.join(feed.records("event_ts"), "event_ts")
-        return append_if_any(table, fetched.select(RUNS_SCHEMA.names))
+        append_missing(table, fetched.select(RUNS_SCHEMA.names).distinct())
 
-    return (retrier or Retrier(max_retries=3)).run(load, f"the scheduled runs of {table.name}")
+    (retrier or Retrier(max_retries=3)).run(load, f"the scheduled runs of {table.name}")
 
 
 def load_last_hours(
     feed: Feed, table: Table, request_id: int, trigger: datetime, retrier: Retrier | None = None
-) -> WriteReport:
+) -> None:
     """One scheduled run: load the four hours of local time that end at the trigger."""
     window = scheduled_window(trigger)
     run = table.spark.range(request_id, request_id + 1, numPartitions=1).select(
@@ -102,21 +102,16 @@ def load_last_hours(
         at(window.start).alias("window_start"),
         at(window.end).alias("window_end"),
     )
-    return load_runs(feed, run, table, retrier)
+    load_runs(feed, run, table, retrier)
 
 
 def reload_steps(
     feed: Feed, table: Table, windows: Iterable[TimeWindow], first_step_at: datetime
 ) -> None:
     """Make the steps of the windows mirror the feed, even where it no longer has any record."""
-    reloaded = _in_steps(windows, first_step_at)
-    table.replace_where(reloaded, feed.records().where(reloaded).distinct())
-
-
-def _in_steps(windows: Iterable[TimeWindow], first_step_at: datetime) -> Column:
-    bounds = (window.steps(first_step_at) for window in windows)
-    steps = [str(step) for first, last in bounds for step in range(first, last + 1)]
-    return F.expr(f"step IN ({', '.join(steps)})") if steps else F.lit(False)
+    steps = [step for window in windows for step in window.steps(first_step_at)]
+    records = feed.where_step(lambda step: step.isin(steps)).records()
+    table.replace_where(F.col("step").isin(steps), records.distinct())
 
 
 def resume_load(
@@ -150,7 +145,7 @@ def resume_load(
 
 
 def load_newer_steps(feed: Feed, table: Table, last_step: int, load_time: datetime) -> WriteReport:
-    """Append the records after the table's greatest step, up to ``last_step``, stamped as loaded."""
+    """Append the records after the table's greatest step up to ``last_step``, with the time."""
     (mark,) = table.read().agg(F.coalesce(F.max("step"), F.lit(0))).first()
-    newer = feed.records().where((F.col("step") > mark) & (F.col("step") <= last_step))
-    return append_if_any(table, newer.select(at(load_time).alias("created_ts"), *FIELD_NAMES))
+    newer = feed.where_step(lambda step: (step > mark) & (step <= last_step))
+    return append_if_any(table, newer.records(at(load_time).alias("created_ts")))

@@ -64,7 +64,7 @@ def interval_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """At the end of the month, append the steps that are newer than anything in the lake."""
     lake = scratch.lake_table(spark, data_dir)
-    _, last_step = MONTH.steps(MONTH.start)
+    last_step = MONTH.steps(MONTH.start)[-1]
     interval_loads.load_newer_steps(Feed.read(spark, data_dir), lake, last_step, MONTH.end)
     return lake.read()
 

@@ -36,15 +36,23 @@ class Retrier:
             try:
                 return step()
             except Exception as error:
-                self.note(error, subject)
+                self._note(error, subject)
                 if retries >= self.max_retries:
                     message = f"loading {subject} failed {retries + 1} times: {error}"
                     raise LoadFailedError(message) from error
             time.sleep(self.first_pause_seconds * 2**retries)
             retries += 1
 
-    def note(self, error: Exception, subject: object) -> None:
-        """Count an error, and log it if its turn has come."""
+    def attempt(self, step: Callable[[], object], subject: object) -> bool:
+        """Try the step once, for a caller who has another way if it fails. True if it worked."""
+        try:
+            step()
+        except Exception as error:
+            self._note(error, subject)
+            return False
+        return True
+
+    def _note(self, error: Exception, subject: object) -> None:
         self.n_errors += 1
         if self.n_errors % LOG_EVERY == 0:
-            logger.error("error %d of this run, while loading %s: %s", self.n_errors, subject, error)
+            logger.error("error %d of this run, loading %s: %s", self.n_errors, subject, error)

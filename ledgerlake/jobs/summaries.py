@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 from ledgerlake.functions.amounts import finite, total
-from ledgerlake.functions.wall_clock import day_no
+from ledgerlake.functions.wall_clock import day_no, steps_of_day
 from ledgerlake.jobs.writes import merge_staged, upsert
 from ledgerlake.operators.merge import MergeRule, match
 from ledgerlake.schema import columns
@@ -51,10 +51,12 @@ def correct_and_refresh(lake: VersionedTable, summary: Table, corrections: DataF
 def refresh_summary(lake: VersionedTable, summary: Table, merged: Staged) -> None:
     """Recompute the groups in which the already ``merged`` records matched or inserted a row.
 
-    Only the lake's partitions of those records are read. Groups are recomputed rather than adjusted,
-    so repeating a refresh does no harm.
+    Only the days of those records are read from the lake. Groups are recomputed rather than
+    adjusted, so repeating a refresh does no harm.
     """
-    rows = lake.read_near(merged.rows, CORRECTION_RULE.keys)
+    days = merged.rows.select(day_no(F.col("step")).alias("day_no")).distinct()
+    steps = days.select(F.explode_outer(steps_of_day(F.col("day_no"))).alias("step"))
+    rows = lake.read_near(steps, ["step"])
     with_key = match(rows, merged, CORRECTION_RULE, "left_semi").select("step", "type")
     without_key = merged.rows.where(~CORRECTION_RULE.can_match()).select("step", "type")
     touched = with_key.union(without_key).select(day_no(F.col("step")).alias("day_no"), "type")

@@ -78,13 +78,14 @@ def merge_records(
     Args:
         merge_columns: The key; by default all columns of the records. A null never matches.
         set_columns: What matched rows take from their record. With none they are left alone.
-        order_by: Of several records with one key, the last in this order counts. Those of its
-            columns that the table lacks serve only for that. Without it, the greatest record counts.
+        order_by: Of several records with one key, the last in this order counts; without one, the
+            greatest. Those of its columns that the table lacks aren't stored.
 
     Raises:
         NoRecordsError: if there are no records.
     """
-    fields = [name for name in records.columns if name in table.schema.names or name not in order_by]
+    only_for_order = set(order_by) - set(table.schema.names)
+    fields = [name for name in records.columns if name not in only_for_order]
     rule = MergeRule(merge_columns or fields, set_columns or ())
     latest = _latest_per_key(records, fields, rule.keys, order_by)
     totals = {"n_records": F.sum("n_records"), "n_distinct": F.sum("n_distinct")}

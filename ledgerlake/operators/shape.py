@@ -21,41 +21,55 @@ class Shaper:
 
     def __init__(self, raw: DataFrame, fields: Sequence[Field] = FIELDS):
         self._raw = raw
-        self._typed: list[Column] = []
+        self._values: dict[str, Column] = {}
         self._failed: dict[str, Column] = {}
+        self._field_of: dict[str, str] = {}
         columns = {column.name.lower(): column for column in raw.schema}
         for field in fields:
             column = columns.get(field.header.lower())
             if column is None:
-                self._typed.append(F.lit(None).cast(field.data_type).alias(field.name))
+                self._values[field.name] = F.lit(None).cast(field.data_type)
                 continue
             value, failed = convert(F.col(quoted(column.name)), column.dataType, field.data_type)
-            self._typed.append(value.alias(field.name))
+            self._values[field.name] = value
             if field.data_type != StringType():
                 self._failed[column.name] = failed
-        self._is_bad = reduce(or_, self._failed.values(), F.lit(False))
+                self._field_of[column.name] = field.name
 
     def good(self, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns and the typed fields of every good record."""
-        return self._raw.where(~self._is_bad).select(*keep, *self._typed)
+        typed = (value.alias(name) for name, value in self._values.items())
+        return self._raw.where(~any_of(self._failed)).select(*keep, *typed)
 
-    def bad(self, or_else: Column | None = None) -> DataFrame:
-        """The bad records as they came, with the failing columns named in ``bad_fields``.
-
-        ``or_else`` picks up, in the same pass, records that are at fault for some other reason.
-        """
-        at_fault = self._is_bad if or_else is None else or_else | self._is_bad
-        return self._raw.where(at_fault).withColumn("bad_fields", names_where(self._failed))
+    def bad(self) -> DataFrame:
+        """The bad records as they came, with the failing columns named in ``bad_fields``."""
+        bad_records = self._raw.where(any_of(self._failed))
+        return bad_records.withColumn("bad_fields", names_where(self._failed))
 
     def all(self, *keep: str | Column) -> DataFrame:
-        """Every record, with null for a value that fails and ``is_bad`` to tell that one did."""
-        return self._raw.select(*keep, *self._typed, self._is_bad.alias("is_bad"))
+        """Every record, with null for a value that fails, ``is_bad`` and ``bad_fields``."""
+        both = self._raw.withColumns({f"_{name}": value for name, value in self._values.items()})
+        failed = {
+            column: F.expr(f"{quoted(column)} IS NOT NULL AND {quoted(f'_{name}')} IS NULL")
+            for column, name in self._field_of.items()
+        }
+        return both.select(
+            *keep,
+            *(F.col(quoted(f"_{name}")).alias(name) for name in self._values),
+            any_of(failed).alias("is_bad"),
+            names_where(failed).alias("bad_fields"),
+        )
+
+
+def any_of(conditions: Mapping[str, Column]) -> Column:
+    """Whether at least one of the named conditions holds."""
+    return reduce(or_, conditions.values(), F.lit(False))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the given order."""
-    named = (F.when(condition, name) for name, condition in conditions.items())
-    return F.array_compact(F.array(*named)).cast("array<string>")
+    named = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(*named).cast("array<string>"), "")
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -70,8 +70,8 @@ class TimeWindow:
         """The start of the window's interval that holds the time; it takes no join to find."""
         return period_start(time, length, self.start).alias("interval_start")
 
-    def steps(self, first_step_at: datetime) -> tuple[int, int]:
-        """The first and last hourly step of the window, given the time at which step 1 starts."""
+    def steps(self, first_step_at: datetime) -> range:
+        """The hourly steps of the window, given the time at which step 1 starts."""
         if (self.start - first_step_at) % _STEP or (self.end - first_step_at) % _STEP:
             raise ValueError(f"{self} doesn't start and end with a whole step")
-        return (self.start - first_step_at) // _STEP + 1, (self.end - first_step_at) // _STEP
+        return range(*((time - first_step_at) // _STEP + 1 for time in (self.start, self.end)))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.csv_text import split_fields
 from ledgerlake.operators.shape import Shaper, with_column_once
 from ledgerlake.schema import FIELD_NAMES, FIELDS
-from ledgerlake.sources.rejects import as_rejects
+from ledgerlake.sources.shaped import LOADED, Shaped
 from ledgerlake.staging import stage
 
 logger = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = [field.header for field in FIELDS]
-_BYTE_ORDER_MARK = "\ufeff"
+_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def text_lines(text: DataFrame) -> DataFrame:
@@ -45,7 +45,11 @@ class CsvFiles:
     def __init__(self, lines: DataFrame):
         """A file's header is its line of lowest ``position`` among those with ``starts_file``."""
         self._lines = lines
-        self._headers = stage(_check_headers(lines), n_refused=F.expr("count_if(NOT accepted)"))
+        self._headers = stage(
+            _check_headers(_find_headers(lines)),
+            n_refused=F.expr("count_if(NOT accepted)"),
+            is_any_repeated=F.expr("bool_or(accepted AND n_header_copies > 1)"),
+        )
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -60,7 +64,12 @@ class CsvFiles:
     @classmethod
     def from_archive(cls, lines: DataFrame) -> Self:
         """Files kept as rows of ``file_id``, ``line_no`` (from 1) and ``line_text``."""
-        return cls(lines.selectExpr("*", "line_no AS position", "line_no = 1 AS starts_file"))
+        line_no = F.col("line_no")
+        # Spark's text reader drops a byte-order mark by itself; here it is still in the line.
+        header = F.regexp_replace("line_text", _LEADING_BYTE_ORDER_MARK, "")
+        text = F.when(line_no > 1, F.col("line_text")).when(line_no == 1, header).otherwise("")
+        columns = {"starts_file": line_no == 1, "position": line_no, "line_text": text}
+        return cls(lines.withColumns(columns))
 
     def __enter__(self) -> Self:
         return self
@@ -71,7 +80,7 @@ class CsvFiles:
     def column_range(self) -> DataFrame:
         """``field_names`` and ``field_values`` of the range, for each well-formed accepted line."""
         in_range = "positions[0], element_at(positions, -1) - positions[0] + 1"
-        return self._usable_lines().selectExpr(
+        return self._well_formed_lines().selectExpr(
             "file_id",
             f"slice(names, {in_range}) AS field_names",
             f"transform(slice(fields, {in_range}), text -> nullif(text, '')) AS field_values",
@@ -79,94 +88,111 @@ class CsvFiles:
 
     def records(self, *keep: str | Column) -> DataFrame:
         """The ten typed fields of each line that converts. ``keep`` may ask for ``file_id``."""
-        return Shaper(_with_raw_fields(self._usable_lines())).good(*keep)
+        return Shaper(_with_raw_fields(self._well_formed_lines())).good(*keep)
 
-    def rejects(self) -> DataFrame:
-        """One reject for each refused file, malformed line and record that doesn't convert."""
+    def shape(self) -> Shaped:
+        """Each refused file, and each line of the others: 'malformed_line', 'bad_value' or loaded."""
         refused = self._headers.rows.where("NOT accepted").selectExpr(
-            "file_id", "'refused_file' AS reason", "missing_columns AS bad_fields", "header_text"
-        )
-        lines = _with_raw_fields(self._data_lines().where("accepted"))
-        faulty = (
-            Shaper(lines)
-            .bad(or_else=~F.col("is_usable"))
-            .withColumn("reason", F.expr("IF(is_usable, 'bad_value', 'malformed_line')"))
-            .select("file_id", "reason", "bad_fields", "line_text")
-        )
-        return as_rejects(
-            faulty.union(refused),
-            "csv",
-            source_id=F.col("file_id"),
-            received_ts=F.lit(None),
-            reason=F.col("reason"),
-            bad_fields=F.col("bad_fields"),
-            content=F.col("line_text"),
+            "file_id",
+            "'refused_file' AS outcome",
+            "header_text AS content",
+            "missing_columns AS bad_fields",
         )
+        rows = self._typed_lines().unionByName(refused, allowMissingColumns=True)
+        return Shaped(rows, "csv", id_column="file_id")
 
     def log_faults(self) -> None:
         """Warn of refused files and malformed lines, for a read that keeps no quarantine."""
-        n_refused = self._headers.metrics["n_refused"]
-        n_malformed = self._data_lines().where("accepted AND NOT is_usable").count()
-        if n_refused or n_malformed:
-            logger.warning("refused %d files and left out %d malformed lines", n_refused, n_malformed)
+        refused = self._headers.metrics["n_refused"]
+        malformed = self._data_lines().where("NOT is_well_formed").count()
+        if refused or malformed:
+            logger.warning("refused %d files and left out %d malformed lines", refused, malformed)
 
     def audit(self) -> DataFrame:
         """Per file, whether it is accepted and what a load would do with its lines."""
-        typed = Shaper(_with_raw_fields(self._data_lines())).all("file_id", "accepted", "is_usable")
-        copies = typed.groupBy("file_id", "accepted", "is_usable", "is_bad", *FIELD_NAMES).count()
+        copies = self._typed_lines().groupBy("file_id", "outcome", *FIELD_NAMES).count()
         counts = {
-            "n_lines": "sum(count)",
-            "n_malformed": "sum(count) FILTER (WHERE accepted AND NOT is_usable)",
-            "n_rejected": "sum(count) FILTER (WHERE is_bad)",
-            "n_duplicates": "sum(count - 1) FILTER (WHERE is_usable AND NOT is_bad)",
-            "n_distinct": "count_if(is_usable AND NOT is_bad)",
+            "n_malformed": "sum(count) FILTER (WHERE outcome = 'malformed_line')",
+            "n_rejected": "sum(count) FILTER (WHERE outcome = 'bad_value')",
+            "n_duplicates": f"sum(count - 1) FILTER (WHERE outcome = '{LOADED}')",
+            "n_distinct": f"count_if(outcome = '{LOADED}')",
         }
         per_file = copies.groupBy("file_id").agg(
             *(F.expr(count).alias(name) for name, count in counts.items())
         )
-        verdicts = self._headers.rows.select("file_id", "accepted", "missing_columns")
+        verdicts = self._headers.rows.select("file_id", "accepted", "missing_columns", "n_lines")
         return verdicts.join(per_file, "file_id", "left").fillna(0, list(counts))
 
     def _data_lines(self) -> DataFrame:
-        """The non-empty lines after the headers, with their ``fields`` and ``is_usable``."""
+        """The non-empty lines after the accepted headers, with ``fields`` and ``is_well_formed``.
+
+        Two jobs may split the same files differently, so the header can't be found again by its
+        position. It is dropped by its text, and the lines that merely repeat it are put back.
+        """
+        layout = ["file_id", "names", "positions"]
         lines = (
             self._lines.where("line_text != ''")
-            .join(self._headers.lookup, "file_id")
-            .where("position > header_position")
+            .join(self._headers.lookup.where("accepted"), "file_id")
+            .where("NOT (starts_file AND line_text = header_text)")
+            .select(*layout, "line_text")
         )
+        if self._headers.metrics["is_any_repeated"]:
+            repeats = "explode(array_repeat(header_text, int(n_header_copies - 1)))"
+            lines = lines.union(self._headers.rows.where("accepted").selectExpr(*layout, repeats))
         lines = with_column_once(lines, "fields", split_fields(F.col("line_text")))
-        return lines.withColumn("is_usable", F.expr("accepted AND size(fields) = size(names)"))
+        return lines.withColumn("is_well_formed", F.expr("size(fields) = size(names)"))
 
-    def _usable_lines(self) -> DataFrame:
-        return self._data_lines().where("is_usable")
+    def _well_formed_lines(self) -> DataFrame:
+        return self._data_lines().where("is_well_formed")
 
-
-def _check_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header's ``names``, the required ones' ``positions``, the verdict."""
-    required = F.lit(REQUIRED_COLUMNS)
-    candidate = F.expr("IF(starts_file, struct(position, line_text), NULL)")
-    headers = (
-        lines.select("file_id", candidate.alias("header"))
-        .groupBy("file_id")
-        .agg(F.min("header").alias("header"))
-        .selectExpr(
-            "file_id",
-            "coalesce(header.position, 1) AS header_position",
-            "coalesce(header.line_text, '') AS header_text",
+    def _typed_lines(self) -> DataFrame:
+        lines = _with_raw_fields(self._data_lines())
+        outcome = (
+            F.when(~F.col("is_well_formed"), "malformed_line")
+            .when(F.col("is_bad"), "bad_value")
+            .otherwise(LOADED)
         )
-        .withColumn(
-            "names", split_fields(F.regexp_replace("header_text", rf"\A{_BYTE_ORDER_MARK}", ""))
+        typed = Shaper(lines).all("file_id", "is_well_formed", "line_text")
+        return typed.select(
+            "file_id",
+            outcome.alias("outcome"),
+            F.when(outcome != LOADED, F.col("line_text")).alias("content"),
+            "bad_fields",
+            *FIELD_NAMES,
         )
+
+
+def _find_headers(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header_text``, and the ``n_lines`` that follow it and aren't empty.
+
+    If the header can be accepted, ``n_header_copies`` counts the ``starts_file`` lines equal to it.
+    """
+    may_be_header = F.col("starts_file") & F.col("line_text").contains(REQUIRED_COLUMNS[-1])
+    alike = lines.groupBy("file_id", F.when(may_be_header, F.col("line_text"))).agg(
+        F.expr("min(IF(starts_file, struct(position, line_text), NULL)) AS earliest"),
+        F.expr("count_if(line_text != '') AS n_filled"),
     )
-    positions = F.transform(required, lambda name: F.array_position("names", name).cast("int"))
-    headers = headers.withColumns(
+    files = alike.groupBy("file_id").agg(
+        F.expr("coalesce(min(earliest).line_text, '') AS header_text"),
+        F.expr("min_by(n_filled, earliest) AS n_header_copies"),
+        F.expr("sum(n_filled) AS n_filled"),
+    )
+    return files.selectExpr("* EXCEPT (n_filled)", "n_filled - int(header_text != '') AS n_lines")
+
+
+def _check_headers(headers: DataFrame) -> DataFrame:
+    """Add the header's ``names``, the ``positions`` of the required ones, and the verdict."""
+    required = F.lit(REQUIRED_COLUMNS)
+    located = headers.withColumn("names", split_fields(F.col("header_text"))).withColumns(
         {
-            "positions": positions,
+            "positions": F.transform(
+                required, lambda name: F.array_position("names", name).cast("int")
+            ),
             "missing_columns": F.array_sort(F.array_except(required, "names")),
             "n_required": F.size(F.filter("names", lambda name: name.isin(REQUIRED_COLUMNS))),
         }
     )
-    return headers.selectExpr(
+    return located.selectExpr(
         "* EXCEPT (n_required)",
         """size(missing_columns) = 0 AND n_required = size(positions)
            AND array_min(positions) = positions[0]
@@ -175,9 +201,9 @@ def _check_headers(lines: DataFrame) -> DataFrame:
 
 
 def _with_raw_fields(lines: DataFrame) -> DataFrame:
-    """Add the required columns as text. They are null where empty, and on unusable lines."""
+    """Add the required columns as text. They are null where empty, and on malformed lines."""
     texts = (
-        f"nullif(get(fields, IF(is_usable, positions[{index}] - 1, NULL)), '') AS {name}"
+        f"nullif(get(fields, IF(is_well_formed, positions[{index}] - 1, NULL)), '') AS {name}"
         for index, name in enumerate(REQUIRED_COLUMNS)
     )
     raw = F.expr(f"struct({', '.join(texts)})")

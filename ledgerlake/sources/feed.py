@@ -1,10 +1,13 @@
 """The raw feed: records whose ten fields are all text, fetched by their ``event_ts``."""
 
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from ledgerlake.functions.coerce import convert
 from ledgerlake.operators.shape import Shaper
 from ledgerlake.plans.intervals import TimeWindow
 from ledgerlake.schema import FIELDS
@@ -29,6 +32,11 @@ class Feed:
         """The part whose ``event_ts`` lies in the window. The filter reaches the file scan."""
         return type(self)(self.raw.where(window.holds(F.col("event_ts"))))
 
+    def where_step(self, condition: Callable[[Column], Column]) -> Self:
+        """The part whose typed step meets the condition. The rest needn't be typed any further."""
+        step = convert(F.col("step"), self.raw.schema["step"].dataType, IntegerType())
+        return type(self)(self.raw.where(condition(step.value)))
+
     def records(self, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns and the ten typed fields of each record that converts."""
         return Shaper(self.raw).good(*keep)

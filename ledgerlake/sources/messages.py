@@ -1,16 +1,13 @@
 """JSON messages, which are delivered at least once and are loosely typed."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerlake.functions import json_values as json
-from ledgerlake.operators.shape import names_where, with_column_once
+from ledgerlake.operators.shape import any_of, names_where, with_column_once
 from ledgerlake.schema import FIELD_NAMES, FIELDS
-from ledgerlake.sources.rejects import as_rejects
+from ledgerlake.sources.shaped import LOADED, Shaped
 
 
 def parse_once(messages: DataFrame) -> DataFrame:
@@ -38,12 +35,11 @@ def describe(messages: DataFrame) -> DataFrame:
     )
 
 
-def shape(messages: DataFrame) -> DataFrame:
-    """Each message once, with its ``outcome``, its ``bad_fields`` and the ten typed fields.
+def shape(messages: DataFrame) -> Shaped:
+    """Each message once, with its ``message_id`` and ``sent_ts``.
 
-    The outcome is 'loaded', 'not_object' if the payload is no valid JSON object, or 'bad_value' if
-    one of its fields doesn't convert; in those two cases the ``payload`` is kept. Absent fields are
-    null, and other names are ignored.
+    A message that doesn't load is 'not_object' if its payload is no valid JSON object, or
+    'bad_value' if a field doesn't convert. Absent fields are null, and other names are ignored.
     """
     picked = json.pick(F.col("value"), FIELD_NAMES)
     members = with_column_once(parse_once(messages), "members", picked)
@@ -60,32 +56,15 @@ def shape(messages: DataFrame) -> DataFrame:
     }
     outcome = (
         F.when(F.col("members").isNull(), "not_object")
-        .when(reduce(or_, failed.values()), "bad_value")
-        .otherwise("loaded")
+        .when(any_of(failed), "bad_value")
+        .otherwise(LOADED)
     )
-    return with_column_once(members, "typed", typed).select(
+    rows = with_column_once(members, "typed", typed).select(
         "message_id",
         "sent_ts",
         outcome.alias("outcome"),
-        F.when(outcome != "loaded", F.col("payload")).alias("payload"),
+        F.when(outcome != LOADED, F.col("payload")).alias("content"),
         names_where(failed).alias("bad_fields"),
         "typed.*",
     )
-
-
-def records(shaped: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns and the ten typed fields of the shaped messages that load."""
-    return shaped.where("outcome = 'loaded'").select(*keep, *FIELD_NAMES)
-
-
-def rejects(shaped: DataFrame) -> DataFrame:
-    """The shaped messages that don't load, with their payloads, for the quarantine table."""
-    return as_rejects(
-        shaped.where("outcome != 'loaded'"),
-        "messages",
-        source_id=F.col("message_id"),
-        received_ts=F.col("sent_ts"),
-        reason=F.col("outcome"),
-        bad_fields=F.col("bad_fields"),
-        content=F.col("payload"),
-    )
+    return Shaped(rows, "messages", id_column="message_id", time_column="sent_ts")

@@ -1,5 +1,7 @@
 """The sources of a data folder, read and typed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType
@@ -7,7 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType
 from ledgerlake.functions import coerce, json_values
 from ledgerlake.operators.shape import Shaper, select_range, with_column_once
 from ledgerlake.plans.month import BACKFILL
-from ledgerlake.schema import FIELDS
+from ledgerlake.schema import FIELDS, Field
 from ledgerlake.sources import messages
 from ledgerlake.sources.csv_files import CsvFiles
 from ledgerlake.sources.datasets import read_dataset
@@ -21,7 +23,12 @@ def shape_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record typed as far as it goes, to see what a bad one still has to offer."""
-    return Shaper(read_dataset(spark, data_dir, "txn_feed")).all("record_no")
+    return _typed_feed(spark, data_dir, FIELDS)
+
+
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed records that don't convert, in the form in which the loads quarantine them."""
+    return Feed.read(spark, data_dir).rejects()
 
 
 def select_column_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +53,7 @@ def parse_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose fields all convert, typed."""
-    shaped = messages.shape(read_dataset(spark, data_dir, "txn_messages"))
-    return messages.records(shaped, "message_id")
+    return messages.shape(read_dataset(spark, data_dir, "txn_messages")).records("message_id")
 
 
 def integer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +83,19 @@ def boolean_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON functions on another schema: each event's kind of properties and their ``k``."""
-    events = read_dataset(spark, data_dir, "events")
-    parsed = F.col("parsed")
-    return with_column_once(events, "parsed", json_values.parse(F.col("props"))).select(
+    events, parsed = read_dataset(spark, data_dir, "events"), F.col("parsed")
+    described = with_column_once(events, "parsed", json_values.parse(F.col("props"))).select(
         "event_id",
         F.when(parsed.isNotNull(), json_values.kind(parsed)).alias("kind"),
         json_values.pick(parsed, ["k"])["k"].alias("k"),
-    ).withColumn("k", json_values.convert(F.col("k"), IntegerType()))
+    )
+    return described.withColumn("k", json_values.convert(F.col("k"), IntegerType()))
 
 
 def _fields_of_type(spark: SparkSession, data_dir: str, data_type: DataType) -> DataFrame:
-    fields = [field for field in FIELDS if field.data_type == data_type]
-    return Shaper(read_dataset(spark, data_dir, "txn_feed"), fields).all("record_no")
+    return _typed_feed(spark, data_dir, [field for field in FIELDS if field.data_type == data_type])
+
+
+def _typed_feed(spark: SparkSession, data_dir: str, fields: Sequence[Field]) -> DataFrame:
+    feed = read_dataset(spark, data_dir, "txn_feed")
+    return Shaper(feed, fields).all("record_no").drop("bad_fields")

@@ -36,7 +36,7 @@ LEGS_SCHEMA = StructType(
         type=StringType(),
     )
 )
-LEGS_PARTITIONING = Partitioning.by_day("event_ts")
+LEGS_PARTITIONING = Partitioning.by_week("event_ts")
 ALERTS_SCHEMA = StructType(
     columns(
         transfer_record_no=LongType(),
@@ -58,9 +58,9 @@ def watch_cash_outs(
 ) -> StreamingQuery:
     """Alert when the receiver of a transfer cashes out half to all of it within four hours.
 
-    Either record may come first, by any length of time. So all legs are kept in a table, and a batch
-    is paired with itself and with the stored days around it. Each pair is found by the batch that
-    brings the later of its two records.
+    Either record may come first, by any length of time. So all legs are kept in a table, and a
+    batch is paired with itself and with the stored legs around its times. Each pair is found by the
+    batch that brings the later of its two records.
     """
     account = "IF(type = 'TRANSFER', destination_id, origin_id) AS account_id"
     stream = (

@@ -15,13 +15,10 @@ from ledgerlake.schema import MERGE_KEY, NON_KEY_FIELDS, RECORD_SCHEMA, TRANSACT
 from ledgerlake.sources import corrections, messages
 from ledgerlake.sources.csv_files import CsvFiles, text_lines
 from ledgerlake.sources.feed import RAW_FIELD_NAMES, Feed
-from ledgerlake.staging import stage
 from ledgerlake.streaming.runner import Batch, Run
-from ledgerlake.tables import Partitioning, VersionedTable
-from ledgerlake.tables.partitioning import MAX_PARTITIONS
+from ledgerlake.tables import VersionedTable
 
 FILE_RECORDS_SCHEMA = StructType([*columns(file_id=StringType()), *RECORD_SCHEMA])
-FILE_RECORDS_PARTITIONING = Partitioning.by_hash("file_id", MAX_PARTITIONS)
 MESSAGE_RECORDS_SCHEMA = StructType(
     [*columns(message_id=LongType(), sent_ts=TimestampNTZType()), *RECORD_SCHEMA]
 )
@@ -35,22 +32,23 @@ def ingest_files(
     quarantine: VersionedTable,
     run: Run,
     file_id: Column | None = None,
-    files_per_batch: int = 1_000,
+    files_per_batch: int | None = 1_000,
 ) -> StreamingQuery:
     """Load the distinct good records of each CSV file that lands, whole, in or below the folder.
 
     Records are stored with their file's path, or with what the expression ``file_id`` makes of the
-    column of that name. Files that it gives the same id count as parts of one.
+    column of that name. Files of one batch that it gives the same id count as parts of one.
     """
     stored_id = (F.col("file_id") if file_id is None else file_id).alias("file_id")
 
     def load(batch: Batch) -> None:
-        with CsvFiles.from_text_lines(batch.rows) as delivered:
-            records = delivered.records(stored_id).distinct()
-            batch.write_once(quarantine, lambda: quarantine.append(delivered.rejects()))
-            batch.write_once(table, lambda: append_missing(table, records))
+        with CsvFiles.from_text_lines(batch.rows) as files, files.shape().staged() as lines:
+            batch.write_once(quarantine, lambda: quarantine.append(lines.rejects()))
+            batch.write_once(table, lambda: table.append(lines.records(stored_id).distinct()))
 
-    reader = table.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = table.spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return run.start(text_lines(reader.text(folder, recursiveFileLookup=True)), load)
 
 
@@ -71,13 +69,12 @@ def ingest_messages(
     raw: DataFrame, table: VersionedTable, dead_letters: VersionedTable, run: Run
 ) -> StreamingQuery:
     """Route each message once: to the table if it converts, else to the dead letters."""
+    key = ["message_id", "sent_ts"]
 
     def route(batch: Batch) -> None:
-        with stage(messages.shape(batch.rows)) as shaped:
-            loaded = messages.records(shaped.rows, "message_id", "sent_ts")
-            refused = messages.rejects(shaped.rows)
-            batch.write_once(table, lambda: append_missing(table, loaded, ["message_id", "sent_ts"]))
-            batch.write_once(dead_letters, lambda: append_missing(dead_letters, refused))
+        with messages.shape(batch.rows).staged() as parsed:
+            batch.write_once(table, lambda: append_missing(table, parsed.records(*key), key))
+            batch.write_once(dead_letters, lambda: append_missing(dead_letters, parsed.rejects()))
 
     return run.start(raw, route)
 

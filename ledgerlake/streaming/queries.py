@@ -35,7 +35,7 @@ def stream_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded messages and the dead letters together, each message once with its outcome."""
-    by_day = Partitioning.by_day("sent_ts")
+    by_day = Partitioning.by_days("sent_ts")
     table = scratch.empty_table(spark, ingest.MESSAGE_RECORDS_SCHEMA, by_day)
     dead_letters = scratch.quarantine_table(spark)
     raw = stream_dataset(spark, data_dir, "txn_messages")
@@ -60,7 +60,7 @@ def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_origin_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which an account started four or more transactions."""
-    return _keep(totals.bursts(_feed(spark, data_dir)), Partitioning.by_day("window_start"))
+    return _keep(totals.bursts(_feed(spark, data_dir)), Partitioning.by_week("window_start"))
 
 
 def stream_origin_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Sessions of activity per sending account, which a late record may extend or join.
 
 Spark's session windows need a watermark to emit changes, and sort all records of an account in one
-task. Here the state is a table of sessions that are cut at midnight. A batch rewrites only the days
-that it has records for, and reading the table joins the pieces again.
+task. Here the state is a table of pieces of sessions, which are cut at midnight and may overlap. A
+batch only adds its own pieces, so its cost doesn't grow with the table. Every few batches the
+stored pieces of a partition are joined, and reading the table joins whatever is left.
 """
 
 from datetime import timedelta
@@ -15,8 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 from ledgerlake.functions.wall_clock import duration, period_no
 from ledgerlake.schema import columns
 from ledgerlake.sources.feed import Feed
-from ledgerlake.staging import stage
-from ledgerlake.streaming.runner import Run
+from ledgerlake.streaming.runner import Batch, Run
 from ledgerlake.tables import Partitioning, VersionedTable
 
 SESSION_GAP = timedelta(minutes=30)
@@ -29,13 +29,13 @@ PIECES_SCHEMA = StructType(
         n_fraud=LongType(),
     )
 )
-PIECES_PARTITIONING = Partitioning.by_day("first_event_ts")
+PIECES_PARTITIONING = Partitioning.by_week("first_event_ts")
 
 
 def track_sessions(
-    feed: Feed, pieces: VersionedTable, run: Run, gap: timedelta = SESSION_GAP
+    feed: Feed, pieces: VersionedTable, run: Run, gap: timedelta = SESSION_GAP, max_appends: int = 8
 ) -> StreamingQuery:
-    """Keep the table of session pieces up to date."""
+    """Keep the table of pieces up to date, joining those of a partition after ``max_appends``."""
     single_records = feed.by_sender().selectExpr(
         "origin_id",
         "event_ts AS first_event_ts",
@@ -48,10 +48,14 @@ def track_sessions(
     def extend(rows: DataFrame) -> None:
         # Records within one period of the gap's length surely share a session. Joining them first
         # leaves even the busiest account with a bounded number of rows per day.
-        with stage(_combine(rows, day, period_no(F.col("first_event_ts"), gap))) as new:
-            pieces.rewrite_near(new.rows, lambda stored: _join(stored.union(new.rows), gap, day))
+        periods = _combine(rows, day, period_no(F.col("first_event_ts"), gap))
+        pieces.append(_join(periods, gap, day))
+        pieces.gather(max_appends, combine=lambda stored: _join(stored, gap, day))
 
-    return run.start(single_records, lambda batch: batch.write_once(pieces, lambda: extend(batch.rows)))
+    def store(batch: Batch) -> None:
+        batch.write_once(pieces, lambda: extend(batch.rows))
+
+    return run.start(single_records, store)
 
 
 def read_sessions(pieces: VersionedTable, gap: timedelta = SESSION_GAP) -> DataFrame:

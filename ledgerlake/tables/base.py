@@ -30,9 +30,9 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The current rows."""
 
+    @abstractmethod
     def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that equal one of ``rows`` in the keys, and as few others as is practical."""
-        return self.read()
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""

@@ -1,11 +1,12 @@
 """Tables in a Spark catalog, which any SQL engine on the same catalog can query by name."""
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
 
 from ledgerlake import files
 from ledgerlake.functions.names import quoted, quoted_path, text_literal
@@ -14,6 +15,7 @@ from ledgerlake.staging import Staged
 from ledgerlake.tables.base import MergeCounts, Table, observed_merge
 
 TABLE_FORMATS = ("parquet", "iceberg", "delta")
+_RANGED_TYPES = IntegralType | DateType | TimestampNTZType
 
 
 class CatalogTable(Table):
@@ -43,11 +45,12 @@ class CatalogTable(Table):
         partition_by: str | None = None,
         table_format: str = "parquet",
     ) -> "CatalogTable":
-        """The table of this name, created if need be. Parquet files at ``location`` are its rows."""
+        """The table of this name, created if need be. Files at ``location`` become its rows."""
         if table_format not in TABLE_FORMATS:
             raise ValueError(f"unknown table format {table_format!r}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quoted_path(name)} ({schema.toDDL()}) USING {table_format}"
+            f"CREATE TABLE IF NOT EXISTS {quoted_path(name)} ({schema.toDDL()})"
+            + f" USING {table_format}"
             + (f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else "")
             + (f" LOCATION {text_literal(files.qualified(spark, location))}" if location else "")
         )
@@ -56,6 +59,17 @@ class CatalogTable(Table):
     def read(self) -> DataFrame:
         return self.spark.table(self._sql_name)
 
+    def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Bounds on whole numbers and times let the scan skip partitions and row groups.
+        ranged = [key for key in keys if isinstance(self.schema[key].dataType, _RANGED_TYPES)]
+        near = self.read()
+        if ranged:
+            ends = (f"array(string(min({key})), string(max({key})))" for key in map(quoted, ranged))
+            for key, texts in zip(ranged, rows.selectExpr(*ends).first(), strict=True):
+                low, high = (F.lit(text).cast(self.schema[key].dataType) for text in texts)
+                near = near.where(F.col(quoted(key)).between(low, high) | F.isnull(quoted(key)))
+        return near
+
     def append(self, rows: DataFrame) -> None:
         self.conform(rows).writeTo(self._sql_name).append()
 
@@ -66,9 +80,10 @@ class CatalogTable(Table):
         self.conform(rows).writeTo(self._sql_name).overwrite(F.lit(True))
 
     def merge(self, source: Staged, rule: MergeRule) -> MergeCounts:
+        near = self.read_near(source.rows, rule.keys)
         counts = MergeCounts(
-            n_updated=match(self.read(), source, rule).where(rule.may_update()).count(),
-            n_inserted=unmatched(self.read(), source, rule).count(),
+            n_updated=match(near, source, rule).where(rule.may_update()).count(),
+            n_inserted=unmatched(near, source, rule).count(),
         )
         values = {quoted(name): F.col(f"source.{quoted(name)}") for name in source.rows.columns}
         writer = source.lookup.alias("source").mergeInto(

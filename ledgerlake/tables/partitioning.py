@@ -27,12 +27,17 @@ class Partitioning:
     @classmethod
     def by_steps(cls, n_steps: int = STEPS_PER_DAY) -> Self:
         """Runs of consecutive hourly steps, by default days."""
-        return cls("step", f"(step - 1L) div {int(n_steps)}")
+        return cls("step", f"floor((step - 1L) / {int(n_steps)})")
 
     @classmethod
-    def by_day(cls, column: str) -> Self:
-        """The calendar day of a time."""
-        return cls(column, f"unix_date(date({quoted(column)}))")
+    def by_days(cls, column: str, n_days: int = 1) -> Self:
+        """Runs of consecutive calendar days of a time."""
+        return cls(column, f"floor(unix_date(date({quoted(column)})) / {int(n_days)})")
+
+    @classmethod
+    def by_week(cls, column: str) -> Self:
+        """For small tables, and for event times, whose strays would each need a folder by day."""
+        return cls.by_days(column, 7)
 
     @classmethod
     def by_hash(cls, column: str, n_partitions: int) -> Self:

@@ -43,7 +43,7 @@ def lake_table(
 
 def quarantine_table(spark: SparkSession) -> VersionedTable:
     """A new table for rejects."""
-    return empty_table(spark, REJECTS_SCHEMA, Partitioning.by_day("received_ts"))
+    return empty_table(spark, REJECTS_SCHEMA, Partitioning.by_week("received_ts"))
 
 
 def catalog_table(

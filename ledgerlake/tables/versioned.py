@@ -4,23 +4,26 @@ Every write goes to a new folder and is then published by one small file, which
 that make up the new version::
 
     <table>/data/write-<id>/_part=<n>/*.parquet
-    <table>/versions/<number>.json
+    <table>/versions/<number>.json      version 0 also holds the schema
 
 Nothing is changed in place or deleted, so readers never see half a write and old versions stay
 readable. A table is meant to have one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake import files
 from ledgerlake.errors import CommitConflictError
+from ledgerlake.functions.names import quoted
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.staging import Staged
 from ledgerlake.tables.base import MergeCounts, Table, observed_merge
@@ -54,7 +57,7 @@ class VersionedTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.name = path.rstrip("/")
-        layout = json.loads(files.read_text(spark, f"{self.name}/table.json"))
+        layout = json.loads(files.read_text(spark, self._version_path(0)))
         self.schema = StructType.fromJson(layout["schema"])
         self.partitioning = Partitioning(**layout["partitioning"])
         self._adopted = layout["adopted"]
@@ -78,24 +81,22 @@ class VersionedTable(Table):
         schema, partitioning = schema.toNullable(), partitioning or Partitioning()
         adopted = partitioning.numbers(spark.read.schema(schema).parquet(adopt)) if adopt else ()
         layout = dict(schema=schema.jsonValue(), partitioning=asdict(partitioning), adopted=adopt)
-        if not files.publish_text(spark, f"{path}/table.json", json.dumps(layout)):
+        first = Version(0, "create", [(part, adopt) for part in sorted(adopted)])
+        if not files.publish_text(spark, f"{path}/versions/0.json", _to_json(first, **layout)):
             raise FileExistsError(f"there is already a table at {path}")
-        table = cls(spark, path)
-        table._publish(Version(0, "create", [(part, adopt) for part in sorted(adopted)]))
-        return table
+        return cls(spark, path)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table was created at the path."""
-        return files.exists(spark, f"{path}/table.json")
+        return files.exists(spark, f"{path}/versions/0.json")
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the current one."""
         if number is not None:
-            return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
-        while files.exists(self.spark, self._version_path(self._latest_known + 1)):
-            self._latest_known += 1
-        return self._pending or self.version(self._latest_known)
+            stored = json.loads(files.read_text(self.spark, self._version_path(number)))
+            return Version(**stored["version"])
+        return self._pending or self.version(self._latest_number())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
@@ -130,11 +131,31 @@ class VersionedTable(Table):
         self._swap(current, "merge", touched, merged)
         return MergeCounts(**counts.get)
 
-    def rewrite_near(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions to which ``rows`` belong by what ``change`` makes of their rows."""
+    def gather(
+        self, max_folders: int, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders`` folders.
+
+        Its rows stay as they are, unless ``combine`` makes fewer of them.
+        """
         current = self.version()
-        touched = self._partitions_near(current, rows, rows.columns)
-        self._swap(current, "rewrite", touched, change(self._read(current, touched)))
+        n_folders = Counter(part for part, _ in current.folders)
+        if scattered := {part for part, n in n_folders.items() if n > max_folders}:
+            rows = self._read(current, scattered)
+            self._swap(current, "gather", scattered, combine(rows) if combine else rows)
+
+    def changes(self, before: int, after: int | None = None) -> DataFrame:
+        """The rows by which two versions differ, with the copies gained or lost in ``n_added``.
+
+        Partitions that have the same folders in both versions aren't read.
+        """
+        old, new = self.version(before), self.version(after)
+        changed = {part for part, _ in set(map(tuple, old.folders)) ^ set(map(tuple, new.folders))}
+        signed = self._read(new, changed).withColumn("n_added", F.lit(1)).union(
+            self._read(old, changed).withColumn("n_added", F.lit(-1))
+        )
+        by_row = signed.groupBy(*map(quoted, self.schema.names))
+        return by_row.agg(F.sum("n_added").alias("n_added")).where("n_added != 0")
 
     def rollback(self, number: int | None = None) -> None:
         """Return to a version, by default the previous one. This makes a new version too."""
@@ -162,6 +183,17 @@ class VersionedTable(Table):
             self._pending = None
         self._publish(Version(start.number + 1, operation, folders, start.progress))
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found in strides that double."""
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._version_path(self._latest_known + stride)):
+                self._latest_known += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._latest_known
+
     def _partitions_near(self, version: Version, rows: DataFrame, keys: Sequence[str]) -> set[int]:
         if version.folders and self.partitioning.column in keys:
             return self.partitioning.numbers(rows)
@@ -200,8 +232,12 @@ class VersionedTable(Table):
 
     def _publish(self, version: Version) -> None:
         path = self._version_path(version.number)
-        if not files.publish_text(self.spark, path, json.dumps(asdict(version))):
-            raise CommitConflictError(f"another writer made version {version.number} of {self.name}")
+        if not files.publish_text(self.spark, path, _to_json(version)):
+            raise CommitConflictError(f"another writer has published {path}")
 
     def _version_path(self, number: int) -> str:
         return f"{self.name}/versions/{number}.json"
+
+
+def _to_json(version: Version, **layout: object) -> str:
+    return json.dumps({"version": asdict(version), **layout})
