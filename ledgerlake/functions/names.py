@@ -1,5 +1,10 @@
 """Quoting for the few places where SQL text has to be put together."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """The name in backticks, so that Spark reads it as one identifier."""
@@ -14,3 +19,9 @@ def quoted_path(name: str) -> str:
 def text_literal(text: str) -> str:
     """The text as an SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def among(sql: str, numbers: Iterable[int]) -> Column:
+    """Whether the expression is one of the numbers. ``isin`` would send them to Spark singly."""
+    listed = ", ".join(f"{int(number)}L" for number in numbers)
+    return F.expr(f"({sql}) IN ({listed})") if listed else F.lit(False)

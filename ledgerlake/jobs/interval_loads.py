@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
+from ledgerlake.functions.names import among
 from ledgerlake.functions.wall_clock import at
 from ledgerlake.jobs.retries import Retrier
 from ledgerlake.jobs.writes import WriteReport, append_if_any, append_missing
@@ -109,9 +110,8 @@ def reload_steps(
     feed: Feed, table: Table, windows: Iterable[TimeWindow], first_step_at: datetime
 ) -> None:
     """Make the steps of the windows mirror the feed, even where it no longer has any record."""
-    steps = [step for window in windows for step in window.steps(first_step_at)]
-    records = feed.where_step(lambda step: step.isin(steps)).records()
-    table.replace_where(F.col("step").isin(steps), records.distinct())
+    reloaded = among("step", (step for window in windows for step in window.steps(first_step_at)))
+    table.replace_where(reloaded, feed.where_step(reloaded).records().distinct())
 
 
 def resume_load(
@@ -147,5 +147,5 @@ def resume_load(
 def load_newer_steps(feed: Feed, table: Table, last_step: int, load_time: datetime) -> WriteReport:
     """Append the records after the table's greatest step up to ``last_step``, with the time."""
     (mark,) = table.read().agg(F.coalesce(F.max("step"), F.lit(0))).first()
-    newer = feed.where_step(lambda step: (step > mark) & (step <= last_step))
+    newer = feed.where_step((F.col("step") > mark) & (F.col("step") <= last_step))
     return append_if_any(table, newer.records(at(load_time).alias("created_ts")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from ledgerlake.functions.amounts import is_finite
-from ledgerlake.functions.names import quoted
+from ledgerlake.functions.names import among, quoted
 from ledgerlake.jobs.writes import append_missing, upsert
 from ledgerlake.operators.dedup import keep_last
 from ledgerlake.operators.merge import MergeRule, fold_merges
@@ -54,7 +54,7 @@ def merge_by_day(
     pending = sorted(day for day, date in dates.items() if date not in merged)
     fields = [name for name in records.columns if name in table.schema.names]
     for chosen in batched(pending, days_per_commit):
-        due = dated.where(f"_day IN ({', '.join(map(str, chosen))})")
+        due = dated.where(among("_day", chosen))
         with table.transaction("merge days") as progress:
             upsert(table, fold_merges(due, fields, rule, "_day", order_by), rule)
             progress.setdefault("merged_days", []).extend(dates[day] for day in chosen)

@@ -1,70 +1,96 @@
-"""A fraud score from the fields of a single transaction, by logistic regression."""
+"""A fraud score from the fields of a single transaction, by logistic regression.
 
+Every feature takes only a few dozen values. So one pass reduces any number of rows to a bounded
+table of weighted examples, and the many passes of the fit run over that.
+"""
+
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake import files
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY
 
-_SHARE_SENT = "IF(type = 'CASH_IN', 0, try_divide(amount, greatest(origin_old_balance, amount)))"
+_SCORE_BINS = 100_000
+
+
+def _graded(number: str, step: float, highest: float) -> str:
+    """The number, not negative, in whole steps up to ``highest``. Null and NaN give null."""
+    held = f"greatest(least({number}, {highest}D), 0D)"
+    return f"IF({number} <= double('inf'), rint({held} / {step}D) * {step}D, NULL)"
+
+
+_SIZE = _graded("log1p(amount)", step=0.25, highest=16)
+_SHARE_SENT = _graded("try_divide(amount, origin_old_balance)", step=0.1, highest=1)
+_MOVES_MONEY_OUT = "type IN ('TRANSFER', 'CASH_OUT')"
 
 # Theft tends to be a large transfer or cash-out, at night, that empties the account.
 FEATURES = {
     "is_transfer": "type = 'TRANSFER'",
     "is_cash_out": "type = 'CASH_OUT'",
     "is_everyday": "type IN ('PAYMENT', 'DEBIT', 'CASH_IN')",
+    "size_moved_out": f"IF({_MOVES_MONEY_OUT}, {_SIZE}, 0)",
+    "share_moved_out": f"IF({_MOVES_MONEY_OUT}, {_SHARE_SENT}, 0)",
     "at_night": f"pmod(step - 1L, {STEPS_PER_DAY}) < 6",
-    "amount": "log1p(abs(amount))",
     "in_whole_tens": "amount % 10 = 0",
-    "share_sent": f"IF(amount > 0 AND origin_old_balance > 0, {_SHARE_SENT}, 0)",
     "sends_exact_balance": "abs(amount - origin_old_balance) < 0.01",
     "leaves_nothing": "origin_new_balance = 0",
-    "origin_balance": "log1p(abs(origin_old_balance))",
-    "destination_balance": "log1p(abs(destination_old_balance))",
+    "origin_balance": _graded("log1p(origin_old_balance)", step=1, highest=16),
 }
-_SCORE_BINS = 100_000
 
 
-def features() -> Column:
-    """The feature vector of a row. A feature that is null or not finite counts as 0."""
-    values = (f"IF(double({sql}) < double('inf'), double({sql}), 0D)" for sql in FEATURES.values())
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+def _feature(name: str) -> str:
+    """The feature as a double. One that is unknown counts as 0."""
+    return f"coalesce(double({FEATURES[name]}), 0D)"
 
 
+@dataclass(frozen=True)
 class FraudModel:
-    """Scores typed transactions, batch or streaming, without looking at their labels."""
+    """Scores typed transactions, batch or streaming, without looking at their labels.
+
+    Attributes:
+        weights: What each of the ``FEATURES`` adds to the log odds of fraud.
+    """
 
-    def __init__(self, model: LogisticRegressionModel):
-        self._model = model
+    intercept: float
+    weights: Mapping[str, float]
 
     @classmethod
     def train(cls, rows: DataFrame) -> Self:
         """Learn from the labelled rows."""
-        examples = rows.where("fraud IS NOT NULL").select(
-            features().alias("features"), F.col("fraud").cast("double").alias("label")
+        examples = rows.where("fraud IS NOT NULL").selectExpr(
+            *(f"{_feature(name)} AS {name}" for name in FEATURES), "double(fraud) AS label"
         )
         # One blank example of each label acts as a prior, for data that lacks a label or any rows.
-        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES)))
-        prior = rows.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
-        learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-        return cls(learner.fit(examples.union(prior)))
+        labels = rows.sparkSession.range(2, numPartitions=1)
+        prior = labels.selectExpr(*["0D"] * len(FEATURES), "id")
+        weighted = examples.union(prior).groupBy(examples.columns).count()
+        learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
+        fitted = learner.fit(weighted.withColumn("features", array_to_vector(F.array(*FEATURES))))
+        weights = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, dict(zip(FEATURES, weights, strict=True)))
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        """A model that was saved at the path."""
-        return cls(LogisticRegressionModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that was saved at the path."""
+        return cls(**json.loads(files.read_text(spark, path)))
 
-    def save(self, path: str) -> None:
-        """Save the model at a path that must not exist yet."""
-        self._model.save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model as a JSON file. A model that streams may be using is never replaced."""
+        if not files.publish_text(spark, path, json.dumps(asdict(self))):
+            raise FileExistsError(f"there is already a model at {path}")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of fraud."""
-        scored = self._model.transform(rows.withColumn("features", features()))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+        terms = (f"{weight}D * {_feature(name)}" for name, weight in self.weights.items())
+        log_odds = F.expr(" + ".join(terms)) + self.intercept
+        return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

@@ -27,8 +27,8 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the first twenty days, save the model, and score the later rows with it."""
     lake = read_lake(spark, data_dir).select(*FIELD_NAMES)
     path = new_folder(spark, "model")
-    FraudModel.train(lake.where(F.col("step") <= LAST_TRAINING_STEP)).save(path)
-    scored = FraudModel.load(path).score(lake.where(F.col("step") > LAST_TRAINING_STEP))
+    FraudModel.train(lake.where(F.col("step") <= LAST_TRAINING_STEP)).save(spark, path)
+    scored = FraudModel.load(spark, path).score(lake.where(F.col("step") > LAST_TRAINING_STEP))
     logger.info("area under the ROC curve on the later rows: %s", area_under_roc(scored))
     return scored
 

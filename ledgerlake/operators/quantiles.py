@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.names import among
+from ledgerlake.operators.frequent import frequent_values
 from ledgerlake.operators.ordered import SLICE, Slices, slice_count
 from ledgerlake.staging import stage
 
@@ -57,13 +59,13 @@ def with_quantile(rows: DataFrame, key: str, value: str, name: str, percent: int
     """Add to each row its key's ``n_rows`` and quantile of ``value``. The key must not be null.
 
     Meant for very many, mostly small groups, which one window serves best. Only hot keys take the
-    longer way through ``exact_quantiles``. Each of those holds more than a slice's share of the
-    rows, so there are fewer of them than slices.
+    longer way through ``exact_quantiles``. A sketch of fixed size names them, which also
+    bounds what is broadcast for them.
     """
-    hot_size = max(rows.count() // slice_count(rows.sparkSession), _MIN_HOT_ROWS)
-    sizes = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-    hot_hashes = [row.key_hash for row in sizes.where(F.col("count") > hot_size).collect()]
-    is_hot = F.xxhash64(key).isin(hot_hashes)
+    key_hash = f"xxhash64({key})"
+    frequent = frequent_values(rows, F.expr(key_hash), 1 / slice_count(rows.sparkSession))
+    hot_hashes = [row.value for row in frequent.collect() if row.n_estimated >= _MIN_HOT_ROWS]
+    is_hot = among(key_hash, hot_hashes)
 
     by_key = Window.partitionBy(key)
     ranked = rows.where(~is_hot).withColumns(

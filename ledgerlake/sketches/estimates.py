@@ -1,6 +1,6 @@
-"""Distinct counts, quantiles and frequent values, from Spark's built-in sketches."""
+"""Distinct counts and quantiles, from Spark's built-in sketches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import is_finite
@@ -10,9 +10,6 @@ from ledgerlake.functions.wall_clock import day_no
 _HLL_LOG_REGISTERS = 14
 # Ranks are off by no more than one part in this many.
 _QUANTILE_ACCURACY = 1_000
-# Counts are off by less than 0.03% of all values.
-_TRACKED_VALUES = 10_000
-_SKETCH_MERGERS = 64
 
 
 def sketch_daily_origins(lake: DataFrame) -> DataFrame:
@@ -39,7 +36,7 @@ def active_origins(sketches: DataFrame) -> DataFrame:
 
 
 def daily_amount_quantiles(lake: DataFrame) -> DataFrame:
-    """Per day and type, amounts whose ranks are within 0.1% of the 50th, 95th and 99th percentile."""
+    """Per day and type, amounts that rank within 0.1% of the 50th, 95th and 99th percentile."""
     quantiles = F.percentile_approx("amount", [0.5, 0.95, 0.99], _QUANTILE_ACCURACY)
     return (
         lake.where(is_finite("amount"))
@@ -47,27 +44,3 @@ def daily_amount_quantiles(lake: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), quantiles.alias("p"))
         .selectExpr("day_no", "type", "n_rows", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
     )
-
-
-def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """The non-null values estimated to make up ``min_share`` of all, in one pass and fixed memory.
-
-    The tasks' sketches are merged in two levels, so that no single task reads all of them.
-    """
-    merger = F.pmod(F.spark_partition_id(), _SKETCH_MERGERS)
-    sketches = (
-        rows.select(value.alias("value"), merger.alias("merger"))
-        .dropna()
-        .groupBy("merger")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"),
-            F.count("*").alias("n_values"),
-        )
-    )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch", "sum(n_values) AS n_total"
-    )
-    estimates = merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {_TRACKED_VALUES})) AS (value, n_estimated)", "n_total"
-    )
-    return estimates.where(F.col("n_estimated") >= min_share * F.col("n_total"))

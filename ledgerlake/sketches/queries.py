@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.coerce import to_string
+from ledgerlake.operators.frequent import frequent_values
 from ledgerlake.schema import MERGE_KEY
 from ledgerlake.sketches import estimates, key_filter
 from ledgerlake.sources.datasets import read_corrections, read_dataset, read_lake
@@ -27,7 +28,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The destination accounts that dominate the feed."""
     feed = read_dataset(spark, data_dir, "txn_feed")
-    heavy = estimates.frequent_values(feed, to_string(F.col("namedest")), HEAVY_SHARE)
+    heavy = frequent_values(feed, to_string(F.col("namedest")), HEAVY_SHARE)
     return heavy.withColumnRenamed("value", "destination_id")
 
 

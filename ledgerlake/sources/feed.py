@@ -1,6 +1,5 @@
 """The raw feed: records whose ten fields are all text, fetched by their ``event_ts``."""
 
-from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +31,12 @@ class Feed:
         """The part whose ``event_ts`` lies in the window. The filter reaches the file scan."""
         return type(self)(self.raw.where(window.holds(F.col("event_ts"))))
 
-    def where_step(self, condition: Callable[[Column], Column]) -> Self:
-        """The part whose typed step meets the condition. The rest needn't be typed any further."""
+    def where_step(self, condition: Column) -> Self:
+        """The part whose typed ``step`` meets the condition. The rest needn't be typed further."""
         step = convert(F.col("step"), self.raw.schema["step"].dataType, IntegerType())
-        return type(self)(self.raw.where(condition(step.value)))
+        typed = self.raw.withColumns({"_as_sent": F.col("step"), "step": step.value})
+        chosen = typed.where(condition).withColumn("step", F.col("_as_sent"))
+        return type(self)(chosen.drop("_as_sent"))
 
     def records(self, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns and the ten typed fields of each record that converts."""

@@ -125,7 +125,7 @@ def _pairs(legs: DataFrame) -> DataFrame:
 
 def score_feed(feed: Feed, model_path: str, scores: VersionedTable, run: Run) -> StreamingQuery:
     """Append a fraud score for each good record, by the model saved at ``model_path``."""
-    scored = FraudModel.load(model_path).score(feed.records("record_no"))
+    scored = FraudModel.load(scores.spark, model_path).score(feed.records("record_no"))
 
     def store(batch: Batch) -> None:
         batch.write_once(scores, lambda: scores.append(batch.rows))

@@ -82,7 +82,7 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud score for each good feed record, from a model of the lake's first 25 days."""
     model_path = new_folder(spark, "model")
     history = read_lake(spark, data_dir).where(F.col("step") <= LAST_TRAINING_STEP)
-    FraudModel.train(history).save(model_path)
+    FraudModel.train(history).save(spark, model_path)
     scores = scratch.empty_table(spark, alerts.SCORES_SCHEMA)
     alerts.score_feed(_feed(spark, data_dir), model_path, scores, _run(spark)).awaitTermination()
     return scores.read()

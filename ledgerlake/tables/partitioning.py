@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.names import quoted
+from ledgerlake.functions.names import among, quoted
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY
 
 # Partition numbers wrap around here, so that stray values can't make folders without end.
@@ -50,7 +50,7 @@ class Partitioning:
 
     def among(self, numbers: Iterable[int]) -> Column:
         """Whether a row belongs to one of the partitions."""
-        return F.expr(f"{self._number_sql} IN ({', '.join(map(str, numbers))})")
+        return among(self._number_sql, numbers)
 
     def numbers(self, rows: DataFrame) -> set[int]:
         """The partitions that the rows belong to: at most ``MAX_PARTITIONS``, and one for null."""
