@@ -13,6 +13,7 @@ from ledgerlake.operators.shape import Shaper
 from ledgerlake.operators.time_ranges import TimeRanges
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, TimeWindow
 from ledgerlake.schema import FIELD_NAMES
+from ledgerlake.sources.attempts import PastLoads
 from ledgerlake.sources.feed import Feed
 
 
@@ -61,17 +62,19 @@ def report_retries(attempts: DataFrame) -> DataFrame:
     )
 
 
-def coverage(attempts: DataFrame, feed: Feed, window: TimeWindow) -> DataFrame:
+def coverage(loads: DataFrame, feed: Feed, window: TimeWindow) -> DataFrame:
     """The window as spans loaded equally often: 0 times marks a gap, 2 or more a repeated load.
 
-    Only the bounds of the attempts are put in order. The feed just meets the finished spans.
+    ``loads`` has two columns, the start and the end of each load. Only the distinct bounds within
+    the window are put in order. The feed just meets the finished spans.
     """
-    loaded = attempts.where("outcome = 'ok'").select(
-        F.greatest("interval_start", at(window.start)).alias("first"),
-        F.least("interval_end", at(window.end)).alias("last"),
+    start, end = loads.columns
+    loaded = loads.select(
+        F.greatest(start, at(window.start)).alias("first"),
+        F.least(end, at(window.end)).alias("last"),
     )
     changes = loaded.where("first < last").selectExpr("stack(2, first, 1, last, -1)")
-    opening = attempts.sparkSession.range(1, numPartitions=1).select(at(window.start), F.lit(0))
+    opening = loads.sparkSession.range(1, numPartitions=1).select(at(window.start), F.lit(0))
     starts = (
         changes.union(opening)
         .toDF("span_start", "change")
@@ -91,18 +94,11 @@ def coverage(attempts: DataFrame, feed: Feed, window: TimeWindow) -> DataFrame:
 
 def missed(feed: Feed, attempts: DataFrame) -> DataFrame:
     """The records that no successful attempt saw, as 'no_time', 'late' or 'not_covered'."""
-    successes = attempts.where("outcome = 'ok'").groupBy("interval_start", "interval_end")
-    loads = TimeRanges(
-        successes.agg(F.max("started_ts").alias("started_ts")), "interval_start", "interval_end"
-    )
+    loads = PastLoads(attempts)
     records = feed.raw.select("record_no", "event_ts", "received_ts")
-    unseen = loads.join(records, "event_ts", "left_anti", also=F.expr("received_ts <= started_ts"))
-    reason = (
-        F.when(F.col("event_ts").isNull(), "no_time")
-        .when(F.count("started_ts") > 0, "late")
-        .otherwise("not_covered")
-    )
-    return loads.join(unseen, "event_ts", "left").groupBy(records.columns).agg(reason.alias("reason"))
+    late = loads.unseen(loads.covered(records)).withColumn("reason", F.lit("late"))
+    reason = F.when(F.col("event_ts").isNull(), "no_time").otherwise("not_covered")
+    return late.union(loads.not_covered(records).withColumn("reason", reason))
 
 
 def report_lateness(feed: Feed, length: timedelta = DEFAULT_INTERVAL) -> DataFrame:

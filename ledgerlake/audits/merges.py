@@ -124,7 +124,7 @@ def _versions_before_slices(runs: DataFrame) -> DataFrame:
 
 
 def check_keys(records: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
-    """One row per candidate key: how often it is null, repeats, and stands for different records."""
+    """One row per candidate key: how often it is null, repeats, or is shared by records."""
     copies = count_copies(records)
     return reduce(DataFrame.union, (_check_key(copies, key) for key in candidates))
 

@@ -25,12 +25,12 @@ def profile_columns(feed: Feed) -> DataFrame:
     fails = F.lit(False)
     for data_type in dict.fromkeys(field.data_type for field in FIELDS):
         names = [field.header.lower() for field in FIELDS if field.data_type == data_type]
-        fails |= F.col("column_name").isin(names) & convert(text, StringType(), data_type).failed
+        fails |= F.col("column_name").isin(names) & convert(text, StringType(), data_type).isNull()
     texts = (
         feed.raw.unpivot([], list(RAW_FIELD_NAMES), "column_name", "text")
         .groupBy("column_name", "text")
         .count()
-        .withColumns({"stripped": to_string(text), "fails": fails})
+        .withColumns({"stripped": to_string(text), "fails": text.isNotNull() & fails})
     )
     # Every column gets its row, even if the feed has none.
     listed = feed.raw.sparkSession.range(1, numPartitions=1).select(
@@ -51,7 +51,7 @@ def profile_columns(feed: Feed) -> DataFrame:
 
 
 def field_drift(messages: DataFrame) -> DataFrame:
-    """Which top-level fields the messages carry, with which kinds of value, and from when to when."""
+    """Which top-level fields the messages carry, with which kinds of value, and when."""
     fields = parse_once(messages).select("sent_ts", F.inline(json_values.members(F.col("value"))))
     return (
         fields.groupBy(
@@ -98,7 +98,10 @@ def continuity_breaks(feed: Feed) -> DataFrame:
         feed.records("record_no", "event_ts")
         .where("event_ts IS NOT NULL")
         .groupBy(*FIELD_NAMES)
-        .agg(F.expr("min(record_no) AS record_no"), F.expr("min_by(event_ts, record_no) AS event_ts"))
+        .agg(
+            F.min("record_no").alias("record_no"),
+            F.min_by("event_ts", "record_no").alias("event_ts"),
+        )
     )
     sides = """stack(2,
         1, origin_id, origin_old_balance, origin_new_balance,
@@ -139,3 +142,19 @@ def alarm_quality(feed: Feed) -> DataFrame:
         "try_divide(n_caught, n_caught + n_false_alarms) AS alarm_precision",
         "try_divide(n_caught, n_caught + n_missed) AS alarm_recall",
     )
+
+
+def summarize_rejects(rejects: DataFrame) -> DataFrame:
+    """How many rejects each source has for each reason and ``field`` at fault, and from when.
+
+    A reject counts for each of its bad fields, or under a null field if none is to blame.
+    """
+    return (
+        rejects.withColumn("field", F.explode_outer("bad_fields"))
+        .groupBy("source", "reason", "field")
+        .agg(
+            F.count("*").alias("n_rejects"),
+            F.min("received_ts").alias("first_received_ts"),
+            F.max("received_ts").alias("last_received_ts"),
+        )
+    )

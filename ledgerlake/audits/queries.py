@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.audits import loads, merges, quality
+from ledgerlake.audits import deliveries, loads, merges, quality
 from ledgerlake.operators.dedup import count_copies, count_duplicates
 from ledgerlake.plans.month import BACKFILL, MONTH
+from ledgerlake.plans.requests import scheduled_windows
 from ledgerlake.schema import FIELD_NAMES, MERGE_KEY
+from ledgerlake.sources import attempts, messages
 from ledgerlake.sources.corrections import latest_corrections
 from ledgerlake.sources.csv_files import CsvFiles
 from ledgerlake.sources.datasets import read_corrections, read_dataset, read_lake
@@ -24,6 +26,22 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return CsvFiles.from_archive(read_dataset(spark, data_dir, "csv_lines")).audit()
 
 
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered file merely repeats one with a lower id."""
+    return deliveries.find_copies(read_dataset(spark, data_dir, "csv_lines"))
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three sources get wrong, by reason and field, to tell their owners what to fix."""
+    rejects = (
+        Feed.read(spark, data_dir)
+        .rejects()
+        .union(CsvFiles.from_archive(read_dataset(spark, data_dir, "csv_lines")).shape().rejects())
+        .union(messages.shape(read_dataset(spark, data_dir, "txn_messages")).rejects())
+    )
+    return quality.summarize_rejects(rejects)
+
+
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows of the lake, and how often each is stored."""
     return count_copies(read_lake(spark, data_dir))
@@ -71,8 +89,14 @@ def retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the month that were loaded never, once or more often."""
-    attempts = read_dataset(spark, data_dir, "load_attempts")
-    return loads.coverage(attempts, Feed.read(spark, data_dir), MONTH)
+    loaded = attempts.successes(read_dataset(spark, data_dir, "load_attempts"))
+    return loads.coverage(loaded.select(attempts.BOUNDS), Feed.read(spark, data_dir), MONTH)
+
+
+def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the month that drifting, skipped and double triggers miss or load twice."""
+    runs = scheduled_windows(read_dataset(spark, data_dir, "load_requests"))
+    return loads.coverage(runs.drop("request_id"), Feed.read(spark, data_dir), MONTH)
 
 
 def missed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,9 @@ class Invocation:
     def feed(self) -> Feed:
         return Feed(self.source())
 
+    def attempts(self) -> DataFrame:
+        return self.spark.read.parquet(self.args.attempts)
+
     def table(
         self, schema: StructType = TRANSACTIONS_SCHEMA, partitioning: Partitioning | None = None
     ) -> Table:
@@ -56,6 +59,8 @@ class Invocation:
 
     def _open(self, target: str, schema: StructType, partitioning: Partitioning) -> Table:
         if not _is_path(target):
+            if parent := target.rpartition(".")[0]:
+                maintenance.create_schema(self.spark, parent)
             return CatalogTable.create(self.spark, target, schema, table_format=self.args.format)
         if VersionedTable.exists(self.spark, target):
             return VersionedTable(self.spark, target)
@@ -115,7 +120,7 @@ def resume_load(call: Invocation) -> None:
     """Finish a stopped load of a window."""
     interval_loads.resume_load(
         call.feed(),
-        call.spark.read.parquet(call.args.attempts),
+        call.attempts(),
         call.table(),
         call.quarantine(),
         call.window(),
@@ -138,6 +143,12 @@ def load_newer_steps(call: Invocation) -> None:
     interval_loads.load_newer_steps(call.feed(), call.table(), last_step, load_time=end)
 
 
+@_method("source", "attempts", "quarantine")
+def catch_up(call: Invocation) -> None:
+    """Append the feed records that no successful attempt can have seen."""
+    interval_loads.catch_up(call.feed(), call.attempts(), call.table(), call.quarantine())
+
+
 @_method("source", "quarantine")
 def upsert_feed(call: Invocation) -> None:
     """Merge the feed, the last record of each key winning."""

@@ -1,5 +1,7 @@
 """Small files on whatever file system the session can reach (local, HDFS, object stores)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,7 +44,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a new file appear with all of its text at once. False if the path is taken."""
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
+    draft = location.suffix(f".draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -62,7 +64,20 @@ class OwnFolder:
     def path(self) -> str:
         return self._path
 
+    @property
+    def name(self) -> str:
+        return self._path.rpartition("/")[2]
+
     def remove(self) -> None:
         """Delete the folder with everything that was written to it."""
         file_system, location = _locate(self._spark, self._path)
         file_system.delete(location, True)
+
+    @contextmanager
+    def removed_on_error(self) -> Iterator[None]:
+        """Leave nothing behind if the block, which writes to the folder, fails."""
+        try:
+            yield
+        except Exception:
+            self.remove()
+            raise

@@ -2,11 +2,9 @@
 
 Spark's own casts are too forgiving for money: they read ``'1.0d'`` and ``'0x1p3'`` as numbers,
 yet refuse a number padded with a no-break space. Text is therefore matched before it is cast.
-Nearly all values are plain, so each function tries a cheap pattern before the full one.
+Nearly all values are plain, so each function tries a cheap test before the full pattern.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -30,35 +28,19 @@ _INTEGER = r"[0-9]++"
 _NUMBER = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:infinity|inf|nan)"
 
 
-class Conversion(NamedTuple):
-    """A converted value, and whether a non-null input failed to convert (never null)."""
-
-    value: Column
-    failed: Column
-
-
-def convert(raw: Column, raw_type: DataType, data_type: DataType) -> Conversion:
-    """Convert a text, number or boolean column to string, int, double or boolean."""
-    match raw_type, data_type:
-        case _, StringType():
-            return Conversion(to_string(raw.cast("string")), F.lit(False))
-        case StringType(), DoubleType():
-            converts = _is_plain_decimal(raw, MONEY_DIGITS) | _is_written_as(raw, _NUMBER)
-            return Conversion(to_decimal(raw), raw.isNotNull() & ~converts)
-        case StringType(), BooleanType():
-            converts = (raw == "0") | _is_written_as(raw, _NUMBER)
-            return Conversion(to_flag(raw), raw.isNotNull() & ~converts)
-        case StringType(), IntegerType():
-            value = to_integer(raw)
-        case _, IntegerType():
-            value = truncate(raw)
-        case _, DoubleType():
-            value = round_decimal(raw.cast("double"))
-        case _, BooleanType():
-            value = is_truthy(raw, raw_type)
-        case _:
-            raise TypeError(f"no conversion to {data_type.simpleString()}")
-    return Conversion(value, raw.isNotNull() & value.isNull())
+def convert(raw: Column, raw_type: DataType, data_type: DataType) -> Column:
+    """A text, number or boolean column as string, int, double or boolean."""
+    is_text = isinstance(raw_type, StringType)
+    match data_type:
+        case StringType():
+            return to_string(raw if is_text else raw.cast("string"))
+        case IntegerType():
+            return to_integer(raw) if is_text else truncate(raw)
+        case DoubleType():
+            return to_decimal(raw) if is_text else round_decimal(raw.cast("double"))
+        case BooleanType():
+            return to_flag(raw) if is_text else is_truthy(raw, raw_type)
+    raise TypeError(f"no conversion to {data_type.simpleString()}")
 
 
 def to_string(text: Column) -> Column:
@@ -76,9 +58,8 @@ def to_integer(text: Column) -> Column:
 
 def to_decimal(text: Column, digits: int = MONEY_DIGITS) -> Column:
     """An ASCII decimal number, ``inf``, ``infinity`` or ``nan``, rounded to ``digits`` decimals."""
-    return F.when(_is_plain_decimal(text, digits), text.cast("double")).when(
-        _is_written_as(text, _NUMBER), round_decimal(_number(text), digits)
-    )
+    in_any_form = F.when(_is_written_as(text, _NUMBER), round_decimal(_number(text), digits))
+    return F.coalesce(_plain_decimal(text, digits), in_any_form)
 
 
 def to_flag(text: Column) -> Column:
@@ -105,9 +86,14 @@ def is_truthy(value: Column, data_type: DataType) -> Column:
     return value.cast("double") != 0
 
 
-def _is_plain_decimal(text: Column, digits: int) -> Column:
-    """Whether the text is a number that needs neither stripping nor rounding."""
-    return text.rlike(rf"\A[0-9]++\.?+[0-9]{{0,{digits}}}+\z")
+def _plain_decimal(text: Column, digits: int) -> Column:
+    """The value of bare digits with at most ``digits`` decimals, found without a pattern.
+
+    The cast would overlook padding, a type suffix or a hexadecimal exponent at the end of the
+    text. It fails on all of them once a decimal exponent follows.
+    """
+    is_short = F.octet_length(text) - F.instr(text, ".") <= digits
+    return F.when((text >= "0") & is_short, F.concat(text, F.lit("e0")).try_cast("double"))
 
 
 def _is_written_as(text: Column, unsigned: str) -> Column:

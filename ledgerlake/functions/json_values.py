@@ -12,11 +12,11 @@ in this module is a text column whose first character tells its kind:
 Inside an object or an array, JSON's null is SQL's null.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, StringType
+from pyspark.sql.types import BooleanType, DataType, IntegerType, StringType
 
 from ledgerlake.functions import coerce
 from ledgerlake.functions.names import quoted
@@ -32,8 +32,12 @@ def parse(text: Column) -> Column:
     # The unmarked last element can't come from the text, so it shows where the text ended.
     wrapped = F.concat(F.lit("["), marked, F.lit(f',"{_END}"]'))
     parts = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
-    value = F.transform(F.array(parts), _only_value)[0]
-    return F.when(~_has_odd_infinity(text), value)
+    return F.when(~_has_odd_infinity(text), _using(parts, _only_value))
+
+
+def _using(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(parsed)``, with the parsing done once however often ``use`` refers to it."""
+    return F.transform(F.array(parsed), use)[0]
 
 
 def _only_value(parts: Column) -> Column:
@@ -86,6 +90,16 @@ def pick(value: Column, names: Iterable[str]) -> Column:
     return members.cast(f"struct<{plain}>")
 
 
+def pick_as_text(value: Column, data_types: Mapping[str, DataType]) -> Column:
+    """Like ``pick``, with each member ``as_text`` for its type. All are null for other kinds."""
+
+    def texts(picked: Column) -> Column:
+        named = (as_text(picked[name], data_types[name]).alias(name) for name in data_types)
+        return F.struct(*named)
+
+    return _using(pick(value, data_types), texts)
+
+
 def count_members(value: Column) -> Column:
     """The number of distinct names of an object; null for other kinds."""
     return F.array_size(F.array_distinct(F.json_object_keys(value)))
@@ -97,7 +111,7 @@ def members(value: Column) -> Column:
     A repeated name keeps its last value.
     """
     entries = F.from_json(F.when(is_object(value), value), "map<string,string>")
-    return F.transform(F.array(F.reverse(F.map_entries(entries))), _first_of_each_name)[0]
+    return _using(F.reverse(F.map_entries(entries)), _first_of_each_name)
 
 
 def _first_of_each_name(entries: Column) -> Column:
@@ -111,31 +125,26 @@ def _first_of_each_name(entries: Column) -> Column:
 
 
 def convert(value: Column, data_type: DataType) -> Column:
-    """The value as string, int, double or boolean; null if it is null or doesn't convert.
+    """The value as string, int, double or boolean; null if it is null or doesn't convert."""
+    return coerce.convert(as_text(value, data_type), StringType(), data_type)
+
 
-    Strings convert like the text of any other source. As numbers, true and false are 1 and 0,
-    and arrays and objects fail. Booleans go by truthiness, so they never fail.
+def as_text(value: Column, data_type: DataType) -> Column:
+    """The value as a text source would have sent it for a field of this type.
+
+    Strings stand for their text. As numbers, true and false are 1 and 0, an integer field cuts off
+    a fraction, and arrays and objects stay unconvertible. Booleans go by truthiness.
     """
+    if isinstance(data_type, BooleanType):
+        is_false = value.isin("false", _MARK, "[]", "{}") | value.try_cast("double").eqNullSafe(0)
+        return F.when(is_false, "0").when(~is_false, "1")
     text = string(value)
-    is_string = value.startswith(_MARK)
-    match data_type:
-        case StringType():
-            return F.when(is_string, coerce.to_string(text)).otherwise(_unmarked(value))
-        case IntegerType():
-            from_text, from_number = coerce.to_integer, coerce.truncate
-        case DoubleType():
-            from_text, from_number = coerce.to_decimal, coerce.round_decimal
-        case BooleanType():
-            return ~(value.isin(_MARK, "[]", "{}") | _number(value).eqNullSafe(0.0))
-        case _:
-            raise TypeError(f"no conversion to {data_type.simpleString()}")
-    return F.when(is_string, from_text(text)).otherwise(from_number(_number(value)))
-
-
-def _number(value: Column) -> Column:
-    return F.when(value == "true", 1.0).when(value == "false", 0.0).otherwise(
-        value.try_cast("double")
-    )
+    if isinstance(data_type, StringType):
+        return text.otherwise(_unmarked(value))
+    text = text.when(value == "true", "1").when(value == "false", "0")
+    if isinstance(data_type, IntegerType):
+        return F.coalesce(text, coerce.truncate(value.try_cast("double")).cast("string"), value)
+    return text.otherwise(value)
 
 
 def _unmarked(value: Column) -> Column:

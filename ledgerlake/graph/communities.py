@@ -35,7 +35,8 @@ def communities(lake: DataFrame, resolution: float = 1.0, min_gain: float = 0.02
         level.discard()
 
     sent = relabel(relabel(links.rows, "a", members.lookup), "b", members.lookup)
-    figures = members.rows.unionByName(sent.withColumnRenamed("a", "label"), allowMissingColumns=True)
+    by_sender = sent.withColumnRenamed("a", "label")
+    figures = members.rows.unionByName(by_sender, allowMissingColumns=True)
     totals = figures.groupBy("label").agg(
         F.expr("min(node) AS community_id"),
         F.expr("count(node) AS n_accounts"),

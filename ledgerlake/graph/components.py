@@ -20,7 +20,8 @@ _EDGES_PER_CHUNK = 500_000
 def components(lake: DataFrame) -> DataFrame:
     """Each account that made or got a transfer, with its component's lowest id, size and frauds."""
     links = transfers(lake)
-    ends = "stack(2, origin_id, IF(fraud, struct(step, destination_id), NULL), destination_id, NULL)"
+    fraud_sent = "IF(fraud, struct(step, destination_id), NULL)"
+    ends = f"stack(2, origin_id, {fraud_sent}, destination_id, NULL)"
     accounts = (
         links.selectExpr(f"{ends} AS (account_id, fraud)")
         .distinct()

@@ -29,21 +29,29 @@ def flow_rank(lake: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         "id", F.lit(_shards(accounts.n_rows)), F.lit(in_pool)
     )
     scores = accounts.rows.select("node", "n_shards", F.lit(even_share).alias("score")).union(pool)
-    received = F.expr(f"sum(score * share) + IF(node = {_POOL}, {1 - damping}D, 0) AS score")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_JOB == 0:
             scores = stage(scores).rows
-        sent = scores.selectExpr("node AS sender", "explode(sequence(1, n_shards)) AS shard", "score")
-        scores = sent.join(links.lookup, ["sender", "shard"]).groupBy("node", "n_shards").agg(received)
+        scores = _pass_on(scores, links, damping)
     return scores.join(accounts.lookup, "node").select("account_id", "score")
 
 
+def _pass_on(scores: DataFrame, links: Staged, damping: float) -> DataFrame:
+    """The scores after one more iteration."""
+    return (
+        scores.selectExpr("node AS sender", "explode(sequence(1, n_shards)) AS shard", "score")
+        .join(links.lookup, ["sender", "shard"])
+        .groupBy("node", "n_shards")
+        .agg(F.expr(f"sum(score * share) + IF(node = {_POOL}, {1 - damping}D, 0) AS score"))
+    )
+
+
 def _shards(n_links: int) -> int:
     return n_links // _LINKS_PER_SHARD + 1
 
 
 def _flows(lake: DataFrame) -> DataFrame:
-    """The money from each ``payer`` to each ``payee``. A cash-in pays the account that starts it."""
+    """The money from each ``payer`` to each ``payee``. A cash-in pays its own origin."""
     return (
         lake.where(F.expr("origin_id != destination_id") & is_positive("amount"))
         .groupBy(
@@ -77,15 +85,16 @@ def _links(flows: DataFrame, accounts: Staged, damping: float) -> DataFrame:
     payees = accounts.lookup.selectExpr("account_id AS payee", "node", "n_shards", "dead_end")
     paying = flows.join(payers, "payer").join(payees, "payee")
     receiver = ["node", "n_shards", "dead_end"]
-    links = paying.selectExpr(
+    from_payers = paying.selectExpr(
         *receiver, "sender", "sender_shards", f"{damping}D * (amount / paid) AS share"
-    ).union(
-        accounts.rows.selectExpr(*receiver, f"{_POOL}L", f"{pool_shards}", f"1 / {accounts.n_rows or 1}")
+    )
+    from_pool = accounts.rows.select(
+        *receiver, F.lit(_POOL), F.lit(pool_shards), F.lit(1 / max(accounts.n_rows, 1))
     )
     # What reaches a dead end is, damped, also what the pool will have to hand out next.
     to_pool = f"struct({_POOL}L AS node, {pool_shards} AS n_shards, {damping}D * share AS share)"
     to_node = "struct(node, n_shards, share)"
-    links = links.selectExpr(
+    links = from_payers.union(from_pool).selectExpr(
         "sender",
         "pmod(hash(node), sender_shards) + 1 AS shard",
         f"inline(IF(dead_end, array({to_node}, {to_pool}), array({to_node})))",

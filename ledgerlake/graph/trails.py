@@ -1,13 +1,13 @@
 """Money that moves on from account to account, forward in time."""
 
-from itertools import count
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.wall_clock import STEPS_PER_DAY
+from ledgerlake.functions.wall_clock import STEPS_PER_DAY, floor_div
 from ledgerlake.graph.contraction import transfers
-from ledgerlake.staging import stage
+from ledgerlake.staging import Staged, stage, total_bytes
 
 
 def _timed_transfers(lake: DataFrame) -> DataFrame:
@@ -23,76 +23,92 @@ def trace_fraud(lake: DataFrame) -> DataFrame:
     """
     moves = _timed_transfers(lake).groupBy("origin_id", "destination_id", "step")
     with stage(moves.agg(F.bool_or("fraud").alias("fraud"))) as edges:
-        arrivals, reached = edges.rows.where("fraud"), None
-        for hops in count(1):
-            found = arrivals.selectExpr("destination_id AS account_id", "step", f"{hops} AS hops")
-            if reached:
-                found = found.union(reached.rows.drop("is_news"))
-            best = found.groupBy("account_id").agg(
-                F.expr("min(step) AS first_step"),
-                F.expr("min(hops) AS min_hops"),
-                F.expr(f"NOT min(step) <=> min(IF(hops < {hops}, step, NULL)) AS is_news"),
-            )
-            previous, reached = reached, stage(best, n_news=F.count_if("is_news"))
-            if previous:
-                previous.discard()
-            if not reached.metrics["n_news"]:
-                break
-            goes_on = F.expr("origin_id = account_id AND step >= first_step")
-            arrivals = edges.rows.join(reached.lookup.where("is_news"), goes_on, "left_semi")
+        hops = 1
+        reached = _reach(edges.rows.where("fraud"), hops, known=None)
+        while news_bytes := reached.metrics["news_bytes"]:
+            hops += 1
+            with reached as known:
+                news = replace(known, rows=known.rows.where("is_news"), n_bytes=news_bytes)
+                goes_on = F.expr("origin_id = account_id AND step >= first_step")
+                reached = _reach(edges.rows.join(news.lookup, goes_on, "left_semi"), hops, known)
     return reached.rows.drop("is_news")
 
 
+def _reach(arrivals: DataFrame, hops: int, known: Staged | None) -> Staged:
+    """The best figures of each account so far, and whether its first step ``is_news``."""
+    found = arrivals.selectExpr("destination_id AS account_id", "step", f"{hops} AS hops")
+    if known:
+        found = found.union(known.rows.drop("is_news"))
+    best = found.groupBy("account_id").agg(
+        F.expr("min(step) AS first_step"),
+        F.expr("min(hops) AS min_hops"),
+        F.expr(f"NOT min(step) <=> min(IF(hops < {hops}, step, NULL)) AS is_news"),
+    )
+    return stage(best, news_bytes=total_bytes(best.schema, where="is_news"))
+
+
 def round_trips(lake: DataFrame, max_steps: int = STEPS_PER_DAY) -> DataFrame:
-    """The rings A to B to C to A that money went around in time order within ``max_steps``."""
-    rotations = _rings(lake).selectExpr(
+    """The rings A to B to C to A that money went around in time order within ``max_steps``.
+
+    Time is cut into overlapping frames of twice that length, so each trip lies wholly in one. Only
+    transfers of one frame are ever joined, and a leg has no more steps than a frame.
+    """
+    accounts = ["account_a", "account_b", "account_c"]
+    rotations = _rings(_framed_legs(lake, max(max_steps, 1))).selectExpr(
         """stack(3, a, b, c, ab, bc, ca,  b, c, a, bc, ca, ab,  c, a, b, ca, ab, bc)
            AS (account_a, account_b, account_c, first_leg, second_leg, third_leg)"""
     )
 
-    def next_on(leg: str, step: Column) -> Column:
-        return F.array_min(F.filter(leg, lambda later: later >= step))
+    def next_on(leg: str, step: str) -> Column:
+        return F.array_min(F.filter(leg, lambda later: later >= F.col(step)))
 
-    halfway = F.transform(
-        "first_leg", lambda step: F.struct(step.alias("start"), next_on("second_leg", step).alias("on"))
-    )
-    trips = F.transform(
-        halfway,
-        lambda trip: F.struct(
-            trip["start"].alias("first_step"), next_on("third_leg", trip["on"]).alias("last_step")
-        ),
+    trips = (
+        rotations.withColumn("first_step", F.explode("first_leg"))
+        .withColumn("middle_step", next_on("second_leg", "first_step"))
+        .withColumn("last_step", next_on("third_leg", "middle_step"))
+        .where(F.expr("bigint(last_step) - first_step") <= max_steps)
     )
-    in_time = F.filter(
-        trips, lambda trip: trip["last_step"].cast("long") - trip["first_step"] <= max_steps
-    )
-    earliest = F.slice(F.array_sort(in_time), 1, 1)
-    return rotations.select("account_a", "account_b", "account_c", F.inline(earliest))
+    earliest = trips.groupBy(accounts).agg(F.expr("min(struct(first_step, last_step)) AS trip"))
+    return earliest.select(*accounts, "trip.*")
 
 
-def _rings(lake: DataFrame) -> DataFrame:
-    """Each ring a, b, c once, with the distinct steps of its legs in ``ab``, ``bc`` and ``ca``.
+def _framed_legs(lake: DataFrame, half_frame: int) -> Staged:
+    """Per ``frame`` and pair of accounts that both send and receive in it, the distinct ``steps``.
 
-    A ring is found from its least connected account only. So the senders of a hub are never paired
-    with its receivers, unless they are even larger hubs.
+    A leg goes ``up`` if it leads to the better connected of the two.
     """
+    later_frame = floor_div(F.col("step"), half_frame)
     legs = (
         _timed_transfers(lake)
-        .groupBy("origin_id", "destination_id")
+        .withColumn("frame", F.explode(F.array(later_frame - 1, later_frame)))
+        .groupBy("frame", "origin_id", "destination_id")
         .agg(F.collect_set("step").alias("steps"))
     )
-    ends = legs.selectExpr("stack(2, origin_id, 1, destination_id, 0) AS (account_id, n_sent)")
-    degrees = ends.groupBy("account_id").agg(F.count("*").alias("degree"), F.sum("n_sent").alias("n_sent"))
-    passers = degrees.where("n_sent BETWEEN 1 AND degree - 1").drop("n_sent")
+    passers = (
+        legs.selectExpr("frame", "stack(2, origin_id, 1, destination_id, 0) AS (account_id, sends)")
+        .groupBy("frame", "account_id")
+        .agg(F.count("*").alias("degree"), F.sum("sends").alias("n_sent"))
+        .where("n_sent BETWEEN 1 AND degree - 1")
+        .drop("n_sent")
+    )
+    goes_up = "degree < next_degree OR (degree = next_degree AND origin_id < destination_id)"
     with stage(passers) as accounts:
-        ranked = stage(
-            legs.join(accounts.lookup.toDF("origin_id", "degree"), "origin_id")
-            .join(accounts.lookup.toDF("destination_id", "next_degree"), "destination_id")
-            .selectExpr(
-                *legs.columns,
-                "degree < next_degree OR (degree = next_degree AND origin_id < destination_id) AS up",
-            )
+        senders = accounts.lookup.toDF("frame", "origin_id", "degree")
+        receivers = accounts.lookup.toDF("frame", "destination_id", "next_degree")
+        return stage(
+            legs.join(senders, ["frame", "origin_id"])
+            .join(receivers, ["frame", "destination_id"])
+            .selectExpr(*legs.columns, f"{goes_up} AS up")
         )
-    outward = ranked.rows.where("up").drop("up").toDF("a", "b", "ab")
-    homeward = ranked.lookup.where("NOT up").drop("up").toDF("c", "a", "ca")
-    across = ranked.lookup.drop("up").toDF("b", "c", "bc")
-    return outward.join(homeward, "a").join(across, ["b", "c"])
+
+
+def _rings(legs: Staged) -> DataFrame:
+    """Each ring a, b, c of a frame once, with the steps of its legs in ``ab``, ``bc`` and ``ca``.
+
+    A ring is found from its least connected account only. So the senders of a hub are never paired
+    with its receivers, unless they are even larger hubs.
+    """
+    outward = legs.rows.where("up").drop("up").toDF("frame", "a", "b", "ab")
+    homeward = legs.lookup.where("NOT up").drop("up").toDF("frame", "c", "a", "ca")
+    across = legs.lookup.drop("up").toDF("frame", "b", "c", "bc")
+    return outward.join(homeward, ["frame", "a"]).where("b != c").join(across, ["frame", "b", "c"])

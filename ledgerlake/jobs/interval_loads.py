@@ -1,4 +1,4 @@
-"""Loads of the feed by time: backfills, scheduled runs, restarts, reloads and increments.
+"""Loads of the feed by time: backfills, scheduled runs, restarts, reloads and catch-ups.
 
 Each of them can be repeated without doubling a row. Many intervals are loaded in one pass over the
 feed, since a pass per interval would leave most of a cluster idle.
@@ -23,6 +23,7 @@ from ledgerlake.operators.time_ranges import TimeRanges
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, TimeWindow
 from ledgerlake.plans.requests import scheduled_window
 from ledgerlake.schema import RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
+from ledgerlake.sources.attempts import BOUNDS, PastLoads, successes
 from ledgerlake.sources.feed import Feed
 from ledgerlake.tables import Table, VersionedTable
 
@@ -129,9 +130,7 @@ def resume_load(
     An interval is finished if the log of ``attempts`` has a success with exactly its bounds, or if
     this job has noted it in the table, which it does in the same commit as the interval's rows.
     """
-    logged = window.intervals(table.spark, length).join(
-        attempts.where("outcome = 'ok'"), ["interval_start", "interval_end"], "left_semi"
-    )
+    logged = window.intervals(table.spark, length).join(successes(attempts), BOUNDS, "left_semi")
     finished = {str(TimeWindow(*bounds)) for bounds in logged.collect()}
     finished.update(table.version().progress.get("finished_intervals", ()))
     pending = [interval for interval in window.split(length) if str(interval) not in finished]
@@ -149,3 +148,14 @@ def load_newer_steps(feed: Feed, table: Table, last_step: int, load_time: dateti
     (mark,) = table.read().agg(F.coalesce(F.max("step"), F.lit(0))).first()
     newer = feed.where_step((F.col("step") > mark) & (F.col("step") <= last_step))
     return append_if_any(table, newer.records(at(load_time).alias("created_ts")))
+
+
+def catch_up(feed: Feed, attempts: DataFrame, table: Table, quarantine: Table) -> int:
+    """Load what the successful ``attempts`` can't have seen, and return the rows that this adds.
+
+    A missed record may be in the table all the same, from a resend or from an attempt that failed
+    halfway. It is appended only if no row equals it in all ten fields.
+    """
+    missed = Feed(PastLoads(attempts).unseen(feed.raw))
+    append_missing(quarantine, missed.rejects())
+    return append_missing(table, missed.records().distinct())

@@ -10,7 +10,6 @@ from ledgerlake.files import OwnFolder
 from ledgerlake.functions.names import quoted_path, text_literal
 from ledgerlake.plans.batches import MAX_BATCH_ROWS
 from ledgerlake.schema import FIELD_NAMES, TRANSACTIONS_SCHEMA
-from ledgerlake.session import settings
 from ledgerlake.tables import CatalogTable, Table
 
 MONITOR_SCHEMA = "monitor"
@@ -19,12 +18,7 @@ MONITOR_SCHEMA = "monitor"
 def compact(table: Table, rows_per_file: int = MAX_BATCH_ROWS, compression: str = "gzip") -> None:
     """Rewrite a transactions table with one row per record, keeping its earliest ``created_ts``."""
     distinct = table.read().groupBy(*FIELD_NAMES).agg(F.min("created_ts").alias("created_ts"))
-    file_settings = {
-        "spark.sql.files.maxRecordsPerFile": rows_per_file,
-        "spark.sql.parquet.compression.codec": compression,
-    }
-    with settings(table.spark, file_settings):
-        table.overwrite(distinct)
+    table.overwrite(distinct, maxRecordsPerFile=rows_per_file, compression=compression)
 
 
 def create_schema(spark: SparkSession, schema: str, folder: str | None = None) -> None:

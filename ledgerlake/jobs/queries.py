@@ -17,9 +17,9 @@ from ledgerlake.plans.requests import scheduled_windows
 from ledgerlake.schema import CORRECTED_FIELDS, FIELD_NAMES, MERGE_KEY
 from ledgerlake.sources.corrections import CORRECTION_RULE, latest_corrections
 from ledgerlake.sources.csv_files import CsvFiles
-from ledgerlake.sources.datasets import read_dataset
+from ledgerlake.sources.datasets import read_corrections, read_dataset
 from ledgerlake.sources.feed import Feed
-from ledgerlake.tables import Partitioning, scratch
+from ledgerlake.tables import Partitioning, VersionedTable, scratch
 
 
 def interval_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,15 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read()
 
 
+def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the records that came too late for their load or had none, unless they are there."""
+    lake = scratch.lake_table(spark, data_dir)
+    attempts = read_dataset(spark, data_dir, "load_attempts")
+    quarantine = scratch.quarantine_table(spark)
+    interval_loads.catch_up(Feed.read(spark, data_dir), attempts, lake, quarantine)
+    return lake.read()
+
+
 def multi_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the feed, the files and the messages, counting each source's copies of a record."""
     table = scratch.empty_table(spark, file_loads.COMBINED_SCHEMA, Partitioning.by_steps())
@@ -98,11 +107,7 @@ def append_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set amount and label from each key's last correction, and insert the unknown keys."""
-    lake = scratch.lake_table(spark, data_dir)
-    records = _corrections(spark, data_dir, "change_no")
-    with suppress(NoRecordsError):
-        writes.merge_records(lake, records, MERGE_KEY, CORRECTED_FIELDS, order_by=["change_no"])
-    return lake.read()
+    return _corrected_lake(spark, data_dir).read()
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +137,7 @@ def feed_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections to the lake day by day, as they were received."""
     lake = scratch.lake_table(spark, data_dir)
-    corrections = read_dataset(spark, data_dir, "txn_corrections")
+    corrections = read_corrections(spark, data_dir)
     upserts.merge_by_day(lake, corrections, "received_ts", CORRECTION_RULE, ["change_no"])
     return lake.read()
 
@@ -140,7 +145,7 @@ def merge_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_version_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections in three deliveries, each a table version, and undo the last."""
     lake = scratch.lake_table(spark, data_dir)
-    corrections = read_dataset(spark, data_dir, "txn_corrections")
+    corrections = read_corrections(spark, data_dir)
     for delivery in _deliveries(corrections, datetime(2024, 3, 11), datetime(2024, 3, 21)):
         with lake.transaction("merge"):
             writes.upsert(lake, latest_corrections(delivery).select(*FIELD_NAMES), CORRECTION_RULE)
@@ -148,6 +153,11 @@ def lake_version_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read()
 
 
+def lake_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a merge added to and took from the lake, told from its versions alone."""
+    return _corrected_lake(spark, data_dir).changes(before=0)
+
+
 def event_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily merge on another schema: the latest value per user and type of event."""
     key = ["user_id", "event_type"]
@@ -173,7 +183,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = scratch.empty_table(spark, summaries.SUMMARY_SCHEMA)
     summaries.build_summary(lake, summary)
     version_before = lake.version().number
-    summaries.correct_and_refresh(lake, summary, read_dataset(spark, data_dir, "txn_corrections"))
+    summaries.correct_and_refresh(lake, summary, read_corrections(spark, data_dir))
     refreshed = F.col("lake_version") > version_before
     return summary.read().withColumn("refreshed", refreshed).drop("lake_version")
 
@@ -185,8 +195,16 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read()
 
 
+def _corrected_lake(spark: SparkSession, data_dir: str) -> VersionedTable:
+    lake = scratch.lake_table(spark, data_dir)
+    records = _corrections(spark, data_dir, "change_no")
+    with suppress(NoRecordsError):
+        writes.merge_records(lake, records, MERGE_KEY, CORRECTED_FIELDS, order_by=["change_no"])
+    return lake
+
+
 def _corrections(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "txn_corrections").select(*keep, *FIELD_NAMES)
+    return read_corrections(spark, data_dir).select(*keep, *FIELD_NAMES)
 
 
 def _deliveries(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:

@@ -1,10 +1,3 @@
-WITH runs AS (
-    SELECT request_id,
-        date_trunc('second', timezone('Asia/Jerusalem', timezone('UTC', requested_utc))) AS window_end,
-        window_end - INTERVAL 4 HOUR AS window_start
-    FROM load_requests
-    WHERE kind = 'scheduled' AND method = 'load_transactions'
-)
 SELECT DISTINCT request_id, window_start, window_end, typed.*
-FROM runs JOIN {{typed_feed}} ON event_ts >= window_start AND event_ts < window_end
+FROM {{scheduled_windows}} JOIN {{typed_feed}} ON event_ts >= window_start AND event_ts < window_end
 WHERE len(bad_fields) = 0

@@ -12,7 +12,6 @@ from ledgerlake.functions.names import quoted
 from ledgerlake.operators.dedup import count_copies, keep_last, position
 from ledgerlake.operators.merge import MergeRule, unmatched
 from ledgerlake.plans.batches import MAX_BATCH_ROWS
-from ledgerlake.session import settings
 from ledgerlake.staging import Staged, stage
 from ledgerlake.tables import MergeCounts, Table
 
@@ -41,13 +40,10 @@ def append_records(
     """
     if records.isEmpty():
         raise NoRecordsError(f"no records to append to {table.name}")
-    counts = Observation()
-    distinct = count_copies(records).observe(
-        counts, F.expr("count(*) AS n_inserted"), F.expr("sum(n_copies - 1) AS n_exact_duplicates")
-    )
-    with settings(table.spark, {"spark.sql.files.maxRecordsPerFile": batch_rows}):
-        table.append(distinct.drop("n_copies"))
-    report = WriteReport(**counts.get)
+    removed = Observation()
+    distinct = count_copies(records).observe(removed, F.expr("sum(n_copies - 1) AS n_copies"))
+    n_inserted = table.append(distinct.drop("n_copies"), maxRecordsPerFile=batch_rows)
+    report = WriteReport(n_inserted, n_exact_duplicates=removed.get["n_copies"])
     logger.info(
         "appended %d records to %s; removed %d exact duplicates",
         report.n_inserted,
@@ -87,7 +83,7 @@ def merge_records(
     only_for_order = set(order_by) - set(table.schema.names)
     fields = [name for name in records.columns if name not in only_for_order]
     rule = MergeRule(merge_columns or fields, set_columns or ())
-    latest = _latest_per_key(records, fields, rule.keys, order_by)
+    latest = _latest_per_key(table.with_declared_types(records), fields, rule.keys, order_by)
     totals = {"n_records": F.sum("n_records"), "n_distinct": F.sum("n_distinct")}
     with stage(latest, **totals) as staged:
         if not staged.n_rows:
@@ -116,38 +112,39 @@ def _latest_per_key(
 
 def upsert(table: Table, records: DataFrame, rule: MergeRule) -> MergeCounts:
     """Merge records that are already unique by key. No records is no error here."""
-    with stage(records) as source:
+    if table.is_empty():
+        return _logged(table, MergeCounts(0, table.append(records)))
+    with stage(table.with_declared_types(records)) as source:
         return merge_staged(table, source, rule)
 
 
 def merge_staged(table: Table, source: Staged, rule: MergeRule) -> MergeCounts:
     """Merge a staged source. A rule that sets nothing only appends; no stored row is rewritten."""
-    table.check_columns(source.rows.columns)
-    absent = [name for name in (*rule.keys, *rule.set_columns) if name not in source.rows.columns]
-    if absent:
+    names = source.rows.columns
+    table.check_columns(names)
+    if absent := [name for name in (*rule.keys, *rule.set_columns) if name not in names]:
         raise ValueError(f"the records have no column {', '.join(absent)}")
     if not source.n_rows:
         counts = MergeCounts(0, 0)
     elif table.is_empty():
-        table.append(source.rows)
-        counts = MergeCounts(0, source.n_rows)
+        counts = MergeCounts(0, table.append(source.rows))
     elif rule.set_columns:
         counts = table.merge(source, rule)
     else:
-        inserted = Observation()
         new = unmatched(table.read_near(source.rows, rule.keys), source, rule)
-        table.append(new.observe(inserted, F.expr("count(*) AS n_rows")))
-        counts = MergeCounts(0, inserted.get["n_rows"])
-    logger.info("updated %d rows of %s and inserted %d", counts[0], table.name, counts[1])
-    return counts
+        counts = MergeCounts(0, table.append(new))
+    return _logged(table, counts)
 
 
-def append_missing(table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> None:
-    """Append the rows that the table doesn't hold yet, so that doing it twice adds nothing.
+def append_missing(table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> int:
+    """Append the rows that the table doesn't hold yet, and return their number.
 
-    Rows are compared in ``keys``, by default in all columns, and null equals null.
+    Rows are compared in ``keys``, by default in all columns, and null equals null. So doing this
+    twice adds nothing.
     """
-    if table.is_empty():
-        table.append(rows)
-    else:
-        upsert(table, rows, MergeRule(keys or rows.columns, nulls_match=True))
+    return upsert(table, rows, MergeRule(keys or rows.columns, nulls_match=True)).n_inserted
+
+
+def _logged(table: Table, counts: MergeCounts) -> MergeCounts:
+    logger.info("%s: updated %d rows and inserted %d", table.name, *counts)
+    return counts

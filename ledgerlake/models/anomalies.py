@@ -17,7 +17,10 @@ def _magnitude(number: str) -> str:
     return f"IF({number} <= double('inf'), floor({power}), NULL)"
 
 
-_MOVED = "IF(type = 'CASH_IN', -amount, amount)"
+def _is_off(higher: str, lower: str) -> str:
+    """Whether the two balances differ by something else than the money that the origin gave."""
+    return f"abs({higher} - {lower} - IF(type = 'CASH_IN', -amount, amount)) > 0.01"
+
 
 TRAITS = {
     "amount": _magnitude("amount"),
@@ -25,8 +28,8 @@ TRAITS = {
     "share_of_balance": _magnitude("try_divide(amount, origin_old_balance)"),
     "balance_left": _magnitude("origin_new_balance"),
     "destination_balance": _magnitude("destination_old_balance"),
-    "origin_is_off": f"abs(origin_old_balance - {_MOVED} - origin_new_balance) > 0.01",
-    "destination_is_off": f"abs(destination_old_balance + {_MOVED} - destination_new_balance) > 0.01",
+    "origin_is_off": _is_off("origin_old_balance", "origin_new_balance"),
+    "destination_is_off": _is_off("destination_new_balance", "destination_old_balance"),
     "to_itself": "origin_id = destination_id",
 }
 

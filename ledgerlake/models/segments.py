@@ -16,10 +16,12 @@ def segment_accounts(lake: DataFrame, n_segments: int = 6, seed: int = 7) -> Dat
 
     The figures are compared on a log scale. Segments are numbered by rising typical amount.
     """
+    # The sum behind a mean can overflow, though no amount does.
+    mean = F.least(F.avg("amount"), F.max("amount"))
     accounts = stage(
         lake.where(F.col("origin_id").isNotNull() & is_positive("amount"))
         .groupBy("origin_id")
-        .agg(F.count("*"), F.avg("amount"), F.max("amount"))
+        .agg(F.count("*"), mean, F.max("amount"))
         .toDF("origin_id", *_FIGURES)
     )
     if not accounts.n_rows:
@@ -28,5 +30,5 @@ def segment_accounts(lake: DataFrame, n_segments: int = 6, seed: int = 7) -> Dat
     model = KMeans(k=n_segments, seed=seed, maxIter=30, tol=0.02).fit(points)
     amounts = [center[_FIGURES.index("mean_amount")] for center in model.clusterCenters()]
     by_amount = sorted(range(len(amounts)), key=amounts.__getitem__)
-    segment = F.array_position(F.lit(by_amount), F.col("prediction")) - 1
-    return model.transform(points).select("origin_id", *_FIGURES, segment.cast("int").alias("segment"))
+    segment = (F.array_position(F.lit(by_amount), F.col("prediction")) - 1).cast("int")
+    return model.transform(points).select("origin_id", *_FIGURES, segment.alias("segment"))

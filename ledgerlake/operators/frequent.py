@@ -23,8 +23,10 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
             F.count("*").alias("n_values"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch", "sum(n_values) AS n_total"
+    # Without a group, a task that has no sketches would try to combine them all the same, and fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch"),
+        F.sum("n_values").alias("n_total"),
     )
     top = f"inline(approx_top_k_estimate(sketch, {_TRACKED_VALUES})) AS (value, n_estimated)"
     estimates = merged.selectExpr(top, "n_total")

@@ -75,16 +75,11 @@ def unmatched(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
     )
 
 
-def merge_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
-    """The target after the merge, with 'update', 'insert' or 'keep' in ``merge_action``.
-
-    The source must hold at most one record for each key that can match. Target columns that it
-    lacks are null on inserted rows.
-    """
+def existing_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
+    """The target's rows after the merge, with 'update' or 'keep' in ``merge_action``."""
     records = source.lookup.withColumn("_present", F.lit(True)).alias("source")
     joined = target.alias("target").join(records, rule.matches(), "left")
-    updates = F.col("_present") & rule.may_update()
-    joined = joined.withColumn(ACTION, F.when(updates, "update").otherwise("keep"))
+    action = F.when(F.col("_present") & rule.may_update(), "update").otherwise("keep")
 
     def merged(name: str) -> str:
         column = quoted(name)
@@ -92,9 +87,21 @@ def merge_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
             return f"IF({ACTION} = 'update', source.{column}, target.{column}) AS {column}"
         return f"target.{column}"
 
-    existing = joined.selectExpr(*map(merged, target.columns), ACTION)
-    inserted = unmatched(target, source, rule).withColumn(ACTION, F.lit("insert"))
-    return existing.unionByName(inserted, allowMissingColumns=True)
+    return joined.withColumn(ACTION, action).selectExpr(*map(merged, target.columns), ACTION)
+
+
+def inserted_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
+    """The rows that the merge adds, with 'insert'. Columns that the source lacks are null."""
+    new = unmatched(target, source, rule).to(target.schema.toNullable())
+    return new.withColumn(ACTION, F.lit("insert"))
+
+
+def merge_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
+    """The whole target after the merge, with what happened to each row in ``merge_action``.
+
+    The source must have the target's types, and at most one record for each key that can match.
+    """
+    return existing_rows(target, source, rule).union(inserted_rows(target, source, rule))
 
 
 def fold_merges(
@@ -115,5 +122,5 @@ def fold_merges(
         F.max_by(record, F.struct(-F.col(turn), *order)).alias("_first"),
         F.max_by(record, F.struct(turn, *order)).alias("_last"),
     )
-    sides = ("_last" if name in rule.set_columns else "_first" for name in fields)
-    return ends.select(*(f"{side}.{quoted(name)}" for side, name in zip(sides, fields, strict=True)))
+    end_of = {name: "_last" if name in rule.set_columns else "_first" for name in fields}
+    return ends.select(*(f"{end}.{quoted(name)}" for name, end in end_of.items()))

@@ -1,17 +1,19 @@
 """Rename and type raw records, and tell the good ones from those that don't convert."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from ledgerlake.functions.coerce import convert
 from ledgerlake.functions.names import quoted
 from ledgerlake.schema import FIELDS, Field
 
+_TYPED = "_typed_"
+
 
 class Shaper:
     """Types the columns of ``raw`` that are named like the fields' headers, in any case.
@@ -20,45 +22,44 @@ class Shaper:
     """
 
     def __init__(self, raw: DataFrame, fields: Sequence[Field] = FIELDS):
-        self._raw = raw
-        self._values: dict[str, Column] = {}
-        self._failed: dict[str, Column] = {}
-        self._field_of: dict[str, str] = {}
         columns = {column.name.lower(): column for column in raw.schema}
+        values: dict[str, Column] = {}
+        self._failed: dict[str, Column] = {}
         for field in fields:
-            column = columns.get(field.header.lower())
+            column, typed = columns.get(field.header.lower()), _TYPED + field.name
             if column is None:
-                self._values[field.name] = F.lit(None).cast(field.data_type)
+                values[typed] = F.lit(None).cast(field.data_type)
                 continue
-            value, failed = convert(F.col(quoted(column.name)), column.dataType, field.data_type)
-            self._values[field.name] = value
+            values[typed] = _converted(column.name, column.dataType, field.data_type)
             if field.data_type != StringType():
-                self._failed[column.name] = failed
-                self._field_of[column.name] = field.name
+                fails = f"{quoted(typed)} IS NULL AND {quoted(column.name)} IS NOT NULL"
+                self._failed[column.name] = F.expr(fails)
+        self._rows = with_column_once(raw.withColumns(values), "is_bad", any_of(self._failed))
+        self._as_sent = list(map(quoted, raw.columns))
+        self._typed = [
+            F.expr(f"{quoted(_TYPED + field.name)} AS {quoted(field.name)}") for field in fields
+        ]
 
     def good(self, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns and the typed fields of every good record."""
-        typed = (value.alias(name) for name, value in self._values.items())
-        return self._raw.where(~any_of(self._failed)).select(*keep, *typed)
+        return self._rows.where("NOT is_bad").select(*keep, *self._typed)
 
     def bad(self) -> DataFrame:
         """The bad records as they came, with the failing columns named in ``bad_fields``."""
-        bad_records = self._raw.where(any_of(self._failed))
-        return bad_records.withColumn("bad_fields", names_where(self._failed))
+        return self._rows.where("is_bad").select(*self._as_sent, self._bad_fields())
 
     def all(self, *keep: str | Column) -> DataFrame:
         """Every record, with null for a value that fails, ``is_bad`` and ``bad_fields``."""
-        both = self._raw.withColumns({f"_{name}": value for name, value in self._values.items()})
-        failed = {
-            column: F.expr(f"{quoted(column)} IS NOT NULL AND {quoted(f'_{name}')} IS NULL")
-            for column, name in self._field_of.items()
-        }
-        return both.select(
-            *keep,
-            *(F.col(quoted(f"_{name}")).alias(name) for name in self._values),
-            any_of(failed).alias("is_bad"),
-            names_where(failed).alias("bad_fields"),
-        )
+        return self._rows.select(*keep, *self._typed, "is_bad", self._bad_fields())
+
+    def _bad_fields(self) -> Column:
+        return names_where(self._failed).alias("bad_fields")
+
+
+@cache
+def _converted(name: str, raw_type: DataType, data_type: DataType) -> Column:
+    """Kept, because it takes many calls to the JVM and a stream asks for it in every batch."""
+    return convert(F.col(quoted(name)), raw_type, data_type)
 
 
 def any_of(conditions: Mapping[str, Column]) -> Column:

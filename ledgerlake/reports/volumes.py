@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import finite, total
+from ledgerlake.functions.names import quoted_path
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY, day_no
 
 FRAUD_BY_TYPE = """
@@ -11,7 +12,7 @@ FRAUD_BY_TYPE = """
            sum(amount) AS total_amount, avg(amount) AS mean_amount, max(amount) AS max_amount
     FROM (
         SELECT type, fraud, IF(abs(amount) < double('inf'), amount, NULL) AS amount
-        FROM IDENTIFIER(:table)
+        FROM {table}
     )
     GROUP BY type, fraud
 """
@@ -19,7 +20,7 @@ FRAUD_BY_TYPE = """
 
 def fraud_by_type(spark: SparkSession, table: str) -> DataFrame:
     """Rows and finite amounts per type and label, asked in SQL of the catalog table ``table``."""
-    return spark.sql(FRAUD_BY_TYPE, {"table": table})
+    return spark.sql(FRAUD_BY_TYPE.format(table=quoted_path(table)))
 
 
 def hourly_trend(lake: DataFrame) -> DataFrame:
@@ -61,8 +62,9 @@ def daily_totals(lake: DataFrame) -> DataFrame:
     )
     figures = ["n_rows", "n_fraud", "total_amount", "fraud_amount"]
     sums = [F.sum(name).alias(name) for name in figures]
-    grain = F.expr("elt(1 + grouping(type) + 2 * grouping(day_no), 'day_type', 'day', 'type', 'all')")
-    groupings = [["day_no", "type", "origin_id"], ["day_no", "origin_id"], ["type", "origin_id"], ["origin_id"]]
+    grains = {"day_type": ["day_no", "type"], "day": ["day_no"], "type": ["type"], "all": []}
+    grain = F.lit(list(grains))[F.grouping("type") + 2 * F.grouping("day_no")]
+    groupings = [[*columns, "origin_id"] for columns in grains.values()]
     by_grain = by_origin.groupingSets(groupings, *groupings[0]).agg(grain.alias("grain"), *sums)
     # The overall row is there even for an empty lake.
     nothing = lake.sparkSession.range(1, numPartitions=1).selectExpr(
@@ -77,7 +79,8 @@ def daily_totals(lake: DataFrame) -> DataFrame:
 
 def busiest_destinations(lake: DataFrame, places: int = 10) -> DataFrame:
     """Each day's destinations with the most rows, and their share of the day."""
-    rows = lake.dropna(subset=["step", "destination_id"]).withColumn("day_no", day_no(F.col("step")))
+    known = lake.dropna(subset=["step", "destination_id"])
+    rows = known.withColumn("day_no", day_no(F.col("step")))
     destinations = rows.groupBy("day_no", "destination_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("origin_id").alias("n_origins"),

@@ -8,29 +8,31 @@ from pyspark.sql import SparkSession
 # The zone whose wall clock the sources and the schedule go by.
 LOCAL_ZONE = "Asia/Jerusalem"
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": LOCAL_ZONE,
+    "spark.sql.adaptive.enabled": "true",
+    # Split the hot keys of a join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python line of every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session in the local time zone. Master, memory and packages are left to spark-submit."""
-    defaults = {
-        "spark.sql.session.timeZone": LOCAL_ZONE,
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
     builder = SparkSession.builder.appName("ledgerlake")
-    return builder.config(map={**defaults, **(extra or {})}).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(extra or {})}).getOrCreate()
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change SQL settings of the session for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those SQL settings that the session leaves open."""
+    unset = [key for key in values if spark.conf.get(key, None) is None]
     try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
+        for key in unset:
+            spark.conf.set(key, values[key])
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)

@@ -91,7 +91,7 @@ class CsvFiles:
         return Shaper(_with_raw_fields(self._well_formed_lines())).good(*keep)
 
     def shape(self) -> Shaped:
-        """Each refused file, and each line of the others: 'malformed_line', 'bad_value' or loaded."""
+        """Each 'refused_file', and each other line as 'malformed_line', 'bad_value' or loaded."""
         refused = self._headers.rows.where("NOT accepted").selectExpr(
             "file_id",
             "'refused_file' AS outcome",

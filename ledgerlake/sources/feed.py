@@ -34,7 +34,7 @@ class Feed:
     def where_step(self, condition: Column) -> Self:
         """The part whose typed ``step`` meets the condition. The rest needn't be typed further."""
         step = convert(F.col("step"), self.raw.schema["step"].dataType, IntegerType())
-        typed = self.raw.withColumns({"_as_sent": F.col("step"), "step": step.value})
+        typed = self.raw.withColumns({"_as_sent": F.col("step"), "step": step})
         chosen = typed.where(condition).withColumn("step", F.col("_as_sent"))
         return type(self)(chosen.drop("_as_sent"))
 

@@ -1,14 +1,18 @@
 """JSON messages, which are delivered at least once and are loosely typed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from ledgerlake.functions import json_values as json
-from ledgerlake.operators.shape import any_of, names_where, with_column_once
+from ledgerlake.operators.shape import Shaper, with_column_once
 from ledgerlake.schema import FIELD_NAMES, FIELDS
 from ledgerlake.sources.shaped import LOADED, Shaped
 
+# Messages use the names of the table rather than those of the CSV header.
+_MESSAGE_FIELDS = [replace(field, header=field.name) for field in FIELDS]
+
 
 def parse_once(messages: DataFrame) -> DataFrame:
     """Each message once, with its parsed payload in ``value`` (null if there is no valid one)."""
@@ -41,30 +45,23 @@ def shape(messages: DataFrame) -> Shaped:
     A message that doesn't load is 'not_object' if its payload is no valid JSON object, or
     'bad_value' if a field doesn't convert. Absent fields are null, and other names are ignored.
     """
-    picked = json.pick(F.col("value"), FIELD_NAMES)
-    members = with_column_once(parse_once(messages), "members", picked)
-    typed = F.struct(
-        *(
-            json.convert(F.col(f"members.{field.name}"), field.data_type).alias(field.name)
-            for field in FIELDS
-        )
+    value = F.col("value")
+    texts = json.pick_as_text(value, {field.name: field.data_type for field in FIELDS})
+    raw = with_column_once(parse_once(messages), "texts", texts).select(
+        "*", "texts.*", json.is_object(value).eqNullSafe(True).alias("is_object")
     )
-    failed = {
-        field.name: F.expr(f"members.{field.name} IS NOT NULL AND typed.{field.name} IS NULL")
-        for field in FIELDS
-        if isinstance(field.data_type, NumericType)
-    }
+    typed = Shaper(raw, _MESSAGE_FIELDS).all("message_id", "sent_ts", "payload", "is_object")
     outcome = (
-        F.when(F.col("members").isNull(), "not_object")
-        .when(any_of(failed), "bad_value")
+        F.when(~F.col("is_object"), "not_object")
+        .when(F.col("is_bad"), "bad_value")
         .otherwise(LOADED)
     )
-    rows = with_column_once(members, "typed", typed).select(
+    rows = typed.select(
         "message_id",
         "sent_ts",
         outcome.alias("outcome"),
         F.when(outcome != LOADED, F.col("payload")).alias("content"),
-        names_where(failed).alias("bad_fields"),
-        "typed.*",
+        "bad_fields",
+        *FIELD_NAMES,
     )
     return Shaped(rows, "messages", id_column="message_id", time_column="sent_ts")

@@ -64,7 +64,7 @@ class Staged:
         Shuffled from files, rather than straight out of an aggregation, they let adaptive
         execution split the hot keys of the other side.
         """
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
     def select(self, names: Iterable[str]) -> Self:
         """The same rows with fewer columns."""
@@ -86,12 +86,14 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "staged")
     observation = Observation()
-    rows.observe(
+    observed = rows.observe(
         observation,
         F.expr("count(*) AS n_rows"),
-        F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS n_bytes"),
+        total_bytes(rows.schema).alias("n_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    ).write.parquet(folder.path)
+    )
+    with folder.removed_on_error():
+        observed.write.parquet(folder.path)
     measured = observation.get
     return Staged(
         rows=spark.read.schema(rows.schema).parquet(folder.path),
@@ -102,11 +104,12 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     )
 
 
-def _row_bytes(schema: StructType) -> str:
+def total_bytes(schema: StructType, where: str = "true") -> Column:
+    """Aggregate: about how much memory the rows that meet the condition take, uncompressed."""
     terms = [f"{_BYTES_PER_COLUMN * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             terms.append(f"4L * coalesce(octet_length(to_json({quoted(field.name)})), 0)")
-    return " + ".join(terms)
+    return F.expr(f"coalesce(sum(IF({where}, {' + '.join(terms)}, 0)), 0)")

@@ -65,9 +65,8 @@ def watch_cash_outs(
     account = "IF(type = 'TRANSFER', destination_id, origin_id) AS account_id"
     stream = (
         feed.records("record_no", "event_ts")
-        .where(F.col("type").isin("TRANSFER", "CASH_OUT") & is_positive("amount"))
+        .where(F.col("type").isin("TRANSFER", "CASH_OUT"))
         .selectExpr("record_no", account, "event_ts", "amount", "type")
-        .dropna()
     )
 
     def raise_alerts(new: DataFrame) -> None:
@@ -78,7 +77,7 @@ def watch_cash_outs(
 
     def watch(batch: Batch) -> None:
         # Alerts go first: a batch that is handed over again must not find itself among the legs.
-        with stage(batch.rows) as new:
+        with stage(batch.rows.dropna().where(is_positive("amount"))) as new:
             batch.write_once(alerts, lambda: raise_alerts(new.rows))
             batch.write_once(legs, lambda: legs.append(new.rows))
 

@@ -1,4 +1,4 @@
-"""Each stream run over all that a data folder holds, into scratch tables, returning what it stored."""
+"""Each stream run over a whole data folder, into scratch tables, returning what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.session import settings
+from ledgerlake.session import defaults
 from ledgerlake.tables import VersionedTable
 
+# How many batches may each leave a folder in a partition before these are gathered.
+MAX_FOLDERS = 16
+
 # State that never expires belongs on disk rather than on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,13 +33,22 @@ class Batch:
     def write_once(self, table: VersionedTable, write: Callable[[], object]) -> None:
         """Call ``write`` to change the table, unless the table already has this batch.
 
-        The batch's number is published in the same version as its rows.
+        The batch's number is published in the same version as its rows. The small folders that
+        earlier batches left are gathered on the way.
         """
-        key = f"stream {self.stream_id}"
-        if table.version().progress.get(key, -1) < self.number:
+        if not self.is_in(table):
             with table.transaction("stream") as progress:
                 write()
-                progress[key] = self.number
+                table.gather(MAX_FOLDERS)
+                progress[self._progress_key] = self.number
+
+    def is_in(self, table: VersionedTable) -> bool:
+        """Whether the batch was written to the table before the stream last stopped."""
+        return table.version().progress.get(self._progress_key, -1) >= self.number
+
+    @property
+    def _progress_key(self) -> str:
+        return f"stream {self.stream_id}"
 
 
 @dataclass(frozen=True)
@@ -63,6 +75,6 @@ class Run:
             handle(Batch(rows, stream_id, number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-        with settings(spark, _STATE_ON_DISK):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        with defaults(spark, _STATE_ON_DISK):
+            return writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 from ledgerlake.functions.wall_clock import duration, period_no
 from ledgerlake.schema import columns
 from ledgerlake.sources.feed import Feed
-from ledgerlake.streaming.runner import Batch, Run
+from ledgerlake.streaming.runner import MAX_FOLDERS, Batch, Run
 from ledgerlake.tables import Partitioning, VersionedTable
 
 SESSION_GAP = timedelta(minutes=30)
@@ -33,9 +33,9 @@ PIECES_PARTITIONING = Partitioning.by_week("first_event_ts")
 
 
 def track_sessions(
-    feed: Feed, pieces: VersionedTable, run: Run, gap: timedelta = SESSION_GAP, max_appends: int = 8
+    feed: Feed, pieces: VersionedTable, run: Run, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep the table of pieces up to date, joining those of a partition after ``max_appends``."""
+    """Keep the table of pieces up to date."""
     single_records = feed.by_sender().selectExpr(
         "origin_id",
         "event_ts AS first_event_ts",
@@ -50,7 +50,7 @@ def track_sessions(
         # leaves even the busiest account with a bounded number of rows per day.
         periods = _combine(rows, day, period_no(F.col("first_event_ts"), gap))
         pieces.append(_join(periods, gap, day))
-        pieces.gather(max_appends, combine=lambda stored: _join(stored, gap, day))
+        pieces.gather(MAX_FOLDERS, combine=lambda stored: _join(stored, gap, day))
 
     def store(batch: Batch) -> None:
         batch.write_once(pieces, lambda: extend(batch.rows))

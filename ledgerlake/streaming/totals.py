@@ -34,6 +34,9 @@ class Totals:
         rule = MergeRule(self.keys, self.rows.drop(*self.keys).columns, nulls_match=True)
 
         def merge(batch: Batch) -> None:
+            if batch.is_in(table):
+                # The state takes in a batch only when that is computed, so it can't be skipped.
+                batch.rows.write.format("noop").mode("overwrite").save()
             batch.write_once(table, lambda: upsert(table, batch.rows, rule))
 
         return run.start(self.rows, merge, output_mode="update")
@@ -57,7 +60,11 @@ def interval_totals(feed: Feed, length: timedelta = DEFAULT_INTERVAL) -> Totals:
 
 def account_state(feed: Feed) -> Totals:
     """Each sender's records, frauds and largest amount, and the balance after its latest record."""
-    latest = "struct(event_ts AS last_event_ts, record_no AS last_record_no, origin_new_balance AS last_balance)"
+    latest = F.struct(
+        F.col("event_ts").alias("last_event_ts"),
+        F.col("record_no").alias("last_record_no"),
+        F.col("origin_new_balance").alias("last_balance"),
+    )
     state = (
         feed.by_sender("record_no")
         .groupBy("origin_id")
@@ -65,17 +72,18 @@ def account_state(feed: Feed) -> Totals:
             F.count("*").alias("n_records"),
             F.count_if("fraud").alias("n_fraud"),
             F.max(finite("amount")).alias("max_amount"),
-            F.max(F.expr(latest)).alias("latest"),
+            F.max(latest).alias("latest"),
         )
     )
     return Totals(state.select("*", "latest.*").drop("latest"), ["origin_id"])
 
 
 def bursts(feed: Feed, min_records: int = 4) -> Totals:
-    """The sliding hours, one every 15 minutes, in which an account starts ``min_records`` or more."""
+    """The hours, one every 15 minutes, in which an account starts ``min_records`` or more."""
+    sliding_hour = F.window("event_ts", "1 hour", "15 minutes")
     windows = (
         feed.by_sender()
-        .groupBy("origin_id", F.window("event_ts", "1 hour", "15 minutes").start.alias("window_start"))
+        .groupBy("origin_id", sliding_hour["start"].alias("window_start"))
         .agg(F.count("*").alias("n_records"), total(finite("amount")).alias("total_amount"))
     )
     return Totals(windows.where(F.col("n_records") >= min_records), ["origin_id", "window_start"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.operators.merge import ACTION, MergeRule, merge_rows
+from ledgerlake.operators.merge import ACTION, MergeRule
 from ledgerlake.staging import Staged
 
 
@@ -20,7 +20,10 @@ class MergeCounts(NamedTuple):
 
 
 class Table(ABC):
-    """A stored table with a declared schema. A write that fails leaves it as it was."""
+    """A stored table with a declared schema. A write that fails leaves it as it was.
+
+    ``options`` are those of Spark's writer for the table's format, such as ``compression``.
+    """
 
     spark: SparkSession
     name: str
@@ -39,15 +42,15 @@ class Table(ABC):
         return self.read().isEmpty()
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows."""
+    def append(self, rows: DataFrame, **options: str | int) -> int:
+        """Add the rows, and return their number."""
 
     @abstractmethod
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Remove the stored rows for which the condition is true, and add ``rows`` instead."""
 
     @abstractmethod
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, **options: str | int) -> None:
         """Switch to ``rows``, which may be computed from the table, once all are written."""
 
     @abstractmethod
@@ -61,20 +64,33 @@ class Table(ABC):
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
 
+    def with_declared_types(self, rows: DataFrame) -> DataFrame:
+        """The same columns, those that the table has as it would store them."""
+        declared = {column.name: column for column in self.schema}
+        return rows.to(StructType([declared.get(column.name, column) for column in rows.schema]))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Match columns by name and give them the declared types. Missing ones are null."""
         self.check_columns(rows.columns)
         return rows.to(self.schema)
 
 
-def observed_merge(
-    target: DataFrame, source: Staged, rule: MergeRule
-) -> tuple[DataFrame, Observation]:
-    """The merged rows, and the fields of ``MergeCounts``, which are known once they are written."""
+def counting_rows(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and their ``n_rows``, which is known once they are written.
+
+    Count as the last step before a write. Ahead of a shuffle, the count would be lost if there are
+    no rows, and would be too high if a lost executor's tasks had to run again.
+    """
+    counts = Observation()
+    return rows.observe(counts, F.expr("count(*) AS n_rows")), counts
+
+
+def counting_actions(merged: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows of a merge without their action, and likewise the fields of ``MergeCounts``."""
     counts = Observation()
-    merged = merge_rows(target, source, rule).observe(
+    observed = merged.observe(
         counts,
         F.expr(f"count_if({ACTION} = 'update') AS n_updated"),
         F.expr(f"count_if({ACTION} = 'insert') AS n_inserted"),
     )
-    return merged.drop(ACTION), counts
+    return observed.drop(ACTION), counts

@@ -10,9 +10,9 @@ from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZTy
 
 from ledgerlake import files
 from ledgerlake.functions.names import quoted, quoted_path, text_literal
-from ledgerlake.operators.merge import MergeRule, match, unmatched
+from ledgerlake.operators.merge import MergeRule, match, merge_rows, unmatched
 from ledgerlake.staging import Staged
-from ledgerlake.tables.base import MergeCounts, Table, observed_merge
+from ledgerlake.tables.base import MergeCounts, Table, counting_actions, counting_rows
 
 TABLE_FORMATS = ("parquet", "iceberg", "delta")
 _RANGED_TYPES = IntegralType | DateType | TimestampNTZType
@@ -70,14 +70,16 @@ class CatalogTable(Table):
                 near = near.where(F.col(quoted(key)).between(low, high) | F.isnull(quoted(key)))
         return near
 
-    def append(self, rows: DataFrame) -> None:
-        self.conform(rows).writeTo(self._sql_name).append()
+    def append(self, rows: DataFrame, **options: str | int) -> int:
+        added, counts = counting_rows(self.conform(rows))
+        added.writeTo(self._sql_name).options(**options).append()
+        return counts.get["n_rows"]
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         self.conform(rows).writeTo(self._sql_name).overwrite(condition)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self.conform(rows).writeTo(self._sql_name).overwrite(F.lit(True))
+    def overwrite(self, rows: DataFrame, **options: str | int) -> None:
+        self.conform(rows).writeTo(self._sql_name).options(**options).overwrite(F.lit(True))
 
     def merge(self, source: Staged, rule: MergeRule) -> MergeCounts:
         near = self.read_near(source.rows, rule.keys)
@@ -110,32 +112,45 @@ class ParquetCatalogTable(CatalogTable):
         is_partitioned = "# Partition Information" in _describe(spark, name)
         self._partition = self.schema[-1] if is_partitioned else None
 
-    def append(self, rows: DataFrame) -> None:
-        self._rebalanced(rows).write.insertInto(self._sql_name)
+    def append(self, rows: DataFrame, **options: str | int) -> int:
+        added, counts = counting_rows(self._by_partition(rows))
+        # Unlike insertInto, the statement hands options on to the writer.
+        pairs = ", ".join(f"{key} = {text_literal(str(value))}" for key, value in options.items())
+        target = f"{self._sql_name} WITH ({pairs})" if options else self._sql_name
+        self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{added}}", added=added)
+        return counts.get["n_rows"]
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         if self._partition:
-            self._replace_partitions(self._partitions(condition), rows)
+            self._replace_partitions(self._partitions(condition), self._write_aside(rows))
         else:
             kept = self.read().where(~condition.eqNullSafe(True))
             self.overwrite(kept.union(self.conform(rows)))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, **options: str | int) -> None:
+        folder = self._write_aside(rows, **options)
         if self._partition:
-            self._replace_partitions(self._partitions(), rows)
+            self._replace_partitions(self._partitions(), folder)
         else:
-            folder = self._new_folder()
-            self._rebalanced(rows).write.parquet(folder)
             self._alter(f"SET LOCATION {text_literal(folder)}")
 
     def merge(self, source: Staged, rule: MergeRule) -> MergeCounts:
-        merged, counts = observed_merge(self.read(), source, rule)
+        merged, counts = counting_actions(merge_rows(self.read(), source, rule))
         self.overwrite(merged)
         return MergeCounts(**counts.get)
 
-    def _replace_partitions(self, outdated: set[str], rows: DataFrame) -> None:
-        folder, column = self._new_folder(), self._partition.name
-        self._rebalanced(rows).write.partitionBy(column).parquet(folder)
+    def _write_aside(self, rows: DataFrame, **options: str | int) -> str:
+        """Write the rows to a new folder beside the table's, and return its path."""
+        parent, _, name = _describe(self.spark, self.name)["Location"].rpartition("/")
+        folder = files.OwnFolder(self.spark, parent, re.sub(r"-[0-9a-f]{32}$", "", name))
+        writer = self._by_partition(rows).write.options(**options)
+        with folder.removed_on_error():
+            writer.parquet(folder.path, partitionBy=self._partition and self._partition.name)
+        return folder.path
+
+    def _replace_partitions(self, outdated: set[str], folder: str) -> None:
+        """Point the outdated partitions, even those now empty, and any new ones to the folder."""
+        column = self._partition.name
         added = set(files.list_names(self.spark, folder, prefix=f"{column}=")) - outdated
         if added & self._partitions():
             raise ValueError(f"some new rows belong to partitions of {self.name} that are to stay")
@@ -159,13 +174,9 @@ class ParquetCatalogTable(CatalogTable):
             listed = listed.withColumn(self._partition.name, value).where(condition)
         return {row["_folder"] for row in listed.collect()}
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        by = [self._partition.name] if self._partition else []
-        return self.conform(rows).hint("rebalance", *by)
-
-    def _new_folder(self) -> str:
-        parent, _, name = _describe(self.spark, self.name)["Location"].rpartition("/")
-        return files.OwnFolder(self.spark, parent, re.sub(r"-[0-9a-f]{32}$", "", name)).path
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        conformed = self.conform(rows)
+        return conformed.hint("rebalance", self._partition.name) if self._partition else conformed
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")

@@ -1,20 +1,19 @@
 """All-or-nothing writes, history and rollback for lakes that have only Parquet.
 
-Every write goes to a new folder and is then published by one small file, which lists the folders
-that make up the new version::
+Spark writes the rows to a new folder. They are then published by one small file, which lists the
+folders that make up the new version::
 
     <table>/data/write-<id>/_part=<n>/*.parquet
-    <table>/versions/<number>.json      version 0 also holds the schema
+    <table>/versions/<number>.json
 
-Nothing is changed in place or deleted, so readers never see half a write and old versions stay
+Nothing published is changed or deleted, so readers never see half a write and old versions stay
 readable. A table is meant to have one writer at a time.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,46 +21,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake import files
-from ledgerlake.errors import CommitConflictError
 from ledgerlake.functions.names import quoted
-from ledgerlake.operators.merge import MergeRule
+from ledgerlake.operators.merge import MergeRule, existing_rows, inserted_rows
 from ledgerlake.staging import Staged
-from ledgerlake.tables.base import MergeCounts, Table, observed_merge
+from ledgerlake.tables.base import MergeCounts, Table, counting_actions, counting_rows
 from ledgerlake.tables.partitioning import Partitioning
+from ledgerlake.tables.versions import Folder, Version, VersionLog
 
 _PART = "_part"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table.
-
-    Attributes:
-        folders: Pairs of a partition number and a path that holds rows of that partition.
-        progress: What jobs have noted as done; it changes together with the rows.
-    """
-
-    number: int
-    operation: str
-    folders: Sequence[tuple[int, str]] = ()
-    progress: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def partitions(self) -> set[int]:
-        return {part for part, _ in self.folders}
-
-
 class VersionedTable(Table):
     """The table in the folder ``path``, as made by ``create``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if not self.exists(spark, path):
+            raise FileNotFoundError(f"there is no table at {path}")
         self.spark = spark
         self.name = path.rstrip("/")
-        layout = json.loads(files.read_text(spark, self._version_path(0)))
-        self.schema = StructType.fromJson(layout["schema"])
-        self.partitioning = Partitioning(**layout["partitioning"])
-        self._adopted = layout["adopted"]
-        self._latest_known = 0
+        self._log = _log_of(spark, path)
+        definition = self._log.definition()
+        self.schema = StructType.fromJson(definition["schema"])
+        self.partitioning = Partitioning(**definition["partitioning"])
+        self._adopted = definition["adopted"]
         self._pending: Version | None = None
 
     @classmethod
@@ -78,93 +60,109 @@ class VersionedTable(Table):
         Adopted files are read where they are and must not change afterwards. Their rows move into
         the table's own folders as their partitions come to be rewritten.
         """
+        if cls.exists(spark, path):
+            raise FileExistsError(f"there is already a table at {path}")
         schema, partitioning = schema.toNullable(), partitioning or Partitioning()
         adopted = partitioning.numbers(spark.read.schema(schema).parquet(adopt)) if adopt else ()
-        layout = dict(schema=schema.jsonValue(), partitioning=asdict(partitioning), adopted=adopt)
-        first = Version(0, "create", [(part, adopt) for part in sorted(adopted)])
-        if not files.publish_text(spark, f"{path}/versions/0.json", _to_json(first, **layout)):
-            raise FileExistsError(f"there is already a table at {path}")
+        _log_of(spark, path).publish(
+            Version(0, "create", tuple(Folder(part, None) for part in sorted(adopted))),
+            schema=schema.jsonValue(),
+            partitioning=asdict(partitioning),
+            adopted=adopt and files.qualified(spark, adopt),
+        )
         return cls(spark, path)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table was created at the path."""
-        return files.exists(spark, f"{path}/versions/0.json")
+        return _log_of(spark, path).has(0)
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the current one."""
-        if number is not None:
-            stored = json.loads(files.read_text(self.spark, self._version_path(number)))
-            return Version(**stored["version"])
-        return self._pending or self.version(self._latest_number())
+        if number is None:
+            return self._pending or self._log.latest()
+        if not self._log.has(number):
+            raise ValueError(f"{self.name} has no version {number}")
+        return self._log.get(number)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        chosen = self.version(version)
-        return self._read(chosen, chosen.partitions)
+        return self._read(self.version(version).folders)
 
     def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        current = self.version()
-        return self._read(current, self._partitions_near(current, rows, keys))
+        return self._read(self._folders_near(self.version(), rows, keys))
 
     def is_empty(self) -> bool:
         return not self.version().folders
 
-    def append(self, rows: DataFrame) -> None:
-        self._swap(self.version(), "append", (), rows)
+    def changes(self, before: int, after: int | None = None) -> DataFrame:
+        """The rows by which two versions differ, with the copies gained or lost in ``n_added``.
+
+        Folders that belong to both versions aren't read.
+        """
+        old, new = set(self.version(before).folders), set(self.version(after).folders)
+        gained = self._read(new - old).withColumn("n_added", F.lit(1))
+        lost = self._read(old - new).withColumn("n_added", F.lit(-1))
+        by_row = gained.union(lost).groupBy(*map(quoted, self.schema.names))
+        return by_row.agg(F.sum("n_added").alias("n_added")).where("n_added != 0")
+
+    def append(self, rows: DataFrame, **options: str | int) -> int:
+        current = self.version()
+        added, counts = counting_rows(self._regrouped(self.conform(rows)))
+        self._commit(current, "append", (), self._write(added, **options))
+        return counts.get["n_rows"]
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         current = self.version()
-        outdated = self._read(current, current.partitions).where(condition)
-        touched = self.partitioning.numbers(outdated)
-        kept = self._read(current, touched).where(~condition.eqNullSafe(True))
-        self._swap(current, "replace", touched, kept.union(self.conform(rows)))
+        outdated = self._read(current.folders).where(condition)
+        touched = self._folders_near(current, outdated, self.schema.names)
+        kept = self._read(touched).where(~condition.eqNullSafe(True))
+        new = self._in_place(kept, touched).union(self._regrouped(self.conform(rows)))
+        self._commit(current, "replace", touched, self._write(new))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, **options: str | int) -> None:
         current = self.version()
-        self._swap(current, "overwrite", current.partitions, rows)
+        written = self._write(self._regrouped(self.conform(rows)), **options)
+        self._commit(current, "overwrite", current.folders, written)
 
     def merge(self, source: Staged, rule: MergeRule) -> MergeCounts:
+        """Rewrite the partitions that the source touches; for a small source, without a shuffle."""
         current = self.version()
-        touched = self._partitions_near(current, source.rows, rule.keys)
-        merged, counts = observed_merge(self._read(current, touched), source, rule)
-        self._swap(current, "merge", touched, merged)
+        touched = self._folders_near(current, source.rows, rule.keys)
+        stored = self._read(touched)
+        existing = existing_rows(stored, source, rule)
+        placed = self._in_place(existing, touched) if source.is_small else self._regrouped(existing)
+        inserted = self._regrouped(inserted_rows(stored, source, rule))
+        merged, counts = counting_actions(placed.union(inserted))
+        self._commit(current, "merge", touched, self._write(merged))
         return MergeCounts(**counts.get)
 
     def gather(
         self, max_folders: int, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Rewrite each partition that appends have spread over more than ``max_folders`` folders.
+        """Rewrite as one the folders that appends have piled up in a partition.
 
-        Its rows stay as they are, unless ``combine`` makes fewer of them.
+        Only more than ``max_folders`` of one tier are rewritten, into a folder of the next tier. So
+        the number of folders, and of rewrites of a row, grows with the logarithm of the appends.
+        The rows stay as they are, unless ``combine`` makes fewer of them.
         """
         current = self.version()
-        n_folders = Counter(part for part, _ in current.folders)
-        if scattered := {part for part, n in n_folders.items() if n > max_folders}:
-            rows = self._read(current, scattered)
-            self._swap(current, "gather", scattered, combine(rows) if combine else rows)
-
-    def changes(self, before: int, after: int | None = None) -> DataFrame:
-        """The rows by which two versions differ, with the copies gained or lost in ``n_added``.
-
-        Partitions that have the same folders in both versions aren't read.
-        """
-        old, new = self.version(before), self.version(after)
-        changed = {part for part, _ in set(map(tuple, old.folders)) ^ set(map(tuple, new.folders))}
-        signed = self._read(new, changed).withColumn("n_added", F.lit(1)).union(
-            self._read(old, changed).withColumn("n_added", F.lit(-1))
-        )
-        by_row = signed.groupBy(*map(quoted, self.schema.names))
-        return by_row.agg(F.sum("n_added").alias("n_added")).where("n_added != 0")
+        own = [folder for folder in current.folders if folder.path]
+        pile_sizes = Counter((folder.partition, folder.tier) for folder in own)
+        piled = [one for one in own if pile_sizes[one.partition, one.tier] > max_folders]
+        if not piled:
+            return
+        tier = max(folder.tier for folder in piled)
+        gathered = [folder for folder in piled if folder.tier == tier]
+        rows = self._read(gathered)
+        written = self._write(self._regrouped(combine(rows) if combine else rows))
+        self._commit(current, "gather", gathered, [one._replace(tier=tier + 1) for one in written])
 
     def rollback(self, number: int | None = None) -> None:
         """Return to a version, by default the previous one. This makes a new version too."""
         current = self.version()
-        number = current.number - 1 if number is None else number
-        if not 0 <= number <= current.number:
-            raise ValueError(f"{self.name} has no version {number}")
-        restored = self.version(number)
-        self._publish(replace(restored, number=current.number + 1, operation="rollback"))
+        restored = self.version(current.number - 1 if number is None else number)
+        self._log.publish(replace(restored, number=current.number + 1, operation="rollback"))
 
     @contextmanager
     def transaction(self, operation: str) -> Iterator[dict[str, Any]]:
@@ -181,63 +179,53 @@ class VersionedTable(Table):
             folders = self._pending.folders
         finally:
             self._pending = None
-        self._publish(Version(start.number + 1, operation, folders, start.progress))
-
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so the last is found in strides that double."""
-        stride = 1
-        while stride:
-            if files.exists(self.spark, self._version_path(self._latest_known + stride)):
-                self._latest_known += stride
-                stride *= 2
-            else:
-                stride //= 2
-        return self._latest_known
-
-    def _partitions_near(self, version: Version, rows: DataFrame, keys: Sequence[str]) -> set[int]:
-        if version.folders and self.partitioning.column in keys:
-            return self.partitioning.numbers(rows)
-        return version.partitions
-
-    def _read(self, version: Version, partitions: Collection[int]) -> DataFrame:
-        folders = [(part, path) for part, path in version.folders if part in partitions]
-        written = [path for _, path in folders if path != self._adopted]
-        adopted = [part for part, path in folders if path == self._adopted]
+        self._log.publish(Version(start.number + 1, operation, folders, start.progress))
+
+    def _folders_near(self, version: Version, rows: DataFrame, keys: Sequence[str]) -> list[Folder]:
+        if not version.folders or self.partitioning.column not in keys:
+            return list(version.folders)
+        partitions = self.partitioning.numbers(rows)
+        return [folder for folder in version.folders if folder.partition in partitions]
+
+    def _read(self, folders: Collection[Folder]) -> DataFrame:
+        own = [f"{self.name}/{folder.path}" for folder in folders if folder.path]
+        adopted = [folder.partition for folder in folders if not folder.path]
         reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*written) if written else self.conform(self.spark.range(0).drop("id"))
+        rows = reader.parquet(*own) if own else self.spark.range(0).limit(0).to(self.schema)
         if adopted:
             rows = rows.union(reader.parquet(self._adopted).where(self.partitioning.among(adopted)))
         return rows
 
-    def _swap(
-        self, version: Version, operation: str, partitions: Collection[int], rows: DataFrame
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """The rows by partition: small ones share a task, and large ones are spread over many."""
+        return rows.withColumn(_PART, self.partitioning.number()).hint("rebalance", _PART)
+
+    def _in_place(self, rows: DataFrame, read_from: Collection[Folder]) -> DataFrame:
+        """Unshuffled rows of the table's own folders are by partition already."""
+        if all(folder.path for folder in read_from):
+            return rows.withColumn(_PART, self.partitioning.number())
+        return self._regrouped(rows)
+
+    def _write(self, rows: DataFrame, **options: str | int) -> list[Folder]:
+        target = files.OwnFolder(self.spark, f"{self.name}/data", "write")
+        with target.removed_on_error():
+            rows.write.options(**options).partitionBy(_PART).parquet(target.path)
+        return [
+            Folder(int(name.removeprefix(f"{_PART}=")), f"data/{target.name}/{name}")
+            for name in files.list_names(self.spark, target.path, prefix=f"{_PART}=")
+        ]
+
+    def _commit(
+        self, version: Version, operation: str, outdated: Collection[Folder], new: Sequence[Folder]
     ) -> None:
-        """Make the version that follows ``version``: without ``partitions``, and with ``rows``."""
-        target = files.OwnFolder(self.spark, f"{self.name}/data", "write").path
-        (
-            self.conform(rows)
-            .withColumn(_PART, self.partitioning.number())
-            # Rebalancing gathers small partitions into one task and spreads big ones over many.
-            .hint("rebalance", _PART)
-            .write.partitionBy(_PART)
-            .parquet(target)
-        )
-        folders = [(part, path) for part, path in version.folders if part not in partitions]
-        for name in files.list_names(self.spark, target, prefix=f"{_PART}="):
-            folders.append((int(name.removeprefix(f"{_PART}=")), f"{target}/{name}"))
+        """Make the version that follows ``version``, with the new folders for the outdated."""
+        dropped = set(outdated)
+        folders = (*(folder for folder in version.folders if folder not in dropped), *new)
         if self._pending:
             self._pending = replace(version, folders=folders)
         else:
-            self._publish(Version(version.number + 1, operation, folders, version.progress))
-
-    def _publish(self, version: Version) -> None:
-        path = self._version_path(version.number)
-        if not files.publish_text(self.spark, path, _to_json(version)):
-            raise CommitConflictError(f"another writer has published {path}")
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.name}/versions/{number}.json"
+            self._log.publish(Version(version.number + 1, operation, folders, version.progress))
 
 
-def _to_json(version: Version, **layout: object) -> str:
-    return json.dumps({"version": asdict(version), **layout})
+def _log_of(spark: SparkSession, path: str) -> VersionLog:
+    return VersionLog(spark, f"{path.rstrip('/')}/versions")

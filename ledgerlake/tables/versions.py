@@ -1,0 +1,87 @@
+"""The numbered states of a versioned table, each noted in one small JSON file."""
+
+import json
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+from ledgerlake import files
+from ledgerlake.errors import CommitConflictError
+
+
+class Folder(NamedTuple):
+    """Where some rows of a partition lie.
+
+    Attributes:
+        path: Relative to the table; None for the files that the table adopted when it was made.
+        tier: How often these rows have been gathered from smaller folders.
+    """
+
+    partition: int
+    path: str | None
+    tier: int = 0
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table.
+
+    Attributes:
+        progress: What jobs have noted as done; it changes together with the rows.
+    """
+
+    number: int
+    operation: str
+    folders: tuple[Folder, ...] = ()
+    progress: dict[str, Any] = field(default_factory=dict)
+
+
+class VersionLog:
+    """The files ``<number>.json`` in a folder. Version 0 also holds the table's definition."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._latest_known = 0
+
+    def has(self, number: int) -> bool:
+        """Whether a version with this number was published."""
+        return files.exists(self._spark, self._path(number))
+
+    def definition(self) -> dict[str, Any]:
+        """What was published along with version 0."""
+        return self._load(0)["definition"]
+
+    def get(self, number: int) -> Version:
+        """The version with this number."""
+        stored = self._load(number)["version"]
+        return Version(**stored | {"folders": tuple(map(Folder._make, stored["folders"]))})
+
+    def latest(self) -> Version:
+        """The last version. Numbers have no gaps, so it is found without listing the folder."""
+        stride = 1
+        while stride:
+            if self.has(self._latest_known + stride):
+                self._latest_known += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self.get(self._latest_known)
+
+    def publish(self, version: Version, **definition: object) -> None:
+        """Make the version visible to readers.
+
+        Raises:
+            CommitConflictError: if its number is taken.
+        """
+        path = self._path(version.number)
+        text = json.dumps({"version": asdict(version), "definition": definition})
+        if not files.publish_text(self._spark, path, text):
+            raise CommitConflictError(f"another writer has published {path}")
+
+    def _load(self, number: int) -> dict[str, Any]:
+        return json.loads(files.read_text(self._spark, self._path(number)))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number}.json"
