@@ -18,15 +18,18 @@ NAN, INF = float("nan"), float("inf")
 MARCH = datetime(2024, 3, 1)
 HEADER = [field.header for field in FIELDS]
 
-ACCOUNTS = ["C1"] * 9 + [f"C{n}" for n in range(2, 16)] + ["M1", "c1", "", "C\uff21", "C\U0001f600", None]
+ODD_ACCOUNTS = ["M1", "c1", "", "C\uff21", "C\U0001f600", None]
+ACCOUNTS = ["C1"] * 9 + [f"C{n}" for n in range(2, 16)] + ODD_ACCOUNTS
 TYPES = ["TRANSFER"] * 5 + ["CASH_OUT"] * 4 + ["CASH_IN", "PAYMENT", "DEBIT", "transfer", "", None]
 STEPS = [1, 1, 2, 3, 24, 25, 26, 48, 49, 216, 217, 384, 385, 480, 481, 600]
 ODD_STEPS = [0, -1, -24, -(2**31), None]
-AMOUNTS = [10.0] * 4 + [20.0, 20.0, 5.0, 0.01, 99.99, 250.5, 4000.0, 0.0, -0.0, -7.5, NAN, INF, -INF, None]
+ODD_AMOUNTS = [0.0, -0.0, -7.5, NAN, INF, -INF, None]
+AMOUNTS = [10.0] * 4 + [20.0, 20.0, 5.0, 0.01, 99.99, 250.5, 4000.0] + ODD_AMOUNTS
 ODD_NUMBER_TEXTS = [
     *["+7", "007", ".5", "5.", "1.5E+02", "-nan", "+Inf", "-INFINITY", "-1e-9", "0.123456789123"],
     *["\u00a012\u3000", "\x1f3\n", "1e999", "-0", "2147483647", "2147483648", "745", "700", "601"],
-    *["", " ", ".", "1.0d", "1f", "0x1p3", "1_000", "1,200.5", "\u0663", "true", "1e", "--1", "\x001"],
+    *["", " ", ".", "1.0d", "1f", "0x1p3", "1_000", "1,200.5", "\u0663", "true", "1e", "--1"],
+    "\x001",
 ]
 
 
@@ -39,7 +42,7 @@ def datasets(seed: int) -> dict[str, pa.Table]:
     lake = [_record(rng) for _ in range(400)] + [[None] * 10] * 2
     lake += rng.choices(lake, k=60)
     corrections = [_record(rng) for _ in range(150)] + rng.choices(lake, k=50)
-    corrections += [[1, "DEBIT", rng.choice([1.0, 1.0, NAN]), "C1", 0, 0, "C1", 0, 0, None] for _ in range(100)]
+    corrections += [_hot_correction(rng) for _ in range(100)]
     feed = [_texts(rng) for _ in range(500)]
     feed += rng.choices(feed, k=80)
     return {
@@ -53,10 +56,7 @@ def datasets(seed: int) -> dict[str, pa.Table]:
         "txn_feed": _table(
             {"record_no": number, "event_ts": time, "received_ts": time, **raw}
             | {"flagged": text, "memo": text},
-            (
-                [no, _maybe(rng, _time(rng)), _time(rng), *row, *rng.choices(["0", "1", "", None], k=2)]
-                for no, row in zip(_ids(rng), feed, strict=False)
-            ),
+            (_feed_row(rng, no, texts) for no, texts in zip(_ids(rng), feed, strict=False)),
         ),
         "csv_lines": _table({"file_id": number, "line_no": number, "line_text": text}, _lines(rng)),
         "txn_messages": _table(
@@ -121,6 +121,15 @@ def _record(rng) -> list:
     ]
 
 
+def _hot_correction(rng) -> list:
+    return [1, "DEBIT", rng.choice([1.0, 1.0, NAN]), "C1", 0, 0, "C1", 0, 0, None]
+
+
+def _feed_row(rng, record_no: int, texts: list) -> list:
+    times = [_maybe(rng, _time(rng)), _time(rng)]
+    return [record_no, *times, *texts, *rng.choices(["0", "1", "", None], k=2)]
+
+
 def _texts(rng) -> list:
     *values, fraud = _record(rng)
     texts = [None if value is None else str(value) for value in (*values, fraud and int(fraud))]
@@ -133,12 +142,13 @@ def _texts(rng) -> list:
 
 
 def _lines(rng):
+    def written(field: str | None) -> str:
+        needs_quotes = field == "" or "," in (field or "")
+        return '"' + field.replace('"', '""') + '"' if needs_quotes else field or ""
+
     def line(names, values):
         fields = (values.get(name, 'says "hi", twice') or rng.choice(["", None]) for name in names)
-        return ",".join(
-            '"' + field.replace('"', '""') + '"' if field == "" or "," in (field or "") else field or ""
-            for field in fields
-        ).replace("\n", " ")
+        return ",".join(map(written, fields)).replace("\n", " ")
 
     headers = [
         HEADER,
@@ -163,9 +173,9 @@ def _lines(rng):
 
 def _payload(rng) -> str | None:
     members = dict(zip(FIELD_NAMES, _record(rng), strict=True))
-    members[rng.choice(["step", "amount", "origin_new_balance", "fraud", "fraud", "memo", "Step"])] = (
-        rng.choice([True, False, [], [0], {}, {"a": 1}, -3.7, 2**31, 1e-9, 0, "False", *ODD_NUMBER_TEXTS])
-    )
+    odd_names = ["step", "amount", "origin_new_balance", "fraud", "fraud", "memo", "Step"]
+    odd_values = [True, False, [], [0], {}, {"a": 1}, -3.7, 2**31, 1e-9, 0, "False"]
+    members[rng.choice(odd_names)] = rng.choice(odd_values + ODD_NUMBER_TEXTS)
     if rng.random() < 0.3:
         members["origin_id"] = rng.choice([17, -5, 10**40, " C1 "])
         members["device"] = rng.choice([{"os": 'a"\\\n'}, {"os": 1}, {"OS": "x"}, "os", None])

@@ -1,14 +1,28 @@
-"""One Spark session for all tests, and the data folders that they read."""
+"""One Spark session for all tests, the data folders that they read, and the results of queries."""
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerlake.session import build_session, settings
+from ledgerlake import named_queries
+from ledgerlake.session import build_session
 from tests import awkward_data
 
+# The tests run many short jobs, which spend their time compiling rather than computing.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+_QUERIES_AT_ONCE = 5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,48 +32,65 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
+            **_QUICK_START,
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@pytest.fixture
-def like_a_cluster(spark) -> Iterator[None]:
-    """Make small data take the paths of large data: no broadcasts, and many partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
-        yield
+@pytest.fixture(scope="session")
+def cluster_like(spark) -> SparkSession:
+    """A session in which small data takes the paths of large data: no broadcasts, many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dirs(tmp_path_factory) -> dict[str, str]:
+    """Data folders: two samples of typical data, one full of edge cases, and one without rows."""
+    awkward = awkward_data.datasets(seed=1)
+    empty = {name: table.slice(0, 0) for name, table in awkward.items()}
+    return {
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large_sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
+        "awkward": awkward_data.write(tmp_path_factory.mktemp("awkward"), awkward),
+        "empty": awkward_data.write(tmp_path_factory.mktemp("empty"), empty),
+    }
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return awkward_data.write(tmp_path_factory.mktemp("awkward"), awkward_data.datasets(seed=1))
+@pytest.fixture
+def data_dir(data_dirs, data) -> str:
+    """The folder of a test that is marked with ``helpers.runs``."""
+    return data_dirs[data]
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    no_rows = {name: table.slice(0, 0) for name, table in awkward_data.datasets(seed=1).items()}
-    return awkward_data.write(tmp_path_factory.mktemp("empty"), no_rows)
+@pytest.fixture
+def result(running_queries, query, data) -> pa.Table:
+    """What the query returns, for a test that is marked with ``helpers.runs``."""
+    return running_queries[query, data].result()
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
-    """Each data folder in turn. The awkward one is also run as a cluster would run it."""
-    if request.param == "awkward":
-        request.getfixturevalue("like_a_cluster")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def running_queries(request, spark, cluster_like, data_dirs) -> Iterator[dict[tuple, Future]]:
+    """The module's queries, started together, because one alone leaves most cores idle."""
+
+    def run(query: str, data: str) -> pa.Table:
+        session = cluster_like if data == "awkward" else spark
+        return named_queries.by_name()[query](session, data_dirs[data]).toArrow()
+
+    cases = dict.fromkeys(
+        (item.callspec.params["query"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

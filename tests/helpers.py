@@ -1,16 +1,54 @@
-"""Comparing results, whatever their order."""
+"""Building small inputs, and comparing results whatever their order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerlake.sources.datasets import SCHEMAS, dataset_path
 
 
+def runs(*queries: str, on: Sequence[str] = ("sample", "awkward", "empty")):
+    """Mark a test to be given the ``result`` of each named query on each ``data_dir``."""
+    cases = [(query, data) for data in on for query in queries]
+    return pytest.mark.parametrize(("query", "data"), cases)
+
+
+def frame(spark: SparkSession, schema: str | StructType, rows: Iterable) -> DataFrame:
+    """A DataFrame of tuples, or of dicts that may leave columns out."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [
+        row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, from tasks that fail as soon as they run."""
+    doomed = rows.sparkSession.range(1).where(F.assert_true(F.col("id") < 0, "made up").isNull())
+    return rows.union(doomed.select().to(rows.schema.toNullable()))
+
+
+def plan_of(rows: DataFrame, capsys) -> str:
+    """The physical plan as text."""
+    rows.explain("formatted")
+    return capsys.readouterr().out
+
+
+def files_of(rows: DataFrame) -> list[Path]:
+    """The local files that the DataFrame reads."""
+    return sorted(Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles())
+
+
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     """The result of the SQL over the datasets of the folder."""
     with duckdb.connect() as connection:
@@ -36,8 +74,8 @@ def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     places = [isinstance(value, float) for value in row]
-    numbers = [(math.isnan(value), value if value == value else 0) for value in row if isinstance(value, float)]
-    return exact, places, numbers
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, places, [(1, 0) if math.isnan(value) else (0, value) for value in floats]
 
 
 def _same(left, right) -> bool:
@@ -55,9 +93,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The DataFrame has the columns, types and rows of the SQL's result."""
-    found, wanted = actual.toArrow(), run_duckdb(sql, data_dir)
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows of the SQL's."""
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = run_duckdb(sql, data_dir)
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_same_rows(found, wanted)
 
