@@ -1,75 +1,105 @@
-"""How unusual each transaction is among those of its type, without using labels.
+"""How unusual each transaction is, without using labels.
 
-This is a histogram-based outlier score (Goldstein and Dengel, 2012). Each trait of a row falls in
-one of a few coarse bins, and the rarer that bin is for the row's type, the more it adds.
+Each trait of a row adds the more to its score, the fewer rows go as far in that trait (after ECOD;
+Li et al., 2022). Only the direction in which money is at risk counts. Otherwise typing slips, such
+as tiny or negative amounts, would crowd out everything else; they are a matter for the audits.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.amounts import is_positive
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY
-from ledgerlake.schema import FIELD_NAMES, TRANSACTION_TYPES
+from ledgerlake.schema import TRANSACTION_TYPES
+
+_N_BINS = 160
+_BINS_PER_DOUBLING = 2
+
+
+class Trait(NamedTuple):
+    """A property of a row.
+
+    Attributes:
+        bin: A number below ``_N_BINS``, or null where the property is unknown.
+        is_ordered: Whether a higher bin goes further. If not, a rarer one does.
+    """
+
+    bin: Column
+    is_ordered: bool = True
 
 
-def _magnitude(number: str) -> str:
-    """One of 41 bins, by powers of four. Zero and below share the lowest; NaN has none."""
-    power = f"log(4, least(greatest({number}, power(4, -20)), power(4, 20)))"
-    return f"IF({number} <= double('inf'), floor({power}), NULL)"
+def traits() -> dict[str, Trait]:
+    """What is looked at, by the name under which it explains a score."""
+    amount = F.when(is_positive("amount"), F.col("amount"))
 
+    def share_of(balance: str) -> Column:
+        return F.when(is_positive(balance), amount / F.greatest(amount, balance))
 
-def _is_off(higher: str, lower: str) -> str:
-    """Whether the two balances differ by something else than the money that the origin gave."""
-    return f"abs({higher} - {lower} - IF(type = 'CASH_IN', -amount, amount)) > 0.01"
+    type_no = F.array_position(F.lit(list(TRANSACTION_TYPES)), F.col("type"))
+    return {
+        "large_amount": Trait(_magnitude(amount)),
+        "drains_origin": Trait(_magnitude(share_of("origin_old_balance"))),
+        "swells_destination": Trait(_magnitude(share_of("destination_new_balance"))),
+        "quiet_hour": Trait(F.pmod("step", STEPS_PER_DAY), is_ordered=False),
+        "rare_type": Trait(F.nullifzero(type_no).cast("int"), is_ordered=False),
+    }
 
 
-TRAITS = {
-    "amount": _magnitude("amount"),
-    "time_of_day": f"pmod(step - 1L, {STEPS_PER_DAY}) div 3",
-    "share_of_balance": _magnitude("try_divide(amount, origin_old_balance)"),
-    "balance_left": _magnitude("origin_new_balance"),
-    "destination_balance": _magnitude("destination_old_balance"),
-    "origin_is_off": _is_off("origin_old_balance", "origin_new_balance"),
-    "destination_is_off": _is_off("destination_new_balance", "destination_old_balance"),
-    "to_itself": "origin_id = destination_id",
-}
+def _magnitude(number: Column) -> Column:
+    """The bin of a positive number on a log scale that has 1 in the middle."""
+    unbounded = F.floor(F.log2(number) * _BINS_PER_DOUBLING) + _N_BINS // 2
+    return F.width_bucket(unbounded, F.lit(1), F.lit(_N_BINS - 1), _N_BINS - 2).cast("int")
 
 
-def score_anomalies(lake: DataFrame) -> DataFrame:
-    """Every row's ten fields, its ``score`` and, unless that is 0, its ``oddest_trait``.
+@dataclass(frozen=True)
+class AnomalyModel:
+    """Scores typed transactions, batch or streaming, against the rows that it was fitted to.
 
-    Each trait adds the log of how many times rarer the row's bin is than the commonest one. A trait
-    that is unknown adds nothing: missing values are a matter for the data quality audits.
+    Attributes:
+        surprises: Per trait and bin, minus the log of the share of rows that go at least as far.
     """
-    binned = lake.selectExpr(
-        *FIELD_NAMES,
-        f"IF(type IN {TRANSACTION_TYPES}, type, 'other') AS peers",
-        f"array({', '.join(f'int({sql})' for sql in TRAITS.values())}) AS bins",
-    )
-    counts = (
-        binned.selectExpr("peers", "posexplode(bins) AS (trait_no, bin)")
-        .dropna()
-        .groupBy("peers", "trait_no", "bin")
-        .count()
-    )
-    commonest = F.max("count").over(Window.partitionBy("peers", "trait_no"))
-    histograms = (
-        counts.withColumn("entry", F.struct("bin", F.log(commonest / F.col("count"))))
-        .groupBy("peers")
-        .agg(
-            *(
-                F.expr(f"map_from_entries(collect_list(IF(trait_no = {no}, entry, NULL))) AS h{no}")
-                for no in range(len(TRAITS))
-            )
+
+    surprises: Mapping[str, Sequence[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> Self:
+        """Count the rows in the bins of all traits, in one pass."""
+        described = traits()
+        bins = rows.select(*(trait.bin.alias(name) for name, trait in described.items()))
+        counted = bins.unpivot([], list(described), "trait", "bin").groupBy("trait", "bin").count()
+        histograms = {name: [0] * _N_BINS for name in described}
+        for name, bin_no, n_rows in counted.dropna().collect():
+            histograms[name][bin_no] = n_rows
+        return cls({name: _surprises(histograms[name], described[name]) for name in described})
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score`` and, unless that is 0, the ``oddest_trait``, which adds most to it."""
+        parts = [
+            F.zeroifnull(F.get(_as_array(self.surprises[name]), trait.bin))
+            for name, trait in traits().items()
+        ]
+        largest = F.array_max("_parts")
+        oddest = F.lit(list(self.surprises))[F.array_position("_parts", largest) - 1]
+        return rows.withColumn("_parts", F.array(*parts)).select(
+            *rows.columns,
+            sum(F.col("_parts")[no] for no in range(len(parts))).alias("score"),
+            F.when(largest > 0, oddest).alias("oddest_trait"),
         )
-    )
-    # Six peer groups at most, each with a few dozen bins per trait.
-    parts = ", ".join(f"nvl(try_element_at(h{no}, bins[{no}]), 0D)" for no in range(len(TRAITS)))
-    rated = binned.join(F.broadcast(histograms), "peers", "left").selectExpr(
-        *FIELD_NAMES, f"array({parts}) AS parts"
-    )
-    oddest = f"element_at(array{tuple(TRAITS)}, int(array_position(parts, array_max(parts))))"
-    return rated.selectExpr(
-        *FIELD_NAMES,
-        " + ".join(f"parts[{no}]" for no in range(len(TRAITS))) + " AS score",
-        f"IF(array_max(parts) > 0, {oddest}, NULL) AS oddest_trait",
-    )
+
+
+def _surprises(counts: Sequence[int], trait: Trait) -> list[float]:
+    """The scored row counts as one more, so that a bin without rows is no infinite surprise."""
+    if trait.is_ordered:
+        as_far = [sum(counts[bin_no:]) for bin_no in range(len(counts))]
+    else:
+        as_far = [sum(other for other in counts if other <= own) for own in counts]
+    return [math.log((sum(counts) + 1) / (n_rows + 1)) for n_rows in as_far]
+
+
+def _as_array(numbers: Sequence[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}D' for number in numbers)})")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY
-from ledgerlake.models.anomalies import score_anomalies
+from ledgerlake.models.anomalies import AnomalyModel
 from ledgerlake.models.fraud import FraudModel, area_under_roc
 from ledgerlake.models.segments import segment_accounts
 from ledgerlake.models.volume import forecast_volume
@@ -40,7 +40,8 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each lake row is, and in what."""
-    return score_anomalies(read_lake(spark, data_dir))
+    lake = read_lake(spark, data_dir).select(*FIELD_NAMES)
+    return AnomalyModel.fit(lake).score(lake)
 
 
 def interval_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerlake.models.anomalies import TRAITS, score_anomalies
+from ledgerlake.models.anomalies import AnomalyModel, traits
 from ledgerlake.models.fraud import FraudModel, area_under_roc
 from ledgerlake.models.volume import forecast_volume
 from ledgerlake.schema import FIELD_NAMES, RECORD_SCHEMA
@@ -53,8 +53,10 @@ def test_every_good_feed_record_gets_a_probability(result, data_dir):
 
 
 @runs("fraud_classifier", "stream_fraud_scoring", on=["large_sample"])
-def test_held_out_frauds_outscore_honest_rows(result):
-    assert pairs_won([row for row in result.to_pylist() if (row["step"] or 0) > 600]) >= 0.88
+def test_held_out_frauds_outscore_honest_rows(query, result):
+    last_learned = 480 if query == "fraud_classifier" else 600
+    held_out = [row for row in result.to_pylist() if (row["step"] or 0) > last_learned]
+    assert pairs_won(held_out) >= 0.88
 
 
 def test_a_model_learned_from_one_label_can_be_saved_and_used(spark, tmp_path):
@@ -122,7 +124,7 @@ def test_the_forecast_repeats_a_steady_rhythm_whatever_comes_later(spark):
 def test_every_row_gets_a_finite_anomaly_score(result, data_dir):
     assert_same_rows(result.select(FIELD_NAMES), lake_records(data_dir))
     assert all(0 <= score < math.inf for score in result["score"].to_pylist())
-    assert set(result["oddest_trait"].to_pylist()) <= {*TRAITS, None}
+    assert set(result["oddest_trait"].to_pylist()) <= {*traits(), None}
 
 
 @runs("anomaly_scores", on=["sample"])
@@ -130,8 +132,11 @@ def test_frauds_look_unusual_without_their_labels(result):
     assert pairs_won(result.to_pylist()) >= 0.75
 
 
-def test_a_planted_anomaly_ranks_first_and_is_explained(spark):
-    usual = dict(step=12, type="PAYMENT", origin_id="C1", destination_id="M1")
-    rows = [usual | dict(amount=float(amount)) for amount in (*range(10, 60), 10**9)]
-    oddest = score_anomalies(frame(spark, RECORD_SCHEMA, rows)).sort("score").tail(1)[0]
-    assert (oddest.amount, oddest.oddest_trait) == (1e9, "amount")
+def test_an_amount_beyond_all_that_were_seen_scores_highest_and_is_explained(spark):
+    def payments(*amounts: float):
+        return frame(spark, RECORD_SCHEMA, (dict(type="PAYMENT", amount=one) for one in amounts))
+
+    model = AnomalyModel.fit(payments(*[10.0] * 6, *[100.0] * 3))
+    scored = model.score(payments(-5.0, 10.0, 100.0, 1e300))["amount", "score", "oddest_trait"]
+    odd = [(100.0, math.log(10 / 4), "large_amount"), (1e300, math.log(10), "large_amount")]
+    assert_same_rows(scored, [(-5.0, 0.0, None), (10.0, 0.0, None), *odd])
