@@ -13,45 +13,37 @@ from ledgerlake.schema import CORRECTED_FIELDS, MERGE_KEY
 from ledgerlake.sources.corrections import CORRECTION_RULE, latest_corrections
 from ledgerlake.staging import stage
 
-_COMPARED = (*MERGE_KEY, *CORRECTED_FIELDS)
+_CHANGES = "NOT (amount <=> old_amount AND fraud <=> old_fraud)"
 
 
 def dry_run(lake: DataFrame, corrections: DataFrame) -> DataFrame:
     """One row that counts what merging the corrections would update, change, insert and leave.
 
-    Both sides are grouped together, first by key and values and then by key. The group with a
-    key's last correction holds the lake rows that already have its values.
+    The lake is read once. Its matches are counted per correction and all other rows as one group.
     """
-    sides = corrections.select(*_COMPARED, "change_no").unionByName(
-        lake.select(*_COMPARED), allowMissingColumns=True
+    source = stage(_latest(corrections), n_null_key=F.count_if(~CORRECTION_RULE.can_match()))
+    by_correction = (
+        match(_stored(lake), source, CORRECTION_RULE, "left")
+        .groupBy("change_no")
+        .agg(F.count("*").alias("n_rows"), F.count_if(F.expr(_CHANGES)).alias("n_different"))
     )
-    by_values = sides.groupBy(*_COMPARED).agg(
-        F.expr("count_if(change_no IS NULL) AS n_lake"), F.expr("max(change_no) AS change_no")
-    )
-    by_key = by_values.groupBy(*MERGE_KEY).agg(
-        F.expr("sum(n_lake) AS n_rows"),
-        F.expr("max_by(n_lake, change_no) AS n_same"),
-        F.expr("count(change_no) > 0 AS is_corrected"),
-        CORRECTION_RULE.can_match().alias("has_key"),
-    )
-    counts = by_key.withColumn("matches", F.expr("is_corrected AND has_key AND n_rows > 0")).agg(
-        F.expr("count_if(is_corrected) AS n_source"),
-        F.expr("sum(n_rows) FILTER (WHERE matches) AS n_updated"),
-        F.expr("sum(n_rows - n_same) FILTER (WHERE matches) AS n_changed"),
-        F.expr("sum(n_rows) FILTER (WHERE NOT matches) AS n_untouched"),
-        F.expr("count_if(is_corrected AND NOT matches) AS n_inserted"),
-        F.expr("count_if(is_corrected AND NOT has_key) AS n_null_key"),
+    counts = by_correction.withColumn("is_match", F.isnotnull("change_no")).agg(
+        F.lit(source.n_rows).cast("long").alias("n_source"),
+        F.expr("sum(n_rows) FILTER (WHERE is_match) AS n_updated"),
+        F.expr("sum(n_different) FILTER (WHERE is_match) AS n_changed"),
+        F.expr("sum(n_rows) FILTER (WHERE NOT is_match) AS n_untouched"),
+        (source.n_rows - F.count_if("is_match")).alias("n_inserted"),
+        F.lit(source.metrics["n_null_key"]).cast("long").alias("n_null_key"),
     )
     return counts.fillna(0).withColumn("n_after", F.expr("n_updated + n_untouched + n_inserted"))
 
 
 def change_log(lake: DataFrame, corrections: DataFrame) -> DataFrame:
     """The values before and after, for each row that merging the corrections changes or inserts."""
-    source = stage(latest_corrections(corrections.select("change_no", *_COMPARED)))
-    stored = lake.select(*MERGE_KEY, F.expr("amount AS old_amount"), F.expr("fraud AS old_fraud"))
+    source, stored = stage(_latest(corrections)), _stored(lake)
     updates = (
         match(stored, source, CORRECTION_RULE)
-        .where("NOT (amount <=> old_amount AND fraud <=> old_fraud)")
+        .where(_CHANGES)
         .selectExpr("source.*", "old_amount", "old_fraud", "'update' AS change_kind")
     )
     inserts = unmatched(stored, source, CORRECTION_RULE).withColumn("change_kind", F.lit("insert"))
@@ -66,6 +58,14 @@ def change_log(lake: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def _latest(corrections: DataFrame) -> DataFrame:
+    return latest_corrections(corrections.select("change_no", *MERGE_KEY, *CORRECTED_FIELDS))
+
+
+def _stored(lake: DataFrame) -> DataFrame:
+    return lake.selectExpr(*MERGE_KEY, "amount AS old_amount", "fraud AS old_fraud")
+
+
 def history(corrections: DataFrame) -> DataFrame:
     """Each key's versions: the unbroken runs of corrections with the same amount and label.
 

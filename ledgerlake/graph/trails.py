@@ -1,13 +1,11 @@
 """Money that moves on from account to account, forward in time."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY, floor_div
 from ledgerlake.graph.contraction import transfers
-from ledgerlake.staging import Staged, stage, total_bytes
+from ledgerlake.staging import Staged, stage
 
 
 def _timed_transfers(lake: DataFrame) -> DataFrame:
@@ -25,12 +23,12 @@ def trace_fraud(lake: DataFrame) -> DataFrame:
     with stage(moves.agg(F.bool_or("fraud").alias("fraud"))) as edges:
         hops = 1
         reached = _reach(edges.rows.where("fraud"), hops, known=None)
-        while news_bytes := reached.metrics["news_bytes"]:
+        goes_on = F.expr("origin_id = account_id AND step >= first_step")
+        while reached.metrics["n_news"]:
             hops += 1
             with reached as known:
-                news = replace(known, rows=known.rows.where("is_news"), n_bytes=news_bytes)
-                goes_on = F.expr("origin_id = account_id AND step >= first_step")
-                reached = _reach(edges.rows.join(news.lookup, goes_on, "left_semi"), hops, known)
+                arrivals = edges.rows.join(known.lookup_where("is_news"), goes_on, "left_semi")
+                reached = _reach(arrivals, hops, known)
     return reached.rows.drop("is_news")
 
 
@@ -44,7 +42,7 @@ def _reach(arrivals: DataFrame, hops: int, known: Staged | None) -> Staged:
         F.expr("min(hops) AS min_hops"),
         F.expr(f"NOT min(step) <=> min(IF(hops < {hops}, step, NULL)) AS is_news"),
     )
-    return stage(best, news_bytes=total_bytes(best.schema, where="is_news"))
+    return stage(best, n_news=F.count_if("is_news"))
 
 
 def round_trips(lake: DataFrame, max_steps: int = STEPS_PER_DAY) -> DataFrame:

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_text import split_fields
 from ledgerlake.operators.shape import Shaper, with_column_once
-from ledgerlake.schema import FIELD_NAMES, FIELDS
+from ledgerlake.schema import FIELD_NAMES
+from ledgerlake.sources.csv_headers import REQUIRED_COLUMNS, Headers
 from ledgerlake.sources.shaped import LOADED, Shaped
-from ledgerlake.staging import stage
 
 logger = logging.getLogger(__name__)
 
-REQUIRED_COLUMNS = [field.header for field in FIELDS]
 _LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
@@ -35,21 +34,15 @@ def text_lines(text: DataFrame) -> DataFrame:
 class CsvFiles:
     """The lines of some files, as typed records and rejects.
 
-    A file is accepted if each required column occurs exactly once in its header, within the range
-    from the first of them, ``step``, through the last, ``isFraud``. Empty lines are skipped, and a
-    line with more or fewer fields than its header is malformed.
+    A file whose header won't do is refused as a whole. Empty lines are skipped, and a line with
+    more or fewer fields than its header is malformed.
 
     As a context manager, it removes its staged headers on exit.
     """
 
     def __init__(self, lines: DataFrame):
-        """A file's header is its line of lowest ``position`` among those with ``starts_file``."""
         self._lines = lines
-        self._headers = stage(
-            _check_headers(_find_headers(lines)),
-            n_refused=F.expr("count_if(NOT accepted)"),
-            is_any_repeated=F.expr("bool_or(accepted AND n_header_copies > 1)"),
-        )
+        self._headers = Headers(lines)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -103,7 +96,7 @@ class CsvFiles:
 
     def log_faults(self) -> None:
         """Warn of refused files and malformed lines, for a read that keeps no quarantine."""
-        refused = self._headers.metrics["n_refused"]
+        refused = self._headers.n_refused
         malformed = self._data_lines().where("NOT is_well_formed").count()
         if refused or malformed:
             logger.warning("refused %d files and left out %d malformed lines", refused, malformed)
@@ -124,21 +117,7 @@ class CsvFiles:
         return verdicts.join(per_file, "file_id", "left").fillna(0, list(counts))
 
     def _data_lines(self) -> DataFrame:
-        """The non-empty lines after the accepted headers, with ``fields`` and ``is_well_formed``.
-
-        Two jobs may split the same files differently, so the header can't be found again by its
-        position. It is dropped by its text, and the lines that merely repeat it are put back.
-        """
-        layout = ["file_id", "names", "positions"]
-        lines = (
-            self._lines.where("line_text != ''")
-            .join(self._headers.lookup.where("accepted"), "file_id")
-            .where("NOT (starts_file AND line_text = header_text)")
-            .select(*layout, "line_text")
-        )
-        if self._headers.metrics["is_any_repeated"]:
-            repeats = "explode(array_repeat(header_text, int(n_header_copies - 1)))"
-            lines = lines.union(self._headers.rows.where("accepted").selectExpr(*layout, repeats))
+        lines = self._headers.data_lines(self._lines)
         lines = with_column_once(lines, "fields", split_fields(F.col("line_text")))
         return lines.withColumn("is_well_formed", F.expr("size(fields) = size(names)"))
 
@@ -162,44 +141,6 @@ class CsvFiles:
         )
 
 
-def _find_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header_text``, and the ``n_lines`` that follow it and aren't empty.
-
-    If the header can be accepted, ``n_header_copies`` counts the ``starts_file`` lines equal to it.
-    """
-    may_be_header = F.col("starts_file") & F.col("line_text").contains(REQUIRED_COLUMNS[-1])
-    alike = lines.groupBy("file_id", F.when(may_be_header, F.col("line_text"))).agg(
-        F.expr("min(IF(starts_file, struct(position, line_text), NULL)) AS earliest"),
-        F.expr("count_if(line_text != '') AS n_filled"),
-    )
-    files = alike.groupBy("file_id").agg(
-        F.expr("coalesce(min(earliest).line_text, '') AS header_text"),
-        F.expr("min_by(n_filled, earliest) AS n_header_copies"),
-        F.expr("sum(n_filled) AS n_filled"),
-    )
-    return files.selectExpr("* EXCEPT (n_filled)", "n_filled - int(header_text != '') AS n_lines")
-
-
-def _check_headers(headers: DataFrame) -> DataFrame:
-    """Add the header's ``names``, the ``positions`` of the required ones, and the verdict."""
-    required = F.lit(REQUIRED_COLUMNS)
-    located = headers.withColumn("names", split_fields(F.col("header_text"))).withColumns(
-        {
-            "positions": F.transform(
-                required, lambda name: F.array_position("names", name).cast("int")
-            ),
-            "missing_columns": F.array_sort(F.array_except(required, "names")),
-            "n_required": F.size(F.filter("names", lambda name: name.isin(REQUIRED_COLUMNS))),
-        }
-    )
-    return located.selectExpr(
-        "* EXCEPT (n_required)",
-        """size(missing_columns) = 0 AND n_required = size(positions)
-           AND array_min(positions) = positions[0]
-           AND array_max(positions) = element_at(positions, -1) AS accepted""",
-    )
-
-
 def _with_raw_fields(lines: DataFrame) -> DataFrame:
     """Add the required columns as text. They are null where empty, and on malformed lines."""
     texts = (

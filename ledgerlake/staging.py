@@ -70,6 +70,12 @@ class Staged:
         """The same rows with fewer columns."""
         return replace(self, rows=self.rows.select(*map(quoted, names)))
 
+    def lookup_where(self, condition: Column | str) -> DataFrame:
+        """``lookup`` of some of the rows. Unless all of them are small, these are measured."""
+        rows = self.rows.where(condition)
+        n_bytes = self.n_bytes if self.is_small else rows.agg(_total_bytes(rows.schema)).first()[0]
+        return replace(self, rows=rows, n_bytes=n_bytes).lookup
+
     def discard(self) -> None:
         """Remove the staged files; ``rows`` can't be read afterwards."""
         self.folder.remove()
@@ -89,7 +95,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     observed = rows.observe(
         observation,
         F.expr("count(*) AS n_rows"),
-        total_bytes(rows.schema).alias("n_bytes"),
+        _total_bytes(rows.schema).alias("n_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     with folder.removed_on_error():
@@ -104,12 +110,12 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     )
 
 
-def total_bytes(schema: StructType, where: str = "true") -> Column:
-    """Aggregate: about how much memory the rows that meet the condition take, uncompressed."""
+def _total_bytes(schema: StructType) -> Column:
+    """Aggregate: about how much memory the rows take, uncompressed."""
     terms = [f"{_BYTES_PER_COLUMN * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             terms.append(f"4L * coalesce(octet_length(to_json({quoted(field.name)})), 0)")
-    return F.expr(f"coalesce(sum(IF({where}, {' + '.join(terms)}, 0)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")

@@ -31,12 +31,18 @@ def test_ranges_and_row_numbers_need_no_nested_loop_and_no_single_task(plan, nam
     assert not re.search("NestedLoop|Cartesian|SinglePartition", plan(name))
 
 
-@pytest.mark.parametrize("name", ["dedup_keep_last", "merge_report", "load_reconciliation"])
+@pytest.mark.parametrize("name", ["dedup_keep_last", "dedup_report", "load_reconciliation"])
 def test_hot_keys_are_reduced_before_the_shuffle(plan, name):
     text = plan(name)
     assert "partial_" in text and not re.search("Window|Join", text)
 
 
+def test_a_dry_run_with_few_corrections_reads_the_lake_once_and_shuffles_only_counts(plan):
+    text = plan("merge_report")
+    assert text.count("lake_transactions.parquet") == 1 and "SortMergeJoin" not in text
+    assert re.findall(r"hashpartitioning\((\w+)#", text) == ["change_no"]
+
+
 @pytest.mark.parametrize("name", ["load_window", "scan_transactions", "shape_json_records"])
 def test_typing_runs_as_compiled_code(spark, data_dirs, capsys, name):
     session = spark.newSession()
