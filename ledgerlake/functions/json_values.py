@@ -2,12 +2,13 @@
 
 Messages may hold a bare ``NaN`` or repeat a name, which ``parse_json`` refuses, and must not have
 trailing text, which it overlooks. ``from_json`` into strings copes with any content but loses the
-difference between ``1`` and ``"1"``. So every string is first given a leading mark, and a *value*
-in this module is a text column whose first character tells its kind:
+difference between ``1`` and ``"1"``. So a space is first put after every quote. After a closing
+quote it means nothing, and after an opening one it marks the string. A *value* in this module is
+thus a text column whose first character tells its kind:
 
-    sabc      the string "abc", escapes decoded
-    {...}     an object, [...] an array; the strings inside are still marked
-    true      also false, null and numbers, as they are written
+    ' abc'    the string "abc", escapes decoded
+    '{...}'   an object, '[...]' an array; the strings inside are still marked
+    'true'    also false, null and numbers, of which NaN and the infinities come in quotes
 
 Inside an object or an array, JSON's null is SQL's null.
 """
@@ -21,33 +22,32 @@ from pyspark.sql.types import BooleanType, DataType, IntegerType, StringType
 from ledgerlake.functions import coerce
 from ledgerlake.functions.names import quoted
 
-_MARK = "s"
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+")'
-_END = "end"
+_MARK = " "
+# Escaped backslashes and quotes are respelled first, so that all quotes left delimit a string.
+_MARKING = {"\\\\": "\\u005c", '\\"': "\\u0022", '"': '"' + _MARK}
+_MARKED_STRING = rf'"{_MARK}((?:[^"\\]++|\\.)*+")'
+# Being unmarked, this can't come from the text, so it shows where the text ended.
+_END = '{"end":true}'
+_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def parse(text: Column) -> Column:
     """The one JSON value that the text holds; null if the text is null or anything else."""
-    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    # The unmarked last element can't come from the text, so it shows where the text ended.
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',"{_END}"]'))
-    parts = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
-    return F.when(~_has_odd_infinity(text), _using(parts, _only_value))
 
+    def only(value: Column, end: Column) -> Column:
+        return F.when(end == _END, F.coalesce(value, F.lit("null")))
 
-def _using(parsed: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(parsed)``, with the parsing done once however often ``use`` refers to it."""
-    return F.transform(F.array(parsed), use)[0]
+    return _read(text, "string", only)
 
 
-def _only_value(parts: Column) -> Column:
-    return F.when(F.get(parts, 1) == _END, F.coalesce(F.get(parts, 0), F.lit("null")))
+def parse_record(text: Column, data_types: Mapping[str, DataType]) -> Column:
+    """A struct of the named members ``as_text``; null unless the text is exactly one object."""
 
+    def texts(record: Column, end: Column) -> Column:
+        named = (as_text(record[_MARK + name], data_types[name]).alias(name) for name in data_types)
+        return F.when(end["end"] & record.isNotNull(), F.struct(*named))
 
-def _has_odd_infinity(text: Column) -> Column:
-    """``from_json`` also reads +INF, -INF and +Infinity, which no JSON writer produces."""
-    is_suspect = text.contains("INF") | text.contains("+I")
-    return is_suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+I")
+    return _read(text, f"struct<{_text_fields(data_types, _MARK)}, end: boolean>", texts)
 
 
 def kind(value: Column) -> Column:
@@ -55,18 +55,13 @@ def kind(value: Column) -> Column:
     return (
         F.when(value.isNull() | (value == "null"), "null")
         .when(value.startswith(_MARK), "string")
-        .when(is_object(value), "object")
+        .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
-def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object."""
-    return value.startswith("{")
-
-
 def string(value: Column) -> Column:
     """The text of a string; null for other kinds."""
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
@@ -84,25 +79,13 @@ def pick(value: Column, names: Iterable[str]) -> Column:
     Names match exactly, and a repeated name keeps its last value.
     """
     names = list(names)
-    marked = ", ".join(f"{quoted(_MARK + name)}: string" for name in names)
-    plain = ", ".join(f"{quoted(name)}: string" for name in names)
-    members = F.from_json(F.when(is_object(value), value), f"struct<{marked}>")
-    return members.cast(f"struct<{plain}>")
-
-
-def pick_as_text(value: Column, data_types: Mapping[str, DataType]) -> Column:
-    """Like ``pick``, with each member ``as_text`` for its type. All are null for other kinds."""
-
-    def texts(picked: Column) -> Column:
-        named = (as_text(picked[name], data_types[name]).alias(name) for name in data_types)
-        return F.struct(*named)
-
-    return _using(pick(value, data_types), texts)
+    picked = F.from_json(_if_object(value), f"struct<{_text_fields(names, _MARK)}>")
+    return picked.cast(f"struct<{_text_fields(names)}>")
 
 
 def count_members(value: Column) -> Column:
     """The number of distinct names of an object; null for other kinds."""
-    return F.array_size(F.array_distinct(F.json_object_keys(value)))
+    return F.array_size(F.array_distinct(F.json_object_keys(_if_object(value))))
 
 
 def members(value: Column) -> Column:
@@ -110,18 +93,8 @@ def members(value: Column) -> Column:
 
     A repeated name keeps its last value.
     """
-    entries = F.from_json(F.when(is_object(value), value), "map<string,string>")
-    return _using(F.reverse(F.map_entries(entries)), _first_of_each_name)
-
-
-def _first_of_each_name(entries: Column) -> Column:
-    names = entries["key"]
-    firsts = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
-    kept = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(firsts)
-    return F.transform(
-        kept,
-        lambda entry: F.struct(string(entry["key"]).alias("name"), entry["value"].alias("value")),
-    )
+    entries = F.map_entries(F.from_json(_if_object(value), "map<string,string>"))
+    return _using(F.reverse(entries), _first_of_each_name)
 
 
 def convert(value: Column, data_type: DataType) -> Column:
@@ -136,16 +109,54 @@ def as_text(value: Column, data_type: DataType) -> Column:
     a fraction, and arrays and objects stay unconvertible. Booleans go by truthiness.
     """
     if isinstance(data_type, BooleanType):
-        is_false = value.isin("false", _MARK, "[]", "{}") | value.try_cast("double").eqNullSafe(0)
-        return F.when(is_false, "0").when(~is_false, "1")
+        number = F.when(kind(value) == "number", value.try_cast("double"))
+        is_false = value.isin("false", _MARK, "[]", "{}") | (number == 0)
+        return F.when(is_false, "0").when(value.isNotNull(), "1")
     text = string(value)
     if isinstance(data_type, StringType):
-        return text.otherwise(_unmarked(value))
+        return text.otherwise(F.regexp_replace(value, _MARKED_STRING, '"$1'))
     text = text.when(value == "true", "1").when(value == "false", "0")
     if isinstance(data_type, IntegerType):
         return F.coalesce(text, coerce.truncate(value.try_cast("double")).cast("string"), value)
-    return text.otherwise(value)
+    return text.otherwise(F.btrim(value, F.lit('"')))
+
 
+def _read(text: Column, element_type: str, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of the text's first value and of what follows, which for valid text is ``_END``."""
+    marked = text
+    for plain, respelled in _MARKING.items():
+        marked = F.replace(marked, F.lit(plain), F.lit(respelled))
+    wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(f",{_END}]}}"))
+    parsed = F.from_json(wrapped, f"parts array<{element_type}>, error string", _READ_OPTIONS)
 
-def _unmarked(value: Column) -> Column:
-    return F.regexp_replace(value, _STRING.replace('"', f'"{_MARK}', 1), '"$1')
+    def if_valid(whole: Column) -> Column:
+        parts = whole["parts"]
+        return F.when(whole["error"].isNull(), use(F.get(parts, 0), F.get(parts, 1)))
+
+    # The parser also reads +INF, -INF and +Infinity, which no JSON writer produces.
+    is_suspect = text.contains("INF") | text.contains("+I")
+    is_odd = is_suspect & F.regexp_replace(marked, _MARKED_STRING, "").rlike(r"INF|\+I")
+    return F.when(~is_odd, _using(parsed, if_valid))
+
+
+def _using(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(parsed)``, with the parsing done once however often ``use`` refers to it."""
+    return F.transform(F.array(parsed), use)[0]
+
+
+def _if_object(value: Column) -> Column:
+    return F.when(value.startswith("{"), value)
+
+
+def _text_fields(names: Iterable[str], prefix: str = "") -> str:
+    return ", ".join(f"{quoted(prefix + name)}: string" for name in names)
+
+
+def _first_of_each_name(entries: Column) -> Column:
+    names = entries["key"]
+    firsts = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
+    kept = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(firsts)
+    return F.transform(
+        kept,
+        lambda entry: F.struct(string(entry["key"]).alias("name"), entry["value"].alias("value")),
+    )

@@ -37,10 +37,11 @@ def flow_rank(lake: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 
 def _pass_on(scores: DataFrame, links: Staged, damping: float) -> DataFrame:
-    """The scores after one more iteration."""
+    """The scores after one more iteration. A hash join spares sorting the links each time."""
+    sent = scores.selectExpr("node AS sender", "explode(sequence(1, n_shards)) AS shard", "score")
     return (
-        scores.selectExpr("node AS sender", "explode(sequence(1, n_shards)) AS shard", "score")
-        .join(links.lookup, ["sender", "shard"])
+        sent.hint("shuffle_hash")
+        .join(links.lookup if links.is_small else links.rows, ["sender", "shard"])
         .groupBy("node", "n_shards")
         .agg(F.expr(f"sum(score * share) + IF(node = {_POOL}, {1 - damping}D, 0) AS score"))
     )
@@ -100,4 +101,5 @@ def _links(flows: DataFrame, accounts: Staged, damping: float) -> DataFrame:
         f"inline(IF(dead_end, array({to_node}, {to_pool}), array({to_node})))",
     )
     # A link to itself keeps the pool among the receivers even if there are no dead ends.
-    return links.union(flows.sparkSession.sql(f"VALUES ({_POOL}L, 1, {_POOL}L, {pool_shards}, 0D)"))
+    to_itself = flows.sparkSession.sql(f"VALUES ({_POOL}L, 1, {_POOL}L, {pool_shards}, 0D)")
+    return links.union(to_itself).groupBy(links.columns[:-1]).agg(F.sum("share").alias("share"))

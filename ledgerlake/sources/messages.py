@@ -16,8 +16,7 @@ _MESSAGE_FIELDS = [replace(field, header=field.name) for field in FIELDS]
 
 def parse_once(messages: DataFrame) -> DataFrame:
     """Each message once, with its parsed payload in ``value`` (null if there is no valid one)."""
-    distinct = messages.select("message_id", "sent_ts", "payload").distinct()
-    return with_column_once(distinct, "value", json.parse(F.col("payload")))
+    return with_column_once(_distinct(messages), "value", json.parse(F.col("payload")))
 
 
 def describe(messages: DataFrame) -> DataFrame:
@@ -45,14 +44,11 @@ def shape(messages: DataFrame) -> Shaped:
     A message that doesn't load is 'not_object' if its payload is no valid JSON object, or
     'bad_value' if a field doesn't convert. Absent fields are null, and other names are ignored.
     """
-    value = F.col("value")
-    texts = json.pick_as_text(value, {field.name: field.data_type for field in FIELDS})
-    raw = with_column_once(parse_once(messages), "texts", texts).select(
-        "*", "texts.*", json.is_object(value).eqNullSafe(True).alias("is_object")
-    )
-    typed = Shaper(raw, _MESSAGE_FIELDS).all("message_id", "sent_ts", "payload", "is_object")
+    texts = json.parse_record(F.col("payload"), {field.name: field.data_type for field in FIELDS})
+    raw = with_column_once(_distinct(messages), "texts", texts).select("*", "texts.*")
+    typed = Shaper(raw, _MESSAGE_FIELDS).all("message_id", "sent_ts", "payload", "texts")
     outcome = (
-        F.when(~F.col("is_object"), "not_object")
+        F.when(F.col("texts").isNull(), "not_object")
         .when(F.col("is_bad"), "bad_value")
         .otherwise(LOADED)
     )
@@ -65,3 +61,7 @@ def shape(messages: DataFrame) -> Shaped:
         *FIELD_NAMES,
     )
     return Shaped(rows, "messages", id_column="message_id", time_column="sent_ts")
+
+
+def _distinct(messages: DataFrame) -> DataFrame:
+    return messages.select("message_id", "sent_ts", "payload").distinct()

@@ -4,6 +4,7 @@ import json
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ledgerlake.functions import json_values
 from ledgerlake.operators.shape import with_column_once
@@ -17,16 +18,18 @@ ODD_PAYLOADS = [
     *['"\\u00e9\\n"', '"\\ud83d\\ude00"', '"line\nbreak"', "'a'", "\ufeff1", "\x0b1", "1\x00"],
     *["[]", "[1,]", "[,1]", "[1]]", "1]", "[1", "[[1]]", "{}", "{}{}", "{,}", '{"a"}', '{"a":}'],
     *['{"a":1,}', "{a:1}", '{"":1}', '{"a":1,"a":null}', '{"\\u0061":1,"a":"2"}', "{} // note"],
+    *['{"a":"\\x}', '{"a":[1,]}', '{},{"end":true}]}', '{},"x":1', '"{\\"a\\":1}"', '"\\\\\\""'],
+    *(f'{{"a":{value}}}' for value in ("0", "-0", "0.00", "-0e3", "1e-400", "0.1", '"0"', "[ ]")),
 ]
 
 
 def described(text: str) -> tuple:
     value = plain.parse_json(text)
-    members = None
-    if isinstance(value, dict):
-        members = sorted(f"{name}:{plain.json_kind(member)}" for name, member in value.items())
-    string = value if isinstance(value, str) else None
-    return text, plain.json_kind(value), string, members, members and len(members) or 0
+    if not isinstance(value, dict):
+        return text, plain.json_kind(value), value if isinstance(value, str) else None, *[None] * 3
+    members = sorted(f"{name}:{plain.json_kind(member)}" for name, member in value.items())
+    flags = {name: plain.or_null(lambda one: "1" if one else "0", value.get(name)) for name in "ab"}
+    return text, "object", None, members, len(members), flags
 
 
 def assert_reads_like_python(spark, texts):
@@ -41,7 +44,8 @@ def assert_reads_like_python(spark, texts):
         F.when(value.isNull(), "invalid").otherwise(json_values.kind(value)),
         json_values.string(value),
         F.array_sort(members),
-        F.zeroifnull(json_values.count_members(value)),
+        json_values.count_members(value),
+        json_values.parse_record(F.col("text"), dict.fromkeys("ab", BooleanType())),
     )
     assert_same_rows(found, map(described, texts))
 
