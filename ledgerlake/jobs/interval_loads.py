@@ -1,7 +1,8 @@
 """Loads of the feed by time: backfills, scheduled runs, restarts, reloads and catch-ups.
 
 Each of them can be repeated without doubling a row. Many intervals are loaded in one pass over the
-feed, since a pass per interval would leave most of a cluster idle.
+feed, since a pass per interval would leave most of a cluster idle. Records that don't convert go to
+the ``quarantine`` table, if one is given.
 """
 
 import logging
@@ -61,7 +62,7 @@ def load_intervals(
 
     def load(span: TimeWindow) -> None:
         fetched = feed.within(span)
-        append_missing(quarantine, fetched.rejects())
+        _set_aside(fetched, quarantine)
         records = fetched.records(window.interval_start(F.col("event_ts"), length))
         table.replace_where(span.holds(F.col("interval_start")), records.distinct())
         logger.info("loaded %s into %s", span, table.name)
@@ -78,7 +79,13 @@ def load_intervals(
         load_or_halve(span)
 
 
-def load_runs(feed: Feed, runs: DataFrame, table: Table, retrier: Retrier | None = None) -> None:
+def load_runs(
+    feed: Feed,
+    runs: DataFrame,
+    table: Table,
+    quarantine: Table | None = None,
+    retrier: Retrier | None = None,
+) -> None:
     """Append, for each run, the distinct good records of its window.
 
     ``runs`` has the columns ``request_id``, ``window_start`` and ``window_end``. Overlapping runs
@@ -87,15 +94,21 @@ def load_runs(feed: Feed, runs: DataFrame, table: Table, retrier: Retrier | None
     """
 
     def load() -> None:
-        windows = TimeRanges(runs, "window_start", "window_end")
-        fetched = windows.join(feed.records("event_ts"), "event_ts")
-        append_missing(table, fetched.select(RUNS_SCHEMA.names).distinct())
+        with TimeRanges(runs, "window_start", "window_end") as windows:
+            _set_aside(Feed(windows.join(feed.raw, "event_ts", "left_semi")), quarantine)
+            fetched = windows.join(feed.records("event_ts"), "event_ts")
+            append_missing(table, fetched.select(RUNS_SCHEMA.names).distinct())
 
     (retrier or Retrier(max_retries=3)).run(load, f"the scheduled runs of {table.name}")
 
 
 def load_last_hours(
-    feed: Feed, table: Table, request_id: int, trigger: datetime, retrier: Retrier | None = None
+    feed: Feed,
+    table: Table,
+    request_id: int,
+    trigger: datetime,
+    quarantine: Table | None = None,
+    retrier: Retrier | None = None,
 ) -> None:
     """One scheduled run: load the four hours of local time that end at the trigger."""
     window = scheduled_window(trigger)
@@ -104,14 +117,19 @@ def load_last_hours(
         at(window.start).alias("window_start"),
         at(window.end).alias("window_end"),
     )
-    load_runs(feed, run, table, retrier)
+    load_runs(feed, run, table, quarantine, retrier)
 
 
 def reload_steps(
-    feed: Feed, table: Table, windows: Iterable[TimeWindow], first_step_at: datetime
+    feed: Feed,
+    table: Table,
+    windows: Iterable[TimeWindow],
+    first_step_at: datetime,
+    quarantine: Table | None = None,
 ) -> None:
     """Make the steps of the windows mirror the feed, even where it no longer has any record."""
     reloaded = among("step", (step for window in windows for step in window.steps(first_step_at)))
+    _set_aside(feed.where_step(reloaded | F.isnull("step")), quarantine)
     table.replace_where(reloaded, feed.where_step(reloaded).records().distinct())
 
 
@@ -135,19 +153,21 @@ def resume_load(
     finished.update(table.version().progress.get("finished_intervals", ()))
     pending = [interval for interval in window.split(length) if str(interval) not in finished]
     logger.info("%d of %d intervals are left to load", len(pending), window.count(length))
-    if pending:
-        append_missing(quarantine, feed.rejects())
     for intervals in batched(pending, intervals_per_write):
         with table.transaction("resume") as progress:
-            reload_steps(feed, table, intervals, first_step_at)
+            reload_steps(feed, table, intervals, first_step_at, quarantine)
             progress.setdefault("finished_intervals", []).extend(map(str, intervals))
 
 
-def load_newer_steps(feed: Feed, table: Table, last_step: int, load_time: datetime) -> WriteReport:
+def load_newer_steps(
+    feed: Feed, table: Table, last_step: int, load_time: datetime, quarantine: Table | None = None
+) -> WriteReport:
     """Append the records after the table's greatest step up to ``last_step``, with the time."""
     (mark,) = table.read().agg(F.coalesce(F.max("step"), F.lit(0))).first()
-    newer = feed.where_step((F.col("step") > mark) & (F.col("step") <= last_step))
-    return append_if_any(table, newer.records(at(load_time).alias("created_ts")))
+    is_newer = (F.col("step") > mark) & (F.col("step") <= last_step)
+    _set_aside(feed.where_step(is_newer | F.isnull("step")), quarantine)
+    records = feed.where_step(is_newer).records(at(load_time).alias("created_ts"))
+    return append_if_any(table, records)
 
 
 def catch_up(feed: Feed, attempts: DataFrame, table: Table, quarantine: Table) -> int:
@@ -156,6 +176,12 @@ def catch_up(feed: Feed, attempts: DataFrame, table: Table, quarantine: Table) -
     A missed record may be in the table all the same, from a resend or from an attempt that failed
     halfway. It is appended only if no row equals it in all ten fields.
     """
-    missed = Feed(PastLoads(attempts).unseen(feed.raw))
-    append_missing(quarantine, missed.rejects())
-    return append_missing(table, missed.records().distinct())
+    with PastLoads(attempts) as loads:
+        missed = Feed(loads.unseen(feed.raw))
+        _set_aside(missed, quarantine)
+        return append_missing(table, missed.records().distinct())
+
+
+def _set_aside(fetched: Feed, quarantine: Table | None) -> None:
+    if quarantine:
+        append_missing(quarantine, fetched.rejects())

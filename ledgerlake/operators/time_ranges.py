@@ -1,6 +1,7 @@
 """Join rows to the half-open time ranges that hold them, as an equi-join on time bins."""
 
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ class TimeRanges:
 
     Each range is listed in every bin that it reaches. Bins are as wide as a typical range, and
     wider if a few very long ranges would otherwise need too many of them.
+
+    As a context manager, it removes the staged ranges on exit.
     """
 
     def __init__(self, ranges: DataFrame, start: str, end: str):
         self._start, self._end = F.col(start), F.col(end)
         seconds = (self._end - self._start).cast("long")
-        staged = stage(
+        staged = self._staged = stage(
             ranges.where(self._start < self._end),
             typical=F.percentile_approx(seconds, 0.5),
             total=F.sum(seconds.cast("double") + 1),
@@ -43,6 +46,12 @@ class TimeRanges:
         if may_broadcast(ranges.sparkSession, staged.n_bytes * bins_per_range):
             self._binned = F.broadcast(self._binned)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._staged.discard()
+
     def spans(self, time: str) -> Column:
         """A filter, fit for a file scan, that drops times before or after all of the ranges."""
         return (F.col(time) >= self._earliest) & (F.col(time) < self._latest)

@@ -13,22 +13,22 @@ def successes(attempts: DataFrame) -> DataFrame:
     return attempts.where("outcome = 'ok'")
 
 
-class PastLoads:
-    """Sorts feed rows by what the successful attempts can have fetched."""
+class PastLoads(TimeRanges):
+    """The intervals of the successful attempts, and which feed rows these can have fetched."""
 
     def __init__(self, attempts: DataFrame):
         latest = successes(attempts).groupBy(BOUNDS).agg(F.max("started_ts").alias("started_ts"))
-        self._intervals = TimeRanges(latest, *BOUNDS)
+        super().__init__(latest, *BOUNDS)
 
     def covered(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``event_ts`` lies in a loaded interval."""
-        return self._intervals.join(rows, "event_ts", "left_semi")
+        return self.join(rows, "event_ts", "left_semi")
 
     def not_covered(self, rows: DataFrame) -> DataFrame:
         """All other rows, those without a time included."""
-        return self._intervals.join(rows, "event_ts", "left_anti")
+        return self.join(rows, "event_ts", "left_anti")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows that aren't covered, or were received after every load of theirs had started."""
         in_time = F.col("received_ts") <= F.col("started_ts")
-        return self._intervals.join(rows, "event_ts", "left_anti", also=in_time)
+        return self.join(rows, "event_ts", "left_anti", also=in_time)

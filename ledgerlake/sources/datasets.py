@@ -54,11 +54,15 @@ def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "txn_corrections")
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
-) -> DataFrame:
-    """The dataset as a stream that picks up its files, including those that land later."""
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The dataset as a stream."""
     # A file stream wants a folder, unless its path is a pattern. The braces make it one.
-    pattern = dataset_path(data_dir, f"{{{name}}}")
+    return stream_files(spark, dataset_path(data_dir, f"{{{name}}}"), name)
+
+
+def stream_files(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
+) -> DataFrame:
+    """A stream of the files in the folder, and those that land later, with a dataset's schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(folder)

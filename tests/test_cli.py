@@ -1,13 +1,16 @@
 """The command line, from its arguments to the stored tables. The delivered lines are made up."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrame
 
 from ledgerlake import cli
 from ledgerlake.jobs import maintenance
 from ledgerlake.schema import TRANSACTIONS_SCHEMA
 from ledgerlake.sources.datasets import SCHEMAS
 from ledgerlake.tables import VersionedTable
-from tests.feed_rows import feed_of
+from tests.feed_rows import START, feed_of
 from tests.helpers import assert_same_rows, frame
 from tests.plain_python import HEADER
 
@@ -15,11 +18,20 @@ WINDOW = "--fetch_start 2024-03-01T00:00:00 --fetch_end 2024-03-01T08:00:00"
 FIRST_STEP = "--first_step_at 2024-03-01T00:00:00"
 
 
+def run_into(spark, folder: Path, arguments: str) -> None:
+    places = (f"--{name}={folder}/{name}" for name in ("table", "quarantine", "checkpoint"))
+    cli.main([*places, "--method", *arguments.split()], spark)
+
+
+def stored(spark, folder: Path, name: str) -> DataFrame:
+    return VersionedTable(spark, str(folder / name)).read()
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory) -> str:
     """A folder with a feed, an empty log of attempts and a delivery of files."""
     folder = tmp_path_factory.mktemp("inputs")
-    feed = feed_of(spark, (1, "1"), (1, "1"), (3, "oops"), (6, "6"), (9, "9"))
+    feed = feed_of(spark, (1, "1"), (1, "1"), (7, "oops"), (6, "6"), (9, "9"))
     feed.raw.write.parquet(f"{folder}/feed")
     frame(spark, SCHEMAS["load_attempts"], []).write.parquet(f"{folder}/attempts")
     (folder / "files").mkdir()
@@ -73,21 +85,37 @@ def test_a_schema_is_reset_loaded_and_queried(spark, inputs, tmp_path):
         (f"load_newer_steps {WINDOW} {FIRST_STEP}", [1, 6]),
         ("catch_up", [1, 6, 9]),
         ("upsert_feed", [1, 6, 9]),
+        ("watch_feed", [1, 6, 9]),
     ],
 )
-def test_the_feed_is_loaded(spark, inputs, tmp_path, arguments, steps):
-    sources = f"--source {inputs}/feed --attempts {inputs}/attempts"
-    tables = f"--table {tmp_path}/table --quarantine {tmp_path}/quarantine"
-    cli.main(f"--method {arguments} {sources} {tables}".split(), spark)
-    assert_same_rows(VersionedTable(spark, f"{tmp_path}/table").read().select("step"), zip(steps))
+def test_the_feed_is_loaded_and_its_bad_record_kept(spark, inputs, tmp_path, arguments, steps):
+    run_into(spark, tmp_path, f"{arguments} --source {inputs}/feed --attempts {inputs}/attempts")
+    assert_same_rows(stored(spark, tmp_path, "table").select("step"), zip(steps))
+    assert_same_rows(stored(spark, tmp_path, "quarantine").select("source_id"), [("2",)])
+
+
+def test_files_and_messages_are_watched(spark, inputs, tmp_path):
+    sent = frame(spark, SCHEMAS["txn_messages"], [(1, START, '{"step": 3.9}')] * 2)
+    sent.write.parquet(f"{tmp_path}/sent")
+    run_into(spark, tmp_path / "messages", f"watch_messages --source {tmp_path}/sent")
+    run_into(spark, tmp_path / "files", f"watch_files --source {inputs}/files")
+    assert_same_rows(stored(spark, tmp_path / "messages", "table").select("step"), [(3,)])
+    assert_same_rows(stored(spark, tmp_path / "files", "table").select("step"), [(7,), (7,)])
+
+
+def test_corrections_are_streamed_into_adopted_files(spark, tmp_path):
+    row = dict(step=1, origin_id="C1", destination_id="M1", amount=1.0)
+    frame(spark, TRANSACTIONS_SCHEMA, [row, row]).write.parquet(f"{tmp_path}/old")
+    correction = row | dict(change_no=1, amount=2.0)
+    frame(spark, SCHEMAS["txn_corrections"], [correction]).write.parquet(f"{tmp_path}/new")
+    run_into(spark, tmp_path, f"watch_corrections --source {tmp_path}/new --adopt {tmp_path}/old")
+    assert_same_rows(stored(spark, tmp_path, "table").select("amount"), [(2.0,), (2.0,)])
 
 
 def test_records_are_appended_merged_compacted_and_rolled_back(spark, tmp_path):
     def run(arguments: str) -> list:
-        common = f"--source {tmp_path}/records --table {tmp_path}/table"
-        cli.main(f"--method {arguments} {common}".split(), spark)
-        rows = VersionedTable(spark, f"{tmp_path}/table").read().collect()
-        return sorted(row.amount for row in rows)
+        run_into(spark, tmp_path, f"{arguments} --source {tmp_path}/records")
+        return sorted(row.amount for row in stored(spark, tmp_path, "table").collect())
 
     records = frame(spark, "no int, step int, amount double", [(2, 1, 5.0), (1, 1, 8.0)])
     records.write.parquet(f"{tmp_path}/records")

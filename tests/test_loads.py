@@ -88,7 +88,7 @@ def test_a_retried_run_adds_nothing_but_an_overlapping_one_does(spark, break_aft
     table = scratch.catalog_table(spark, "runs", interval_loads.RUNS_SCHEMA)
     break_after(table, "append", lambda call: call == 1)
     feed = feed_of(spark, (2, "1"), (3, "2"), (6, "3"), (7, "4"))
-    interval_loads.load_last_hours(feed, table, 1, hour(4), Retrier(first_pause_seconds=0))
+    interval_loads.load_last_hours(feed, table, 1, hour(4), retrier=Retrier(first_pause_seconds=0))
     interval_loads.load_last_hours(feed, table, 2, hour(5))
     assert_same_rows(table.read()["request_id", "step"], [(1, 3), (1, 6), (2, 6), (2, 7)])
 
