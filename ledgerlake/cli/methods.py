@@ -128,21 +128,21 @@ def rollback(call: Invocation) -> None:
     VersionedTable(call.spark, call.args.table).rollback(call.args.version)
 
 
-@_method("source", "checkpoint", versioned=["table", "quarantine"])
+@_method("source", "quarantine", "checkpoint")
 def watch_files(call: Invocation) -> None:
     """Load each CSV file of a folder once, as a stream."""
     table = call.table(ingest.FILE_RECORDS_SCHEMA)
     ingest.ingest_files(call.args.source, table, call.quarantine(), call.run()).awaitTermination()
 
 
-@_method("source", "checkpoint", versioned=["table", "quarantine"])
+@_method("source", "quarantine", "checkpoint")
 def watch_feed(call: Invocation) -> None:
     """Append each distinct record of a folder of feed files once, as a stream."""
     raw = call.stream("txn_feed")
     ingest.ingest_feed(raw, call.table(), call.quarantine(), call.run()).awaitTermination()
 
 
-@_method("source", "checkpoint", versioned=["table", "quarantine"])
+@_method("source", "quarantine", "checkpoint")
 def watch_messages(call: Invocation) -> None:
     """Route each JSON message once, to the table or the quarantine, as a stream."""
     raw = call.stream("txn_messages")
@@ -150,7 +150,7 @@ def watch_messages(call: Invocation) -> None:
     ingest.ingest_messages(raw, table, call.quarantine(), call.run()).awaitTermination()
 
 
-@_method("source", "checkpoint", versioned=["table", "quarantine"])
+@_method("source", "quarantine", "checkpoint")
 def watch_corrections(call: Invocation) -> None:
     """Merge corrections in any order of arrival, as a stream."""
     raw, table = call.stream("txn_corrections"), call.table(ingest.CORRECTED_SCHEMA)

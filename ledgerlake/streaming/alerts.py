@@ -22,7 +22,7 @@ from ledgerlake.schema import columns
 from ledgerlake.sources.feed import Feed
 from ledgerlake.staging import stage
 from ledgerlake.streaming.runner import Batch, Run
-from ledgerlake.tables import Partitioning, VersionedTable
+from ledgerlake.tables import Partitioning, Table
 
 CASH_OUT_WITHIN = timedelta(hours=4)
 
@@ -53,9 +53,7 @@ SCORES_SCHEMA = StructType(
 )
 
 
-def watch_cash_outs(
-    feed: Feed, legs: VersionedTable, alerts: VersionedTable, run: Run
-) -> StreamingQuery:
+def watch_cash_outs(feed: Feed, legs: Table, alerts: Table, run: Run) -> StreamingQuery:
     """Alert when the receiver of a transfer cashes out half to all of it within four hours.
 
     Either record may come first, by any length of time. So all legs are kept in a table, and a
@@ -68,18 +66,16 @@ def watch_cash_outs(
         .where(F.col("type").isin("TRANSFER", "CASH_OUT"))
         .selectExpr("record_no", account, "event_ts", "amount", "type")
     )
-
-    def raise_alerts(new: DataFrame) -> None:
-        time, reach = F.col("event_ts"), duration(CASH_OUT_WITHIN)
-        around = new.select(F.explode(F.array(time - reach, time + reach)).alias("event_ts"))
-        stored = legs.read_near(around, ["event_ts"]).withColumn("is_new", F.lit(False))
-        alerts.append(_pairs(new.withColumn("is_new", F.lit(True)).union(stored)))
+    time, reach = F.col("event_ts"), duration(CASH_OUT_WITHIN)
+    around = F.explode(F.array(time - reach, time + reach)).alias("event_ts")
 
     def watch(batch: Batch) -> None:
-        # Alerts go first: a batch that is handed over again must not find itself among the legs.
         with stage(batch.rows.dropna().where(is_positive("amount"))) as new:
-            batch.write_once(alerts, lambda: raise_alerts(new.rows))
-            batch.write_once(legs, lambda: legs.append(new.rows))
+            stored = legs.read_near(new.rows.select(around), ["event_ts"])
+            both = new.rows.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+            # Alerts go first, so a repeated batch that meets its own legs has none left to add.
+            batch.append(alerts, _pairs(both))
+            batch.append(legs, new.rows)
 
     return run.start(stream, watch)
 
@@ -122,11 +118,7 @@ def _pairs(legs: DataFrame) -> DataFrame:
     )
 
 
-def score_feed(feed: Feed, model_path: str, scores: VersionedTable, run: Run) -> StreamingQuery:
+def score_feed(feed: Feed, model_path: str, scores: Table, run: Run) -> StreamingQuery:
     """Append a fraud score for each good record, by the model saved at ``model_path``."""
     scored = FraudModel.load(scores.spark, model_path).score(feed.records("record_no"))
-
-    def store(batch: Batch) -> None:
-        batch.write_once(scores, lambda: scores.append(batch.rows))
-
-    return run.start(scored.select(SCORES_SCHEMA.names), store)
+    return run.start(scored[SCORES_SCHEMA.names], lambda batch: batch.append(scores, batch.rows))

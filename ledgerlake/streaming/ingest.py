@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from ledgerlake.jobs.writes import append_missing, upsert
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.schema import MERGE_KEY, NON_KEY_FIELDS, RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
 from ledgerlake.sources import corrections, messages
 from ledgerlake.sources.csv_files import CsvFiles, text_lines
 from ledgerlake.sources.feed import RAW_FIELD_NAMES, Feed
 from ledgerlake.streaming.runner import Batch, Run
-from ledgerlake.tables import VersionedTable
+from ledgerlake.tables import Table
 
 FILE_RECORDS_SCHEMA = StructType([*columns(file_id=StringType()), *RECORD_SCHEMA])
 MESSAGE_RECORDS_SCHEMA = StructType(
@@ -28,8 +27,8 @@ CORRECTED_SCHEMA = StructType([*TRANSACTIONS_SCHEMA, *columns(change_no=LongType
 
 def ingest_files(
     folder: str,
-    table: VersionedTable,
-    quarantine: VersionedTable,
+    table: Table,
+    quarantine: Table,
     run: Run,
     file_id: Column | None = None,
     files_per_batch: int | None = 1_000,
@@ -43,8 +42,8 @@ def ingest_files(
 
     def load(batch: Batch) -> None:
         with CsvFiles.from_text_lines(batch.rows) as files, files.shape().staged() as lines:
-            batch.write_once(quarantine, lambda: quarantine.append(lines.rejects()))
-            batch.write_once(table, lambda: table.append(lines.records(stored_id).distinct()))
+            batch.append(quarantine, lines.rejects())
+            batch.append(table, lines.records(stored_id).distinct())
 
     reader = table.spark.readStream
     if files_per_batch:
@@ -52,36 +51,30 @@ def ingest_files(
     return run.start(text_lines(reader.text(folder, recursiveFileLookup=True)), load)
 
 
-def ingest_feed(
-    raw: DataFrame, table: VersionedTable, quarantine: VersionedTable, run: Run
-) -> StreamingQuery:
+def ingest_feed(raw: DataFrame, table: Table, quarantine: Table, run: Run) -> StreamingQuery:
     """Append each distinct good record of the feed once."""
 
     def load(batch: Batch) -> None:
         feed = Feed(batch.rows)
-        batch.write_once(quarantine, lambda: quarantine.append(feed.rejects()))
-        batch.write_once(table, lambda: append_missing(table, feed.records().distinct()))
+        batch.append(quarantine, feed.rejects())
+        batch.append_missing(table, feed.records().distinct())
 
     return run.start(raw.select("record_no", "received_ts", *RAW_FIELD_NAMES), load)
 
 
-def ingest_messages(
-    raw: DataFrame, table: VersionedTable, dead_letters: VersionedTable, run: Run
-) -> StreamingQuery:
+def ingest_messages(raw: DataFrame, table: Table, dead_letters: Table, run: Run) -> StreamingQuery:
     """Route each message once: to the table if it converts, else to the dead letters."""
     key = ["message_id", "sent_ts"]
 
     def route(batch: Batch) -> None:
         with messages.shape(batch.rows).staged() as parsed:
-            batch.write_once(table, lambda: append_missing(table, parsed.records(*key), key))
-            batch.write_once(dead_letters, lambda: append_missing(dead_letters, parsed.rejects()))
+            batch.append_missing(table, parsed.records(*key), key)
+            batch.append_missing(dead_letters, parsed.rejects())
 
     return run.start(raw, route)
 
 
-def apply_corrections(
-    raw: DataFrame, table: VersionedTable, quarantine: VersionedTable, run: Run
-) -> StreamingQuery:
+def apply_corrections(raw: DataFrame, table: Table, quarantine: Table, run: Run) -> StreamingQuery:
     """Merge corrections into a table of ``CORRECTED_SCHEMA``, in whatever order they arrive.
 
     A row takes only a correction with a higher number than its last. Corrections with a null key
@@ -91,7 +84,7 @@ def apply_corrections(
 
     def merge(batch: Batch) -> None:
         latest = corrections.latest_corrections(batch.rows.where(rule.can_match()))
-        batch.write_once(quarantine, lambda: quarantine.append(corrections.rejects(batch.rows)))
-        batch.write_once(table, lambda: upsert(table, latest.drop("received_ts"), rule))
+        batch.append(quarantine, corrections.rejects(batch.rows))
+        batch.merge(table, latest.drop("received_ts"), rule)
 
     return run.start(raw, merge)

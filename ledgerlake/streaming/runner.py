@@ -1,13 +1,15 @@
-"""Running a stream into versioned tables, with each batch applied exactly once."""
+"""Running a stream into tables, with each batch applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.jobs.writes import upsert
+from ledgerlake.operators.merge import MergeRule
 from ledgerlake.session import defaults
-from ledgerlake.tables import VersionedTable
+from ledgerlake.tables import Table, VersionedTable
 
 # How many batches may each leave a folder in a partition before these are gathered.
 MAX_FOLDERS = 16
@@ -24,31 +26,39 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a stop, Spark hands over the last one again."""
+    """One micro-batch, and writes that do no harm when Spark hands it over again after a stop."""
 
     rows: DataFrame
     stream_id: str
     number: int
 
-    def write_once(self, table: VersionedTable, write: Callable[[], object]) -> None:
-        """Call ``write`` to change the table, unless the table already has this batch.
+    def append(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Append the rows, unless this batch has done so before.
 
-        The batch's number is published in the same version as its rows. The small folders that
-        earlier batches left are gathered on the way.
+        A versioned table notes the batch's number along with them, and uses ``combine`` when it
+        gathers its folders. Any other table is searched for them, so there they must differ from
+        the rows of other batches.
         """
-        if not self.is_in(table):
+        key = f"stream {self.stream_id}"
+        if not isinstance(table, VersionedTable):
+            self.append_missing(table, rows)
+        elif table.version().progress.get(key, -1) < self.number:
             with table.transaction("stream") as progress:
-                write()
-                table.gather(MAX_FOLDERS)
-                progress[self._progress_key] = self.number
-
-    def is_in(self, table: VersionedTable) -> bool:
-        """Whether the batch was written to the table before the stream last stopped."""
-        return table.version().progress.get(self._progress_key, -1) >= self.number
-
-    @property
-    def _progress_key(self) -> str:
-        return f"stream {self.stream_id}"
+                table.append(rows)
+                table.gather(MAX_FOLDERS, combine)
+                progress[key] = self.number
+
+    def append_missing(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Append the rows that no stored one equals in ``keys``, by default in all columns."""
+        self.merge(table, rows, MergeRule(keys or rows.columns, nulls_match=True))
+
+    def merge(self, table: Table, records: DataFrame, rule: MergeRule) -> None:
+        """Merge records that are unique by key, and whose keys all can match."""
+        upsert(table, records, rule)
+        if isinstance(table, VersionedTable):
+            table.gather(MAX_FOLDERS)
 
 
 @dataclass(frozen=True)

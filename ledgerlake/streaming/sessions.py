@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 from ledgerlake.functions.wall_clock import duration, period_no
 from ledgerlake.schema import columns
 from ledgerlake.sources.feed import Feed
-from ledgerlake.streaming.runner import MAX_FOLDERS, Batch, Run
+from ledgerlake.streaming.runner import Batch, Run
 from ledgerlake.tables import Partitioning, VersionedTable
 
 SESSION_GAP = timedelta(minutes=30)
@@ -45,15 +45,14 @@ def track_sessions(
     )
     day = F.to_date("first_event_ts")
 
-    def extend(rows: DataFrame) -> None:
-        # Records within one period of the gap's length surely share a session. Joining them first
-        # leaves even the busiest account with a bounded number of rows per day.
-        periods = _combine(rows, day, period_no(F.col("first_event_ts"), gap))
-        pieces.append(_join(periods, gap, day))
-        pieces.gather(MAX_FOLDERS, combine=lambda stored: _join(stored, gap, day))
+    def join_within_days(rows: DataFrame) -> DataFrame:
+        return _join(rows, gap, day)
 
     def store(batch: Batch) -> None:
-        batch.write_once(pieces, lambda: extend(batch.rows))
+        # Records within one period of the gap's length surely share a session. Joining them first
+        # leaves even the busiest account with a bounded number of rows per day.
+        periods = _combine(batch.rows, day, period_no(F.col("first_event_ts"), gap))
+        batch.append(pieces, join_within_days(periods), combine=join_within_days)
 
     return run.start(single_records, store)
 

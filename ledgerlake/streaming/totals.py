@@ -14,12 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.amounts import finite, total
 from ledgerlake.functions.wall_clock import period_start
-from ledgerlake.jobs.writes import upsert
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL
 from ledgerlake.sources.feed import Feed
 from ledgerlake.streaming.runner import Batch, Run
-from ledgerlake.tables import VersionedTable
+from ledgerlake.tables import Table
 
 
 @dataclass(frozen=True)
@@ -29,17 +28,10 @@ class Totals:
     rows: DataFrame
     keys: Sequence[str]
 
-    def keep_in(self, table: VersionedTable, run: Run) -> StreamingQuery:
+    def keep_in(self, table: Table, run: Run) -> StreamingQuery:
         """Start keeping a table with the schema of ``rows`` up to date."""
         rule = MergeRule(self.keys, self.rows.drop(*self.keys).columns, nulls_match=True)
-
-        def merge(batch: Batch) -> None:
-            if batch.is_in(table):
-                # The state takes in a batch only when that is computed, so it can't be skipped.
-                batch.rows.write.format("noop").mode("overwrite").save()
-            batch.write_once(table, lambda: upsert(table, batch.rows, rule))
-
-        return run.start(self.rows, merge, output_mode="update")
+        return run.start(self.rows, lambda batch: batch.merge(table, batch.rows, rule), "update")
 
 
 def interval_totals(feed: Feed, length: timedelta = DEFAULT_INTERVAL) -> Totals:

@@ -49,7 +49,7 @@ class CatalogTable(Table):
         if table_format not in TABLE_FORMATS:
             raise ValueError(f"unknown table format {table_format!r}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quoted_path(name)} ({schema.toDDL()})"
+            f"CREATE TABLE IF NOT EXISTS {quoted_path(name)} ({schema.toNullable().toDDL()})"
             + f" USING {table_format}"
             + (f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else "")
             + (f" LOCATION {text_literal(files.qualified(spark, location))}" if location else "")
@@ -117,7 +117,9 @@ class ParquetCatalogTable(CatalogTable):
         # Unlike insertInto, the statement hands options on to the writer.
         pairs = ", ".join(f"{key} = {text_literal(str(value))}" for key, value in options.items())
         target = f"{self._sql_name} WITH ({pairs})" if options else self._sql_name
-        self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{added}}", added=added)
+        rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{added}}", added=added)
+        # The batch of a stream has a session of its own, and this one remembers the old files.
+        self.spark.catalog.refreshTable(self._sql_name)
         return counts.get["n_rows"]
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
@@ -161,6 +163,7 @@ class ParquetCatalogTable(CatalogTable):
             return f"PARTITION ({quoted(column)} = {value}) {keyword} {location}"
 
         for partition in sorted(outdated):
+            files.make_folder(self.spark, f"{folder}/{partition}")
             self._alter(place(partition, "SET LOCATION"))
         if added:
             self._alter("ADD " + " ".join(place(partition, "LOCATION") for partition in added))

@@ -23,7 +23,7 @@ from ledgerlake.sources.datasets import dataset_path, read_dataset, stream_datas
 from ledgerlake.sources.feed import Feed
 from ledgerlake.streaming import alerts, ingest, sessions, totals
 from ledgerlake.streaming.runner import Run
-from ledgerlake.tables import Partitioning, scratch
+from ledgerlake.tables import Partitioning, Table, scratch
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.plain_python import HEADER
 
@@ -122,6 +122,15 @@ def account_state(trial: Trial) -> None:
     trial.assert_like_query(kept, "stream_account_state")
 
 
+def totals_in_a_catalog(trial: Trial) -> None:
+    schema = totals.interval_totals(Feed.read(trial.spark, trial.data_dir)).rows.schema
+    table = scratch.catalog_table(trial.spark, "totals", schema)
+    trial.feed_in_parts(
+        "txn_feed", lambda raw: totals.interval_totals(Feed(raw)).keep_in(table, trial.run)
+    )
+    trial.assert_like_query(table.read(), "stream_interval_totals")
+
+
 def bursts(trial: Trial) -> None:
     kept = kept_totals(trial, totals.bursts, Partitioning.by_week("window_start"))
     trial.assert_like_query(kept, "stream_origin_bursts")
@@ -137,7 +146,15 @@ def account_sessions(trial: Trial) -> None:
 
 def cash_out_alerts(trial: Trial) -> None:
     legs = scratch.empty_table(trial.spark, alerts.LEGS_SCHEMA, Partitioning.by_days("event_ts"))
-    raised = scratch.empty_table(trial.spark, alerts.ALERTS_SCHEMA)
+    check_alerts(trial, legs, scratch.empty_table(trial.spark, alerts.ALERTS_SCHEMA))
+
+
+def cash_out_alerts_in_a_catalog(trial: Trial) -> None:
+    legs = scratch.catalog_table(trial.spark, "legs", alerts.LEGS_SCHEMA)
+    check_alerts(trial, legs, scratch.catalog_table(trial.spark, "alerts", alerts.ALERTS_SCHEMA))
+
+
+def check_alerts(trial: Trial, legs: Table, raised: Table) -> None:
     trial.feed_in_parts(
         "txn_feed", lambda raw: alerts.watch_cash_outs(Feed(raw), legs, raised, trial.run)
     )
@@ -162,9 +179,11 @@ STREAMS = [
     corrections,
     interval_totals,
     account_state,
+    totals_in_a_catalog,
     bursts,
     account_sessions,
     cash_out_alerts,
+    cash_out_alerts_in_a_catalog,
     fraud_scores,
 ]
 
