@@ -15,7 +15,7 @@ from ledgerlake.cli.invocation import Invocation, is_path
 from ledgerlake.cli.methods import METHODS
 from ledgerlake.jobs import maintenance
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, parse_time
-from ledgerlake.session import build_session
+from ledgerlake.session import LOCAL_ZONE, build_session
 
 
 def _minutes(text: str) -> timedelta:
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--interval_minutes", dest="interval", type=_minutes, default=DEFAULT_INTERVAL)
     add("--first_step_at", type=parse_time, help="when step 1 starts")
     add("--trigger_utc", type=parse_time, help="when the scheduled run was triggered")
+    add("--zone", default=LOCAL_ZONE, help="whose wall clock the feed goes by")
     add("--request_id", type=int, help="the scheduled run; give a retry the same one")
     add("--attempts", help="the Parquet log of earlier attempts")
 

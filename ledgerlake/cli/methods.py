@@ -56,8 +56,9 @@ def load_intervals(call: Invocation) -> None:
 def load_last_hours(call: Invocation) -> None:
     """Load the four hours of the feed before a trigger."""
     table = call.table(interval_loads.RUNS_SCHEMA, Partitioning.by_days("window_start"))
+    args = call.args
     interval_loads.load_last_hours(
-        call.feed(), table, call.args.request_id, call.args.trigger_utc, call.quarantine()
+        call.feed(), table, args.request_id, args.trigger_utc, call.quarantine(), zone=args.zone
     )
 
 

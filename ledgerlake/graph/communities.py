@@ -30,11 +30,9 @@ def communities(lake: DataFrame, resolution: float = 1.0, min_gain: float = 0.02
     links = stage(pairs, total_weight=F.sum("weight"))
     levels = _merge_levels(links, resolution, min_gain) if links.n_rows else []
     accounts = links.rows.selectExpr("explode(array(a, b)) AS node").distinct()
-    members = stage(with_final_label(accounts, "node", levels))
-    for level in levels:
-        level.discard()
+    members = with_final_label(accounts, "node", levels)
 
-    sent = relabel(relabel(links.rows, "a", members.lookup), "b", members.lookup)
+    sent = relabel(links.rows, members, "a", "b")
     by_sender = sent.withColumnRenamed("a", "label")
     figures = members.rows.unionByName(by_sender, allowMissingColumns=True)
     totals = figures.groupBy("label").agg(
@@ -44,7 +42,7 @@ def communities(lake: DataFrame, resolution: float = 1.0, min_gain: float = 0.02
         F.expr("sum(weight) FILTER (WHERE label = b) AS n_inside"),
         F.expr("sum(n_fraud) AS n_fraud_transfers"),
     )
-    described = members.rows.join(stage(totals.fillna(0)).lookup, "label")
+    described = stage(totals.fillna(0)).join_to(members.rows, "label")
     return described.drop("label").withColumnRenamed("node", "account_id")
 
 
@@ -66,23 +64,21 @@ def _merge_once(edges: DataFrame, chance_per_weight: float) -> Staged:
     """
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
     with stage(both_ways.groupBy("node").agg(F.sum("weight").alias("size"))) as sizes:
-        offers = (
-            both_ways.where("node != other")
-            .join(sizes.lookup, "node")
-            .join(sizes.lookup.toDF("other", "other_size"), "other")
-            .selectExpr(
-                "node",
-                "other",
-                f"weight - {chance_per_weight}D * size * other_size AS gain",
-                "size < other_size OR (size = other_size AND node < other) AS moves",
-            )
-            .where("gain > 0")
+        between = both_ways.where("node != other")
+        sized = sizes.select("node AS other", "size AS other_size").join_to(
+            sizes.join_to(between, "node"), "other", like=between
         )
+        offers = sized.selectExpr(
+            "node",
+            "other",
+            f"weight - {chance_per_weight}D * size * other_size AS gain",
+            "size < other_size OR (size = other_size AND node < other) AS moves",
+        ).where("gain > 0")
         best = offers.groupBy("node").agg(F.expr("max(struct(gain, other, moves)) AS offer"))
         wishes = stage(best.select("node", "offer.*"))
     with wishes:
-        targets = wishes.lookup.selectExpr("node AS other", "moves AS other_moves")
-        decided = wishes.rows.join(targets, "other", "left").selectExpr(
+        targets = wishes.select("node AS other", "moves AS other_moves")
+        decided = targets.join_to(wishes.rows, "other", how="left").selectExpr(
             "node", "IF(moves AND NOT other_moves, other, node) AS label", "gain"
         )
         return stage(decided, gain=F.expr("sum(IF(label != node, gain, 0))"))

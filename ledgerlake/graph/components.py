@@ -29,16 +29,13 @@ def components(lake: DataFrame) -> DataFrame:
         .agg(F.count("fraud").alias("n_fraud"))
     )
     edges = links.selectExpr("origin_id AS a", "destination_id AS b")
-    levels = _contract_fully(edges)
-    members = stage(with_final_label(accounts, "account_id", levels))
-    for level in levels:
-        level.discard()
+    members = with_final_label(accounts, "account_id", _contract_fully(edges))
     totals = members.rows.groupBy("label").agg(
         F.min("account_id").alias("component_id"),
         F.count("*").alias("n_accounts"),
         F.sum("n_fraud").alias("n_fraud_transfers"),
     )
-    return members.rows.join(stage(totals).lookup, "label").drop("label", "n_fraud")
+    return stage(totals).join_to(members.rows, "label").drop("label", "n_fraud")
 
 
 def _contract_fully(edges: DataFrame) -> list[Staged]:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.staging import Staged
+from ledgerlake.operators.lookup import Lookup
+from ledgerlake.staging import Staged, stage
 
 
 def transfers(lake: DataFrame) -> DataFrame:
@@ -17,28 +18,34 @@ def transfers(lake: DataFrame) -> DataFrame:
     return lake.where("type = 'TRANSFER' AND origin_id IS NOT NULL AND destination_id IS NOT NULL")
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in the column by its label, if it has one."""
-    lookup = labels.selectExpr(f"node AS {column}", "label AS _label")
-    relabelled = rows.join(lookup, column, "left")
-    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def relabel(rows: DataFrame, labels: Lookup, *columns: str) -> DataFrame:
+    """Replace each node in the columns by its label, if it has one."""
+    relabelled = rows
+    for column in columns:
+        of_column = labels.select(f"node AS {column}", "label AS _label")
+        joined = of_column.join_to(relabelled, column, how="left", like=rows)
+        relabelled = joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled
 
 
-def contract(edges: DataFrame, labels: Staged) -> DataFrame:
+def contract(edges: DataFrame, labels: Lookup) -> DataFrame:
     """The edges between the labels of their ends, again with ``a`` no greater than ``b``."""
-    relabelled = relabel(relabel(edges, "a", labels.lookup), "b", labels.lookup)
+    relabelled = relabel(edges, labels, "a", "b")
     return relabelled.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
-def with_final_label(rows: DataFrame, column: str, levels: Sequence[Staged]) -> DataFrame:
+def with_final_label(rows: DataFrame, column: str, levels: Sequence[Staged]) -> Staged:
     """Add ``label``: what the account in the column has become after all the levels.
 
-    The levels are joined from the last, which is the smallest, back to the first.
+    The levels are used up from the last, which is the smallest, back to the first. Each must list
+    all the nodes whose label is a node of the next.
     """
     labelled = rows.withColumn("label", F.col(column))
     if not levels:
-        return labelled
-    final = levels[-1].lookup
-    for level in reversed(levels[:-1]):
-        final = relabel(level.rows, "label", final)
-    return relabel(labelled, "label", final)
+        return stage(labelled)
+    *earlier, final = levels
+    for level in reversed(earlier):
+        with level, final as later:
+            final = stage(relabel(level.rows, later, "label"))
+    with final:
+        return stage(relabel(labelled, final, "label"))

@@ -33,7 +33,7 @@ def flow_rank(lake: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         if done and done % _ITERATIONS_PER_JOB == 0:
             scores = stage(scores).rows
         scores = _pass_on(scores, links, damping)
-    return scores.join(accounts.lookup, "node").select("account_id", "score")
+    return scores.join(accounts.rows, "node").select("account_id", "score")
 
 
 def _pass_on(scores: DataFrame, links: Staged, damping: float) -> DataFrame:
@@ -41,7 +41,7 @@ def _pass_on(scores: DataFrame, links: Staged, damping: float) -> DataFrame:
     sent = scores.selectExpr("node AS sender", "explode(sequence(1, n_shards)) AS shard", "score")
     return (
         sent.hint("shuffle_hash")
-        .join(links.lookup if links.is_small else links.rows, ["sender", "shard"])
+        .join(F.broadcast(links.rows) if links.is_small else links.rows, ["sender", "shard"])
         .groupBy("node", "n_shards")
         .agg(F.expr(f"sum(score * share) + IF(node = {_POOL}, {1 - damping}D, 0) AS score"))
     )
@@ -80,11 +80,11 @@ def _accounts(flows: DataFrame) -> DataFrame:
 def _links(flows: DataFrame, accounts: Staged, damping: float) -> DataFrame:
     """The ``share`` of its score that a ``sender`` passes to a ``node`` in one iteration."""
     pool_shards = _shards(accounts.n_rows)
-    payers = accounts.lookup.selectExpr(
+    payers = accounts.select(
         "account_id AS payer", "node AS sender", "n_shards AS sender_shards", "paid"
     )
-    payees = accounts.lookup.selectExpr("account_id AS payee", "node", "n_shards", "dead_end")
-    paying = flows.join(payers, "payer").join(payees, "payee")
+    payees = accounts.select("account_id AS payee", "node", "n_shards", "dead_end")
+    paying = payees.join_to(payers.join_to(flows, "payer"), "payee", like=flows)
     receiver = ["node", "n_shards", "dead_end"]
     from_payers = paying.selectExpr(
         *receiver, "sender", "sender_shards", f"{damping}D * (amount / paid) AS share"

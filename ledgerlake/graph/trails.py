@@ -23,11 +23,11 @@ def trace_fraud(lake: DataFrame) -> DataFrame:
     with stage(moves.agg(F.bool_or("fraud").alias("fraud"))) as edges:
         hops = 1
         reached = _reach(edges.rows.where("fraud"), hops, known=None)
-        goes_on = F.expr("origin_id = account_id AND step >= first_step")
         while reached.metrics["n_news"]:
             hops += 1
             with reached as known:
-                arrivals = edges.rows.join(known.lookup_where("is_news"), goes_on, "left_semi")
+                news = known.where("is_news").select("account_id AS origin_id", "first_step")
+                arrivals = news.join_to(edges.rows, "origin_id").where("step >= first_step")
                 reached = _reach(arrivals, hops, known)
     return reached.rows.drop("is_news")
 
@@ -76,11 +76,10 @@ def _framed_legs(lake: DataFrame, half_frame: int) -> Staged:
     A leg goes ``up`` if it leads to the better connected of the two.
     """
     later_frame = floor_div(F.col("step"), half_frame)
-    legs = (
-        _timed_transfers(lake)
-        .withColumn("frame", F.explode(F.array(later_frame - 1, later_frame)))
-        .groupBy("frame", "origin_id", "destination_id")
-        .agg(F.collect_set("step").alias("steps"))
+    frames = F.explode(F.array(later_frame - 1, later_frame))
+    framed = _timed_transfers(lake).withColumn("frame", frames)
+    legs = framed.groupBy("frame", "origin_id", "destination_id").agg(
+        F.collect_set("step").alias("steps")
     )
     passers = (
         legs.selectExpr("frame", "stack(2, origin_id, 1, destination_id, 0) AS (account_id, sends)")
@@ -89,15 +88,13 @@ def _framed_legs(lake: DataFrame, half_frame: int) -> Staged:
         .where("n_sent BETWEEN 1 AND degree - 1")
         .drop("n_sent")
     )
-    goes_up = "degree < next_degree OR (degree = next_degree AND origin_id < destination_id)"
+    goes_up = "degree < to_degree OR (degree = to_degree AND origin_id < destination_id)"
     with stage(passers) as accounts:
-        senders = accounts.lookup.toDF("frame", "origin_id", "degree")
-        receivers = accounts.lookup.toDF("frame", "destination_id", "next_degree")
-        return stage(
-            legs.join(senders, ["frame", "origin_id"])
-            .join(receivers, ["frame", "destination_id"])
-            .selectExpr(*legs.columns, f"{goes_up} AS up")
-        )
+        senders = accounts.select("frame", "account_id AS origin_id", "degree")
+        receivers = accounts.select("frame", "account_id AS destination_id", "degree AS to_degree")
+        from_passers = senders.join_to(legs, "frame", "origin_id", like=framed)
+        between = receivers.join_to(from_passers, "frame", "destination_id", like=framed)
+        return stage(between.selectExpr(*legs.columns, f"{goes_up} AS up"))
 
 
 def _rings(legs: Staged) -> DataFrame:
@@ -106,7 +103,12 @@ def _rings(legs: Staged) -> DataFrame:
     A ring is found from its least connected account only. So the senders of a hub are never paired
     with its receivers, unless they are even larger hubs.
     """
-    outward = legs.rows.where("up").drop("up").toDF("frame", "a", "b", "ab")
-    homeward = legs.lookup.where("NOT up").drop("up").toDF("frame", "c", "a", "ca")
-    across = legs.lookup.drop("up").toDF("frame", "b", "c", "bc")
-    return outward.join(homeward, ["frame", "a"]).where("b != c").join(across, ["frame", "b", "c"])
+
+    def named(start: str, end: str) -> list[str]:
+        ends = [f"origin_id AS {start}", f"destination_id AS {end}"]
+        return ["frame", *ends, f"steps AS {start}{end}"]
+
+    outward = legs.rows.where("up").selectExpr(named("a", "b"))
+    homeward = legs.rows.where("NOT up").selectExpr(named("c", "a"))
+    open_rings = outward.join(homeward, ["frame", "a"]).where("b != c")
+    return legs.select(*named("b", "c")).join_to(open_rings, "frame", "b", "c")

@@ -24,6 +24,7 @@ from ledgerlake.operators.time_ranges import TimeRanges
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, TimeWindow
 from ledgerlake.plans.requests import scheduled_window
 from ledgerlake.schema import RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
+from ledgerlake.session import LOCAL_ZONE
 from ledgerlake.sources.attempts import BOUNDS, PastLoads, successes
 from ledgerlake.sources.feed import Feed
 from ledgerlake.tables import Table, VersionedTable
@@ -109,9 +110,10 @@ def load_last_hours(
     trigger: datetime,
     quarantine: Table | None = None,
     retrier: Retrier | None = None,
+    zone: str = LOCAL_ZONE,
 ) -> None:
     """One scheduled run: load the four hours of local time that end at the trigger."""
-    window = scheduled_window(trigger)
+    window = scheduled_window(trigger, zone)
     run = table.spark.range(request_id, request_id + 1, numPartitions=1).select(
         F.col("id").alias("request_id"),
         at(window.start).alias("window_start"),

@@ -91,7 +91,7 @@ def merge_records(
         n_exact = staged.metrics["n_records"] - staged.metrics["n_distinct"]
         n_keyed = staged.metrics["n_distinct"] - staged.n_rows
         logger.info("removed %d exact and %d keyed duplicates", n_exact, n_keyed)
-        counts = merge_staged(table, staged.select(fields), rule)
+        counts = merge_staged(table, staged.select(*map(quoted, fields)), rule)
     return WriteReport(counts.n_inserted, counts.n_updated, n_exact, n_keyed)
 
 

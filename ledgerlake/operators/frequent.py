@@ -1,11 +1,20 @@
 """The values that dominate a column, found in one pass and without a shuffle of the rows."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.names import among, quoted
+from ledgerlake.operators.ordered import slice_count
+
 # With this many, counts are off by less than 0.03% of all values.
 _TRACKED_VALUES = 10_000
 _SKETCH_MERGERS = 64
+_MIN_HOT_ROWS = 100
+# Parts go to tasks by their hash, so several will meet in one. Small parts even that out.
+_PARTS_PER_SHARE = 4
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
@@ -31,3 +40,30 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     top = f"inline(approx_top_k_estimate(sketch, {_TRACKED_VALUES})) AS (value, n_estimated)"
     estimates = merged.selectExpr(top, "n_total")
     return estimates.where(F.col("n_estimated") >= min_share * F.col("n_total"))
+
+
+class HotKeys:
+    """The keys that hold more than a task's share of the rows; false if there is none.
+
+    Only their hashes are collected, and a sketch of fixed size bounds how many.
+
+    Attributes:
+        n_parts: Into how many parts to split them, so that even the hottest burdens no task.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        types = dict(rows.dtypes)
+        self._hash = f"xxhash64({', '.join(f'{quoted(key)}::{types[key]}' for key in keys)})"
+        n_shares = slice_count(rows.sparkSession)
+        frequent = frequent_values(rows, F.expr(self._hash), 1 / n_shares)
+        hot = frequent.where(F.col("n_estimated") >= _MIN_HOT_ROWS).collect()
+        self._hashes = [key.value for key in hot]
+        top_share = max((key.n_estimated / key.n_total for key in hot), default=0)
+        self.n_parts = ceil(top_share * n_shares * _PARTS_PER_SHARE)
+
+    def __bool__(self) -> bool:
+        return bool(self._hashes)
+
+    def include_row(self) -> Column:
+        """Whether the key of a row, of any DataFrame with these columns, is among them."""
+        return among(self._hash, self._hashes)

@@ -5,13 +5,13 @@ merge is a left join for the rows that exist, plus an anti join for the rows tha
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import quoted
-from ledgerlake.staging import Staged
+from ledgerlake.operators.lookup import SALT, Lookup
 
 ACTION = "merge_action"
 
@@ -57,12 +57,14 @@ class MergeRule:
         return incoming > stored
 
 
-def match(target: DataFrame, source: Staged, rule: MergeRule, how: str = "inner") -> DataFrame:
+def match(target: DataFrame, source: Lookup, rule: MergeRule, how: str = "inner") -> DataFrame:
     """The join of the two sides, which go by the names ``target`` and ``source`` in it."""
-    return target.alias("target").join(source.lookup.alias("source"), rule.matches(), how)
+    left, right, keys = source.sides(target, rule.keys)
+    matches = replace(rule, keys=keys).matches()
+    return left.alias("target").join(right.alias("source"), matches, how).drop(SALT)
 
 
-def unmatched(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
+def unmatched(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     """The source records that match no row of the target."""
     stored_keys = target.select(*map(quoted, rule.keys))
     if source.is_small:
@@ -75,10 +77,9 @@ def unmatched(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
     )
 
 
-def existing_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
+def existing_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     """The target's rows after the merge, with 'update' or 'keep' in ``merge_action``."""
-    records = source.lookup.withColumn("_present", F.lit(True)).alias("source")
-    joined = target.alias("target").join(records, rule.matches(), "left")
+    joined = match(target, source.select("*", "true AS _present"), rule, "left")
     action = F.when(F.col("_present") & rule.may_update(), "update").otherwise("keep")
 
     def merged(name: str) -> str:
@@ -90,13 +91,13 @@ def existing_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFra
     return joined.withColumn(ACTION, action).selectExpr(*map(merged, target.columns), ACTION)
 
 
-def inserted_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
+def inserted_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     """The rows that the merge adds, with 'insert'. Columns that the source lacks are null."""
     new = unmatched(target, source, rule).to(target.schema.toNullable())
     return new.withColumn(ACTION, F.lit("insert"))
 
 
-def merge_rows(target: DataFrame, source: Staged, rule: MergeRule) -> DataFrame:
+def merge_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     """The whole target after the merge, with what happened to each row in ``merge_action``.
 
     The source must have the target's types, and at most one record for each key that can match.

@@ -9,13 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.names import among
-from ledgerlake.operators.frequent import frequent_values
-from ledgerlake.operators.ordered import SLICE, Slices, slice_count
+from ledgerlake.operators.frequent import HotKeys
+from ledgerlake.operators.ordered import SLICE, Slices
 from ledgerlake.staging import stage
 
-_MIN_HOT_ROWS = 1_000
-
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
@@ -40,7 +37,7 @@ def exact_quantiles(
     wanted = stage(histogram.where(holds_rank).drop("_n"))
 
     values = (
-        sliced.join(wanted.lookup, ["_key", SLICE])
+        wanted.join_to(sliced, "_key", SLICE)
         .select("_key.*", value, "n_rows", "_n_before")
         .groupBy(*keys, "n_rows", "_n_before", value)
         .agg(F.count("*").alias("_n"))
@@ -62,10 +59,8 @@ def with_quantile(rows: DataFrame, key: str, value: str, name: str, percent: int
     longer way through ``exact_quantiles``. A sketch of fixed size names them, which also
     bounds what is broadcast for them.
     """
-    key_hash = f"xxhash64({key})"
-    frequent = frequent_values(rows, F.expr(key_hash), 1 / slice_count(rows.sparkSession))
-    hot_hashes = [row.value for row in frequent.collect() if row.n_estimated >= _MIN_HOT_ROWS]
-    is_hot = among(key_hash, hot_hashes)
+    hot_keys = HotKeys(rows, [key])
+    is_hot = hot_keys.include_row()
 
     by_key = Window.partitionBy(key)
     ranked = rows.where(~is_hot).withColumns(
@@ -73,7 +68,7 @@ def with_quantile(rows: DataFrame, key: str, value: str, name: str, percent: int
     )
     at_rank = F.expr(f"IF(_rank = (n_rows * {percent} + 99) div 100, {value}, NULL)")
     ordinary = ranked.withColumn(name, F.max(at_rank).over(by_key)).drop("_rank")
-    if not hot_hashes:
+    if not hot_keys:
         return ordinary
     hot = rows.where(is_hot)
     quantiles = exact_quantiles(hot, [key], value, {name: percent})

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.wall_clock import MICROSECOND, duration, period_no
-from ledgerlake.staging import may_broadcast, stage
+from ledgerlake.operators.lookup import Lookup
+from ledgerlake.staging import stage
 
 _SPARE_BINS = 100_000
 _BINS_PER_RANGE = 4
@@ -41,10 +42,9 @@ class TimeRanges:
 
         first_bin = period_no(self._start, self._width)
         last_bin = period_no(self._end - duration(MICROSECOND), self._width)
-        self._binned = self.rows.withColumn("_bin", F.explode(F.sequence(first_bin, last_bin)))
+        binned = self.rows.withColumn("_bin", F.explode(F.sequence(first_bin, last_bin)))
         bins_per_range = total / width / max(staged.n_rows, 1) + 2
-        if may_broadcast(ranges.sparkSession, staged.n_bytes * bins_per_range):
-            self._binned = F.broadcast(self._binned)
+        self._binned = Lookup(binned, staged.n_bytes * bins_per_range)
 
     def __enter__(self) -> Self:
         return self
@@ -61,13 +61,15 @@ class TimeRanges:
     ) -> DataFrame:
         """Join ``rows`` to each range that holds their ``time`` and satisfies ``also``."""
         moment = F.col(time)
+        in_bins = rows.withColumn("_bin", period_no(moment, self._width))
+        left, right, keys = self._binned.sides(in_bins, ["_bin"])
         holds = [
+            *(F.expr(f"timed.{key} = ranges.{key}") for key in keys),
             self.spans(time),
-            period_no(moment, self._width) == F.col("_bin"),
-            moment >= self._start,
-            moment < self._end,
+            (moment >= self._start) & (moment < self._end),
+            F.lit(True) if also is None else also,
         ]
-        return rows.join(self._binned, holds if also is None else [*holds, also], how).drop("_bin")
+        return left.alias("timed").join(right.alias("ranges"), holds, how).drop(*keys)
 
     def count(self, rows: DataFrame, time: str, **aggregates: Column) -> DataFrame:
         """Every range, with ``n_records`` and the named aggregates of the rows that it holds.

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import quoted
+from ledgerlake.operators.lookup import Lookup
 from ledgerlake.operators.merge import MergeRule
-from ledgerlake.staging import may_broadcast
 
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
@@ -46,13 +46,11 @@ def screen(rows: DataFrame, keys: Sequence[str], words: DataFrame) -> DataFrame:
     The key columns must have the types that they had when the filter was built.
     """
     (n_words,) = words.select("n_words").first() or (1,)
-    words = words.select("word_no", "bits")
-    if may_broadcast(rows.sparkSession, n_words * _BYTES_PER_WORD_ROW):
-        words = F.broadcast(words)
+    lookup = Lookup(words.select("word_no", "bits"), n_words * _BYTES_PER_WORD_ROW)
     probes = rows.withColumn("_hash", _key_hash(keys)).withColumns(
         {"word_no": F.pmod("_hash", n_words), "_mask": _mask()}
     )
     may_match = MergeRule(keys).can_match() & F.expr("(bits & _mask) <=> _mask")
-    return probes.join(words, "word_no", "left").select(
+    return lookup.join_to(probes, "word_no", how="left").select(
         *map(quoted, rows.columns), may_match.alias("may_match")
     )

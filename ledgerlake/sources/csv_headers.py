@@ -60,10 +60,10 @@ class Headers:
     def _with_layout(self, lines: DataFrame) -> DataFrame:
         """With too many files to broadcast, only those that lack the usual header are looked up."""
         if self._staged.is_small or not self._staged.n_rows:
-            return lines.join(self._staged.lookup, "file_id")
+            return self._staged.join_to(lines, "file_id")
         usual = self.rows.groupBy(_LAYOUT).count().sort(F.desc("count")).first()
-        unusual = self._staged.lookup_where(F.col("header_text") != usual["header_text"])
-        return lines.join(unusual, "file_id", "left").withColumns(
+        unusual = self._staged.where(F.col("header_text") != usual["header_text"])
+        return unusual.join_to(lines, "file_id", how="left").withColumns(
             {name: F.coalesce(name, F.lit(usual[name])) for name in _LAYOUT}
         )
 

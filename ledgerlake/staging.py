@@ -5,19 +5,14 @@ which decides whether a join may broadcast it.
 """
 
 import tempfile
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ledgerlake.files import OwnFolder
-from ledgerlake.functions.names import quoted
-
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-_BYTES_PER_COLUMN = 16
+from ledgerlake.operators.lookup import Lookup, total_bytes
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,45 +32,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_folder(spark), label).path
 
 
-def may_broadcast(spark: SparkSession, n_bytes: float) -> bool:
-    """Whether data of this uncompressed size is small and the session allows broadcasts."""
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return n_bytes <= BROADCAST_LIMIT_BYTES and not switched_off
-
-
 @dataclass(frozen=True)
-class Staged:
+class Staged(Lookup):
     """Rows read back from their staged files. As a context manager it removes them on exit."""
 
-    rows: DataFrame
     n_rows: int
-    n_bytes: int
     metrics: dict[str, Any]
     folder: OwnFolder
 
-    @property
-    def is_small(self) -> bool:
-        return may_broadcast(self.rows.sparkSession, self.n_bytes)
-
-    @property
-    def lookup(self) -> DataFrame:
-        """The rows as one side of a join: broadcast if small, else shuffled.
-
-        Shuffled from files, rather than straight out of an aggregation, they let adaptive
-        execution split the hot keys of the other side.
-        """
-        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
-
-    def select(self, names: Iterable[str]) -> Self:
-        """The same rows with fewer columns."""
-        return replace(self, rows=self.rows.select(*map(quoted, names)))
-
-    def lookup_where(self, condition: Column | str) -> DataFrame:
-        """``lookup`` of some of the rows. Unless all of them are small, these are measured."""
-        rows = self.rows.where(condition)
-        n_bytes = self.n_bytes if self.is_small else rows.agg(_total_bytes(rows.schema)).first()[0]
-        return replace(self, rows=rows, n_bytes=n_bytes).lookup
-
     def discard(self) -> None:
         """Remove the staged files; ``rows`` can't be read afterwards."""
         self.folder.remove()
@@ -95,7 +59,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     observed = rows.observe(
         observation,
         F.expr("count(*) AS n_rows"),
-        _total_bytes(rows.schema).alias("n_bytes"),
+        total_bytes(rows.schema).alias("n_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     with folder.removed_on_error():
@@ -108,14 +72,3 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
         metrics=measured,
         folder=folder,
     )
-
-
-def _total_bytes(schema: StructType) -> Column:
-    """Aggregate: about how much memory the rows take, uncompressed."""
-    terms = [f"{_BYTES_PER_COLUMN * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            terms.append(f"4L * coalesce(octet_length(to_json({quoted(field.name)})), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")

@@ -88,7 +88,7 @@ class CatalogTable(Table):
             n_inserted=unmatched(near, source, rule).count(),
         )
         values = {quoted(name): F.col(f"source.{quoted(name)}") for name in source.rows.columns}
-        writer = source.lookup.alias("source").mergeInto(
+        writer = source.rows.alias("source").mergeInto(
             self._sql_name, rule.matches(target=self._sql_name)
         )
         if rule.set_columns:

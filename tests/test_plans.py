@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import named_queries
+from ledgerlake.operators.merge import MergeRule, merge_rows
+from ledgerlake.staging import stage
 from tests.helpers import plan_of
 
 # The JVM leaves a longer method to its interpreter, which is several times slower.
@@ -50,3 +53,16 @@ def test_typing_runs_as_compiled_code(spark, data_dirs, capsys, name):
     named_queries.by_name()[name](session, data_dirs["sample"]).explain("codegen")
     text = capsys.readouterr().out
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) < LONGEST_COMPILED_METHOD
+
+
+def test_a_large_merge_spreads_copies_that_make_up_half_of_the_table(cluster_like):
+    numbers = cluster_like.range(100_000, numPartitions=20)
+    target = numbers.selectExpr("IF(id % 2 = 0, 0, id) AS key", "'old' AS note")
+    with stage(numbers.selectExpr("id AS key", "'new' AS note")) as source:
+        merged = merge_rows(target, source, MergeRule(["key"], ["note"]))
+        rows = merged.withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.value_counts(["note", "merge_action"]).to_dict() == {
+        ("new", "update"): 100_000,
+        ("new", "insert"): 49_999,
+    }
+    assert rows[rows["key"] == 0].value_counts("task").max() < 15_000

@@ -30,7 +30,7 @@ def test_only_rows_that_are_small_before_compression_are_broadcast(spark, capsys
     def join_with(n_rows: int) -> str:
         texts = spark.range(n_rows).withColumn("text", F.repeat(F.lit("x"), 100_000))
         with staging.stage(texts) as staged:
-            return plan_of(spark.range(10**10).join(staged.lookup, "id", "left"), capsys)
+            return plan_of(staged.join_to(spark.range(2_000), "id", how="left"), capsys)
 
     assert "BroadcastHashJoin" in join_with(10)
     assert "BroadcastHashJoin" not in join_with(1_000)
