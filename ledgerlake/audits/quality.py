@@ -24,7 +24,7 @@ def profile_columns(feed: Feed) -> DataFrame:
     text = F.col("text")
     fails = F.lit(False)
     for data_type in dict.fromkeys(field.data_type for field in FIELDS):
-        names = [field.header.lower() for field in FIELDS if field.data_type == data_type]
+        names = [field.raw_name for field in FIELDS if field.data_type == data_type]
         fails |= F.col("column_name").isin(names) & convert(text, StringType(), data_type).isNull()
     texts = (
         feed.raw.unpivot([], list(RAW_FIELD_NAMES), "column_name", "text")

@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--set_columns", nargs="+", default=(), help="what matched rows take from their record")
     add("--order_by", nargs="+", default=(), help="the last record of a key in this order counts")
     add("--ignore_columns", nargs="+", default=(), help="source columns to leave out")
-    add("--version", type=int, help="the table version to return to")
+    add("--version", type=int, help="the table version to return to, or the oldest to keep")
 
     add = parser.add_argument_group("streams and queries").add_argument
     add("--checkpoint", help="the folder in which a stream keeps its place")

@@ -45,6 +45,9 @@ class Invocation:
         partitioning = partitioning or Partitioning.by_steps()
         return self._open(self.args.table, schema, partitioning, self.args.adopt)
 
+    def existing_table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.args.table)
+
     def quarantine(self) -> Table | None:
         target = self.args.quarantine
         return target and self._open(target, REJECTS_SCHEMA, Partitioning.by_week("received_ts"))

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 from ledgerlake import named_queries
 from ledgerlake.cli.invocation import Invocation, is_path
-from ledgerlake.jobs import file_loads, interval_loads, maintenance, upserts, writes
+from ledgerlake.jobs import file_loads, interval_loads, maintenance, repairs, upserts, writes
 from ledgerlake.plans.intervals import TimeWindow
 from ledgerlake.streaming import ingest
-from ledgerlake.tables import Partitioning, VersionedTable
+from ledgerlake.tables import Partitioning
 
 
 class Method(NamedTuple):
@@ -104,6 +104,12 @@ def upsert_feed(call: Invocation) -> None:
     upserts.upsert_feed(call.feed(), call.table(), call.quarantine())
 
 
+@_method("quarantine")
+def load_repaired(call: Invocation) -> None:
+    """Mend and load the quarantined feed records that have an obvious slip."""
+    repairs.load_repaired(call.quarantine(), call.table())
+
+
 @_method("source")
 def append(call: Invocation) -> None:
     """Append the distinct records of a Parquet source."""
@@ -123,10 +129,23 @@ def compact(call: Invocation) -> None:
     maintenance.compact(call.table())
 
 
+@_method(versioned=["table"])
+def history(call: Invocation) -> None:
+    """List the versions of the table."""
+    call.deliver(call.existing_table().history())
+
+
+@_method("version", versioned=["table"])
+def unused_folders(call: Invocation) -> None:
+    """Print the folders that no version from --version on needs."""
+    for path in call.existing_table().unused_folders(call.args.version):
+        print(path)
+
+
 @_method(versioned=["table"])
 def rollback(call: Invocation) -> None:
     """Return the table to --version, by default the previous one."""
-    VersionedTable(call.spark, call.args.table).rollback(call.args.version)
+    call.existing_table().rollback(call.args.version)
 
 
 @_method("source", "quarantine", "checkpoint")
@@ -162,7 +181,7 @@ def watch_corrections(call: Invocation) -> None:
 def sql(call: Invocation) -> None:
     """Run an SQL statement. A versioned --table goes by the name transactions in it."""
     if is_path(call.args.table):
-        VersionedTable(call.spark, call.args.table).read().createOrReplaceTempView("transactions")
+        call.existing_table().read().createOrReplaceTempView("transactions")
     call.deliver(call.spark.sql(call.args.statement))
 
 

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.errors import NoRecordsError
 from ledgerlake.functions.wall_clock import at
-from ledgerlake.jobs import file_loads, interval_loads, maintenance, summaries, upserts, writes
+from ledgerlake.jobs import (
+    file_loads,
+    interval_loads,
+    maintenance,
+    repairs,
+    summaries,
+    upserts,
+    writes,
+)
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.plans.intervals import TimeWindow
 from ledgerlake.plans.month import BACKFILL, MONTH
@@ -97,6 +105,14 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch.table_of(Feed.read(spark, data_dir).bad_records()).read()
 
 
+def quarantine_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the feed's bad records, mend those with an obvious slip and load them."""
+    lake, quarantine = scratch.lake_table(spark, data_dir), scratch.quarantine_table(spark)
+    quarantine.append(Feed.read(spark, data_dir).rejects())
+    repairs.load_repaired(quarantine, lake)
+    return lake.read()
+
+
 def append_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the distinct corrections to the lake."""
     lake = scratch.lake_table(spark, data_dir)

@@ -26,7 +26,7 @@ class Shaper:
         values: dict[str, Column] = {}
         self._failed: dict[str, Column] = {}
         for field in fields:
-            column, typed = columns.get(field.header.lower()), _TYPED + field.name
+            column, typed = columns.get(field.raw_name), _TYPED + field.name
             if column is None:
                 values[typed] = F.lit(None).cast(field.data_type)
                 continue

@@ -22,6 +22,11 @@ class Field:
     header: str
     data_type: DataType
 
+    @property
+    def raw_name(self) -> str:
+        """The header in lower case, as the feed spells it."""
+        return self.header.lower()
+
 
 # The fields of a transaction in table order, with their CSV header names.
 FIELDS = (

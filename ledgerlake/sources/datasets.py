@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.schema import FIELDS
 
 _TYPED_FIELDS = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in FIELDS)
-_RAW_FIELDS = ", ".join(f"{field.header.lower()} string" for field in FIELDS)
+_RAW_FIELDS = ", ".join(f"{field.raw_name} string" for field in FIELDS)
 
 SCHEMAS = {
     "txn_feed": (

@@ -13,7 +13,7 @@ from ledgerlake.schema import FIELDS
 from ledgerlake.sources.datasets import read_dataset
 from ledgerlake.sources.rejects import as_rejects
 
-RAW_FIELD_NAMES = tuple(field.header.lower() for field in FIELDS)
+RAW_FIELD_NAMES = tuple(field.raw_name for field in FIELDS)
 
 
 class Feed:

@@ -95,6 +95,20 @@ class VersionedTable(Table):
     def is_empty(self) -> bool:
         return not self.version().folders
 
+    def history(self) -> DataFrame:
+        """One row per version, the latest first."""
+        return self._log.history().sort(F.desc("number"))
+
+    def unused_folders(self, oldest_kept: int) -> list[str]:
+        """The folders that only versions before this one need. They are not removed here."""
+
+        def paths(numbers: range) -> set[str | None]:
+            return {folder.path for number in numbers for folder in self.version(number).folders}
+
+        kept = range(self.version(oldest_kept).number, self.version().number + 1)
+        unused = paths(range(oldest_kept)) - paths(kept) - {None}
+        return sorted(f"{self.name}/{path}" for path in unused)
+
     def changes(self, before: int, after: int | None = None) -> DataFrame:
         """The rows by which two versions differ, with the copies gained or lost in ``n_added``.
 

@@ -2,9 +2,10 @@
 
 import json
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import files
 from ledgerlake.errors import CommitConflictError
@@ -69,6 +70,12 @@ class VersionLog:
                 stride //= 2
         return self.get(self._latest_known)
 
+    def history(self) -> DataFrame:
+        """The ``number`` and ``operation`` of every version, and when it was ``published``."""
+        schema = "version struct<number: bigint, operation: string>, published string"
+        notes = self._spark.read.json(self._folder, schema, pathGlobFilter="*.json")
+        return notes.select("version.*", "published")
+
     def publish(self, version: Version, **definition: object) -> None:
         """Make the version visible to readers.
 
@@ -76,7 +83,8 @@ class VersionLog:
             CommitConflictError: if its number is taken.
         """
         path = self._path(version.number)
-        text = json.dumps({"version": asdict(version), "definition": definition})
+        now = datetime.now(UTC).isoformat(timespec="seconds")
+        text = json.dumps({"version": asdict(version), "published": now, "definition": definition})
         if not files.publish_text(self._spark, path, text):
             raise CommitConflictError(f"another writer has published {path}")
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.errors import LoadFailedError
-from ledgerlake.jobs import interval_loads, maintenance, upserts
+from ledgerlake.jobs import interval_loads, maintenance, repairs, upserts
 from ledgerlake.jobs.retries import Retrier
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.schema import TRANSACTIONS_SCHEMA
@@ -143,6 +143,19 @@ def test_a_late_delivery_does_not_overwrite_a_newer_balance(spark):
     assert_same_rows(table.read(), [("C1", 9.0, hour(8), 0)])
 
 
+def test_mended_records_move_to_the_lake_once_and_doubtful_ones_stay(spark, break_after):
+    lake, quarantine = lake_of(spark), scratch.quarantine_table(spark)
+    lake.append(feed_of(spark, (2, "1000")).records())
+    feed = feed_of(spark, (1, "1,200.5"), (2, " 1_000"), (3, "1,200"), (4, "N/A"))
+    quarantine.append(feed.rejects())
+    break_after(lake, "append", lambda call: call == 1)
+    with pytest.raises(OSError):
+        repairs.load_repaired(quarantine, lake)
+    assert repairs.load_repaired(quarantine, lake) == 0
+    assert_same_rows(lake.read()["step", "amount"], [(1, 1200.5), (2, 1000.0)])
+    assert_same_rows(quarantine.read(), feed.rejects().where("source_id IN ('2', '3')"))
+
+
 def test_compaction_writes_small_gzip_files(spark):
     rows = [(1, float(amount)) for amount in range(5)]
     lake = lake_of(spark, *rows, *rows)

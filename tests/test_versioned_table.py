@@ -30,8 +30,8 @@ def test_versions_can_be_read_compared_and_returned_to(spark, table):
     table.rollback()
     assert_same_rows(table.read(), STORED)
     assert_same_rows(table.read(version=2), [(1, "changed"), *STORED[1:]])
-    operations = [table.version(number).operation for number in range(4)]
-    assert operations == ["create", "append", "merge", "rollback"]
+    operations = [version.operation for version in table.history().collect()]
+    assert operations == ["rollback", "merge", "append", "create"]
     with pytest.raises(ValueError, match="no version 9"):
         table.rollback(9)
 
@@ -42,6 +42,15 @@ def test_a_merge_rewrites_only_the_partitions_of_its_source(spark, table):
     assert [path.parent.name for path in before - set(files_of(table.read()))] == ["_part=1"]
 
 
+def test_a_folder_is_unused_only_while_no_kept_version_needs_it(spark, table):
+    upsert(table, frame(spark, SCHEMA, [(30, "changed")]), RULE)
+    (replaced,) = set(files_of(table.read(version=1))) - set(files_of(table.read()))
+    assert table.unused_folders(oldest_kept=1) == []
+    assert table.unused_folders(oldest_kept=2) == [str(replaced.parent)]
+    table.rollback()
+    assert table.unused_folders(oldest_kept=2) == []
+
+
 def test_a_transaction_publishes_rows_and_progress_together_or_not_at_all(spark, table):
     def write(progress: dict) -> None:
         table.append(frame(spark, SCHEMA, [(2, "added")]))
