@@ -56,7 +56,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
         stream.write(text.encode())
     finally:
         stream.close()
-    return not file_system.exists(location) and file_system.rename(draft, location)
+    is_published = not file_system.exists(location) and file_system.rename(draft, location)
+    if not is_published:
+        file_system.delete(draft, False)
+    return is_published
 
 
 class OwnFolder:

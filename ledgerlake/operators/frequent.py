@@ -11,8 +11,8 @@ from ledgerlake.operators.ordered import slice_count
 
 # With this many, counts are off by less than 0.03% of all values.
 _TRACKED_VALUES = 10_000
-_SKETCH_MERGERS = 64
-_MIN_HOT_ROWS = 100
+_SKETCH_MERGERS = 1024
+_MIN_HOT_ROWS = 10
 # Parts go to tasks by their hash, so several will meet in one. Small parts even that out.
 _PARTS_PER_SHARE = 4
 

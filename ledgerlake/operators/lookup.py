@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ledgerlake.functions.names import quoted
 from ledgerlake.operators.frequent import HotKeys
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.ledgerlake.broadcastLimitBytes"
 SALT = "_salt"
 _BYTES_PER_COLUMN = 16
+_MEBIBYTE = 1024 * 1024
 
 
 class Sides(NamedTuple):
@@ -33,9 +34,8 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether the rows may be broadcast, which the session can also forbid."""
-        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return self.n_bytes <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")
+        """Whether the rows may be broadcast."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def select(self, *columns: str) -> Self:
         """The same rows with fewer or renamed columns, which are given in SQL."""
@@ -72,6 +72,13 @@ class Lookup:
         return Sides(dealt, repeated.hint("merge"), [*keys, SALT])
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's setting: by default 64 MiB, or 1 MiB if it has automatic broadcasts off."""
+    is_wary = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = _MEBIBYTE if is_wary else 64 * _MEBIBYTE
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+
 def total_bytes(schema: StructType) -> Column:
     """Aggregate: about how much memory the rows take, uncompressed."""
     terms = [f"{_BYTES_PER_COLUMN * len(schema)}L"]

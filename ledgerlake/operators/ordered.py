@@ -18,6 +18,7 @@ from ledgerlake.functions.amounts import INFINITY
 SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 8192
+_PROBES_PER_SLICE = 200
 _EXACT_IN_DOUBLE = 2**53
 
 
@@ -40,13 +41,15 @@ class Slices:
         types = dict(like.dtypes)
         self._numbers = [_as_number(name, types[name]) for name in order_by]
         shares = ", ".join(f"{k / self._count}D" for k in range(1, self._count))
-        cuts = like.selectExpr(
+        # Estimated from all rows, the cuts would need a large summary from every task.
+        fraction = min(1.0, _PROBES_PER_SLICE * self._count / max(like.count(), 1))
+        cuts = like.sample(fraction, seed=0).selectExpr(
             *(
                 f"percentile_approx({number}, array({shares}), {4 * self._count})"
                 for number in self._numbers
             )
-        ).first()
-        self._cuts = [Counter(column_cuts or [0.0]) for column_cuts in cuts]
+        )
+        self._cuts = [Counter(column_cuts or [0.0]) for column_cuts in cuts.first()]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``_slice``, a number that never falls as the order rises."""

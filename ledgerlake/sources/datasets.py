@@ -4,9 +4,12 @@ Their schemas are declared, so nothing is inferred and a column that is all null
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlake.schema import FIELDS
 
+FILES_PER_BATCH = 1_000
+
 _TYPED_FIELDS = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in FIELDS)
 _RAW_FIELDS = ", ".join(f"{field.raw_name} string" for field in FIELDS)
 
@@ -60,9 +63,14 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, dataset_path(data_dir, f"{{{name}}}"), name)
 
 
-def stream_files(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
-) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stream of the files in the folder, and those that land later, with a dataset's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(folder)
+
+
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataStreamReader:
+    """A reader that misses no file. Spark's default skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

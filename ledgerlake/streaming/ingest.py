@@ -13,6 +13,7 @@ from ledgerlake.operators.merge import MergeRule
 from ledgerlake.schema import MERGE_KEY, NON_KEY_FIELDS, RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
 from ledgerlake.sources import corrections, messages
 from ledgerlake.sources.csv_files import CsvFiles, text_lines
+from ledgerlake.sources.datasets import FILES_PER_BATCH, file_stream
 from ledgerlake.sources.feed import RAW_FIELD_NAMES, Feed
 from ledgerlake.streaming.runner import Batch, Run
 from ledgerlake.tables import Table
@@ -31,7 +32,7 @@ def ingest_files(
     quarantine: Table,
     run: Run,
     file_id: Column | None = None,
-    files_per_batch: int | None = 1_000,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Load the distinct good records of each CSV file that lands, whole, in or below the folder.
 
@@ -45,10 +46,8 @@ def ingest_files(
             batch.append(quarantine, lines.rejects())
             batch.append(table, lines.records(stored_id).distinct())
 
-    reader = table.spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return run.start(text_lines(reader.text(folder, recursiveFileLookup=True)), load)
+    text = file_stream(table.spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    return run.start(text_lines(text), load)
 
 
 def ingest_feed(raw: DataFrame, table: Table, quarantine: Table, run: Run) -> StreamingQuery:

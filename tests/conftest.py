@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerlake import named_queries
+from ledgerlake.operators.lookup import BROADCAST_LIMIT_SETTING
 from ledgerlake.session import build_session
 from tests import awkward_data
 
@@ -49,6 +50,7 @@ def cluster_like(spark) -> SparkSession:
     """A session in which small data takes the paths of large data: no broadcasts, many tasks."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_LIMIT_SETTING, -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
 

@@ -1,9 +1,11 @@
 """Arrival order, batching, restarts and replayed batches don't change what a stream stores.
 
 Each stream gets the awkward rows in two deliveries. After the first, its checkpoint is made to look
-as if the process had died between writing the tables and noting that, so the batch runs again.
+as if the process had died between writing the tables and noting that, so the batch runs again. The
+second delivery keeps a file time from long ago.
 """
 
+import os
 import random
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -42,11 +44,15 @@ class Trial:
         order = random.Random(2).sample(range(len(rows)), len(rows))
         landing = Path(dataset_path(str(self.folder), dataset))
         landing.mkdir()
-        for part in range(2):
-            pq.write_table(rows.take(pa.array(order[part::2])), landing / f"{part}.parquet")
+
+        def deliver(name: str, places: list[int], modified: int) -> None:
+            pq.write_table(rows.take(pa.array(places)), landing / name)
+            os.utime(landing / name, (modified, modified))
             start(stream_dataset(self.spark, str(self.folder), dataset)).awaitTermination()
-            if part == 0:
-                self.forget_first_batch()
+
+        deliver("first.parquet", order[::2], modified=1_700_000_000)
+        self.forget_first_batch()
+        deliver("second.parquet", order[1::2], modified=1_000_000_000)
 
     def forget_first_batch(self) -> None:
         for note in Path(self.run.checkpoint, "commits").iterdir():
