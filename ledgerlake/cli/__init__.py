@@ -15,7 +15,7 @@ from ledgerlake.cli.invocation import Invocation, is_path
 from ledgerlake.cli.methods import METHODS
 from ledgerlake.jobs import maintenance
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, parse_time
-from ledgerlake.session import LOCAL_ZONE, build_session
+from ledgerlake.session import LOCAL_ZONE
 
 
 def _minutes(text: str) -> timedelta:
@@ -81,7 +81,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"{args.method} needs {', '.join(missing)}")
     if names := [f"--{name}" for name in method.versioned if not is_path(getattr(args, name))]:
         parser.error(f"{args.method} needs the path of a versioned table as {', '.join(names)}")
-    method.run(Invocation(spark or build_session(), args))
+    method.run(Invocation(args, spark))
 
 
 def configure_logging() -> None:

@@ -1,6 +1,7 @@
 """From the arguments of the command line to the sources and tables that they name."""
 
 import argparse
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 from ledgerlake.jobs import maintenance
 from ledgerlake.plans.intervals import TimeWindow
 from ledgerlake.schema import TRANSACTIONS_SCHEMA
+from ledgerlake.session import build_session
 from ledgerlake.sources.datasets import stream_files
 from ledgerlake.sources.feed import Feed
 from ledgerlake.sources.rejects import REJECTS_SCHEMA
@@ -23,9 +25,13 @@ def is_path(target: str) -> bool:
 class Invocation:
     """One call of the command line: a table is created when a job first asks for it."""
 
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark = spark
+    def __init__(self, args: argparse.Namespace, spark: SparkSession | None = None):
         self.args = args
+        self._given_session = spark
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return self._given_session or build_session()
 
     def window(self) -> TimeWindow:
         return TimeWindow(self.args.fetch_start, self.args.fetch_end)
@@ -40,17 +46,27 @@ class Invocation:
         return self.spark.read.parquet(self.args.attempts)
 
     def table(
-        self, schema: StructType = TRANSACTIONS_SCHEMA, partitioning: Partitioning | None = None
+        self,
+        schema: StructType = TRANSACTIONS_SCHEMA,
+        partitioning: Partitioning | None = None,
+        partition_by: str | None = None,
     ) -> Table:
-        partitioning = partitioning or Partitioning.by_steps()
-        return self._open(self.args.table, schema, partitioning, self.args.adopt)
+        """A new versioned table goes by ``partitioning``, any other by ``partition_by``."""
+        target, adopt = self.args.table, self.args.adopt
+        if is_path(target):
+            return self._versioned(target, schema, partitioning or Partitioning.by_steps(), adopt)
+        return self._in_catalog(target, schema, adopt, partition_by)
 
     def existing_table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.args.table)
 
     def quarantine(self) -> Table | None:
         target = self.args.quarantine
-        return target and self._open(target, REJECTS_SCHEMA, Partitioning.by_week("received_ts"))
+        if target is None:
+            return None
+        if is_path(target):
+            return self._versioned(target, REJECTS_SCHEMA, Partitioning.by_week("received_ts"))
+        return self._in_catalog(target, REJECTS_SCHEMA)
 
     def stream(self, dataset: str) -> DataFrame:
         return stream_files(self.spark, self.args.source, dataset)
@@ -64,15 +80,20 @@ class Invocation:
         else:
             result.show(truncate=False)
 
-    def _open(
-        self, target: str, schema: StructType, partitioning: Partitioning, adopt: str | None = None
+    def _versioned(
+        self, path: str, schema: StructType, partitioning: Partitioning, adopt: str | None = None
+    ) -> Table:
+        if VersionedTable.exists(self.spark, path):
+            return VersionedTable(self.spark, path)
+        return VersionedTable.create(self.spark, path, schema, partitioning, adopt)
+
+    def _in_catalog(
+        self,
+        name: str,
+        schema: StructType,
+        adopt: str | None = None,
+        partition_by: str | None = None,
     ) -> Table:
-        if not is_path(target):
-            if parent := target.rpartition(".")[0]:
-                maintenance.create_schema(self.spark, parent)
-            return CatalogTable.create(
-                self.spark, target, schema, location=adopt, table_format=self.args.format
-            )
-        if VersionedTable.exists(self.spark, target):
-            return VersionedTable(self.spark, target)
-        return VersionedTable.create(self.spark, target, schema, partitioning, adopt)
+        if parent := name.rpartition(".")[0]:
+            maintenance.create_schema(self.spark, parent)
+        return CatalogTable.create(self.spark, name, schema, adopt, partition_by, self.args.format)

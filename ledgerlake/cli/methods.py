@@ -34,7 +34,7 @@ def _method(*needs: str, versioned: Sequence[str] = ()):
 @_method()
 def reset_schema(call: Invocation) -> None:
     """Drop --schema with all its tables and create an empty transactions table."""
-    maintenance.reset_schema(call.spark, call.args.schema, call.args.output, call.args.format)
+    maintenance.reset_schema(call.spark, call.args.schema, table_format=call.args.format)
 
 
 @_method("source", "quarantine", *_WINDOW)
@@ -46,7 +46,8 @@ def load_transactions(call: Invocation) -> None:
 @_method("source", "quarantine", *_WINDOW)
 def load_intervals(call: Invocation) -> None:
     """Backfill a window of the feed, interval by interval."""
-    table = call.table(interval_loads.INTERVALS_SCHEMA, Partitioning.by_days("interval_start"))
+    by_day = Partitioning.by_days("interval_start")
+    table = call.table(interval_loads.INTERVALS_SCHEMA, by_day, partition_by="interval_start")
     interval_loads.load_intervals(
         call.feed(), table, call.quarantine(), call.window(), call.args.interval
     )
@@ -189,3 +190,10 @@ def sql(call: Invocation) -> None:
 def query(call: Invocation) -> None:
     """Run the query --name on the data folder --source."""
     call.deliver(named_queries.by_name()[call.args.name](call.spark, call.args.source))
+
+
+@_method()
+def list_queries(_: Invocation) -> None:
+    """Print the name and purpose of every query."""
+    for name, function in named_queries.by_name().items():
+        print(f"{name:<26} {function.__doc__}")

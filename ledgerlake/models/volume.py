@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.wall_clock import period_no
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, TimeWindow
 from ledgerlake.sources.feed import Feed
+from ledgerlake.staging import stage
 
 _DAY = timedelta(days=1)
 
@@ -28,7 +29,7 @@ def forecast_volume(
     arrived = feed.within(whole).raw.select(whole.interval_start(F.col("event_ts"), length))
     planned = whole.intervals(feed.raw.sparkSession, length).select(start, F.lit(0).alias("n"))
     day = period_no(start, _DAY, whole.start)
-    counts = (
+    counts = stage(
         planned.union(arrived.withColumn("n", F.lit(1)))
         .groupBy(start)
         .agg(F.sum("n").alias("n_actual"))
@@ -39,7 +40,7 @@ def forecast_volume(
                 "slot": F.pmod(period_no(start, length, whole.start), _DAY // length),
             }
         )
-    )
+    ).rows
 
     past = counts.where(history.holds(start))
     days = past.groupBy("day", "weekday").agg(F.sum("n_actual").alias("n_day"))

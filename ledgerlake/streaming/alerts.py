@@ -20,7 +20,7 @@ from ledgerlake.functions.wall_clock import duration, period_no
 from ledgerlake.models.fraud import FraudModel
 from ledgerlake.schema import columns
 from ledgerlake.sources.feed import Feed
-from ledgerlake.staging import stage
+from ledgerlake.staging import Staged, stage
 from ledgerlake.streaming.runner import Batch, Run
 from ledgerlake.tables import Partitioning, Table
 
@@ -66,13 +66,11 @@ def watch_cash_outs(feed: Feed, legs: Table, alerts: Table, run: Run) -> Streami
         .where(F.col("type").isin("TRANSFER", "CASH_OUT"))
         .selectExpr("record_no", account, "event_ts", "amount", "type")
     )
-    time, reach = F.col("event_ts"), duration(CASH_OUT_WITHIN)
-    around = F.explode(F.array(time - reach, time + reach)).alias("event_ts")
 
     def watch(batch: Batch) -> None:
         with stage(batch.rows.dropna().where(is_positive("amount"))) as new:
-            stored = legs.read_near(new.rows.select(around), ["event_ts"])
-            both = new.rows.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+            stored = _possible_partners(legs, new).withColumn("is_new", F.lit(False))
+            both = new.rows.withColumn("is_new", F.lit(True)).unionByName(stored)
             # Alerts go first, so a repeated batch that meets its own legs has none left to add.
             batch.append(alerts, _pairs(both))
             batch.append(legs, new.rows)
@@ -80,6 +78,16 @@ def watch_cash_outs(feed: Feed, legs: Table, alerts: Table, run: Run) -> Streami
     return run.start(stream, watch)
 
 
+def _possible_partners(legs: Table, new: Staged) -> DataFrame:
+    """The stored legs around the times of the new ones; for a small batch, of its accounts only."""
+    time, reach = F.col("event_ts"), duration(CASH_OUT_WITHIN)
+    around = new.rows.select(F.explode(F.array(time - reach, time + reach)).alias("event_ts"))
+    stored = legs.read_near(around, ["event_ts"])
+    if not new.is_small:
+        return stored
+    return new.select("account_id").join_to(stored, "account_id", how="left_semi")
+
+
 def _pairs(legs: DataFrame) -> DataFrame:
     """The alerts that involve a new leg.
 

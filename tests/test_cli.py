@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgerlake import cli
+from ledgerlake import cli, named_queries
 from ledgerlake.jobs import maintenance
 from ledgerlake.schema import TRANSACTIONS_SCHEMA
 from ledgerlake.sources.datasets import SCHEMAS
@@ -128,3 +128,9 @@ def test_records_are_appended_merged_compacted_and_rolled_back(spark, tmp_path):
 def test_a_named_query_is_shown(spark, data_dirs, capsys):
     cli.main(["--method=query", "--name=dedup_report", f"--source={data_dirs['empty']}"], spark)
     assert "n_exact_dups" in capsys.readouterr().out
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    cli.main(["--method=list_queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(named_queries.by_name()) and all(line.endswith(".") for line in lines)
