@@ -58,14 +58,23 @@ def load_intervals(
     A write of many intervals that fails is tried again in halves, down to single intervals, which
     get the retrier's retries. If one keeps failing, all before it are in the table by then, and the
     error names it.
+
+    An interval replaces the stored one with the same start, even if the window cuts it short.
+
+    Raises:
+        ValueError: if a stored interval starts inside one of the window's.
     """
     retrier = retrier or Retrier(max_retries=5)
+    start = F.col("interval_start")
+    is_off_grid = window.holds(start) & (start != window.interval_start(start, length))
+    if not table.read().where(is_off_grid).isEmpty():
+        raise ValueError(f"{table.name} was loaded in other intervals than those of {window}")
 
     def load(span: TimeWindow) -> None:
         fetched = feed.within(span)
         _set_aside(fetched, quarantine)
         records = fetched.records(window.interval_start(F.col("event_ts"), length))
-        table.replace_where(span.holds(F.col("interval_start")), records.distinct())
+        table.replace_where(span.holds(start), records.distinct())
         logger.info("loaded %s into %s", span, table.name)
 
     def load_or_halve(span: TimeWindow) -> None:

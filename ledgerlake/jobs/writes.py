@@ -74,12 +74,15 @@ def merge_records(
     Args:
         merge_columns: The key; by default all columns of the records. A null never matches.
         set_columns: What matched rows take from their record. With none they are left alone.
-        order_by: Of several records with one key, the last in this order counts; without one, the
-            greatest. Those of its columns that the table lacks aren't stored.
+        order_by: Of several records with one key, the last in this order counts. Those of its
+            columns that the table lacks aren't stored. The default is the order in which the
+            records are read, which is well defined only for a list or a single file.
 
     Raises:
         NoRecordsError: if there are no records.
     """
+    if not order_by:
+        records, order_by = records.withColumn("_read", F.monotonically_increasing_id()), ["_read"]
     only_for_order = set(order_by) - set(table.schema.names)
     fields = [name for name in records.columns if name not in only_for_order]
     rule = MergeRule(merge_columns or fields, set_columns or ())
@@ -102,7 +105,8 @@ def _latest_per_key(
     by_record = records.groupBy(*map(quoted, fields))
     if set(keys) == set(fields):
         return by_record.agg(F.count("*").alias("n_records"), F.lit(1).alias("n_distinct"))
-    place = F.col(quoted(order_by[0])) if len(order_by) == 1 else position(order_by or fields)
+    # The greatest of one plain column is found without the sort that a struct would need.
+    place = F.col(quoted(order_by[0])) if len(order_by) == 1 else position(order_by)
     distinct = by_record.agg(F.count("*").alias("_copies"), F.max(place).alias("_place"))
     latest = keep_last(
         distinct, keys, ["_place"], n_records=F.sum("_copies"), n_distinct=F.count("*")

@@ -68,6 +68,8 @@ def test_a_retried_backfill_stores_each_record_once(spark, break_after):
     assert retrier.n_errors == 2
     assert_same_rows(table.read()["interval_start", "amount"], [(hour(0), 5.0), (hour(4), 7.0)])
     assert_same_rows(quarantine.read()["source_id", "bad_fields"], [("2", ["amount"])])
+    with pytest.raises(ValueError, match="loaded in other intervals"):
+        interval_loads.load_intervals(feed, table, quarantine, hours(2, 6))
 
 
 def test_a_backfill_that_keeps_failing_names_the_interval(spark, break_after):

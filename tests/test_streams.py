@@ -196,10 +196,11 @@ STREAMS = [
 
 @pytest.fixture(scope="module")
 def trials(request, spark, data_dirs, tmp_path_factory) -> Iterator[dict[Callable, Future]]:
-    """The chosen streams, started together."""
+    """The chosen streams, started together. They gather their folders after every batch."""
     items = (item for item in request.session.items if item.module is request.module)
     chosen = (item.callspec.params["stream"] for item in items)
-    with ThreadPoolExecutor(5) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr("ledgerlake.streaming.runner.MAX_FOLDERS", 1)
         yield {
             one: pool.submit(one, Trial(spark, data_dirs["awkward"], tmp_path_factory.mktemp("t")))
             for one in chosen
