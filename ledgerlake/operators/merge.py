@@ -1,7 +1,8 @@
 """The rows that a merge produces, as joins.
 
-A full outer join could neither broadcast a small source nor split a hot key of the target. So a
-merge is a left join for the rows that exist, plus an anti join for the rows that are new.
+A large source meets the target in one full outer join. That join can neither broadcast a small
+source nor split a hot key of the target. In those two cases a merge is a left join for the rows
+that exist, plus an anti join for the rows that are new.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import quoted
-from ledgerlake.operators.lookup import SALT, Lookup
+from ledgerlake.operators.lookup import SALT, Lookup, Sides
 
 ACTION = "merge_action"
 
@@ -59,9 +60,7 @@ class MergeRule:
 
 def match(target: DataFrame, source: Lookup, rule: MergeRule, how: str = "inner") -> DataFrame:
     """The join of the two sides, which go by the names ``target`` and ``source`` in it."""
-    left, right, keys = source.sides(target, rule.keys)
-    matches = replace(rule, keys=keys).matches()
-    return left.alias("target").join(right.alias("source"), matches, how).drop(SALT)
+    return _join(source.sides(target, rule.keys), rule, how)
 
 
 def unmatched(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
@@ -79,16 +78,7 @@ def unmatched(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
 
 def existing_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     """The target's rows after the merge, with 'update' or 'keep' in ``merge_action``."""
-    joined = match(target, source.select("*", "true AS _present"), rule, "left")
-    action = F.when(F.col("_present") & rule.may_update(), "update").otherwise("keep")
-
-    def merged(name: str) -> str:
-        column = quoted(name)
-        if name in rule.set_columns:
-            return f"IF({ACTION} = 'update', source.{column}, target.{column}) AS {column}"
-        return f"target.{column}"
-
-    return joined.withColumn(ACTION, action).selectExpr(*map(merged, target.columns), ACTION)
+    return _merged(_marked(target, source, rule), rule, "left", target.columns)
 
 
 def inserted_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
@@ -102,7 +92,40 @@ def merge_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
 
     The source must have the target's types, and at most one record for each key that can match.
     """
-    return existing_rows(target, source, rule).union(inserted_rows(target, source, rule))
+    sides = _marked(target, source, rule)
+    if source.is_small or SALT in sides.keys:
+        existing = _merged(sides, rule, "left", target.columns)
+        return existing.union(inserted_rows(target, source, rule))
+    return _merged(sides, rule, "full", target.columns)
+
+
+def _join(sides: Sides, rule: MergeRule, how: str) -> DataFrame:
+    matches = replace(rule, keys=sides.keys).matches()
+    return sides.left.alias("target").join(sides.right.alias("source"), matches, how).drop(SALT)
+
+
+def _marked(target: DataFrame, source: Lookup, rule: MergeRule) -> Sides:
+    """Any column may be null, so each side gets one that tells whether it is there."""
+    stored = target.withColumn("_is_stored", F.lit(True))
+    return source.select("*", "true AS _is_sent").sides(stored, rule.keys)
+
+
+def _merged(sides: Sides, rule: MergeRule, how: str, names: Sequence[str]) -> DataFrame:
+    action = (
+        F.when(F.isnull("_is_stored"), "insert")
+        .when(F.col("_is_sent") & rule.may_update(), "update")
+        .otherwise("keep")
+    )
+
+    def value(name: str) -> str:
+        column = quoted(name)
+        if name in rule.set_columns:
+            return f"IF({ACTION} = 'keep', target.{column}, source.{column}) AS {column}"
+        if how == "full" and name in sides.right.columns:
+            return f"IF({ACTION} = 'insert', source.{column}, target.{column}) AS {column}"
+        return f"target.{column}"
+
+    return _join(sides, rule, how).withColumn(ACTION, action).selectExpr(*map(value, names), ACTION)
 
 
 def fold_merges(

@@ -58,10 +58,8 @@ class Table(ABC):
         """Apply a source that holds at most one record per key."""
 
     def check_columns(self, names: Sequence[str]) -> None:
-        """Refuse columns that the table doesn't have, rather than lose their values."""
-        declared = {name.lower() for name in self.schema.names}
-        unknown = [name for name in names if name.lower() not in declared]
-        if unknown:
+        """Refuse columns that the table doesn't have in this spelling, rather than lose values."""
+        if unknown := [name for name in names if name not in self.schema.names]:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
 
     def with_declared_types(self, rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake import files
 from ledgerlake.functions.names import quoted
-from ledgerlake.operators.merge import MergeRule, existing_rows, inserted_rows
+from ledgerlake.operators.merge import MergeRule, existing_rows, inserted_rows, merge_rows
 from ledgerlake.staging import Staged
 from ledgerlake.tables.base import MergeCounts, Table, counting_actions, counting_rows
 from ledgerlake.tables.partitioning import Partitioning
@@ -144,10 +144,12 @@ class VersionedTable(Table):
         current = self.version()
         touched = self._folders_near(current, source.rows, rule.keys)
         stored = self._read(touched)
-        existing = existing_rows(stored, source, rule)
-        placed = self._in_place(existing, touched) if source.is_small else self._regrouped(existing)
-        inserted = self._regrouped(inserted_rows(stored, source, rule))
-        merged, counts = counting_actions(placed.union(inserted))
+        if source.is_small:
+            existing = self._in_place(existing_rows(stored, source, rule), touched)
+            placed = existing.union(self._regrouped(inserted_rows(stored, source, rule)))
+        else:
+            placed = self._regrouped(merge_rows(stored, source, rule))
+        merged, counts = counting_actions(placed)
         self._commit(current, "merge", touched, self._write(merged))
         return MergeCounts(**counts.get)
 
@@ -212,7 +214,8 @@ class VersionedTable(Table):
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """The rows by partition: small ones share a task, and large ones are spread over many."""
-        return rows.withColumn(_PART, self.partitioning.number()).hint("rebalance", _PART)
+        numbered = rows.withColumn(_PART, self.partitioning.number())
+        return numbered.hint("rebalance", _PART) if self.partitioning.column else numbered
 
     def _in_place(self, rows: DataFrame, read_from: Collection[Folder]) -> DataFrame:
         """Unshuffled rows of the table's own folders are by partition already."""
