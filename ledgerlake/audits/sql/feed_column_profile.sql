@@ -1,7 +1,8 @@
 WITH names AS (
     SELECT *
-    FROM unnest(['step', 'type', 'amount', 'nameorig', 'oldbalanceorg', 'newbalanceorig', 'namedest',
-                 'oldbalancedest', 'newbalancedest', 'isfraud']) WITH ORDINALITY AS t(column_name, place)
+    FROM unnest(['step', 'type', 'amount', 'nameorig', 'oldbalanceorg', 'newbalanceorig',
+                 'namedest', 'oldbalancedest', 'newbalancedest', 'isfraud'])
+        WITH ORDINALITY AS t(column_name, place)
 ), cells AS (
     SELECT unnest(range(1, 11)) AS place, unnest(texts) AS stripped, bad_fields,
         unnest([step, type, amount, nameorig, oldbalanceorg, newbalanceorig, namedest,

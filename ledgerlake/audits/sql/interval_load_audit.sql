@@ -5,7 +5,8 @@ WITH intervals AS (
 ), fetched AS (
     SELECT interval_start, interval_end, count(record_no) AS n_fetched,
         count(*) FILTER (len(bad_fields) > 0) AS n_rejected
-    FROM intervals LEFT JOIN {{typed_feed}} ON event_ts >= interval_start AND event_ts < interval_end
+    FROM intervals LEFT JOIN {{typed_feed}}
+        ON event_ts >= interval_start AND event_ts < interval_end
     GROUP BY ALL
 ), loaded AS (
     SELECT interval_start, count(*) AS n_rows, sum(amount) FILTER (isfinite(amount)) AS amount

@@ -6,7 +6,8 @@ WITH destinations AS (
     GROUP BY ALL
 )
 SELECT day_no,
-    (row_number() OVER (PARTITION BY day_no ORDER BY n_rows DESC, destination_id))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY day_no ORDER BY n_rows DESC, destination_id))::INTEGER
+        AS place,
     * EXCLUDE (day_no), n_rows / sum(n_rows) OVER (PARTITION BY day_no) AS day_share
 FROM destinations
 QUALIFY place <= 10

@@ -8,7 +8,8 @@ WITH stripped AS (
     FROM raw
 ), parsed AS (
     SELECT *,
-        if(regexp_full_match(texts[1], '[+-]?[0-9]+'), TRY_CAST(texts[1] AS INTEGER), NULL) AS whole,
+        if(regexp_full_match(texts[1], '[+-]?[0-9]+'), TRY_CAST(texts[1] AS INTEGER), NULL)
+            AS whole,
         [
             if(regexp_full_match(text, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)'),
                TRY_CAST(text AS DOUBLE), NULL)
@@ -16,7 +17,8 @@ WITH stripped AS (
         ] AS numbers
     FROM stripped
 ), rounded AS (
-    SELECT *, [if(isfinite(x), printf('%.8f', x)::DOUBLE + 0, x) FOR x IN numbers] AS money FROM parsed
+    SELECT *, [if(isfinite(x), printf('%.8f', x)::DOUBLE + 0, x) FOR x IN numbers] AS money
+    FROM parsed
 )
 SELECT * EXCLUDE (whole, numbers, money),
     {

@@ -98,7 +98,15 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) ->
     found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     wanted = run_duckdb(sql, data_dir)
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
-    assert_same_rows(found, wanted)
+    assert_same_rows(_without(found, wanted), _without(wanted, found))
+
+
+def _without(rows: pa.Table, others: pa.Table) -> pa.Table:
+    """The rows that are left when each of the others has cancelled one that is exactly equal."""
+    with duckdb.connect() as connection:
+        connection.register("these", rows)
+        connection.register("those", others)
+        return pa.table(connection.sql("FROM these EXCEPT ALL FROM those"))
 
 
 def _columns(table: pa.Table) -> list[tuple]:

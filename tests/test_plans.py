@@ -26,7 +26,7 @@ def test_a_window_reaches_the_scan_and_unused_columns_do_not(plan):
 
 
 def test_each_value_is_converted_once(plan):
-    assert plan("shape_transactions").count("concat(amount#") == 1
+    assert plan("shape_transactions").count("cast(amount#") == 1
 
 
 @pytest.mark.parametrize("name", ["interval_row_counts", "missed_records", "batch_assign"])
