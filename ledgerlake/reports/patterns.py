@@ -16,7 +16,7 @@ def cashed_out_transfers(lake: DataFrame) -> DataFrame:
     account is, a transfer meets at most two days' hours of them.
     """
     rows = lake.dropna(subset=list(MERGE_KEY)).where(is_positive("amount"))
-    transfers = rows.where("type = 'TRANSFER'").select(*MERGE_KEY, "amount")
+    transfers = rows.where("type = 'TRANSFER'").select(*MERGE_KEY, "amount").distinct()
     cash_outs = (
         rows.where("type = 'CASH_OUT'")
         .groupBy("origin_id", "amount", "step")

@@ -123,7 +123,8 @@ class VersionedTable(Table):
     def append(self, rows: DataFrame, **options: str | int) -> int:
         current = self.version()
         added, counts = counting_rows(self._regrouped(self.conform(rows)))
-        self._commit(current, "append", (), self._write(added, **options))
+        if written := self._write(added, **options):
+            self._commit(current, "append", (), written)
         return counts.get["n_rows"]
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
@@ -227,10 +228,10 @@ class VersionedTable(Table):
         target = files.OwnFolder(self.spark, f"{self.name}/data", "write")
         with target.removed_on_error():
             rows.write.options(**options).partitionBy(_PART).parquet(target.path)
-        return [
-            Folder(int(name.removeprefix(f"{_PART}=")), f"data/{target.name}/{name}")
-            for name in files.list_names(self.spark, target.path, prefix=f"{_PART}=")
-        ]
+        names = files.list_names(self.spark, target.path, prefix=f"{_PART}=")
+        if not names:
+            target.remove()
+        return [Folder(int(name.split("=")[1]), f"data/{target.name}/{name}") for name in names]
 
     def _commit(
         self, version: Version, operation: str, outdated: Collection[Folder], new: Sequence[Folder]

@@ -1,6 +1,7 @@
 """History, transactions and pruning of versioned tables."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import IntegerType, StringType, StructType
@@ -42,6 +43,12 @@ def test_a_merge_rewrites_only_the_partitions_of_its_source(spark, table):
     assert [path.parent.name for path in before - set(files_of(table.read()))] == ["_part=1"]
 
 
+def test_appending_no_rows_leaves_no_trace(spark, table):
+    before = set(Path(table.name).rglob("*"))
+    assert table.append(frame(spark, SCHEMA, [])) == 0
+    assert set(Path(table.name).rglob("*")) == before
+
+
 def test_a_folder_is_unused_only_while_no_kept_version_needs_it(spark, table):
     upsert(table, frame(spark, SCHEMA, [(30, "changed")]), RULE)
     (replaced,) = set(files_of(table.read(version=1))) - set(files_of(table.read()))
