@@ -1,3 +1,10 @@
 """Load, maintain and analyse a lake of money transactions with PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The helpers that tasks call travel with those tasks, so executors needn't install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

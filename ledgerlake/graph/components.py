@@ -5,13 +5,15 @@ an order drawn anew. That removes a constant share of the nodes in expectation,
 needs only a logarithmic number of levels (Bögeholz, Brand and Todor, ICDE 2020).
 """
 
-import numpy as np
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.graph.contraction import contract, transfers, with_final_label
+from ledgerlake.graph.contraction import contract, final_labels, transfers, with_final_label
+from ledgerlake.graph.forest import Forest
 from ledgerlake.staging import Staged, stage
 
 _EDGES_PER_CHUNK = 500_000
@@ -38,6 +40,17 @@ def components(lake: DataFrame) -> DataFrame:
     return stage(totals).join_to(members.rows, "label").drop("label", "n_fraud")
 
 
+def connected_labels(edges: DataFrame) -> Staged:
+    """``node`` and ``label``, one node of its component, for the edges from ``a`` to ``b``.
+
+    Nodes may be numbers or text. One that is linked to no other gets no row.
+    """
+    levels = _contract_fully(edges)
+    if not levels:
+        return stage(edges.selectExpr("a AS node", "a AS label").limit(0))
+    return final_labels(levels)
+
+
 def _contract_fully(edges: DataFrame) -> list[Staged]:
     levels: list[Staged] = []
     remaining = stage(edges.where("a != b").distinct())
@@ -53,40 +66,36 @@ def _lowest_connected(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with the lowest node to which any one chunk of the edges connects it.
 
     Chunks are bounded and are formed wherever the edges happen to lie, so a hub's edges never
-    gather. The helpers are nested, which spares the executors from importing this package.
+    gather.
     """
-    edges_per_chunk = _EDGES_PER_CHUNK
-
-    def label_chunk(chunk: pa.Table) -> list[pa.RecordBatch]:
-        ends = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks])
-        nodes = pc.unique(ends).sort()
-        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(root_a := root[a], root_b := root[b]):
-            np.minimum.at(root, root_a, root_b)
-            np.minimum.at(root, root_b, root_a)
-            while not np.array_equal(root, above := root[root]):
-                root = above
-        return pa.table({"node": nodes, "label": nodes.take(root)}).to_batches()
-
-    def label_partition(batches):
-        chunk, n_edges = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            n_edges += batch.num_rows
-            if n_edges >= edges_per_chunk:
-                yield from label_chunk(pa.Table.from_batches(chunk))
-                chunk, n_edges = [], 0
-        if n_edges:
-            yield from label_chunk(pa.Table.from_batches(chunk))
-
-    # Eight random digits in front of each name put the nodes in this level's order.
-    shuffled = edges.selectExpr(
-        *(f"lpad(hex(hash({seed}, {end})), 8, '0') || {end} AS {end}" for end in "ab")
-    )
+
+    def in_order(node: str) -> str:
+        return f"struct(hash({seed}, {node}) AS rank, {node} AS node)"
+
+    node_type = dict(edges.dtypes)["a"]
     return (
-        shuffled.mapInArrow(label_partition, "node string, label string")
+        edges.selectExpr(*(f"{in_order(end)} AS {end}" for end in "ab"))
+        .mapInArrow(_label_chunks, f"node {node_type}, label {node_type}")
         .groupBy("node")
-        .agg(F.min("label").alias("label"))
-        .selectExpr("substr(node, 9) AS node", "substr(label, 9) AS label")
+        .agg(F.expr(f"min({in_order('label')}).node AS label"))
     )
+
+
+def _label_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk, n_edges = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        n_edges += batch.num_rows
+        if n_edges >= _EDGES_PER_CHUNK:
+            yield _label_chunk(chunk)
+            chunk, n_edges = [], 0
+    if n_edges:
+        yield _label_chunk(chunk)
+
+
+def _label_chunk(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk])
+    nodes = pc.unique(ends.sort().field("node"))
+    forest = Forest(len(nodes))
+    forest.link(*pc.index_in(ends.field("node"), nodes).to_numpy().reshape(2, -1))
+    return pa.record_batch({"node": nodes, "label": nodes.take(forest.roots)})

@@ -34,18 +34,23 @@ def contract(edges: DataFrame, labels: Lookup) -> DataFrame:
     return relabelled.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
-def with_final_label(rows: DataFrame, column: str, levels: Sequence[Staged]) -> Staged:
-    """Add ``label``: what the account in the column has become after all the levels.
+def final_labels(levels: Sequence[Staged]) -> Staged:
+    """What each node of the first level has become after all the levels.
 
     The levels are used up from the last, which is the smallest, back to the first. Each must list
     all the nodes whose label is a node of the next.
     """
-    labelled = rows.withColumn("label", F.col(column))
-    if not levels:
-        return stage(labelled)
     *earlier, final = levels
     for level in reversed(earlier):
         with level, final as later:
             final = stage(relabel(level.rows, later, "label"))
-    with final:
+    return final
+
+
+def with_final_label(rows: DataFrame, column: str, levels: Sequence[Staged]) -> Staged:
+    """Add ``label``: what the account in the column has become after all the levels."""
+    labelled = rows.withColumn("label", F.col(column))
+    if not levels:
+        return stage(labelled)
+    with final_labels(levels) as final:
         return stage(relabel(labelled, final, "label"))

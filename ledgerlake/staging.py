@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.files import OwnFolder
 from ledgerlake.operators.lookup import Lookup, total_bytes
+from ledgerlake.session import defaults
+
+# Nothing reads the shuffles behind a staged result again, so they are freed at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +66,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
         total_bytes(rows.schema).alias("n_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    with folder.removed_on_error():
+    with folder.removed_on_error(), defaults(spark, _FREE_SHUFFLES):
         observed.write.parquet(folder.path)
     measured = observation.get
     return Staged(
