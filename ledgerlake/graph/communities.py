@@ -12,23 +12,22 @@ from ledgerlake.schema import MERGE_KEY
 from ledgerlake.staging import Staged, stage
 
 
-def communities(lake: DataFrame, resolution: float = 1.0, min_gain: float = 0.02) -> DataFrame:
+def communities(lake: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each account of the transfer network with its community, and what to know about that.
 
     ``community_id`` is the lowest account id in it. ``n_transfers`` counts the distinct transfers
     that its accounts sent, ``n_inside`` those that stayed in it and ``n_fraud_transfers`` those
-    labelled as fraud.
+    labelled as fraud. Merging goes on until no two communities would gain by it.
 
     Args:
         resolution: Above 1 gives smaller and tighter communities.
-        min_gain: Merging stops after a level that raises modularity by less than this.
     """
     distinct = transfers(lake).groupBy(*MERGE_KEY).agg(F.bool_or("fraud").alias("fraud"))
     pairs = distinct.groupBy(F.expr("origin_id AS a"), F.expr("destination_id AS b")).agg(
         F.count("*").alias("weight"), F.count_if("fraud").alias("n_fraud")
     )
     links = stage(pairs, total_weight=F.sum("weight"))
-    levels = _merge_levels(links, resolution, min_gain) if links.n_rows else []
+    levels = _merge_levels(links, resolution) if links.n_rows else []
     accounts = links.rows.selectExpr("explode(array(a, b)) AS node").distinct()
     members = with_final_label(accounts, "node", levels)
 
@@ -42,26 +41,36 @@ def communities(lake: DataFrame, resolution: float = 1.0, min_gain: float = 0.02
         F.expr("sum(weight) FILTER (WHERE label = b) AS n_inside"),
         F.expr("sum(n_fraud) AS n_fraud_transfers"),
     )
-    described = stage(totals.fillna(0)).join_to(members.rows, "label")
+    with links:
+        described = stage(totals.fillna(0)).join_to(members.rows, "label")
     return described.drop("label").withColumnRenamed("node", "account_id")
 
 
-def _merge_levels(links: Staged, resolution: float, min_gain: float) -> list[Staged]:
-    total_weight = links.metrics["total_weight"]
-    edges, levels = links, []
+def _merge_levels(links: Staged, resolution: float) -> list[Staged]:
+    def added_up(edges: DataFrame) -> Staged:
+        ends = F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b")
+        return stage(edges.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+
+    chance_per_weight = resolution / (2 * links.metrics["total_weight"])
+    edges, levels = added_up(links.rows), []
     while True:
-        levels.append(_merge_once(edges.rows, resolution / (2 * total_weight)))
-        if (levels[-1].metrics["gain"] or 0) <= min_gain * total_weight:
-            return levels
-        contracted = contract(edges.rows, levels[-1])
-        edges = stage(contracted.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        with edges as current:
+            levels.append(_merge_once(current.rows, chance_per_weight, seed=len(levels)))
+            if not levels[-1].metrics["n_moves"]:
+                return levels
+            edges = added_up(contract(current.rows, levels[-1]))
 
 
-def _merge_once(edges: DataFrame, chance_per_weight: float) -> Staged:
+def _merge_once(edges: DataFrame, chance_per_weight: float, seed: int) -> Staged:
     """Let each group join the neighbour that gains it most, if that one is larger and stays put.
 
-    Those two conditions keep simultaneous moves from chaining or swapping.
+    Those two conditions keep simultaneous moves from chaining or swapping. Ties go by an order that
+    is drawn anew for each level, so a constant share of a uniform ring moves at once.
     """
+
+    def ranked(measure: str, node: str) -> str:
+        return f"struct({measure} AS measure, hash({seed}, {node}) AS draw, {node} AS id)"
+
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
     with stage(both_ways.groupBy("node").agg(F.sum("weight").alias("size"))) as sizes:
         between = both_ways.where("node != other")
@@ -71,14 +80,15 @@ def _merge_once(edges: DataFrame, chance_per_weight: float) -> Staged:
         offers = sized.selectExpr(
             "node",
             "other",
-            f"weight - {chance_per_weight}D * size * other_size AS gain",
-            "size < other_size OR (size = other_size AND node < other) AS moves",
+            f"weight - {chance_per_weight}D * (double(size) * other_size) AS gain",
+            f"{ranked('size', 'node')} < {ranked('other_size', 'other')} AS moves",
         ).where("gain > 0")
-        best = offers.groupBy("node").agg(F.expr("max(struct(gain, other, moves)) AS offer"))
+        offer = F.expr(f"max_by(struct(other, moves), {ranked('gain', 'other')}) AS offer")
+        best = offers.groupBy("node").agg(offer)
         wishes = stage(best.select("node", "offer.*"))
     with wishes:
         targets = wishes.select("node AS other", "moves AS other_moves")
         decided = targets.join_to(wishes.rows, "other", how="left").selectExpr(
-            "node", "IF(moves AND NOT other_moves, other, node) AS label", "gain"
+            "node", "IF(moves AND NOT other_moves, other, node) AS label"
         )
-        return stage(decided, gain=F.expr("sum(IF(label != node, gain, 0))"))
+        return stage(decided, n_moves=F.expr("count_if(label != node)"))

@@ -16,6 +16,8 @@ _POOL = -1
 _ITERATIONS_PER_JOB = 10
 # A node with more links than this is split into shards, so that no task joins all links of a hub.
 _LINKS_PER_SHARD = 100_000
+# Sums are also taken at this scale, where none overflows. It is exact, being a power of two.
+_SMALL_SCALE = 2.0**-100
 
 
 def flow_rank(lake: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -59,17 +61,20 @@ def _flows(lake: DataFrame) -> DataFrame:
             F.expr("IF(type = 'CASH_IN', destination_id, origin_id) AS payer"),
             F.expr("IF(type = 'CASH_IN', origin_id, destination_id) AS payee"),
         )
-        .agg(F.sum("amount").alias("amount"))
+        .agg(
+            F.sum("amount").alias("amount"), F.sum(F.col("amount") * _SMALL_SCALE).alias("scaled")
+        )
     )
 
 
 def _accounts(flows: DataFrame) -> DataFrame:
     """Each account with a ``node`` number, which is cheaper to join on than its id."""
+    ends = "stack(2, payer, amount, scaled, payee, NULL, NULL) AS (account_id, amount, scaled)"
     return (
-        flows.selectExpr("stack(2, payer, amount, payee, NULL) AS (account_id, amount)")
+        flows.selectExpr(ends)
         .groupBy("account_id")
         .agg(
-            F.expr("sum(amount) AS paid"),
+            F.expr("struct(sum(amount) AS amount, sum(scaled) AS scaled) AS paid"),
             F.expr("count(amount) = 0 AS dead_end"),
             F.expr(f"int(count(amount) div {_LINKS_PER_SHARD} + 1) AS n_shards"),
         )
@@ -86,8 +91,9 @@ def _links(flows: DataFrame, accounts: Staged, damping: float) -> DataFrame:
     payees = accounts.select("account_id AS payee", "node", "n_shards", "dead_end")
     paying = payees.join_to(payers.join_to(flows, "payer"), "payee", like=flows)
     receiver = ["node", "n_shards", "dead_end"]
+    of_paid = "IF(paid.amount < double('inf'), amount / paid.amount, scaled / paid.scaled)"
     from_payers = paying.selectExpr(
-        *receiver, "sender", "sender_shards", f"{damping}D * (amount / paid) AS share"
+        *receiver, "sender", "sender_shards", f"{damping}D * {of_paid} AS share"
     )
     from_pool = accounts.rows.select(
         *receiver, F.lit(_POOL), F.lit(pool_shards), F.lit(1 / max(accounts.n_rows, 1))

@@ -1,11 +1,13 @@
 """Money that moves on from account to account, forward in time."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY, floor_div
 from ledgerlake.graph.contraction import transfers
-from ledgerlake.staging import Staged, stage
+from ledgerlake.staging import Staged, read_together, stage
 
 
 def _timed_transfers(lake: DataFrame) -> DataFrame:
@@ -17,32 +19,39 @@ def trace_fraud(lake: DataFrame) -> DataFrame:
 
     ``first_step`` is the earliest arrival and ``min_hops`` the fewest transfers, perhaps on another
     trail. Each pass goes one transfer further, but only from the accounts that the pass before
-    reached for the first time or earlier than known.
+    reached for the first time or earlier than known. It writes only that frontier, and skips the
+    transfers from before the frontier's earliest step.
     """
     moves = _timed_transfers(lake).groupBy("origin_id", "destination_id", "step")
-    with stage(moves.agg(F.bool_or("fraud").alias("fraud"))) as edges:
-        hops = 1
-        reached = _reach(edges.rows.where("fraud"), hops, known=None)
-        while reached.metrics["n_news"]:
-            hops += 1
-            with reached as known:
-                news = known.where("is_news").select("account_id AS origin_id", "first_step")
-                arrivals = news.join_to(edges.rows, "origin_id").where("step >= first_step")
-                reached = _reach(arrivals, hops, known)
-    return reached.rows.drop("is_news")
-
-
-def _reach(arrivals: DataFrame, hops: int, known: Staged | None) -> Staged:
-    """The best figures of each account so far, and whether its first step ``is_news``."""
-    found = arrivals.selectExpr("destination_id AS account_id", "step", f"{hops} AS hops")
-    if known:
-        found = found.union(known.rows.drop("is_news"))
-    best = found.groupBy("account_id").agg(
-        F.expr("min(step) AS first_step"),
-        F.expr("min(hops) AS min_hops"),
-        F.expr(f"NOT min(step) <=> min(IF(hops < {hops}, step, NULL)) AS is_news"),
-    )
-    return stage(best, n_news=F.count_if("is_news"))
+    distinct = moves.agg(F.bool_or("fraud").alias("fraud")).sortWithinPartitions("step")
+    with stage(distinct) as edges, ExitStack() as scratch:
+
+        def frontier(rows: DataFrame) -> Staged:
+            return scratch.enter_context(stage(rows, earliest=F.min("first_step")))
+
+        frontiers = [frontier(_earliest_arrivals(edges.rows.where("fraud"), hops=1))]
+        while (news := frontiers[-1]).n_rows:
+            later = edges.rows.where(F.col("step") >= news.metrics["earliest"])
+            senders = news.select("account_id AS origin_id", "first_step")
+            onward, hops = senders.join_to(later, "origin_id"), len(frontiers) + 1
+            with stage(_earliest_arrivals(onward.where("step >= first_step"), hops)) as arrivals:
+                frontiers.append(frontier(_improving(arrivals, read_together(frontiers), hops)))
+        by_account = read_together(frontiers).groupBy("account_id")
+        best = (F.min(name).alias(name) for name in ("first_step", "min_hops"))
+        return stage(by_account.agg(*best)).rows
+
+
+def _earliest_arrivals(moves: DataFrame, hops: int) -> DataFrame:
+    by_account = moves.groupBy(F.expr("destination_id AS account_id"))
+    return by_account.agg(F.min("step").alias("first_step"), F.lit(hops).alias("min_hops"))
+
+
+def _improving(arrivals: Staged, known: DataFrame, hops: int) -> DataFrame:
+    """The arrivals that are their account's first, or earlier than all that are known."""
+    rivals = arrivals.select("account_id").join_to(known, "account_id", how="semi")
+    by_account = arrivals.rows.union(rivals).groupBy("account_id")
+    best = by_account.agg(F.expr("min(struct(first_step, min_hops)) AS best"))
+    return best.select("account_id", "best.*").where(F.col("min_hops") == hops)
 
 
 def round_trips(lake: DataFrame, max_steps: int = STEPS_PER_DAY) -> DataFrame:

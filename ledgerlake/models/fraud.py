@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from ledgerlake import files
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY
 
-_SCORE_BINS = 100_000
-
 
 def _graded(number: str, step: float, highest: float) -> str:
     """The number, not negative, in whole steps up to ``highest``. Null and NaN give null."""
@@ -96,11 +94,11 @@ class FraudModel:
 def area_under_roc(scored: DataFrame) -> float | None:
     """How often a fraud outscores an honest row, ties counting half; None without both labels.
 
-    Scores are counted in fine bins first, so only a bounded number of rows has to be put in order.
+    Only the distinct scores are put in order, and the graded features bound their number.
     """
-    bins = scored.groupBy(F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
+    counts = scored.groupBy("score").agg(
         F.expr("double(count_if(fraud)) AS n_fraud"), F.expr("count_if(NOT fraud) AS n_honest")
     )
-    beaten = F.sum("n_honest").over(Window.orderBy("bin")) - F.col("n_honest") / 2
+    beaten = F.sum("n_honest").over(Window.orderBy("score")) - F.col("n_honest") / 2
     share = "try_divide(sum(n_fraud * beaten), sum(n_fraud) * sum(n_honest))"
-    return bins.withColumn("beaten", beaten).selectExpr(share).first()[0]
+    return counts.withColumn("beaten", beaten).selectExpr(share).first()[0]

@@ -5,6 +5,7 @@ which decides whether a join may broadcast it.
 """
 
 import tempfile
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -76,3 +77,9 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
         metrics=measured,
         folder=folder,
     )
+
+
+def read_together(parts: Sequence[Staged]) -> DataFrame:
+    """The rows of staged results of one schema, as a single scan however many they are."""
+    like = parts[0].rows
+    return like.sparkSession.read.schema(like.schema).parquet(*(one.folder.path for one in parts))

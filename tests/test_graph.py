@@ -3,7 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
+import pytest
+
+from ledgerlake.graph import communities as merging
 from ledgerlake.graph import components, flow_rank
 from ledgerlake.graph.communities import communities
 from ledgerlake.graph.trails import round_trips, trace_fraud
@@ -60,6 +64,32 @@ def test_rings_that_all_pay_one_hub_stay_apart(spark):
     assert_same_rows(members, ((account, ring[0]) for ring in rings for account in ring))
 
 
+def ring_of(n_accounts: int) -> list[dict]:
+    return [transfer(f"r{no:04}", f"r{(no + 1) % n_accounts:04}") for no in range(n_accounts)]
+
+
+def test_a_ring_is_one_community_however_much_else_there_is(spark):
+    pairs = [transfer(f"a{no}", f"b{no}") for no in range(2_000)]
+    found = communities(frame(spark, RECORD_SCHEMA, ring_of(10) + pairs))
+    assert_same_rows(found.groupBy("n_accounts").count(), [(10, 10), (2, 4_000)])
+
+
+def test_a_long_ring_of_rising_ids_needs_few_levels(spark):
+    with patch.object(merging, "_merge_once", wraps=merging._merge_once) as merge_once:
+        found = communities(frame(spark, RECORD_SCHEMA, ring_of(300)), resolution=0.001)
+    assert_same_rows(found.select("n_accounts").distinct(), [(300,)])
+    assert merge_once.call_count <= 15
+
+
+def test_amounts_whose_sum_overflows_rank_like_small_ones(spark):
+    def scores(scale: float) -> dict:
+        links = [transfer("a", "b"), transfer("a", "b"), transfer("a", "c"), transfer("c", "a")]
+        lake = frame(spark, RECORD_SCHEMA, (link | {"amount": scale} for link in links))
+        return dict(flow_rank.flow_rank(lake, iterations=3).collect())
+
+    assert scores(1e308) == pytest.approx(scores(1e-320))
+
+
 def distinct_transfers(data_dir: str) -> dict[tuple, bool]:
     """Whether any row of each origin, destination and step is a fraud."""
     is_fraud = defaultdict(bool)
