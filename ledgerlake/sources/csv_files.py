@@ -40,9 +40,10 @@ class CsvFiles:
     As a context manager, it removes its staged headers on exit.
     """
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
-        self._headers = Headers(lines)
+    def __init__(self, lines: DataFrame, openings: DataFrame | None = None):
+        """Headers are looked for only in ``openings``, if those are known to hold them all."""
+        self._lines, self._openings = lines, openings
+        self._headers = Headers(lines if openings is None else openings)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -52,7 +53,9 @@ class CsvFiles:
     @classmethod
     def from_text_lines(cls, lines: DataFrame) -> Self:
         """Lines straight from ``text_lines``, still in the order in which they were read."""
-        return cls(lines.withColumn("position", F.monotonically_increasing_id()))
+        first_splits = lines.where("starts_file")
+        position = {"position": F.monotonically_increasing_id()}
+        return cls(lines.withColumns(position), first_splits.withColumns(position))
 
     @classmethod
     def from_archive(cls, lines: DataFrame) -> Self:
@@ -113,7 +116,8 @@ class CsvFiles:
         per_file = copies.groupBy("file_id").agg(
             *(F.expr(count).alias(name) for name, count in counts.items())
         )
-        verdicts = self._headers.rows.select("file_id", "accepted", "missing_columns", "n_lines")
+        counted = self._headers if self._openings is None else Headers(self._lines)
+        verdicts = counted.rows.select("file_id", "accepted", "missing_columns", "n_lines")
         return verdicts.join(per_file, "file_id", "left").fillna(0, list(counts))
 
     def _data_lines(self) -> DataFrame:

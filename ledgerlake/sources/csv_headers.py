@@ -22,8 +22,8 @@ class Headers:
 
     Attributes:
         rows: Per ``file_id``: its ``header_text``, the ``names`` in it, the ``positions`` of the
-            required ones, the ``missing_columns``, whether it is ``accepted``, and the ``n_lines``
-            that follow it and aren't empty.
+            required ones, the ``missing_columns`` and whether it is ``accepted``. ``n_lines``
+            counts the given lines that follow it and aren't empty.
     """
 
     def __init__(self, lines: DataFrame):
