@@ -18,10 +18,14 @@ from ledgerlake.plans.intervals import DEFAULT_INTERVAL, parse_time
 from ledgerlake.session import LOCAL_ZONE
 
 
-def _minutes(text: str) -> timedelta:
+def _positive(text: str) -> int:
     if int(text) <= 0:
         raise argparse.ArgumentTypeError("must be above zero")
-    return timedelta(minutes=int(text))
+    return int(text)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=_positive(text))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("--adopt", help="existing Parquet files that a new --table starts with")
     add("--quarantine", help="the table for rejects, given like --table")
+    add("--archive", help="the table for expired rows, given like --table")
+    add("--warehouse", help="where tables are kept by name; by default spark.sql.warehouse.dir")
     add("--format", default="parquet", help="of new catalog tables: parquet, iceberg or delta")
     add("--schema", default=maintenance.MONITOR_SCHEMA, help="the schema to reset")
     add("--output", help="a new folder for the result; without one, its first rows are shown")
@@ -55,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--trigger_utc", type=parse_time, help="when the scheduled run was triggered")
     add("--zone", default=LOCAL_ZONE, help="whose wall clock the feed goes by")
     add("--request_id", type=int, help="the scheduled run; give a retry the same one")
+    add("--cutoff", type=int, help="the first step that stays out of the archive")
     add("--attempts", help="the Parquet log of earlier attempts")
 
     add = parser.add_argument_group("appending and merging").add_argument
@@ -62,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--set_columns", nargs="+", default=(), help="what matched rows take from their record")
     add("--order_by", nargs="+", default=(), help="the last record of a key in this order counts")
     add("--ignore_columns", nargs="+", default=(), help="source columns to leave out")
-    add("--version", type=int, help="the table version to return to, or the oldest to keep")
+    add("--batch_rows", type=_positive, help="the most rows in a file; by default 15 MiB of text")
+    add("--version", type=int, help="the table version to return to")
 
     add = parser.add_argument_group("streams and queries").add_argument
     add("--checkpoint", help="the folder in which a stream keeps its place")

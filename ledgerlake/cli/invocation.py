@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlake.jobs import maintenance
 from ledgerlake.plans.intervals import TimeWindow
 from ledgerlake.schema import TRANSACTIONS_SCHEMA
 from ledgerlake.session import build_session
@@ -14,7 +13,7 @@ from ledgerlake.sources.datasets import stream_files
 from ledgerlake.sources.feed import Feed
 from ledgerlake.sources.rejects import REJECTS_SCHEMA
 from ledgerlake.streaming.runner import Run
-from ledgerlake.tables import CatalogTable, Partitioning, Table, VersionedTable
+from ledgerlake.tables import Table, VersionedTable, Warehouse
 
 
 def is_path(target: str) -> bool:
@@ -45,28 +44,24 @@ class Invocation:
     def attempts(self) -> DataFrame:
         return self.spark.read.parquet(self.args.attempts)
 
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.warehouse)
+
     def table(
         self,
         schema: StructType = TRANSACTIONS_SCHEMA,
-        partitioning: Partitioning | None = None,
-        partition_by: str | None = None,
+        cluster_by: str = "step",
+        partitioned: bool = False,
     ) -> Table:
-        """A new versioned table goes by ``partitioning``, any other by ``partition_by``."""
-        target, adopt = self.args.table, self.args.adopt
-        if is_path(target):
-            return self._versioned(target, schema, partitioning or Partitioning.by_steps(), adopt)
-        return self._in_catalog(target, schema, adopt, partition_by)
+        """A new versioned table is sorted by ``cluster_by``; any other may be partitioned by it."""
+        return self.open(self.args.table, schema, cluster_by, partitioned, self.args.adopt)
 
     def existing_table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.args.table)
 
     def quarantine(self) -> Table | None:
         target = self.args.quarantine
-        if target is None:
-            return None
-        if is_path(target):
-            return self._versioned(target, REJECTS_SCHEMA, Partitioning.by_week("received_ts"))
-        return self._in_catalog(target, REJECTS_SCHEMA)
+        return None if target is None else self.open(target, REJECTS_SCHEMA, "received_ts")
 
     def stream(self, dataset: str) -> DataFrame:
         return stream_files(self.spark, self.args.source, dataset)
@@ -80,20 +75,17 @@ class Invocation:
         else:
             result.show(truncate=False)
 
-    def _versioned(
-        self, path: str, schema: StructType, partitioning: Partitioning, adopt: str | None = None
-    ) -> Table:
-        if VersionedTable.exists(self.spark, path):
-            return VersionedTable(self.spark, path)
-        return VersionedTable.create(self.spark, path, schema, partitioning, adopt)
-
-    def _in_catalog(
+    def open(
         self,
-        name: str,
+        target: str,
         schema: StructType,
+        cluster_by: str,
+        partitioned: bool = False,
         adopt: str | None = None,
-        partition_by: str | None = None,
     ) -> Table:
-        if parent := name.rpartition(".")[0]:
-            maintenance.create_schema(self.spark, parent)
-        return CatalogTable.create(self.spark, name, schema, adopt, partition_by, self.args.format)
+        if not is_path(target):
+            partition_by = cluster_by if partitioned else None
+            return self.warehouse().table(target, schema, adopt, partition_by, self.args.format)
+        if VersionedTable.exists(self.spark, target):
+            return VersionedTable(self.spark, target)
+        return VersionedTable.create(self.spark, target, schema, cluster_by, adopt)

@@ -5,10 +5,17 @@ from typing import NamedTuple
 
 from ledgerlake import named_queries
 from ledgerlake.cli.invocation import Invocation, is_path
-from ledgerlake.jobs import file_loads, interval_loads, maintenance, repairs, upserts, writes
+from ledgerlake.jobs import (
+    file_loads,
+    interval_loads,
+    maintenance,
+    repairs,
+    retention,
+    upserts,
+    writes,
+)
 from ledgerlake.plans.intervals import TimeWindow
 from ledgerlake.streaming import ingest
-from ledgerlake.tables import Partitioning
 
 
 class Method(NamedTuple):
@@ -34,20 +41,22 @@ def _method(*needs: str, versioned: Sequence[str] = ()):
 @_method()
 def reset_schema(call: Invocation) -> None:
     """Drop --schema with all its tables and create an empty transactions table."""
-    maintenance.reset_schema(call.spark, call.args.schema, table_format=call.args.format)
+    maintenance.reset_schema(call.warehouse(), call.args.schema, call.args.format)
 
 
 @_method("source", "quarantine", *_WINDOW)
 def load_transactions(call: Invocation) -> None:
-    """Append a folder of CSV files."""
-    file_loads.load_transactions(call.args.source, call.table(), call.quarantine(), call.window())
+    """Append a folder of CSV files, once per window."""
+    args = call.args
+    file_loads.load_transactions(
+        args.source, call.table(), call.quarantine(), call.window(), batch_rows=args.batch_rows
+    )
 
 
 @_method("source", "quarantine", *_WINDOW)
 def load_intervals(call: Invocation) -> None:
     """Backfill a window of the feed, interval by interval."""
-    by_day = Partitioning.by_days("interval_start")
-    table = call.table(interval_loads.INTERVALS_SCHEMA, by_day, partition_by="interval_start")
+    table = call.table(interval_loads.INTERVALS_SCHEMA, "interval_start", partitioned=True)
     interval_loads.load_intervals(
         call.feed(), table, call.quarantine(), call.window(), call.args.interval
     )
@@ -56,7 +65,7 @@ def load_intervals(call: Invocation) -> None:
 @_method("source", "request_id", "trigger_utc")
 def load_last_hours(call: Invocation) -> None:
     """Load the four hours of the feed before a trigger."""
-    table = call.table(interval_loads.RUNS_SCHEMA, Partitioning.by_days("window_start"))
+    table = call.table(interval_loads.RUNS_SCHEMA, "window_day", partitioned=True)
     args = call.args
     interval_loads.load_last_hours(
         call.feed(), table, args.request_id, args.trigger_utc, call.quarantine(), zone=args.zone
@@ -114,14 +123,31 @@ def load_repaired(call: Invocation) -> None:
 @_method("source")
 def append(call: Invocation) -> None:
     """Append the distinct records of a Parquet source."""
-    writes.append_records(call.table(), call.source().drop(*call.args.ignore_columns))
+    records = call.source().drop(*call.args.ignore_columns)
+    writes.append_records(call.table(), records, call.args.batch_rows)
 
 
 @_method("source")
 def merge(call: Invocation) -> None:
     """Merge the records of a Parquet source."""
     args, records = call.args, call.source().drop(*call.args.ignore_columns)
-    writes.merge_records(call.table(), records, args.merge_columns, args.set_columns, args.order_by)
+    writes.merge_records(
+        call.table(), records, args.merge_columns, args.set_columns, args.order_by, args.batch_rows
+    )
+
+
+@_method("source")
+def backfill_columns(call: Invocation) -> None:
+    """Add the feed's event time and alarm flag to the table and fill them in."""
+    upserts.backfill_feed_columns(call.feed(), call.table())
+
+
+@_method("archive", "cutoff", versioned=["table"])
+def archive(call: Invocation) -> None:
+    """Move the rows before step --cutoff to the table --archive."""
+    live = call.existing_table()
+    target = call.open(call.args.archive, retention.archive_schema(live), "step")
+    retention.archive_expired(live, target, call.args.cutoff)
 
 
 @_method()
@@ -136,16 +162,9 @@ def history(call: Invocation) -> None:
     call.deliver(call.existing_table().history())
 
 
-@_method("version", versioned=["table"])
-def unused_folders(call: Invocation) -> None:
-    """Print the folders that no version from --version on needs."""
-    for path in call.existing_table().unused_folders(call.args.version):
-        print(path)
-
-
 @_method(versioned=["table"])
 def rollback(call: Invocation) -> None:
-    """Return the table to --version, by default the previous one."""
+    """Return the table to --version, or undo its last change."""
     call.existing_table().rollback(call.args.version)
 
 
@@ -167,7 +186,7 @@ def watch_feed(call: Invocation) -> None:
 def watch_messages(call: Invocation) -> None:
     """Route each JSON message once, to the table or the quarantine, as a stream."""
     raw = call.stream("txn_messages")
-    table = call.table(ingest.MESSAGE_RECORDS_SCHEMA, Partitioning.by_days("sent_ts"))
+    table = call.table(ingest.MESSAGE_RECORDS_SCHEMA, "sent_ts")
     ingest.ingest_messages(raw, table, call.quarantine(), call.run()).awaitTermination()
 
 
@@ -181,6 +200,7 @@ def watch_corrections(call: Invocation) -> None:
 @_method("statement")
 def sql(call: Invocation) -> None:
     """Run an SQL statement. A versioned --table goes by the name transactions in it."""
+    call.warehouse().register_all()
     if is_path(call.args.table):
         call.existing_table().read().createOrReplaceTempView("transactions")
     call.deliver(call.spark.sql(call.args.statement))

@@ -37,6 +37,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_files(spark: SparkSession, folder: str, target: str, prefix: str) -> None:
+    """Move those files of a folder whose names start with the prefix into the target folder."""
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination)
+    for name in list_names(spark, folder, prefix):
+        _, source = _locate(spark, f"{folder}/{name}")
+        if not file_system.rename(source, destination.suffix(f"/{name}")):
+            raise OSError(f"can't move {name} from {folder} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from ledgerlake.files import qualified
+from ledgerlake.jobs.retries import Retrier
 from ledgerlake.jobs.writes import WriteReport, append_if_any, append_missing
 from ledgerlake.plans.intervals import TimeWindow
 from ledgerlake.schema import FIELD_NAMES, RECORD_SCHEMA, columns
@@ -23,19 +25,34 @@ COMBINED_SCHEMA = StructType(
 
 
 def load_transactions(
-    folder: str, table: Table, quarantine: Table, window: TimeWindow
+    folder: str,
+    table: Table,
+    quarantine: Table,
+    window: TimeWindow,
+    retrier: Retrier | None = None,
+    batch_rows: int | None = None,
 ) -> WriteReport:
     """Append the distinct good records of a folder of CSV files, and quarantine the rest.
 
     The files carry no event time. They are one snapshot, loaded once for the whole window however
-    many intervals that holds, and not at all if it is empty.
+    many intervals that holds, and not at all if it is empty. The table notes the folder and the
+    window with the rows. So a retry adds nothing, be it the job's own or a scheduler's, while a run
+    for another window appends the records again.
     """
     if window.start >= window.end:
         logger.info("the window %s is empty", window)
         return WriteReport()
-    with CsvFiles.from_folder(table.spark, folder) as files, files.shape().staged() as lines:
-        append_missing(quarantine, lines.rejects())
-        return append_if_any(table, lines.records())
+    run = f"{qualified(table.spark, folder)} for {window}"
+
+    def load() -> WriteReport:
+        if table.has_run(run):
+            logger.info("%s already holds %s", table.name, run)
+            return WriteReport()
+        with CsvFiles.from_folder(table.spark, folder) as files, files.shape().staged() as lines:
+            append_missing(quarantine, lines.rejects())
+            return append_if_any(table, lines.records(), batch_rows=batch_rows, run=run)
+
+    return (retrier or Retrier(max_retries=3)).run(load, run)
 
 
 def combine_sources(

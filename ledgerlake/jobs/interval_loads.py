@@ -8,22 +8,23 @@ the ``quarantine`` table, if one is given.
 import logging
 from collections.abc import Iterable
 from datetime import datetime, timedelta
-from functools import partial
 from itertools import batched
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
 from ledgerlake.functions.names import among
-from ledgerlake.functions.wall_clock import at
+from ledgerlake.functions.wall_clock import at, duration
+from ledgerlake.jobs.interval_loop import run_intervals
 from ledgerlake.jobs.retries import Retrier
 from ledgerlake.jobs.writes import WriteReport, append_if_any, append_missing
+from ledgerlake.operators.ordered import slice_count
 from ledgerlake.operators.time_ranges import TimeRanges
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, TimeWindow
 from ledgerlake.plans.requests import scheduled_window
-from ledgerlake.schema import RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
+from ledgerlake.schema import FIELD_NAMES, RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
 from ledgerlake.session import LOCAL_ZONE
 from ledgerlake.sources.attempts import BOUNDS, PastLoads, successes
 from ledgerlake.sources.feed import Feed
@@ -33,13 +34,17 @@ logger = logging.getLogger(__name__)
 
 INTERVALS_PER_WRITE = 200
 
-INTERVALS_SCHEMA = StructType([*columns(interval_start=TimestampNTZType()), *TRANSACTIONS_SCHEMA])
+INTERVALS_SCHEMA = StructType(
+    [*columns(**dict.fromkeys(BOUNDS, TimestampNTZType())), *TRANSACTIONS_SCHEMA]
+)
+# Partitioned by ``window_day``, the day on which the window starts, a run reads only its own day.
 RUNS_SCHEMA = StructType(
     [
         *columns(
             request_id=LongType(), window_start=TimestampNTZType(), window_end=TimestampNTZType()
         ),
         *RECORD_SCHEMA,
+        *columns(window_day=DateType()),
     ]
 )
 
@@ -53,40 +58,48 @@ def load_intervals(
     retrier: Retrier | None = None,
     intervals_per_write: int = INTERVALS_PER_WRITE,
 ) -> None:
-    """Make the table hold each interval's distinct good records, under its ``interval_start``.
-
-    A write of many intervals that fails is tried again in halves, down to single intervals, which
-    get the retrier's retries. If one keeps failing, all before it are in the table by then, and the
-    error names it.
+    """Make the table hold each interval's distinct good records, with the interval's bounds.
 
-    An interval replaces the stored one with the same start, even if the window cuts it short.
+    An interval replaces the stored ones that lie within it. If one keeps failing, all before it are
+    in the table by then, and the error names it; see ``run_intervals``.
 
     Raises:
-        ValueError: if a stored interval starts inside one of the window's.
+        ValueError: before any write, if a stored interval lies only partly in one of the window's.
+            Replacing it would lose rows, and keeping it would double them.
     """
-    retrier = retrier or Retrier(max_retries=5)
-    start = F.col("interval_start")
-    is_off_grid = window.holds(start) & (start != window.interval_start(start, length))
-    if not table.read().where(is_off_grid).isEmpty():
-        raise ValueError(f"{table.name} was loaded in other intervals than those of {window}")
+    start, end = map(F.col, BOUNDS)
+
+    def bounds_around(time: Column) -> list[Column]:
+        first = window.interval_start(time, length)
+        return [first, F.least(first + duration(length), at(window.end)).alias("interval_end")]
 
-    def load(span: TimeWindow) -> None:
+    def load(first: datetime, last: datetime) -> None:
+        span = TimeWindow(first, last)
         fetched = feed.within(span)
         _set_aside(fetched, quarantine)
-        records = fetched.records(window.interval_start(F.col("event_ts"), length))
-        table.replace_where(span.holds(start), records.distinct())
+        records = fetched.records(*bounds_around(F.col("event_ts")))
+        distinct = _distinct_by_interval(records, span.count(length))
+        table.replace_where(span.holds(start), distinct, grouped=True)
         logger.info("loaded %s into %s", span, table.name)
 
-    def load_or_halve(span: TimeWindow) -> None:
-        n_intervals = span.count(length)
-        if n_intervals == 1:
-            retrier.run(partial(load, span), span)
-        elif not retrier.attempt(partial(load, span), span):
-            for half in span.split(length * ceil(n_intervals / 2)):
-                load_or_halve(half)
+    if not window.count(length):
+        return
+    overlapping = table.read().where((start < at(window.end)) & (end > at(window.start)))
+    sticks_out = (start < at(window.start)) | (end > bounds_around(start)[1])
+    if cut := overlapping.where(sticks_out).select(BOUNDS).first():
+        raise ValueError(f"{table.name} holds {TimeWindow(*cut)}, which {window} would cut")
+    run_intervals(load, window, length, retrier=retrier, intervals_per_call=intervals_per_write)
 
-    for span in window.split(length * intervals_per_write):
-        load_or_halve(span)
+
+def _distinct_by_interval(records: DataFrame, n_intervals: int) -> DataFrame:
+    """One shuffle both brings copies together and groups the rows for their files.
+
+    The fewer the intervals, the more buckets each is split into, so that all tasks have work.
+    """
+    n_buckets = ceil(slice_count(records.sparkSession) / n_intervals)
+    bucketed = records.withColumn("_bucket", F.pmod(F.xxhash64(*FIELD_NAMES), F.lit(n_buckets)))
+    distinct = bucketed.repartition("interval_start", "_bucket").distinct()
+    return distinct.drop("_bucket").sortWithinPartitions("interval_start")
 
 
 def load_runs(
@@ -107,7 +120,8 @@ def load_runs(
         with TimeRanges(runs, "window_start", "window_end") as windows:
             _set_aside(Feed(windows.join(feed.raw, "event_ts", "left_semi")), quarantine)
             fetched = windows.join(feed.records("event_ts"), "event_ts")
-            append_missing(table, fetched.select(RUNS_SCHEMA.names).distinct())
+            dated = fetched.withColumn("window_day", F.to_date("window_start"))
+            append_missing(table, dated.select(RUNS_SCHEMA.names).distinct())
 
     (retrier or Retrier(max_retries=3)).run(load, f"the scheduled runs of {table.name}")
 

@@ -4,42 +4,26 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerlake.files import OwnFolder
-from ledgerlake.functions.names import quoted_path, text_literal
+from ledgerlake.functions.names import quoted, quoted_path
 from ledgerlake.plans.batches import MAX_BATCH_ROWS
-from ledgerlake.schema import FIELD_NAMES, TRANSACTIONS_SCHEMA
-from ledgerlake.tables import CatalogTable, Table
+from ledgerlake.schema import TRANSACTIONS_SCHEMA
+from ledgerlake.tables import CatalogTable, Table, Warehouse
 
 MONITOR_SCHEMA = "monitor"
 
 
 def compact(table: Table, rows_per_file: int = MAX_BATCH_ROWS, compression: str = "gzip") -> None:
-    """Rewrite a transactions table with one row per record, keeping its earliest ``created_ts``."""
-    distinct = table.read().groupBy(*FIELD_NAMES).agg(F.min("created_ts").alias("created_ts"))
+    """Rewrite a table without the rows that differ only in ``created_ts``, keeping the earliest."""
+    stored = table.read()
+    if "created_ts" in stored.columns:
+        alike = stored.groupBy(*map(quoted, stored.drop("created_ts").columns))
+        distinct = alike.agg(F.min("created_ts").alias("created_ts"))
+    else:
+        distinct = stored.distinct()
     table.overwrite(distinct, maxRecordsPerFile=rows_per_file, compression=compression)
 
 
-def create_schema(spark: SparkSession, schema: str, folder: str | None = None) -> None:
-    """Create the schema unless it exists: below ``folder``, or else in the catalog's warehouse."""
-    place = f" LOCATION {text_literal(OwnFolder(spark, folder, 'schema').path)}" if folder else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_path(schema)}{place}")
-
-
-def register_files(spark: SparkSession, name: str, schema: StructType, path: str) -> CatalogTable:
-    """Make ``name`` stand for the Parquet files at the path.
-
-    An external table of that name gives way, and its files stay where they are. A managed one is
-    refused, since dropping it would delete its rows.
-    """
-    if spark.catalog.tableExists(quoted_path(name)):
-        if spark.catalog.getTable(quoted_path(name)).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {quoted_path(name)}")
-    return CatalogTable.create(spark, name, schema, path)
-
-
 def list_schemas(spark: SparkSession, catalog: str = "") -> list[str]:
     """The schemas of a catalog, by default the current one."""
     listed = spark.sql(f"SHOW SCHEMAS IN {quoted_path(catalog)}" if catalog else "SHOW SCHEMAS")
@@ -47,21 +31,15 @@ def list_schemas(spark: SparkSession, catalog: str = "") -> list[str]:
 
 
 def reset_schema(
-    spark: SparkSession,
-    schema: str = MONITOR_SCHEMA,
-    folder: str | None = None,
-    table_format: str = "parquet",
+    warehouse: Warehouse, schema: str = MONITOR_SCHEMA, table_format: str = "parquet"
 ) -> CatalogTable:
     """Drop the schema with all its tables, and create it again with an empty ``transactions``."""
-    spark.sql(f"DROP SCHEMA IF EXISTS {quoted_path(schema)} CASCADE")
-    create_schema(spark, schema, folder)
+    warehouse.drop_schema(schema)
+    warehouse.create_schema(schema)
     catalog, _, name = schema.rpartition(".")
-    if name.lower() not in map(str.lower, list_schemas(spark, catalog)):
+    if name.lower() not in map(str.lower, list_schemas(warehouse.spark, catalog)):
         raise RuntimeError(f"the catalog doesn't list the new schema {schema}")
-    location = OwnFolder(spark, folder, "transactions").path if folder else None
-    return CatalogTable.create(
-        spark, f"{schema}.transactions", TRANSACTIONS_SCHEMA, location, table_format=table_format
-    )
+    return warehouse.table(f"{schema}.transactions", TRANSACTIONS_SCHEMA, table_format=table_format)
 
 
 def describe_schema(spark: SparkSession, schema: str = MONITOR_SCHEMA) -> DataFrame:

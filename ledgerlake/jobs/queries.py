@@ -1,23 +1,28 @@
 """Each job run on the datasets of a data folder and on scratch tables, returning what it stored."""
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.audits.tables import files_written, row_differences
 from ledgerlake.errors import NoRecordsError
 from ledgerlake.functions.wall_clock import at
 from ledgerlake.jobs import (
     file_loads,
     interval_loads,
     maintenance,
+    orders,
     repairs,
+    retention,
     summaries,
     upserts,
     writes,
 )
+from ledgerlake.jobs.interval_loop import run_intervals
+from ledgerlake.jobs.retries import Retrier
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.plans.intervals import TimeWindow
 from ledgerlake.plans.month import BACKFILL, MONTH
@@ -25,9 +30,9 @@ from ledgerlake.plans.requests import scheduled_windows
 from ledgerlake.schema import CORRECTED_FIELDS, FIELD_NAMES, MERGE_KEY
 from ledgerlake.sources.corrections import CORRECTION_RULE, latest_corrections
 from ledgerlake.sources.csv_files import CsvFiles
-from ledgerlake.sources.datasets import read_corrections, read_dataset
+from ledgerlake.sources.datasets import read_corrections, read_dataset, read_lake
 from ledgerlake.sources.feed import Feed
-from ledgerlake.tables import Partitioning, VersionedTable, scratch
+from ledgerlake.tables import VersionedTable, scratch
 
 
 def interval_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +41,34 @@ def interval_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch.catalog_table(spark, "intervals", schema, partition_by="interval_start")
     feed = Feed.read(spark, data_dir)
     interval_loads.load_intervals(feed, table, scratch.quarantine_table(spark), BACKFILL)
-    return table.read().select(schema.names)
+    return table.read().select(schema.names).drop("interval_end")
 
 
 def scheduled_window_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every scheduled request: each appends the four hours before its trigger."""
-    table = scratch.catalog_table(spark, "runs", interval_loads.RUNS_SCHEMA)
+    table = scratch.catalog_table(spark, "runs", interval_loads.RUNS_SCHEMA, "window_day")
     runs = scheduled_windows(read_dataset(spark, data_dir, "load_requests"))
     interval_loads.load_runs(Feed.read(spark, data_dir), runs, table)
-    return table.read()
+    return table.read().drop("window_day")
+
+
+def custom_interval_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load orders and customers by the year, rehearsing a failure between the two writes."""
+    source = read_dataset(spark, data_dir, "orders")
+    stored = scratch.empty_table(spark, source.schema)
+    customers = scratch.empty_table(spark, orders.CUSTOMERS_SCHEMA)
+    window, year = TimeWindow(datetime(1995, 1, 1), datetime(2001, 9, 1)), timedelta(days=365)
+    faults = {window.start + 2 * year: OSError("a rehearsed failure")}
+
+    def fail_once(interval: TimeWindow) -> None:
+        if interval.start in faults:
+            raise faults.pop(interval.start)
+
+    arguments = (source, stored, customers, fail_once)
+    retrier = Retrier(first_pause_seconds=0)
+    run_intervals(orders.load_orders, window, year, *arguments, retrier=retrier)
+    counts = stored.read().groupBy("o_custkey").agg(F.count("*").alias("n_orders"))
+    return customers.read().join(counts, "o_custkey")
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +112,7 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the feed, the files and the messages, counting each source's copies of a record."""
-    table = scratch.empty_table(spark, file_loads.COMBINED_SCHEMA, Partitioning.by_steps())
+    table = scratch.empty_table(spark, file_loads.COMBINED_SCHEMA, "step")
     with CsvFiles.from_archive(read_dataset(spark, data_dir, "csv_lines")) as delivered:
         file_loads.combine_sources(
             Feed.read(spark, data_dir),
@@ -123,7 +147,8 @@ def append_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set amount and label from each key's last correction, and insert the unknown keys."""
-    return _corrected_lake(spark, data_dir).read()
+    lake, _ = _corrected_lake(spark, data_dir)
+    return lake.read()
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +179,7 @@ def merge_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections to the lake day by day, as they were received."""
     lake = scratch.lake_table(spark, data_dir)
     corrections = read_corrections(spark, data_dir)
-    upserts.merge_by_day(lake, corrections, "received_ts", CORRECTION_RULE, ["change_no"])
+    upserts.merge_by_day(lake, corrections, "received_ts", CORRECTION_RULE, ["change_no"], None)
     return lake.read()
 
 
@@ -170,24 +195,51 @@ def lake_version_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a merge added to and took from the lake, told from its versions alone."""
-    return _corrected_lake(spark, data_dir).changes(before=0)
+    """The rows that a merge added to and took from the lake, by comparing two snapshots."""
+    lake, _ = _corrected_lake(spark, data_dir)
+    return row_differences(read_lake(spark, data_dir), lake.read())
+
+
+def sized_batch_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches of an append of the raw feed and of a merge, and the files that they left."""
+    feed = read_dataset(spark, data_dir, "txn_feed")
+    table = scratch.empty_table(spark, feed.schema)
+    appended = writes.append_if_any(table, feed, order_by=["record_no"])
+    of_merge = _batches_written("merge", *_corrected_lake(spark, data_dir))
+    return _batches_written("append", table, appended).union(of_merge)
+
+
+def lake_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's event time and alarm flag to the lake, and fill them in."""
+    lake = scratch.lake_table(spark, data_dir)
+    upserts.backfill_feed_columns(Feed.read(spark, data_dir), lake)
+    return lake.read()
+
+
+def lake_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the lake's rows before 8 March, then before noon of 15 March; return both tables."""
+    live = scratch.lake_table(spark, data_dir)
+    archive = scratch.empty_table(spark, retention.archive_schema(live), "step")
+    for expiry in (datetime(2024, 3, 8), datetime(2024, 3, 15, 12)):
+        first_kept = TimeWindow(MONTH.start, expiry).steps(MONTH.start).stop
+        retention.archive_expired(live, archive, cutoff=first_kept)
+    return archive.read().unionByName(live.read(), allowMissingColumns=True)
 
 
 def event_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily merge on another schema: the latest value per user and type of event."""
     key = ["user_id", "event_type"]
     events = read_dataset(spark, data_dir, "events").select(*key, "event_id", "ts", "value")
-    table = scratch.empty_table(spark, events.schema, Partitioning.by_hash("user_id", 16))
+    table = scratch.empty_table(spark, events.schema)
     rule = MergeRule(key, set_columns=["ts", "value"])
-    upserts.merge_by_day(table, events.dropna(subset=key), "ts", rule, ["ts", "event_id", "value"])
+    order_by = ["ts", "event_id", "value"]
+    upserts.merge_by_day(table, events.dropna(subset=key), "ts", rule, order_by, until=None)
     return table.read()
 
 
 def account_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known balance of each account, from the feed in two deliveries."""
-    by_account = Partitioning.by_hash("account_id", 16)
-    table = scratch.empty_table(spark, upserts.BALANCES_SCHEMA, by_account)
+    table = scratch.empty_table(spark, upserts.BALANCES_SCHEMA)
     for delivery in _deliveries(read_dataset(spark, data_dir, "txn_feed"), datetime(2024, 3, 16)):
         upserts.upsert_balances(Feed(delivery), table)
     return table.read()
@@ -211,12 +263,28 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read()
 
 
-def _corrected_lake(spark: SparkSession, data_dir: str) -> VersionedTable:
-    lake = scratch.lake_table(spark, data_dir)
+def _corrected_lake(
+    spark: SparkSession, data_dir: str
+) -> tuple[VersionedTable, writes.WriteReport]:
+    lake, report = scratch.lake_table(spark, data_dir), writes.WriteReport()
     records = _corrections(spark, data_dir, "change_no")
     with suppress(NoRecordsError):
-        writes.merge_records(lake, records, MERGE_KEY, CORRECTED_FIELDS, order_by=["change_no"])
-    return lake
+        report = writes.merge_records(lake, records, MERGE_KEY, CORRECTED_FIELDS, ["change_no"])
+    return lake, report
+
+
+def _batches_written(mode: str, table: VersionedTable, report: writes.WriteReport) -> DataFrame:
+    """One row on the only write to a table, or none if that had no records."""
+    n_records, record_size, batch_size, total_batches = report.batches or (0, 0, 0, 0)
+    described = files_written(table.read(version=0), table.read()).selectExpr(
+        f"'{mode}' AS write_mode",
+        f"{n_records}L AS n_records",
+        f"{record_size} AS record_size",
+        f"{batch_size} AS batch_size",
+        f"{total_batches}L AS total_batches",
+        "*",
+    )
+    return described.where("n_records > 0")
 
 
 def _corrections(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

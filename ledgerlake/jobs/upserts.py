@@ -1,14 +1,23 @@
 """Jobs that keep a table current by merging records into it."""
 
+import logging
 from collections.abc import Sequence
-from itertools import batched
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from ledgerlake.functions.amounts import is_finite
 from ledgerlake.functions.names import among, quoted
+from ledgerlake.functions.wall_clock import EPOCH
 from ledgerlake.jobs.writes import append_missing, upsert
 from ledgerlake.operators.dedup import keep_last
 from ledgerlake.operators.merge import MergeRule, fold_merges
@@ -16,6 +25,8 @@ from ledgerlake.schema import MERGE_KEY, NON_KEY_FIELDS, columns
 from ledgerlake.sources.feed import Feed
 from ledgerlake.tables import MergeCounts, Table, VersionedTable
 
+logger = logging.getLogger(__name__)
+
 BALANCES_SCHEMA = StructType(
     columns(
         account_id=StringType(),
@@ -33,31 +44,55 @@ def upsert_feed(feed: Feed, table: Table, quarantine: Table) -> MergeCounts:
     return upsert(table, latest.drop("record_no"), MergeRule(MERGE_KEY, NON_KEY_FIELDS))
 
 
+def backfill_feed_columns(feed: Feed, table: Table) -> MergeCounts:
+    """Give the table the feed's ``event_ts`` and ``flagged``, from each row's last record.
+
+    No row is added or removed, and one without a record keeps its nulls. Later loads needn't have
+    the new columns.
+    """
+    added = columns(event_ts=TimestampNTZType(), flagged=BooleanType())
+    table.add_columns(added)
+    rule = MergeRule(MERGE_KEY, [column.name for column in added], inserts=False)
+    records = feed.records("record_no", "event_ts", F.expr("flagged <=> '1' AS flagged"))
+    values = records.where(rule.can_match()).select(*MERGE_KEY, *rule.set_columns, "record_no")
+    return upsert(table, keep_last(values, MERGE_KEY, ["record_no"]).drop("record_no"), rule)
+
+
 def merge_by_day(
     table: VersionedTable,
     records: DataFrame,
     time: str,
     rule: MergeRule,
     order_by: Sequence[str],
+    until: datetime | None,
     days_per_commit: int = 366,
 ) -> None:
     """Apply one merge per calendar day of ``time``, in date order, and no day twice.
 
+    Only the days that have ended by ``until`` are merged, and the rest wait for a later run. None
+    says that no further record will come. A day that has grown since its merge draws a warning.
+
     Within a day, the last record of a key by ``order_by`` counts. The merges of up to
     ``days_per_commit`` days are folded into one with the same result, so a catch-up rewrites the
     table once rather than once a day. The days are noted in the commit that holds their rows.
     """
     dated = records.withColumn("_day", F.unix_date(F.col(quoted(time)).cast("date")))
-    merged = set(table.version().progress.get("merged_days", ()))
-    days = dated.select("_day").dropna().distinct()
-    dates = dict(days.selectExpr("_day", "string(date_from_unix_date(_day))").collect())
-    pending = sorted(day for day, date in dates.items() if date not in merged)
     fields = [name for name in records.columns if name in table.schema.names]
-    for chosen in batched(pending, days_per_commit):
-        due = dated.where(among("_day", chosen))
-        with table.transaction("merge days") as progress:
-            upsert(table, fold_merges(due, fields, rule, "_day", order_by), rule)
-            progress.setdefault("merged_days", []).extend(dates[day] for day in chosen)
+    closed = dated.where(F.col("_day") < (until - EPOCH).days if until else F.isnotnull("_day"))
+    days = closed.groupBy("_day", F.expr("string(date_from_unix_date(_day))")).count().sort("_day")
+    while page := days.take(days_per_commit):
+        merged = table.version().progress.get("merged_days", {})
+        for _, date, n_records in page:
+            if (n_late := n_records - merged.get(date, n_records)) > 0:
+                logger.warning("%d records came after %s was merged and stay out", n_late, date)
+        if due := [day for day in page if day[1] not in merged]:
+            of_days = closed.where(among("_day", (number for number, _, _ in due)))
+            with table.transaction("merge days") as progress:
+                upsert(table, fold_merges(of_days, fields, rule, "_day", order_by), rule)
+                progress["merged_days"] = merged | {date: n_records for _, date, n_records in due}
+        if len(page) < days_per_commit:
+            break
+        days = days.where(F.col("_day") > page[-1]["_day"])
 
 
 def upsert_balances(delivery: Feed, table: Table) -> MergeCounts:

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ledgerlake.errors import NoRecordsError
 from ledgerlake.functions.names import quoted
 from ledgerlake.operators.dedup import count_copies, keep_last, position
 from ledgerlake.operators.merge import MergeRule, unmatched
-from ledgerlake.plans.batches import MAX_BATCH_ROWS
+from ledgerlake.plans.batches import MAX_BATCH_ROWS, Batches, sizing
 from ledgerlake.staging import Staged, stage
 from ledgerlake.tables import MergeCounts, Table
 
@@ -26,37 +27,45 @@ class WriteReport:
     n_updated: int = 0
     n_exact_duplicates: int = 0
     n_key_duplicates: int = 0
+    batches: Batches | None = field(default=None, compare=False)
 
 
 def append_records(
-    table: Table, records: DataFrame, batch_rows: int = MAX_BATCH_ROWS
+    table: Table,
+    records: DataFrame,
+    batch_rows: int | None = None,
+    order_by: Sequence[str] = (),
+    run: str | None = None,
 ) -> WriteReport:
     """Append each distinct record once, whether or not the table holds it already.
 
-    The records are written in files of at most ``batch_rows`` and become visible together.
+    Args:
+        batch_rows: The most rows in a file. By default as many records like the first as make
+            15 MiB of text. All files become visible together.
+        order_by: Says which record is the first; by default the one that is read first.
+        run: A name for ``Table.has_run`` to know this append by.
 
     Raises:
         NoRecordsError: if there are no records.
     """
-    if records.isEmpty():
+    in_order = records.sort(*map(quoted, order_by)) if order_by else records
+    if not (first := in_order.select(sizing(records.columns)).first()):
         raise NoRecordsError(f"no records to append to {table.name}")
     removed = Observation()
     distinct = count_copies(records).observe(removed, F.expr("sum(n_copies - 1) AS n_copies"))
-    n_inserted = table.append(distinct.drop("n_copies"), maxRecordsPerFile=batch_rows)
-    report = WriteReport(n_inserted, n_exact_duplicates=removed.get["n_copies"])
-    logger.info(
-        "appended %d records to %s; removed %d exact duplicates",
-        report.n_inserted,
-        table.name,
-        report.n_exact_duplicates,
-    )
-    return report
+    append = partial(table.append_run, run) if run else table.append
+    file_rows = Batches.of(0, first[0], batch_rows).batch_size
+    n_inserted = append(distinct.drop("n_copies"), maxRecordsPerFile=file_rows)
+    batches, n_copies = Batches.of(n_inserted, first[0], batch_rows), removed.get["n_copies"]
+    logger.info("appended %d records to %s in %s", n_inserted, table.name, batches)
+    logger.info("removed %d exact duplicates", n_copies)
+    return WriteReport(n_inserted, n_exact_duplicates=n_copies, batches=batches)
 
 
-def append_if_any(table: Table, records: DataFrame) -> WriteReport:
+def append_if_any(table: Table, records: DataFrame, **arguments) -> WriteReport:
     """``append_records`` for loads, to which finding nothing is no error: they write nothing."""
     try:
-        return append_records(table, records)
+        return append_records(table, records, **arguments)
     except NoRecordsError:
         logger.info("nothing to append to %s", table.name)
         return WriteReport()
@@ -68,6 +77,7 @@ def merge_records(
     merge_columns: Sequence[str] | None = None,
     set_columns: Sequence[str] = (),
     order_by: Sequence[str] = (),
+    batch_rows: int | None = None,
 ) -> WriteReport:
     """Update the table rows that match a record, and insert the records that match no row.
 
@@ -77,6 +87,8 @@ def merge_records(
         order_by: Of several records with one key, the last in this order counts. Those of its
             columns that the table lacks aren't stored. The default is the order in which the
             records are read, which is well defined only for a list or a single file.
+        batch_rows: The most rows in a file, rewritten ones included. By default as many records
+            like the first that counts as make 15 MiB of text.
 
     Raises:
         NoRecordsError: if there are no records.
@@ -88,55 +100,60 @@ def merge_records(
     rule = MergeRule(merge_columns or fields, set_columns or ())
     latest = _latest_per_key(table.with_declared_types(records), fields, rule.keys, order_by)
     totals = {"n_records": F.sum("n_records"), "n_distinct": F.sum("n_distinct")}
-    with stage(latest, **totals) as staged:
+    with stage(latest, first=F.min_by(sizing(fields), F.struct("_place")), **totals) as staged:
         if not staged.n_rows:
             raise NoRecordsError(f"no records to merge into {table.name}")
         n_exact = staged.metrics["n_records"] - staged.metrics["n_distinct"]
         n_keyed = staged.metrics["n_distinct"] - staged.n_rows
         logger.info("removed %d exact and %d keyed duplicates", n_exact, n_keyed)
-        counts = merge_staged(table, staged.select(*map(quoted, fields)), rule)
-    return WriteReport(counts.n_inserted, counts.n_updated, n_exact, n_keyed)
+        batches = Batches.of(staged.n_rows, staged.metrics["first"], batch_rows)
+        logger.info("merging into %s in %s", table.name, batches)
+        counts = merge_staged(table, staged.select(*map(quoted, fields)), rule, batches.batch_size)
+    return WriteReport(counts.n_inserted, counts.n_updated, n_exact, n_keyed, batches)
 
 
 def _latest_per_key(
     records: DataFrame, fields: Sequence[str], keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """The last record of each key, with the key's ``n_records`` and ``n_distinct`` records."""
-    by_record = records.groupBy(*map(quoted, fields))
-    if set(keys) == set(fields):
-        return by_record.agg(F.count("*").alias("n_records"), F.lit(1).alias("n_distinct"))
+    """Each key's last record with its ``_place``, the key's ``n_records`` and ``n_distinct``."""
     # The greatest of one plain column is found without the sort that a struct would need.
     place = F.col(quoted(order_by[0])) if len(order_by) == 1 else position(order_by)
+    by_record = records.groupBy(*map(quoted, fields))
     distinct = by_record.agg(F.count("*").alias("_copies"), F.max(place).alias("_place"))
+    if set(keys) == set(fields):
+        return distinct.withColumnRenamed("_copies", "n_records").withColumn("n_distinct", F.lit(1))
     latest = keep_last(
         distinct, keys, ["_place"], n_records=F.sum("_copies"), n_distinct=F.count("*")
     )
-    return latest.drop("_copies", "_place")
+    return latest.drop("_copies")
 
 
-def upsert(table: Table, records: DataFrame, rule: MergeRule) -> MergeCounts:
+def upsert(
+    table: Table, records: DataFrame, rule: MergeRule, batch_rows: int = MAX_BATCH_ROWS
+) -> MergeCounts:
     """Merge records that are already unique by key. No records is no error here."""
-    if table.is_empty():
-        return _logged(table, MergeCounts(0, table.append(records)))
+    if rule.inserts and table.is_empty():
+        return _logged(table, MergeCounts(0, table.append(records, maxRecordsPerFile=batch_rows)))
     with stage(table.with_declared_types(records)) as source:
-        return merge_staged(table, source, rule)
+        return merge_staged(table, source, rule, batch_rows)
 
 
-def merge_staged(table: Table, source: Staged, rule: MergeRule) -> MergeCounts:
+def merge_staged(
+    table: Table, source: Staged, rule: MergeRule, batch_rows: int = MAX_BATCH_ROWS
+) -> MergeCounts:
     """Merge a staged source. A rule that sets nothing only appends; no stored row is rewritten."""
-    names = source.rows.columns
+    names, is_empty = source.rows.columns, table.is_empty()
     table.check_columns(names)
     if absent := [name for name in (*rule.keys, *rule.set_columns) if name not in names]:
         raise ValueError(f"the records have no column {', '.join(absent)}")
-    if not source.n_rows:
-        counts = MergeCounts(0, 0)
-    elif table.is_empty():
-        counts = MergeCounts(0, table.append(source.rows))
-    elif rule.set_columns:
-        counts = table.merge(source, rule)
-    else:
-        new = unmatched(table.read_near(source.rows, rule.keys), source, rule)
-        counts = MergeCounts(0, table.append(new))
+    counts = MergeCounts(0, 0)
+    if source.n_rows and rule.set_columns and not is_empty:
+        counts = table.merge(source, rule, maxRecordsPerFile=batch_rows)
+    elif source.n_rows and rule.inserts:
+        new = source.rows
+        if not is_empty:
+            new = unmatched(table.read_near(source.rows, rule.keys), source, rule)
+        counts = MergeCounts(0, table.append(new, maxRecordsPerFile=batch_rows))
     return _logged(table, counts)
 
 

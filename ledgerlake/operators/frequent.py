@@ -42,6 +42,12 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     return estimates.where(F.col("n_estimated") >= min_share * F.col("n_total"))
 
 
+def key_hash(like: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for the hash of a row's key, with the types that the columns have in ``like``."""
+    types = dict(like.dtypes)
+    return f"xxhash64({', '.join(f'{quoted(key)}::{types[key]}' for key in keys)})"
+
+
 class HotKeys:
     """The keys that hold more than a task's share of the rows; false if there is none.
 
@@ -52,8 +58,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        types = dict(rows.dtypes)
-        self._hash = f"xxhash64({', '.join(f'{quoted(key)}::{types[key]}' for key in keys)})"
+        self._hash = key_hash(rows, keys)
         n_shares = slice_count(rows.sparkSession)
         frequent = frequent_values(rows, F.expr(self._hash), 1 / n_shares)
         hot = frequent.where(F.col("n_estimated") >= _MIN_HOT_ROWS).collect()

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ledgerlake.functions.names import quoted
-from ledgerlake.operators.frequent import HotKeys
+from ledgerlake.operators.frequent import HotKeys, key_hash
 
 BROADCAST_LIMIT_SETTING = "spark.ledgerlake.broadcastLimitBytes"
 SALT = "_salt"
 _BYTES_PER_COLUMN = 16
 _MEBIBYTE = 1024 * 1024
+_MIN_SCREEN_CELLS = 1 << 15
 
 
 class Sides(NamedTuple):
@@ -54,6 +55,22 @@ class Lookup:
         left, right, on = self.sides(rows, keys, like)
         return left.join(right, on, how).drop(SALT)
 
+    def screen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is on this side, null equal to null, and few others. None is shuffled.
+
+        Each key sets one bit of a bitmap that fits the broadcast limit. That serves a side some
+        hundred times as large as the limit; beyond that, all rows are returned.
+        """
+        cell_bytes = 2 * _BYTES_PER_COLUMN
+        n_cells = max(_MIN_SCREEN_CELLS, broadcast_limit(rows.sparkSession) // cell_bytes)
+        if self.n_bytes / _BYTES_PER_COLUMN / len(self.rows.columns) > 64 * n_cells:
+            return rows
+        hashed = key_hash(self.rows, keys)
+        cell, bit = f"pmod({hashed} >> 6, {n_cells})", f"1L << int({hashed} & 63)"
+        cells = self.rows.groupBy(F.expr(f"{cell} AS _cell")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        is_set = F.expr(f"_cell = {cell} AND _bits & ({bit}) != 0")
+        return rows.join(F.broadcast(cells), is_set, "semi")
+
     def sides(self, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> Sides:
         """``rows`` and this side, arranged so that no task gets much more than its share.
 

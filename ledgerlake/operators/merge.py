@@ -19,7 +19,7 @@ ACTION = "merge_action"
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How source records meet the rows of a table. A record without a match is inserted.
+    """How source records meet the rows of a table.
 
     Attributes:
         keys: A record matches every row that is equal in these columns.
@@ -28,12 +28,14 @@ class MergeRule:
         only_if_newer: If given, a row is updated only by a record that is greater in these columns.
         nulls_match: Whether null equals null in the key. By default it doesn't, as in SQL, so a
             record with a null key part is inserted by every merge that brings it.
+        inserts: Whether a record without a match is inserted.
     """
 
     keys: Sequence[str]
     set_columns: Sequence[str] = ()
     only_if_newer: Sequence[str] = ()
     nulls_match: bool = False
+    inserts: bool = True
 
     def matches(self, target: str = "target", source: str = "source") -> Column:
         """The join condition between the two named relations."""
@@ -63,6 +65,14 @@ def match(target: DataFrame, source: Lookup, rule: MergeRule, how: str = "inner"
     return _join(source.sides(target, rule.keys), rule, how)
 
 
+def matching(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
+    """The target's rows that match a record, each distinct one at least once."""
+    if source.is_small:
+        return match(target, source, rule, "left_semi")
+    candidates = source.screen(target, rule.keys).distinct()
+    return _join(Sides(candidates, source.rows, list(rule.keys)), rule, "left_semi")
+
+
 def unmatched(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     """The source records that match no row of the target."""
     stored_keys = target.select(*map(quoted, rule.keys))
@@ -70,7 +80,7 @@ def unmatched(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
         # The keys that are left are among the source's, so they are no larger than it.
         stored_keys = F.broadcast(match(stored_keys, source, rule, "left_semi").distinct())
     else:
-        stored_keys = stored_keys.distinct()
+        stored_keys = source.screen(stored_keys, rule.keys).distinct()
     return source.rows.alias("source").join(
         stored_keys.alias("target"), rule.matches(), "left_anti"
     )
@@ -84,7 +94,7 @@ def existing_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFra
 def inserted_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     """The rows that the merge adds, with 'insert'. Columns that the source lacks are null."""
     new = unmatched(target, source, rule).to(target.schema.toNullable())
-    return new.withColumn(ACTION, F.lit("insert"))
+    return new.where(F.lit(rule.inserts)).withColumn(ACTION, F.lit("insert"))
 
 
 def merge_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
@@ -93,7 +103,7 @@ def merge_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     The source must have the target's types, and at most one record for each key that can match.
     """
     sides = _marked(target, source, rule)
-    if source.is_small or SALT in sides.keys:
+    if source.is_small or SALT in sides.keys or not rule.inserts:
         existing = _merged(sides, rule, "left", target.columns)
         return existing.union(inserted_rows(target, source, rule))
     return _merged(sides, rule, "full", target.columns)

@@ -1,10 +1,13 @@
 """Write batches: how large they should be, and which one each record belongs to."""
 
 from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.names import quoted
 from ledgerlake.operators.ordered import with_row_number
 
 _MEBIBYTE = 1024 * 1024
@@ -15,6 +18,29 @@ MIN_BATCH_ROWS = 1_000
 MAX_BATCH_ROWS = 200_000
 
 
+class Batches(NamedTuple):
+    """How the records of one write are cut. No file of it holds more than ``batch_size`` rows."""
+
+    n_records: int
+    record_size: int
+    batch_size: int
+    total_batches: int
+
+    @classmethod
+    def of(cls, n_records: int, sizes: Sequence[int], batch_rows: int | None = None) -> Self:
+        """The batches for a first record's ``sizing``, or of ``batch_rows`` if that is given."""
+        record_size, fitting = sizes
+        size = batch_rows or fitting
+        return cls(n_records, record_size, size, ceil(n_records / size))
+
+
+def sizing(fields: Sequence[str]) -> Column:
+    """A record's length, written as ``name=value, `` per field, and the batch size for that."""
+    values = " + ".join(f"length(coalesce(string({quoted(name)}), 'null'))" for name in fields)
+    record_size = F.expr(values) + sum(len(f"{name}=, ") for name in fields)
+    return F.array(record_size, batch_size(record_size))
+
+
 def batch_size(record_size: Column) -> Column:
     """The number of records per batch, for records of this size."""
     fitting = F.floor(TARGET_BATCH_BYTES / F.greatest(record_size, F.lit(1)))

@@ -34,6 +34,10 @@ SCHEMAS = {
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, "
         "props string"
     ),
+    "orders": (
+        "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
+        "o_orderdate timestamp_ntz, o_orderpriority string"
+    ),
 }
 
 
@@ -68,9 +72,6 @@ def stream_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return file_stream(spark).schema(SCHEMAS[name]).parquet(folder)
 
 
-def file_stream(
-    spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader that misses no file. Spark's default skips those a week older than the newest."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)

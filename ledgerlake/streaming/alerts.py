@@ -18,13 +18,17 @@ from pyspark.sql.types import (
 from ledgerlake.functions.amounts import is_positive
 from ledgerlake.functions.wall_clock import duration, period_no
 from ledgerlake.models.fraud import FraudModel
+from ledgerlake.operators.blocks import join_in_blocks
 from ledgerlake.schema import columns
 from ledgerlake.sources.feed import Feed
 from ledgerlake.staging import Staged, stage
 from ledgerlake.streaming.runner import Batch, Run
-from ledgerlake.tables import Partitioning, Table
+from ledgerlake.tables import Table
 
 CASH_OUT_WITHIN = timedelta(hours=4)
+# So many transfers meet so many cash-outs of an account at a time, in at most a million pairs.
+_LEGS_PER_BLOCK = 1_000
+_CELL = ["account_id", "period", "band"]
 
 # A leg is a transfer into an account or a cash-out from it.
 LEGS_SCHEMA = StructType(
@@ -36,7 +40,6 @@ LEGS_SCHEMA = StructType(
         type=StringType(),
     )
 )
-LEGS_PARTITIONING = Partitioning.by_week("event_ts")
 ALERTS_SCHEMA = StructType(
     columns(
         transfer_record_no=LongType(),
@@ -72,24 +75,24 @@ def watch_cash_outs(feed: Feed, legs: Table, alerts: Table, run: Run) -> Streami
             stored = _possible_partners(legs, new).withColumn("is_new", F.lit(False))
             both = new.rows.withColumn("is_new", F.lit(True)).unionByName(stored)
             # Alerts go first, so a repeated batch that meets its own legs has none left to add.
-            batch.append(alerts, _pairs(both))
+            with join_in_blocks(*_cells(both), _CELL, _LEGS_PER_BLOCK) as candidates:
+                batch.append(alerts, _alerts(candidates))
             batch.append(legs, new.rows)
 
     return run.start(stream, watch)
 
 
 def _possible_partners(legs: Table, new: Staged) -> DataFrame:
-    """The stored legs around the times of the new ones; for a small batch, of its accounts only."""
+    """The stored legs around the times of the new ones, and mostly only of their accounts."""
+    if legs.is_empty():
+        return legs.read()
     time, reach = F.col("event_ts"), duration(CASH_OUT_WITHIN)
     around = new.rows.select(F.explode(F.array(time - reach, time + reach)).alias("event_ts"))
-    stored = legs.read_near(around, ["event_ts"])
-    if not new.is_small:
-        return stored
-    return new.select("account_id").join_to(stored, "account_id", how="left_semi")
+    return new.screen(legs.read_near(around, ["event_ts"]), ["account_id"])
 
 
-def _pairs(legs: DataFrame) -> DataFrame:
-    """The alerts that involve a new leg.
+def _cells(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The transfers and the cash-outs, each in the cells in which it may have a partner.
 
     Legs meet only within a cell of one period and one doubling of the amount. A transfer's partners
     lie in two by two such cells, so a busy account isn't compared with itself across the board.
@@ -115,11 +118,14 @@ def _pairs(legs: DataFrame) -> DataFrame:
         F.explode(F.array(period, period + 1)),
         F.explode(F.sequence(band(amount / 2), band(amount))),
     )
-    cash_outs = side("CASH_OUT", "cash_out", period, band(amount))
+    return transfers, side("CASH_OUT", "cash_out", period, band(amount))
+
+
+def _alerts(candidates: DataFrame) -> DataFrame:
+    """The pairs of one cell that involve a new leg and are close enough in time and amount."""
     sent = F.col("transfer_ts")
     return (
-        transfers.join(cash_outs, ["account_id", "period", "band"])
-        .where("transfer_is_new OR cash_out_is_new")
+        candidates.where("transfer_is_new OR cash_out_is_new")
         .where("cash_out_amount BETWEEN transfer_amount / 2 AND transfer_amount")
         .where(F.col("cash_out_ts").between(sent, sent + duration(CASH_OUT_WITHIN)))
         .select(ALERTS_SCHEMA.names)

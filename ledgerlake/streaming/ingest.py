@@ -1,7 +1,7 @@
 """Streams that bring records into the lake.
 
-What has been loaded is looked up in the tables themselves, within the partitions that a batch
-touches. So a copy is recognized however late it comes, and there is no second store of the records.
+What has been loaded is looked up in the tables themselves, at the steps or days that a batch
+brings. So a copy is recognized however late it comes, and there is no second store of the records.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,12 +32,12 @@ def ingest_files(
     quarantine: Table,
     run: Run,
     file_id: Column | None = None,
-    files_per_batch: int | None = FILES_PER_BATCH,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Load the distinct good records of each CSV file that lands, whole, in or below the folder.
 
     Records are stored with their file's path, or with what the expression ``file_id`` makes of the
-    column of that name. Files of one batch that it gives the same id count as parts of one.
+    column of that name.
     """
     stored_id = (F.col("file_id") if file_id is None else file_id).alias("file_id")
 

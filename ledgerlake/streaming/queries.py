@@ -11,14 +11,14 @@ from ledgerlake.sources.feed import Feed
 from ledgerlake.staging import new_folder
 from ledgerlake.streaming import alerts, ingest, sessions, totals
 from ledgerlake.streaming.runner import Run
-from ledgerlake.tables import Partitioning, scratch
+from ledgerlake.tables import scratch
 
 LAST_TRAINING_STEP = 25 * STEPS_PER_DAY
 
 
 def stream_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct good record of the feed, appended once."""
-    table = scratch.empty_table(spark, RECORD_SCHEMA, Partitioning.by_steps())
+    table = scratch.empty_table(spark, RECORD_SCHEMA, "step")
     raw = stream_dataset(spark, data_dir, "txn_feed")
     ingest.ingest_feed(raw, table, scratch.quarantine_table(spark), _run(spark)).awaitTermination()
     return table.read()
@@ -35,8 +35,7 @@ def stream_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded messages and the dead letters together, each message once with its outcome."""
-    by_day = Partitioning.by_days("sent_ts")
-    table = scratch.empty_table(spark, ingest.MESSAGE_RECORDS_SCHEMA, by_day)
+    table = scratch.empty_table(spark, ingest.MESSAGE_RECORDS_SCHEMA, "sent_ts")
     dead_letters = scratch.quarantine_table(spark)
     raw = stream_dataset(spark, data_dir, "txn_messages")
     ingest.ingest_messages(raw, table, dead_letters, _run(spark)).awaitTermination()
@@ -49,30 +48,29 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_interval_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per 4-hour interval and type."""
-    return _keep(totals.interval_totals(_feed(spark, data_dir)), Partitioning())
+    return _keep(totals.interval_totals(_feed(spark, data_dir)))
 
 
 def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running state of each sending account."""
-    state = totals.account_state(_feed(spark, data_dir))
-    return _keep(state, Partitioning.by_hash("origin_id", 16))
+    return _keep(totals.account_state(_feed(spark, data_dir)))
 
 
 def stream_origin_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which an account started four or more transactions."""
-    return _keep(totals.bursts(_feed(spark, data_dir)), Partitioning.by_week("window_start"))
+    return _keep(totals.bursts(_feed(spark, data_dir)))
 
 
 def stream_origin_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's sessions of activity."""
-    pieces = scratch.empty_table(spark, sessions.PIECES_SCHEMA, sessions.PIECES_PARTITIONING)
+    pieces = scratch.empty_table(spark, sessions.PIECES_SCHEMA)
     sessions.track_sessions(_feed(spark, data_dir), pieces, _run(spark)).awaitTermination()
     return sessions.read_sessions(pieces)
 
 
 def stream_cash_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers that were largely cashed out within four hours."""
-    legs = scratch.empty_table(spark, alerts.LEGS_SCHEMA, alerts.LEGS_PARTITIONING)
+    legs = scratch.empty_table(spark, alerts.LEGS_SCHEMA, "event_ts")
     raised = scratch.empty_table(spark, alerts.ALERTS_SCHEMA)
     alerts.watch_cash_outs(_feed(spark, data_dir), legs, raised, _run(spark)).awaitTermination()
     return raised.read()
@@ -96,8 +94,8 @@ def _run(spark: SparkSession) -> Run:
     return Run(new_folder(spark, "stream"))
 
 
-def _keep(running: totals.Totals, partitioning: Partitioning) -> DataFrame:
+def _keep(running: totals.Totals) -> DataFrame:
     spark = running.rows.sparkSession
-    table = scratch.empty_table(spark, running.rows.schema, partitioning)
+    table = scratch.empty_table(spark, running.schema)
     running.keep_in(table, _run(spark)).awaitTermination()
-    return table.read()
+    return running.read(table)

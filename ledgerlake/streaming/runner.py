@@ -11,8 +11,8 @@ from ledgerlake.operators.merge import MergeRule
 from ledgerlake.session import defaults
 from ledgerlake.tables import Table, VersionedTable
 
-# How many batches may each leave a folder in a partition before these are gathered.
-MAX_FOLDERS = 16
+# After so many batches, the small files that they have left in a versioned table are gathered.
+BATCHES_PER_GATHER = 16
 
 # State that never expires belongs on disk rather than on the executors' heap.
 _STATE_ON_DISK = {
@@ -34,11 +34,11 @@ class Batch:
 
     def append(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Append the rows, unless this batch has done so before.
+    ) -> bool:
+        """Append the rows, unless this batch has done so before. False if they weren't even read.
 
         A versioned table notes the batch's number along with them, and uses ``combine`` when it
-        gathers its folders. Any other table is searched for them, so there they must differ from
+        gathers small files. Any other table is searched for them, so there they must differ from
         the rows of other batches.
         """
         key = f"stream {self.stream_id}"
@@ -47,8 +47,11 @@ class Batch:
         elif table.version().progress.get(key, -1) < self.number:
             with table.transaction("stream") as progress:
                 table.append(rows)
-                table.gather(MAX_FOLDERS, combine)
                 progress[key] = self.number
+            self._gather(table, combine)
+        else:
+            return False
+        return True
 
     def append_missing(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         """Append the rows that no stored one equals in ``keys``, by default in all columns."""
@@ -57,8 +60,11 @@ class Batch:
     def merge(self, table: Table, records: DataFrame, rule: MergeRule) -> None:
         """Merge records that are unique by key, and whose keys all can match."""
         upsert(table, records, rule)
-        if isinstance(table, VersionedTable):
-            table.gather(MAX_FOLDERS)
+        self._gather(table)
+
+    def _gather(self, table: Table, combine: Callable | None = None) -> None:
+        if isinstance(table, VersionedTable) and (self.number + 1) % BATCHES_PER_GATHER == 0:
+            table.gather(combine)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 Spark's session windows need a watermark to emit changes, and sort all records of an account in one
 task. Here the state is a table of pieces of sessions, which are cut at midnight and may overlap. A
 batch only adds its own pieces, so its cost doesn't grow with the table. Every few batches the
-stored pieces of a partition are joined, and reading the table joins whatever is left.
+pieces in small files are joined, and reading the table joins whatever is left.
 """
 
 from datetime import timedelta
@@ -17,7 +17,7 @@ from ledgerlake.functions.wall_clock import duration, period_no
 from ledgerlake.schema import columns
 from ledgerlake.sources.feed import Feed
 from ledgerlake.streaming.runner import Batch, Run
-from ledgerlake.tables import Partitioning, VersionedTable
+from ledgerlake.tables import VersionedTable
 
 SESSION_GAP = timedelta(minutes=30)
 PIECES_SCHEMA = StructType(
@@ -29,7 +29,6 @@ PIECES_SCHEMA = StructType(
         n_fraud=LongType(),
     )
 )
-PIECES_PARTITIONING = Partitioning.by_week("first_event_ts")
 
 
 def track_sessions(

@@ -1,6 +1,7 @@
 """Running totals of the feed, kept current in tables.
 
-Spark's state store holds the totals, and each batch merges only those that it changed. Rows are
+Spark's state store holds the totals, and each batch appends only those that it changed, under its
+number. Reading takes the last of each, so a batch neither reads nor rewrites the table. Rows are
 added up within their task first, so a hot account reaches the state as a few partial totals.
 """
 
@@ -11,13 +12,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from ledgerlake.functions.amounts import finite, total
 from ledgerlake.functions.wall_clock import period_start
-from ledgerlake.operators.merge import MergeRule
+from ledgerlake.operators.dedup import keep_last
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL
+from ledgerlake.schema import columns
 from ledgerlake.sources.feed import Feed
-from ledgerlake.streaming.runner import Run
+from ledgerlake.streaming.runner import Batch, Run
 from ledgerlake.tables import Table
 
 
@@ -28,10 +31,32 @@ class Totals:
     rows: DataFrame
     keys: Sequence[str]
 
+    @property
+    def schema(self) -> StructType:
+        """That of a table for these totals."""
+        return StructType([*self.rows.schema, *columns(batch_no=LongType())])
+
     def keep_in(self, table: Table, run: Run) -> StreamingQuery:
-        """Start keeping a table with the schema of ``rows`` up to date."""
-        rule = MergeRule(self.keys, self.rows.drop(*self.keys).columns, nulls_match=True)
-        return run.start(self.rows, lambda batch: batch.merge(table, batch.rows, rule), "update")
+        """Start keeping the table up to date. It must always be given the same checkpoint."""
+
+        def store(batch: Batch) -> None:
+            changed = batch.rows.withColumn("batch_no", F.lit(batch.number))
+            if not batch.append(table, changed, combine=self._latest):
+                # The state store only advances when the batch is computed.
+                changed.write.save(format="noop", mode="append")
+
+        return run.start(self.rows, store, "update")
+
+    def read(self, table: Table) -> DataFrame:
+        """The current totals in the table."""
+        return self._latest(table.read()).drop("batch_no")
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table without its outdated totals, while the stream is stopped."""
+        table.overwrite(self._latest(table.read()))
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        return keep_last(stored, self.keys, ["batch_no"])
 
 
 def interval_totals(feed: Feed, length: timedelta = DEFAULT_INTERVAL) -> Totals:

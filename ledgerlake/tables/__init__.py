@@ -2,7 +2,7 @@
 
 from ledgerlake.tables.base import MergeCounts, Table
 from ledgerlake.tables.catalog import CatalogTable
-from ledgerlake.tables.partitioning import Partitioning
 from ledgerlake.tables.versioned import VersionedTable
+from ledgerlake.tables.warehouse import Warehouse
 
-__all__ = ["CatalogTable", "MergeCounts", "Partitioning", "Table", "VersionedTable"]
+__all__ = ["CatalogTable", "MergeCounts", "Table", "VersionedTable", "Warehouse"]

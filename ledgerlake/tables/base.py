@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerlake.operators.merge import ACTION, MergeRule
+from ledgerlake.operators.ranges import RANGED_TYPES, ranges_around
 from ledgerlake.staging import Staged
 
 
@@ -23,19 +24,30 @@ class Table(ABC):
     """A stored table with a declared schema. A write that fails leaves it as it was.
 
     ``options`` are those of Spark's writer for the table's format, such as ``compression``.
+
+    Attributes:
+        cluster_by: The column, if any, by which the rows are sorted or partitioned.
     """
 
     spark: SparkSession
     name: str
     schema: StructType
+    cluster_by: str | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
 
-    @abstractmethod
+    def near(self, rows: DataFrame, keys: Sequence[str]) -> Column:
+        """A filter that keeps all that equals one of ``rows`` in the keys, and lets scans skip."""
+        ranged = [key for key in keys if isinstance(self.schema[key].dataType, RANGED_TYPES)]
+        if not ranged:
+            return F.lit(True)
+        return ranges_around(rows, self.cluster_by if self.cluster_by in ranged else ranged[0])
+
     def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that equal one of ``rows`` in the keys, and as few others as is practical."""
+        return self.read().where(self.near(rows, keys))
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
@@ -46,17 +58,39 @@ class Table(ABC):
         """Add the rows, and return their number."""
 
     @abstractmethod
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Remove the stored rows for which the condition is true, and add ``rows`` instead."""
+    def has_run(self, run: str) -> bool:
+        """Whether the rows of the named run are in the table, by what is stored with it."""
+
+    @abstractmethod
+    def append_run(self, run: str, rows: DataFrame, **options: str | int) -> int:
+        """``append``, noting the run's name along with its rows."""
+
+    @abstractmethod
+    def replace_where(self, condition: Column, rows: DataFrame, grouped: bool = False) -> None:
+        """Remove the stored rows for which the condition is true, and add ``rows`` instead.
+
+        Rows that are already ``grouped`` by ``cluster_by`` aren't shuffled again.
+        """
 
     @abstractmethod
     def overwrite(self, rows: DataFrame, **options: str | int) -> None:
         """Switch to ``rows``, which may be computed from the table, once all are written."""
 
     @abstractmethod
-    def merge(self, source: Staged, rule: MergeRule) -> MergeCounts:
+    def merge(self, source: Staged, rule: MergeRule, **options: str | int) -> MergeCounts:
         """Apply a source that holds at most one record per key."""
 
+    def add_columns(self, wanted: Sequence[StructField]) -> None:
+        """Add those of the columns that the table lacks. No file changes, and they read as null."""
+        self.schema = self.read().schema
+        if added := [column for column in wanted if column.name not in self.schema.names]:
+            self._add_columns(added)
+            self.schema = self.read().schema
+
+    @abstractmethod
+    def _add_columns(self, added: Sequence[StructField]) -> None:
+        """Declare the new columns."""
+
     def check_columns(self, names: Sequence[str]) -> None:
         """Refuse columns that the table doesn't have in this spelling, rather than lose values."""
         if unknown := [name for name in names if name not in self.schema.names]:

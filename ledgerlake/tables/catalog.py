@@ -1,21 +1,27 @@
 """Tables in a Spark catalog, which any SQL engine on the same catalog can query by name."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
+from hashlib import sha256
+from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerlake import files
 from ledgerlake.functions.names import quoted, quoted_path, text_literal
 from ledgerlake.operators.merge import MergeRule, match, merge_rows, unmatched
 from ledgerlake.staging import Staged
 from ledgerlake.tables.base import MergeCounts, Table, counting_actions, counting_rows
+from ledgerlake.tables.notes import Notes
 
 TABLE_FORMATS = ("parquet", "iceberg", "delta")
-_RANGED_TYPES = IntegralType | DateType | TimestampNTZType
+# The folder, if any, in which a Parquet table keeps a copy of its catalog entry.
+ENTRY_PROPERTY = "ledgerlake.entry"
+_WHOLE_TABLE = ""
 
 
 class CatalogTable(Table):
@@ -44,6 +50,7 @@ class CatalogTable(Table):
         location: str | None = None,
         partition_by: str | None = None,
         table_format: str = "parquet",
+        properties: Mapping[str, str] | None = None,
     ) -> "CatalogTable":
         """The table of this name, created if need be. Files at ``location`` become its rows."""
         if table_format not in TABLE_FORMATS:
@@ -53,39 +60,39 @@ class CatalogTable(Table):
             + f" USING {table_format}"
             + (f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else "")
             + (f" LOCATION {text_literal(files.qualified(spark, location))}" if location else "")
+            + (f" TBLPROPERTIES ({_pairs(properties)})" if properties else "")
         )
         return CatalogTable.open(spark, name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self._sql_name)
 
-    def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        # Bounds on whole numbers and times let the scan skip partitions and row groups.
-        ranged = [key for key in keys if isinstance(self.schema[key].dataType, _RANGED_TYPES)]
-        near = self.read()
-        if ranged:
-            ends = (f"array(string(min({key})), string(max({key})))" for key in map(quoted, ranged))
-            for key, texts in zip(ranged, rows.selectExpr(*ends).first(), strict=True):
-                low, high = (F.lit(text).cast(self.schema[key].dataType) for text in texts)
-                near = near.where(F.col(quoted(key)).between(low, high) | F.isnull(quoted(key)))
-        return near
-
     def append(self, rows: DataFrame, **options: str | int) -> int:
         added, counts = counting_rows(self.conform(rows))
         added.writeTo(self._sql_name).options(**options).append()
         return counts.get["n_rows"]
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+    def has_run(self, run: str) -> bool:
+        return _run_property(run) in self._properties()
+
+    def append_run(self, run: str, rows: DataFrame, **options: str | int) -> int:
+        """The rows and the table property that names their run are two commits here."""
+        n_rows = self.append(rows, **options)
+        self._alter(f"SET TBLPROPERTIES ({_pairs({_run_property(run): n_rows})})")
+        return n_rows
+
+    def replace_where(self, condition: Column, rows: DataFrame, grouped: bool = False) -> None:
         self.conform(rows).writeTo(self._sql_name).overwrite(condition)
 
     def overwrite(self, rows: DataFrame, **options: str | int) -> None:
         self.conform(rows).writeTo(self._sql_name).options(**options).overwrite(F.lit(True))
 
-    def merge(self, source: Staged, rule: MergeRule) -> MergeCounts:
+    def merge(self, source: Staged, rule: MergeRule, **options: str | int) -> MergeCounts:
+        """The format sizes the files by its own table properties, so ``options`` play no part."""
         near = self.read_near(source.rows, rule.keys)
         counts = MergeCounts(
             n_updated=match(near, source, rule).where(rule.may_update()).count(),
-            n_inserted=unmatched(near, source, rule).count(),
+            n_inserted=unmatched(near, source, rule).count() if rule.inserts else 0,
         )
         values = {quoted(name): F.col(f"source.{quoted(name)}") for name in source.rows.columns}
         writer = source.rows.alias("source").mergeInto(
@@ -94,97 +101,196 @@ class CatalogTable(Table):
         if rule.set_columns:
             updates = {name: values[name] for name in map(quoted, rule.set_columns)}
             writer = writer.whenMatched(rule.may_update(target=self._sql_name)).update(updates)
-        writer.whenNotMatched().insert(values).merge()
+        if rule.inserts:
+            writer = writer.whenNotMatched().insert(values)
+        writer.merge()
         return counts
 
+    def _add_columns(self, added: Sequence[StructField]) -> None:
+        self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
+
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name}").collect())
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
+
 
 class ParquetCatalogTable(CatalogTable):
     """A plain Parquet table with at most one partition column, which must not hold nulls.
 
     To change rows, their replacement is written to a new folder beside the table, and the table is
-    then pointed there. Partitions switch one by one, each wholly, and ``replace_where`` takes only
-    conditions on the partition column. A merge rewrites the whole table, so large tables that are
-    merged often belong in a ``VersionedTable`` or in a format with row-level operations.
+    then pointed there. Partitions switch one by one, and back again if one of them fails.
+    ``replace_where`` takes only conditions on the partition column. A merge rewrites the whole
+    table, so large tables that are merged often belong in a ``VersionedTable`` or in a format with
+    row-level operations.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         super().__init__(spark, name)
-        is_partitioned = "# Partition Information" in _describe(spark, name)
-        self._partition = self.schema[-1] if is_partitioned else None
+        if "# Partition Information" in _describe(spark, name):
+            self.cluster_by = self.schema[-1].name
+
+    @classmethod
+    def register(cls, spark: SparkSession, name: str, entry: Mapping[str, Any]) -> Self:
+        """Put a table into the catalog from the entry that it has kept."""
+        schema, location = StructType.fromJson(entry["schema"]), entry["location"]
+        table = cls.create(
+            spark, name, schema, location, entry["partition_by"], properties=entry["properties"]
+        )
+        if table.cluster_by:
+            table._add_partitions(table._partitions_in(location) | entry["moved_partitions"])
+        return table
 
     def append(self, rows: DataFrame, **options: str | int) -> int:
         added, counts = counting_rows(self._by_partition(rows))
         # Unlike insertInto, the statement hands options on to the writer.
-        pairs = ", ".join(f"{key} = {text_literal(str(value))}" for key, value in options.items())
-        target = f"{self._sql_name} WITH ({pairs})" if options else self._sql_name
+        target = f"{self._sql_name} WITH ({_pairs(options)})" if options else self._sql_name
         rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{added}}", added=added)
         # The batch of a stream has a session of its own, and this one remembers the old files.
         self.spark.catalog.refreshTable(self._sql_name)
         return counts.get["n_rows"]
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        if self._partition:
-            self._replace_partitions(self._partitions(condition), self._write_aside(rows))
+    def has_run(self, run: str) -> bool:
+        """A run that was noted but stopped before all its files had moved in is completed first."""
+        name = self._properties().get(_run_property(run))
+        if name and files.exists(self.spark, folder := f"{self._parent()}/{name}"):
+            self._move_in(folder)
+        return bool(name)
+
+    def append_run(self, run: str, rows: DataFrame, **options: str | int) -> int:
+        """The files are written aside and move in only after the table has noted where they are."""
+        added, counts = counting_rows(self._by_partition(rows))
+        folder = self._write_aside(added, "run", **options)
+        self._alter(f"SET TBLPROPERTIES ({_pairs({_run_property(run): folder.name})})")
+        self._move_in(folder.path)
+        folder.remove()
+        return counts.get["n_rows"]
+
+    def replace_where(self, condition: Column, rows: DataFrame, grouped: bool = False) -> None:
+        if self.cluster_by:
+            folder = self._write_aside(self.conform(rows) if grouped else self._by_partition(rows))
+            self._switch(folder.path, self._partitions(condition))
         else:
             kept = self.read().where(~condition.eqNullSafe(True))
             self.overwrite(kept.union(self.conform(rows)))
 
     def overwrite(self, rows: DataFrame, **options: str | int) -> None:
-        folder = self._write_aside(rows, **options)
-        if self._partition:
-            self._replace_partitions(self._partitions(), folder)
-        else:
-            self._alter(f"SET LOCATION {text_literal(folder)}")
+        folder = self._write_aside(self._by_partition(rows), **options)
+        self._switch(folder.path, self._partitions() if self.cluster_by else {_WHOLE_TABLE})
 
-    def merge(self, source: Staged, rule: MergeRule) -> MergeCounts:
+    def merge(self, source: Staged, rule: MergeRule, **options: str | int) -> MergeCounts:
         merged, counts = counting_actions(merge_rows(self.read(), source, rule))
-        self.overwrite(merged)
+        self.overwrite(merged, **options)
         return MergeCounts(**counts.get)
 
-    def _write_aside(self, rows: DataFrame, **options: str | int) -> str:
-        """Write the rows to a new folder beside the table's, and return its path."""
-        parent, _, name = _describe(self.spark, self.name)["Location"].rpartition("/")
-        folder = files.OwnFolder(self.spark, parent, re.sub(r"-[0-9a-f]{32}$", "", name))
-        writer = self._by_partition(rows).write.options(**options)
+    def _add_columns(self, added: Sequence[StructField]) -> None:
+        super()._add_columns(added)
+        self._keep_entry()
+
+    def _write_aside(self, rows: DataFrame, label: str = "", **options) -> files.OwnFolder:
+        """Write the rows to a new folder beside the table's."""
+        own_name = re.sub(r"-[0-9a-f]{32}$", "", self._location().rpartition("/")[2])
+        folder = files.OwnFolder(self.spark, self._parent(), label or own_name)
         with folder.removed_on_error():
-            writer.parquet(folder.path, partitionBy=self._partition and self._partition.name)
-        return folder.path
-
-    def _replace_partitions(self, outdated: set[str], folder: str) -> None:
-        """Point the outdated partitions, even those now empty, and any new ones to the folder."""
-        column = self._partition.name
-        added = set(files.list_names(self.spark, folder, prefix=f"{column}=")) - outdated
-        if added & self._partitions():
-            raise ValueError(f"some new rows belong to partitions of {self.name} that are to stay")
-
-        def place(partition: str, keyword: str) -> str:
-            value = text_literal(unquote(partition.partition("=")[2]))
-            location = text_literal(f"{folder}/{partition}")
-            return f"PARTITION ({quoted(column)} = {value}) {keyword} {location}"
-
-        for partition in sorted(outdated):
-            files.make_folder(self.spark, f"{folder}/{partition}")
-            self._alter(place(partition, "SET LOCATION"))
-        if added:
-            self._alter("ADD " + " ".join(place(partition, "LOCATION") for partition in added))
+            rows.write.options(**options).parquet(folder.path, partitionBy=self.cluster_by)
+        return folder
+
+    def _switch(self, folder: str, outdated: set[str]) -> None:
+        """Point the outdated parts, even those now empty, and any new partitions to the folder."""
+        added = {}
+        if self.cluster_by:
+            written = self._partitions_in(folder)
+            added = {part: written[part] for part in written.keys() - outdated}
+            if self._existing(added):
+                raise ValueError(f"some new rows belong to partitions of {self.name} that stay")
+        moved = {part: f"{folder}/{part}".rstrip("/") for part in sorted(outdated)}
+        with ExitStack() as undo:
+            for part, location in moved.items():
+                files.make_folder(self.spark, location)
+                undo.callback(self._point, part, self._location(part))
+                self._point(part, location)
+            if added:
+                undo.callback(self._alter, f"DROP IF EXISTS {', '.join(map(self._clause, added))}")
+                self._add_partitions(added)
+            self._keep_entry(moved | added if self.cluster_by else ())
+            undo.pop_all()
+
+    def _move_in(self, folder: str) -> None:
+        """Move the files of a run that the catalog has noted to their places in the table."""
+        self._keep_entry()
+        parts = self._partitions_in(folder) if self.cluster_by else {_WHOLE_TABLE: folder}
+        if self.cluster_by and (new := parts.keys() - self._existing(parts)):
+            self._alter(f"ADD {' '.join(map(self._clause, new))}")
+        for part, location in parts.items():
+            files.move_files(self.spark, location, self._location(part), prefix="part-")
+        self.spark.catalog.refreshTable(self._sql_name)
+
+    def _keep_entry(self, moved_partitions: Mapping[str, str] | Iterable = ()) -> None:
+        """Note what the catalog now says, if this is a table that it would forget."""
+        properties = self._properties()
+        if ENTRY_PROPERTY in properties:
+            entries = Notes(self.spark, properties[ENTRY_PROPERTY])
+            entry = entries.latest()
+            entry["moved_partitions"].update(moved_partitions)
+            schema = self.read().schema.jsonValue()
+            entry.update(schema=schema, location=self._location(), properties=properties)
+            entries.publish(len(entries), entry)
 
     def _partitions(self, condition: Column | None = None) -> set[str]:
         """The folder names, such as ``day=2024-03-01``, of the partitions that meet a condition."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").toDF("_folder")
         if condition is not None:
             text = F.expr("url_decode(replace(substring_index(_folder, '=', -1), '+', '%2B'))")
-            value = text.cast(self._partition.dataType)
-            listed = listed.withColumn(self._partition.name, value).where(condition)
+            value = text.cast(self.schema[self.cluster_by].dataType)
+            listed = listed.withColumn(self.cluster_by, value).where(condition)
         return {row["_folder"] for row in listed.collect()}
 
+    def _existing(self, parts: Iterable[str]) -> set[str]:
+        listed = ", ".join(map(text_literal, [_WHOLE_TABLE, *parts]))
+        return self._partitions(F.expr(f"_folder IN ({listed})"))
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        names = files.list_names(self.spark, folder, prefix=f"{self.cluster_by}=")
+        return {name: f"{folder}/{name}" for name in names}
+
+    def _add_partitions(self, locations: Mapping[str, str]) -> None:
+        places = " ".join(
+            f"{self._clause(part)} LOCATION {text_literal(location)}"
+            for part, location in locations.items()
+        )
+        if places:
+            self._alter(f"ADD {places}")
+
+    def _point(self, part: str, location: str) -> None:
+        self._alter(f"{self._clause(part)} SET LOCATION {text_literal(location)}")
+
+    def _location(self, part: str = _WHOLE_TABLE) -> str:
+        return _describe(self.spark, self.name, self._clause(part))["Location"]
+
+    def _parent(self) -> str:
+        return self._location().rpartition("/")[0]
+
+    def _clause(self, part: str) -> str:
+        if part == _WHOLE_TABLE:
+            return ""
+        value = text_literal(unquote(part.partition("=")[2]))
+        return f"PARTITION ({quoted(self.cluster_by)} = {value})"
+
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         conformed = self.conform(rows)
-        return conformed.hint("rebalance", self._partition.name) if self._partition else conformed
+        return conformed.hint("rebalance", self.cluster_by) if self.cluster_by else conformed
 
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
+
+def _describe(spark: SparkSession, name: str, partition: str = "") -> dict[str, str]:
+    """What the catalog says. Of a partition's and its table's values, the former are given."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_path(name)} {partition}").collect()
+    return {row.col_name: row.data_type for row in (described[::-1] if partition else described)}
+
+
+def _pairs(values: Mapping[str, object]) -> str:
+    return ", ".join(f"{text_literal(key)} = {text_literal(str(values[key]))}" for key in values)
 
 
-def _describe(spark: SparkSession, name: str) -> dict[str, str]:
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_path(name)}").collect()
-    return {row.col_name: row.data_type for row in described}
+def _run_property(run: str) -> str:
+    return f"ledgerlake.run.{sha256(run.encode()).hexdigest()[:32]}"

@@ -11,17 +11,16 @@ from ledgerlake.sources.datasets import dataset_path
 from ledgerlake.sources.rejects import REJECTS_SCHEMA
 from ledgerlake.staging import new_folder
 from ledgerlake.tables.catalog import CatalogTable
-from ledgerlake.tables.partitioning import Partitioning
 from ledgerlake.tables.versioned import VersionedTable
 
 SCRATCH_SCHEMA = "ledgerlake_scratch"
 
 
 def empty_table(
-    spark: SparkSession, schema: StructType, partitioning: Partitioning | None = None
+    spark: SparkSession, schema: StructType, cluster_by: str | None = None
 ) -> VersionedTable:
     """A new table without rows."""
-    return VersionedTable.create(spark, new_folder(spark, "table"), schema, partitioning)
+    return VersionedTable.create(spark, new_folder(spark, "table"), schema, cluster_by)
 
 
 def table_of(rows: DataFrame) -> VersionedTable:
@@ -36,14 +35,12 @@ def lake_table(
 ) -> VersionedTable:
     """A new table that starts as the data folder's lake. No row is copied to make it."""
     lake = dataset_path(data_dir, "lake_transactions")
-    return VersionedTable.create(
-        spark, new_folder(spark, "lake"), schema, Partitioning.by_steps(), adopt=lake
-    )
+    return VersionedTable.create(spark, new_folder(spark, "lake"), schema, "step", adopt=lake)
 
 
 def quarantine_table(spark: SparkSession) -> VersionedTable:
     """A new table for rejects."""
-    return empty_table(spark, REJECTS_SCHEMA, Partitioning.by_week("received_ts"))
+    return empty_table(spark, REJECTS_SCHEMA, "received_ts")
 
 
 def catalog_table(

@@ -1,50 +1,65 @@
-"""All-or-nothing writes, history and rollback for lakes that have only Parquet.
+"""All-or-nothing writes and rollback for lakes that have only Parquet.
 
-Spark writes the rows to a new folder. They are then published by one small file, which lists the
-folders that make up the new version::
+Spark writes rows to a new folder. One small note then lists the files of the new version::
 
-    <table>/data/write-<id>/_part=<n>/*.parquet
+    <table>/data/write-<id>/*.parquet
     <table>/versions/<number>.json
 
-Nothing published is changed or deleted, so readers never see half a write and old versions stay
-readable. A table is meant to have one writer at a time.
+A version is read as one plain Parquet scan, into which Spark pushes any filter. Nothing published
+is changed or deleted, and a table is meant to have one writer at a time.
 """
 
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerlake import files
 from ledgerlake.functions.names import quoted
-from ledgerlake.operators.merge import MergeRule, existing_rows, inserted_rows, merge_rows
-from ledgerlake.staging import Staged
+from ledgerlake.operators.merge import MergeRule, existing_rows, inserted_rows, matching
+from ledgerlake.operators.ranges import clustered
+from ledgerlake.staging import Staged, stage
 from ledgerlake.tables.base import MergeCounts, Table, counting_actions, counting_rows
-from ledgerlake.tables.partitioning import Partitioning
-from ledgerlake.tables.versions import Folder, Version, VersionLog
+from ledgerlake.tables.notes import Notes
 
-_PART = "_part"
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table.
+
+    Attributes:
+        files: Paths relative to the table, or in full for files that it started with.
+        progress: What jobs have noted as done; it changes together with the rows.
+        previous: The version that holds the rows from before the last change.
+    """
+
+    schema: dict[str, Any]
+    cluster_by: str | None
+    files: list[str]
+    progress: dict[str, Any] = field(default_factory=dict)
+    number: int = 0
+    operation: str = "create"
+    previous: int | None = None
 
 
 class VersionedTable(Table):
     """The table in the folder ``path``, as made by ``create``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        if not self.exists(spark, path):
-            raise FileNotFoundError(f"there is no table at {path}")
         self.spark = spark
         self.name = path.rstrip("/")
-        self._log = _log_of(spark, path)
-        definition = self._log.definition()
-        self.schema = StructType.fromJson(definition["schema"])
-        self.partitioning = Partitioning(**definition["partitioning"])
-        self._adopted = definition["adopted"]
+        self._notes = _notes_of(spark, path)
         self._pending: Version | None = None
+        if not self._notes:
+            raise FileNotFoundError(f"there is no table at {path}")
+        self.cluster_by = self.version().cluster_by
 
     @classmethod
     def create(
@@ -52,134 +67,115 @@ class VersionedTable(Table):
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partitioning: Partitioning | None = None,
+        cluster_by: str | None = None,
         adopt: str | None = None,
     ) -> Self:
         """Make a table that is empty, or that starts as the Parquet files at ``adopt``.
 
-        Adopted files are read where they are and must not change afterwards. Their rows move into
-        the table's own folders as their partitions come to be rewritten.
+        Those files are read where they are and must not change. New files are sorted by
+        ``cluster_by``, a step or a time, so that a filter on it skips most of the table.
         """
         if cls.exists(spark, path):
             raise FileExistsError(f"there is already a table at {path}")
-        schema, partitioning = schema.toNullable(), partitioning or Partitioning()
-        adopted = partitioning.numbers(spark.read.schema(schema).parquet(adopt)) if adopt else ()
-        _log_of(spark, path).publish(
-            Version(0, "create", tuple(Folder(part, None) for part in sorted(adopted))),
-            schema=schema.jsonValue(),
-            partitioning=asdict(partitioning),
-            adopted=adopt and files.qualified(spark, adopt),
-        )
+        adopted = spark.read.schema(schema).parquet(adopt).inputFiles() if adopt else []
+        first = Version(schema.toNullable().jsonValue(), cluster_by, sorted(map(unquote, adopted)))
+        _notes_of(spark, path).publish(0, asdict(first))
         return cls(spark, path)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table was created at the path."""
-        return _log_of(spark, path).has(0)
+        return bool(_notes_of(spark, path))
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the current one."""
         if number is None:
-            return self._pending or self._log.latest()
-        if not self._log.has(number):
+            current = self._pending or Version(**self._notes.latest())
+            self.schema = StructType.fromJson(current.schema)
+            return current
+        if number not in range(len(self._notes)):
             raise ValueError(f"{self.name} has no version {number}")
-        return self._log.get(number)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one."""
-        return self._read(self.version(version).folders)
-
-    def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return self._read(self._folders_near(self.version(), rows, keys))
-
-    def is_empty(self) -> bool:
-        return not self.version().folders
+        return Version(**self._notes.get(number))
 
     def history(self) -> DataFrame:
         """One row per version, the latest first."""
-        return self._log.history().sort(F.desc("number"))
-
-    def unused_folders(self, oldest_kept: int) -> list[str]:
-        """The folders that only versions before this one need. They are not removed here."""
-
-        def paths(numbers: range) -> set[str | None]:
-            return {folder.path for number in numbers for folder in self.version(number).folders}
+        return self._notes.as_rows("number bigint, operation string").sort(F.desc("number"))
 
-        kept = range(self.version(oldest_kept).number, self.version().number + 1)
-        unused = paths(range(oldest_kept)) - paths(kept) - {None}
-        return sorted(f"{self.name}/{path}" for path in unused)
-
-    def changes(self, before: int, after: int | None = None) -> DataFrame:
-        """The rows by which two versions differ, with the copies gained or lost in ``n_added``.
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current one."""
+        return self._read(self.version(version).files)
 
-        Folders that belong to both versions aren't read.
-        """
-        old, new = set(self.version(before).folders), set(self.version(after).folders)
-        gained = self._read(new - old).withColumn("n_added", F.lit(1))
-        lost = self._read(old - new).withColumn("n_added", F.lit(-1))
-        by_row = gained.union(lost).groupBy(*map(quoted, self.schema.names))
-        return by_row.agg(F.sum("n_added").alias("n_added")).where("n_added != 0")
+    def is_empty(self) -> bool:
+        return not self.version().files
 
     def append(self, rows: DataFrame, **options: str | int) -> int:
         current = self.version()
-        added, counts = counting_rows(self._regrouped(self.conform(rows)))
-        if written := self._write(added, **options):
-            self._commit(current, "append", (), written)
-        return counts.get["n_rows"]
+        written, n_rows = self._write(self._clustered(self.conform(rows)), **options)
+        if n_rows:
+            self._commit(_swapped(current, (), written), "append")
+        return n_rows
+
+    def has_run(self, run: str) -> bool:
+        return run in self.version().progress.get("runs", ())
+
+    def append_run(self, run: str, rows: DataFrame, **options: str | int) -> int:
+        with self.transaction("append") as progress:
+            progress.setdefault("runs", []).append(run)
+            return self.append(rows, **options)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+    def replace_where(self, condition: Column, rows: DataFrame, grouped: bool = False) -> None:
         current = self.version()
-        outdated = self._read(current.folders).where(condition)
-        touched = self._folders_near(current, outdated, self.schema.names)
+        touched = self._files_holding(current, condition)
         kept = self._read(touched).where(~condition.eqNullSafe(True))
-        new = self._in_place(kept, touched).union(self._regrouped(self.conform(rows)))
-        self._commit(current, "replace", touched, self._write(new))
+        new = self.conform(rows) if grouped else self._clustered(self.conform(rows))
+        written, _ = self._write(kept.union(new))
+        self._commit(_swapped(current, touched, written), "replace")
 
     def overwrite(self, rows: DataFrame, **options: str | int) -> None:
         current = self.version()
-        written = self._write(self._regrouped(self.conform(rows)), **options)
-        self._commit(current, "overwrite", current.folders, written)
+        written, _ = self._write(self._clustered(self.conform(rows)), **options)
+        self._commit(replace(current, files=written), "overwrite")
 
-    def merge(self, source: Staged, rule: MergeRule) -> MergeCounts:
-        """Rewrite the partitions that the source touches; for a small source, without a shuffle."""
+    def merge(self, source: Staged, rule: MergeRule, **options: str | int) -> MergeCounts:
+        """Look up the keys, and rewrite only the files that hold a match.
+
+        If the source is small, neither step shuffles a stored row.
+        """
         current = self.version()
-        touched = self._folders_near(current, source.rows, rule.keys)
-        stored = self._read(touched)
-        if source.is_small:
-            existing = self._in_place(existing_rows(stored, source, rule), touched)
-            placed = existing.union(self._regrouped(inserted_rows(stored, source, rule)))
-        else:
-            placed = self._regrouped(merge_rows(stored, source, rule))
-        merged, counts = counting_actions(placed)
-        self._commit(current, "merge", touched, self._write(merged))
+        near = self._read(current.files).where(self.near(source.rows, rule.keys))
+        file_name = F.col("_metadata.file_name") if current.files else F.lit("")
+        keys = near.select(*map(quoted, rule.keys), file_name.alias("_file"))
+        with stage(matching(keys, source, rule), names=F.collect_set("_file")) as found:
+            touched = _named(current, found.metrics["names"])
+            existing = existing_rows(self._read(touched), source, rule)
+            new = inserted_rows(self.conform(found.rows.drop("_file")), source, rule)
+            if source.is_small:
+                merged, counts = counting_actions(existing.union(self._clustered(new)))
+            else:
+                merged, counts = counting_actions(self._clustered(existing.union(new)))
+            written, _ = self._write(merged, **options)
+        self._commit(_swapped(current, touched, written), "merge")
         return MergeCounts(**counts.get)
 
-    def gather(
-        self, max_folders: int, combine: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Rewrite as one the folders that appends have piled up in a partition.
+    def gather(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the small files that many appends leave as a few larger ones.
 
-        Only more than ``max_folders`` of one tier are rewritten, into a folder of the next tier. So
-        the number of folders, and of rewrites of a row, grows with the logarithm of the appends.
-        The rows stay as they are, unless ``combine`` makes fewer of them.
+        The rows stay as they are, unless ``combine`` makes fewer of them that say the same.
         """
         current = self.version()
-        own = [folder for folder in current.folders if folder.path]
-        pile_sizes = Counter((folder.partition, folder.tier) for folder in own)
-        piled = [one for one in own if pile_sizes[one.partition, one.tier] > max_folders]
-        if not piled:
-            return
-        tier = max(folder.tier for folder in piled)
-        gathered = [folder for folder in piled if folder.tier == tier]
-        rows = self._read(gathered)
-        written = self._write(self._regrouped(combine(rows) if combine else rows))
-        self._commit(current, "gather", gathered, [one._replace(tier=tier + 1) for one in written])
+        small = self._files_holding(current, F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        if len(small) > 1:
+            rows = combine(self._read(small)) if combine else self._read(small)
+            written, _ = self._write(self._clustered(rows.hint("rebalance")))
+            self._publish(_swapped(current, small, written), "gather", after=current)
 
     def rollback(self, number: int | None = None) -> None:
-        """Return to a version, by default the previous one. This makes a new version too."""
+        """Return to a version. By default undo the last change that isn't undone yet."""
         current = self.version()
-        restored = self.version(current.number - 1 if number is None else number)
-        self._log.publish(replace(restored, number=current.number + 1, operation="rollback"))
+        if number is None and current.previous is None:
+            raise ValueError(f"{self.name} has no change left to undo")
+        restored = self.version(current.previous if number is None else number)
+        self._publish(restored, "rollback", after=current)
 
     @contextmanager
     def transaction(self, operation: str) -> Iterator[dict[str, Any]]:
@@ -190,60 +186,64 @@ class VersionedTable(Table):
         """
         if self._pending:
             raise RuntimeError(f"{self.name} is already in a transaction")
-        start = self._pending = self.version()
+        self._pending = self.version()
         try:
-            yield start.progress
-            folders = self._pending.folders
+            yield self._pending.progress
+            changed = self._pending
         finally:
             self._pending = None
-        self._log.publish(Version(start.number + 1, operation, folders, start.progress))
-
-    def _folders_near(self, version: Version, rows: DataFrame, keys: Sequence[str]) -> list[Folder]:
-        if not version.folders or self.partitioning.column not in keys:
-            return list(version.folders)
-        partitions = self.partitioning.numbers(rows)
-        return [folder for folder in version.folders if folder.partition in partitions]
-
-    def _read(self, folders: Collection[Folder]) -> DataFrame:
-        own = [f"{self.name}/{folder.path}" for folder in folders if folder.path]
-        adopted = [folder.partition for folder in folders if not folder.path]
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*own) if own else self.spark.range(0).limit(0).to(self.schema)
-        if adopted:
-            rows = rows.union(reader.parquet(self._adopted).where(self.partitioning.among(adopted)))
-        return rows
-
-    def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """The rows by partition: small ones share a task, and large ones are spread over many."""
-        numbered = rows.withColumn(_PART, self.partitioning.number())
-        return numbered.hint("rebalance", _PART) if self.partitioning.column else numbered
-
-    def _in_place(self, rows: DataFrame, read_from: Collection[Folder]) -> DataFrame:
-        """Unshuffled rows of the table's own folders are by partition already."""
-        if all(folder.path for folder in read_from):
-            return rows.withColumn(_PART, self.partitioning.number())
-        return self._regrouped(rows)
-
-    def _write(self, rows: DataFrame, **options: str | int) -> list[Folder]:
+        self._commit(changed, operation)
+
+    def _add_columns(self, added: Sequence[StructField]) -> None:
+        wider = StructType([*self.schema, *added]).jsonValue()
+        self._commit(replace(self.version(), schema=wider), "add columns")
+
+    def _read(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).limit(0).to(self.schema)
+        in_full = (path if ":" in path else f"{self.name}/{path}" for path in paths)
+        return self.spark.read.schema(self.schema).parquet(*in_full)
+
+    def _files_holding(self, version: Version, condition: Column) -> list[str]:
+        if not version.files:
+            return []
+        names = self._read(version.files).where(condition).select("_metadata.file_name")
+        return _named(version, (name for (name,) in names.distinct().collect()))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, self.cluster_by) if self.cluster_by else rows
+
+    def _write(self, rows: DataFrame, **options: str | int) -> tuple[list[str], int]:
+        """The new files that hold the rows, and the number of those."""
         target = files.OwnFolder(self.spark, f"{self.name}/data", "write")
+        counted, counts = counting_rows(rows)
         with target.removed_on_error():
-            rows.write.options(**options).partitionBy(_PART).parquet(target.path)
-        names = files.list_names(self.spark, target.path, prefix=f"{_PART}=")
-        if not names:
+            counted.write.options(**options).parquet(target.path)
+        if not (n_rows := counts.get["n_rows"]):
             target.remove()
-        return [Folder(int(name.split("=")[1]), f"data/{target.name}/{name}") for name in names]
-
-    def _commit(
-        self, version: Version, operation: str, outdated: Collection[Folder], new: Sequence[Folder]
-    ) -> None:
-        """Make the version that follows ``version``, with the new folders for the outdated."""
-        dropped = set(outdated)
-        folders = (*(folder for folder in version.folders if folder not in dropped), *new)
+            return [], 0
+        names = files.list_names(self.spark, target.path, prefix="part-")
+        return [f"data/{target.name}/{name}" for name in names], n_rows
+
+    def _commit(self, changed: Version, operation: str) -> None:
         if self._pending:
-            self._pending = replace(version, folders=folders)
+            self._pending = changed
         else:
-            self._log.publish(Version(version.number + 1, operation, folders, version.progress))
+            self._publish(replace(changed, previous=changed.number), operation, after=changed)
+
+    def _publish(self, version: Version, operation: str, after: Version) -> None:
+        numbered = replace(version, number=after.number + 1, operation=operation)
+        self._notes.publish(numbered.number, asdict(numbered))
+
+
+def _notes_of(spark: SparkSession, path: str) -> Notes:
+    return Notes(spark, f"{path.rstrip('/')}/versions")
+
+
+def _named(version: Version, names: Iterable[str]) -> list[str]:
+    wanted = set(map(unquote, names))
+    return [path for path in version.files if path.rpartition("/")[2] in wanted]
 
 
-def _log_of(spark: SparkSession, path: str) -> VersionLog:
-    return VersionLog(spark, f"{path.rstrip('/')}/versions")
+def _swapped(version: Version, outdated: Collection[str], added: Sequence[str]) -> Version:
+    return replace(version, files=sorted({*version.files, *added}.difference(outdated)))

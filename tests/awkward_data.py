@@ -77,6 +77,11 @@ def datasets(seed: int) -> dict[str, pa.Table]:
             | {"value": pa.float64(), "props": text},
             (_event(rng) for _ in range(300)),
         ),
+        "orders": _table(
+            {"o_orderkey": number, "o_custkey": number, "o_orderstatus": text}
+            | {"o_totalprice": pa.float64(), "o_orderdate": time, "o_orderpriority": text},
+            (_order(rng, key) for key in _ids(rng)[:120]),
+        ),
     }
 
 
@@ -92,6 +97,13 @@ def _table(types, rows) -> pa.Table:
     return pa.Table.from_pylist(named, pa.schema(types))
 
 
+def _order(rng, key: int) -> list:
+    """On or beside the bounds of 365-day intervals, of which the fifth stays empty."""
+    days = rng.choice([-1, 0, 364, 365, 730, 731, 1095, 2190, 2434, 2435])
+    date = _maybe(rng, datetime(1995, 1, 1) + timedelta(days))
+    return [key, _maybe(rng, rng.randrange(30)), "O", rng.choice(AMOUNTS), date, None]
+
+
 def _ids(rng) -> list[int]:
     return rng.sample(range(-(10**6), 10**12), 1000)
 

@@ -112,7 +112,7 @@ def test_corrections_are_streamed_into_adopted_files(spark, tmp_path):
     assert_same_rows(stored(spark, tmp_path, "table").select("amount"), [(2.0,), (2.0,)])
 
 
-def test_records_are_appended_merged_compacted_and_rolled_back(spark, tmp_path):
+def test_records_are_appended_merged_compacted_rolled_back_and_archived(spark, tmp_path):
     def run(arguments: str) -> list:
         run_into(spark, tmp_path, f"{arguments} --source {tmp_path}/records")
         return sorted(row.amount for row in stored(spark, tmp_path, "table").collect())
@@ -123,6 +123,15 @@ def test_records_are_appended_merged_compacted_and_rolled_back(spark, tmp_path):
     assert run("merge --merge_columns step --set_columns amount --order_by no") == [5.0, 5.0]
     assert run("compact") == [5.0]
     assert run("rollback --version 1") == [5.0, 8.0]
+    assert run(f"archive --cutoff 2 --archive {tmp_path}/archive") == []
+    assert_same_rows(stored(spark, tmp_path, "archive").select("archive_cutoff"), [(2,), (2,)])
+
+
+def test_the_feed_fills_in_new_columns(spark, inputs, tmp_path):
+    for method in ("upsert_feed", "backfill_columns"):
+        run_into(spark, tmp_path, f"{method} --source {inputs}/feed")
+    filled = stored(spark, tmp_path, "table").selectExpr("hour(event_ts)", "flagged")
+    assert_same_rows(filled, [(0, False), (5, False), (8, False)])
 
 
 def test_a_named_query_is_shown(spark, data_dirs, capsys):

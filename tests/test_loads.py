@@ -2,20 +2,24 @@
 
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.errors import LoadFailedError
-from ledgerlake.jobs import interval_loads, maintenance, repairs, upserts
+from ledgerlake.jobs import file_loads, interval_loads, maintenance, repairs, retention, upserts
+from ledgerlake.jobs.interval_loop import run_intervals
 from ledgerlake.jobs.retries import Retrier
+from ledgerlake.jobs.writes import upsert
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.schema import TRANSACTIONS_SCHEMA
 from ledgerlake.sources.datasets import SCHEMAS
-from ledgerlake.tables import Partitioning, VersionedTable, scratch
+from ledgerlake.tables import VersionedTable, scratch
 from tests.feed_rows import START, feed_of, hour, hours
 from tests.helpers import assert_same_rows, files_of, frame
+from tests.plain_python import HEADER
 
 
 @pytest.fixture
@@ -37,7 +41,7 @@ def break_after(monkeypatch) -> Callable:
 
 
 def lake_of(spark, *rows: tuple[int, float]) -> VersionedTable:
-    lake = scratch.empty_table(spark, TRANSACTIONS_SCHEMA, Partitioning.by_steps(4))
+    lake = scratch.empty_table(spark, TRANSACTIONS_SCHEMA, "step")
     lake.append(frame(spark, "step int, amount double", rows))
     return lake
 
@@ -68,8 +72,66 @@ def test_a_retried_backfill_stores_each_record_once(spark, break_after):
     assert retrier.n_errors == 2
     assert_same_rows(table.read()["interval_start", "amount"], [(hour(0), 5.0), (hour(4), 7.0)])
     assert_same_rows(quarantine.read()["source_id", "bad_fields"], [("2", ["amount"])])
-    with pytest.raises(ValueError, match="loaded in other intervals"):
-        interval_loads.load_intervals(feed, table, quarantine, hours(2, 6))
+
+
+@pytest.mark.parametrize("kind", ["catalog", "versioned"])
+def test_another_window_replaces_whole_intervals_or_is_refused(spark, kind):
+    layout = interval_loads.INTERVALS_SCHEMA, "interval_start"
+    table, quarantine = scratch.empty_table(spark, *layout), scratch.quarantine_table(spark)
+    if kind == "catalog":
+        table = scratch.catalog_table(spark, "load", *layout)
+    feed = feed_of(spark, (4, "3"), (6, "5"), (8, "7"), (10, "9"))
+
+    def load(first: int, last: int, length: int = 4) -> list[tuple]:
+        window = hours(first, last)
+        interval_loads.load_intervals(feed, table, quarantine, window, timedelta(hours=length))
+        return sorted((row.interval_start.hour, row.amount) for row in table.read().collect())
+
+    assert load(0, 6) == [(0, 3), (4, 5)]
+    assert load(0, 8) == [(0, 3), (4, 5), (4, 7)]
+    for cutting in ((0, 6), (2, 6), (7, 11), (-1, 3), (0, 8, 2)):
+        with pytest.raises(ValueError, match="would cut"):
+            load(*cutting)
+    assert load(8, 11, 1) == [(0, 3), (4, 5), (4, 7), (9, 9)]
+    assert load(0, 12, 12) == [(0, 3), (0, 5), (0, 7), (0, 9)]
+
+
+def test_any_load_runs_through_the_interval_loop_with_its_own_arguments(spark, break_after):
+    table, calls = scratch.table_of(frame(spark, "key int, until int", [(1, 0)])), []
+
+    def load(start, end, key: int, *, rule: MergeRule) -> None:
+        calls.append(start.hour)
+        upsert(table, frame(spark, table.schema, [(key, end.hour)]), rule)
+
+    break_after(table, "merge", lambda call: call == 2)
+    rule, retrier = MergeRule(["key"], ["until"]), Retrier(first_pause_seconds=0)
+    run_intervals(load, hours(0, 7), timedelta(hours=3), 1, rule=rule, retrier=retrier)
+    assert calls == [0, 3, 3, 6]
+    assert_same_rows(table.read(), [(1, 7)])
+
+
+def test_a_retry_after_the_append_of_the_main_job_doubles_nothing(spark, tmp_path, break_after):
+    (tmp_path / "made-up.csv").write_text(",".join(HEADER) + "\n7,DEBIT,1.5,,,,,,,0\nshort")
+    table = scratch.catalog_table(spark, "lake", TRANSACTIONS_SCHEMA)
+    quarantine, retrier = scratch.quarantine_table(spark), Retrier(first_pause_seconds=0)
+    break_after(quarantine, "append", lambda call: call == 1)
+    break_after(table, "append_run", lambda call: call == 1)
+    file_loads.load_transactions(str(tmp_path), table, quarantine, hours(0, 4), retrier)
+    assert (retrier.n_errors, table.read().count(), quarantine.read().count()) == (2, 1, 1)
+
+
+@pytest.mark.parametrize("stop_after", ["append_run", "replace_where", "has_run"])
+def test_a_stopped_archiving_neither_loses_nor_doubles_a_row(spark, break_after, stop_after):
+    live = lake_of(spark, (-1, 1.0), (2, 2.0), (2, 2.0), (5, 5.0), (None, 0.0))
+    archive = scratch.empty_table(spark, retention.archive_schema(live))
+    break_after(live if stop_after == "replace_where" else archive, stop_after, lambda no: no == 1)
+    with pytest.raises(OSError):
+        retention.archive_expired(live, archive, cutoff=3)
+    live.append(frame(spark, "step int, amount double", [(2, 2.0)]))
+    for _ in range(2):
+        retention.archive_expired(live, archive, cutoff=5)
+    assert_same_rows(live.read().select("step"), [(5,), (None,)])
+    assert_same_rows(archive.read()["step", "archive_cutoff"], [(-1, 3), (2, 3), (2, 3), (2, 5)])
 
 
 def test_a_backfill_that_keeps_failing_names_the_interval(spark, break_after):
@@ -131,9 +193,25 @@ def test_no_day_is_merged_twice(spark, days_per_commit):
     table = scratch.empty_table(spark, records.drop("no", "time").schema)
     rule = MergeRule(["key"], ["note"])
     for _ in range(2):
-        upserts.merge_by_day(table, records, "time", rule, ["no"], days_per_commit)
+        upserts.merge_by_day(table, records, "time", rule, ["no"], hour(48), days_per_commit)
     assert_same_rows(table.read(), [(1, "last", "a"), (None, "daily", "d"), (None, "daily", "e")])
-    assert table.version().progress == {"merged_days": ["2024-03-01", "2024-03-02"]}
+    assert table.version().progress == {"merged_days": {"2024-03-01": 2, "2024-03-02": 3}}
+
+
+def test_a_day_is_merged_only_once_it_has_ended(spark, caplog):
+    schema = "key int, time timestamp_ntz"
+    table = scratch.empty_table(spark, frame(spark, schema, []).schema)
+
+    def merge(until: int, *times: int) -> list[int]:
+        records = frame(spark, schema, ((time, hour(time)) for time in times))
+        upserts.merge_by_day(table, records, "time", MergeRule(["key"]), ["key"], hour(until))
+        return sorted(row.key for row in table.read().collect())
+
+    assert merge(2, 1) == []
+    assert merge(25, 1, 20, 24) == [1, 20]
+    with caplog.at_level(logging.WARNING):
+        assert merge(48, 1, 20, 21, 24) == [1, 20, 24]
+    assert "1 records came after 2024-03-01 was merged" in caplog.text
 
 
 def test_a_late_delivery_does_not_overwrite_a_newer_balance(spark):
@@ -166,3 +244,12 @@ def test_compaction_writes_small_gzip_files(spark):
     assert sorted(footer.num_rows for footer in footers) == [1, 2, 2]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"GZIP"}
     assert_same_rows(lake.read()["step", "amount"], rows)
+
+
+def test_compaction_keeps_every_column_and_the_earliest_creation_time(spark):
+    schema = "created_ts timestamp_ntz, step int, interval_start timestamp_ntz, change_no bigint"
+    kept = [(hour(1), 1, hour(0), 7), (None, 1, hour(4), 7), (None, 1, hour(4), 8)]
+    copies = [(hour(2), 1, hour(0), 7), (None, 1, hour(0), 7)]
+    table = scratch.table_of(frame(spark, schema, kept + copies))
+    maintenance.compact(table)
+    assert_same_rows(table.read(), kept)

@@ -25,7 +25,7 @@ from ledgerlake.sources.datasets import dataset_path, read_dataset, stream_datas
 from ledgerlake.sources.feed import Feed
 from ledgerlake.streaming import alerts, ingest, sessions, totals
 from ledgerlake.streaming.runner import Run
-from ledgerlake.tables import Partitioning, Table, scratch
+from ledgerlake.tables import Table, scratch
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.plain_python import HEADER
 
@@ -63,7 +63,7 @@ class Trial:
 
 
 def feed_ingest(trial: Trial) -> None:
-    table = scratch.empty_table(trial.spark, RECORD_SCHEMA, Partitioning.by_steps())
+    table = scratch.empty_table(trial.spark, RECORD_SCHEMA, "step")
     quarantine = scratch.quarantine_table(trial.spark)
     trial.feed_in_parts(
         "txn_feed", lambda raw: ingest.ingest_feed(raw, table, quarantine, trial.run)
@@ -73,8 +73,7 @@ def feed_ingest(trial: Trial) -> None:
 
 
 def message_ingest(trial: Trial) -> None:
-    by_day = Partitioning.by_days("sent_ts")
-    table = scratch.empty_table(trial.spark, ingest.MESSAGE_RECORDS_SCHEMA, by_day)
+    table = scratch.empty_table(trial.spark, ingest.MESSAGE_RECORDS_SCHEMA, "sent_ts")
     dead_letters = scratch.quarantine_table(trial.spark)
     trial.feed_in_parts(
         "txn_messages", lambda raw: ingest.ingest_messages(raw, table, dead_letters, trial.run)
@@ -111,39 +110,37 @@ def corrections(trial: Trial) -> None:
     assert_matches_sql(quarantine.read().select("source_id"), without_key, trial.data_dir)
 
 
-def kept_totals(trial: Trial, of_feed: Callable, partitioning: Partitioning) -> DataFrame:
-    schema = of_feed(Feed.read(trial.spark, trial.data_dir)).rows.schema
-    table = scratch.empty_table(trial.spark, schema, partitioning)
+def kept_totals(trial: Trial, of_feed: Callable, table: Table | None = None) -> DataFrame:
+    at_once = of_feed(Feed.read(trial.spark, trial.data_dir))
+    table = table or scratch.empty_table(trial.spark, at_once.schema)
     trial.feed_in_parts("txn_feed", lambda raw: of_feed(Feed(raw)).keep_in(table, trial.run))
-    return table.read()
+    return at_once.read(table)
 
 
 def interval_totals(trial: Trial) -> None:
-    kept = kept_totals(trial, totals.interval_totals, Partitioning())
+    kept = kept_totals(trial, totals.interval_totals)
     trial.assert_like_query(kept, "stream_interval_totals")
 
 
 def account_state(trial: Trial) -> None:
-    kept = kept_totals(trial, totals.account_state, Partitioning.by_hash("origin_id", 4))
+    kept = kept_totals(trial, totals.account_state)
     trial.assert_like_query(kept, "stream_account_state")
 
 
 def totals_in_a_catalog(trial: Trial) -> None:
-    schema = totals.interval_totals(Feed.read(trial.spark, trial.data_dir)).rows.schema
+    schema = totals.interval_totals(Feed.read(trial.spark, trial.data_dir)).schema
     table = scratch.catalog_table(trial.spark, "totals", schema)
-    trial.feed_in_parts(
-        "txn_feed", lambda raw: totals.interval_totals(Feed(raw)).keep_in(table, trial.run)
-    )
-    trial.assert_like_query(table.read(), "stream_interval_totals")
+    kept = kept_totals(trial, totals.interval_totals, table)
+    trial.assert_like_query(kept, "stream_interval_totals")
 
 
 def bursts(trial: Trial) -> None:
-    kept = kept_totals(trial, totals.bursts, Partitioning.by_week("window_start"))
+    kept = kept_totals(trial, totals.bursts)
     trial.assert_like_query(kept, "stream_origin_bursts")
 
 
 def account_sessions(trial: Trial) -> None:
-    pieces = scratch.empty_table(trial.spark, sessions.PIECES_SCHEMA, sessions.PIECES_PARTITIONING)
+    pieces = scratch.empty_table(trial.spark, sessions.PIECES_SCHEMA)
     trial.feed_in_parts(
         "txn_feed", lambda raw: sessions.track_sessions(Feed(raw), pieces, trial.run)
     )
@@ -151,7 +148,7 @@ def account_sessions(trial: Trial) -> None:
 
 
 def cash_out_alerts(trial: Trial) -> None:
-    legs = scratch.empty_table(trial.spark, alerts.LEGS_SCHEMA, Partitioning.by_days("event_ts"))
+    legs = scratch.empty_table(trial.spark, alerts.LEGS_SCHEMA, "event_ts")
     check_alerts(trial, legs, scratch.empty_table(trial.spark, alerts.ALERTS_SCHEMA))
 
 
@@ -196,11 +193,12 @@ STREAMS = [
 
 @pytest.fixture(scope="module")
 def trials(request, spark, data_dirs, tmp_path_factory) -> Iterator[dict[Callable, Future]]:
-    """The chosen streams, started together. They gather their folders after every batch."""
+    """The chosen streams, started together. They gather files after every batch."""
     items = (item for item in request.session.items if item.module is request.module)
     chosen = (item.callspec.params["stream"] for item in items)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr("ledgerlake.streaming.runner.MAX_FOLDERS", 1)
+        patch.setattr("ledgerlake.streaming.runner.BATCHES_PER_GATHER", 1)
+        patch.setattr("ledgerlake.streaming.alerts._LEGS_PER_BLOCK", 1)
         yield {
             one: pool.submit(one, Trial(spark, data_dirs["awkward"], tmp_path_factory.mktemp("t")))
             for one in chosen

@@ -1,8 +1,9 @@
-"""History, transactions and pruning of versioned tables."""
+"""History, rollback and transactions of versioned tables."""
 
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import IntegerType, StringType, StructType
 
@@ -10,7 +11,7 @@ from ledgerlake.errors import CommitConflictError
 from ledgerlake.jobs.writes import upsert
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.schema import columns
-from ledgerlake.tables import Partitioning, VersionedTable
+from ledgerlake.tables import VersionedTable
 from tests.helpers import assert_same_rows, files_of, frame
 
 SCHEMA = StructType(columns(step=IntegerType(), note=StringType()))
@@ -20,14 +21,13 @@ RULE = MergeRule(["step"], ["note"])
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    table = VersionedTable.create(spark, str(tmp_path / "table"), SCHEMA, Partitioning.by_steps())
-    table.append(frame(spark, SCHEMA, STORED))
+    table = VersionedTable.create(spark, str(tmp_path / "table"), SCHEMA, "step")
+    table.append(frame(spark, SCHEMA, STORED), maxRecordsPerFile=1)
     return table
 
 
-def test_versions_can_be_read_compared_and_returned_to(spark, table):
+def test_versions_can_be_read_and_returned_to(spark, table):
     upsert(table, frame(spark, SCHEMA, [(1, "changed")]), RULE)
-    assert_same_rows(table.changes(1), [(1, "first day", -1), (1, "changed", 1)])
     table.rollback()
     assert_same_rows(table.read(), STORED)
     assert_same_rows(table.read(version=2), [(1, "changed"), *STORED[1:]])
@@ -37,10 +37,24 @@ def test_versions_can_be_read_compared_and_returned_to(spark, table):
         table.rollback(9)
 
 
-def test_a_merge_rewrites_only_the_partitions_of_its_source(spark, table):
+def test_each_rollback_undoes_one_more_change_and_passes_over_gathering(spark, table):
+    for note in ("bad", "worse"):
+        upsert(table, frame(spark, SCHEMA, [(1, note), (2, note)]), RULE)
+        table.gather()
+    table.rollback()
+    assert_same_rows(table.read(), [(1, "bad"), (2, "bad"), *STORED[1:]])
+    table.rollback()
+    assert_same_rows(table.read(), STORED)
+    table.rollback()
+    with pytest.raises(ValueError, match="no change left"):
+        table.rollback()
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_a_match(spark, table):
     before = set(files_of(table.read()))
     upsert(table, frame(spark, SCHEMA, [(30, "changed")]), RULE)
-    assert [path.parent.name for path in before - set(files_of(table.read()))] == ["_part=1"]
+    (rewritten,) = before - set(files_of(table.read()))
+    assert_same_rows(spark.read.parquet(str(rewritten)), [(30, "second day")])
 
 
 def test_appending_no_rows_leaves_no_trace(spark, table):
@@ -49,15 +63,6 @@ def test_appending_no_rows_leaves_no_trace(spark, table):
     assert set(Path(table.name).rglob("*")) == before
 
 
-def test_a_folder_is_unused_only_while_no_kept_version_needs_it(spark, table):
-    upsert(table, frame(spark, SCHEMA, [(30, "changed")]), RULE)
-    (replaced,) = set(files_of(table.read(version=1))) - set(files_of(table.read()))
-    assert table.unused_folders(oldest_kept=1) == []
-    assert table.unused_folders(oldest_kept=2) == [str(replaced.parent)]
-    table.rollback()
-    assert table.unused_folders(oldest_kept=2) == []
-
-
 def test_a_transaction_publishes_rows_and_progress_together_or_not_at_all(spark, table):
     def write(progress: dict) -> None:
         table.append(frame(spark, SCHEMA, [(2, "added")]))
@@ -82,23 +87,22 @@ def test_the_slower_of_two_writers_publishes_nothing(spark, table):
     assert_same_rows(table.read(), [*STORED, (2, "quick")])
 
 
-def test_gathering_keeps_few_folders_without_rewriting_all_of_them(spark, tmp_path):
-    table = VersionedTable.create(spark, str(tmp_path), SCHEMA)
-    rows = [(step, "appended") for step in range(7)]
-    for row in rows:
-        table.append(frame(spark, SCHEMA, [row]))
-        table.gather(max_folders=2)
-    assert sorted(folder.tier for folder in table.version().folders) == [0, 1, 1]
+def test_gathering_joins_the_small_files_and_leaves_the_large(spark, table, monkeypatch):
+    monkeypatch.setattr("ledgerlake.tables.versioned._SMALL_FILE_BYTES", 5_000)
+    small = set(files_of(table.read()))
+    table.append(spark.range(1_000).selectExpr("1 AS step", "sha(string(id)) AS note"))
+    large, rows = set(files_of(table.read())) - small, table.read().toArrow()
+    table.gather()
+    assert large < set(files_of(table.read())) and len(files_of(table.read())) == 2
     assert_same_rows(table.read(), rows)
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
-    original = tmp_path / "original"
-    frame(spark, SCHEMA, STORED).write.parquet(str(original))
+    original = tmp_path / "100% original"
+    original.mkdir()
+    pq.write_table(frame(spark, SCHEMA, STORED).toArrow(), original / "a file+é.parquet")
     contents = {path: path.read_bytes() for path in original.iterdir()}
-    table = VersionedTable.create(
-        spark, str(tmp_path / "table"), SCHEMA, Partitioning.by_steps(), adopt=str(original)
-    )
+    table = VersionedTable.create(spark, str(tmp_path / "table"), SCHEMA, "step", str(original))
     upsert(table, frame(spark, SCHEMA, [(1, "changed")]), RULE)
     assert_same_rows(table.read(), [(1, "changed"), *STORED[1:]])
     assert {path: path.read_bytes() for path in original.iterdir()} == contents
