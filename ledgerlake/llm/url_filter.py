@@ -58,17 +58,21 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the model to ``url`` and the boolean ``blocked``.
 
-    It learns from at most ``max_examples`` distinct rows, half for either label, so that a rare
-    label isn't sampled away. Rows with a null are skipped. Without any rows, all URLs score 0.5.
+    It learns from at most ``max_examples`` distinct rows, half for either label, and both labels
+    weigh the same however rare one is. Rows with a null are skipped. Without any rows, all URLs
+    score 0.5.
     """
     known = labelled.select("url", "blocked").dropna()
     blocked = bounded_sample(known.where("blocked"), max_examples // 2)
     allowed = bounded_sample(known.where("NOT blocked"), max_examples // 2)
     parts = blocked.union(allowed).select("blocked", _host_and_path())
     features = _features(F.col("host"), F.col("path")).alias("features")
-    with stage(parts.select(F.col("blocked").cast("double"), features)) as examples:
+    label = F.col("blocked").cast("double")
+    with stage(parts.select(label, features), blocked_share=F.avg(label)) as staged:
+        own_share = F.abs(1 - label - F.lit(staged.metrics["blocked_share"]))
         # The sample is bounded, and in one partition a step of the descent needs no shuffle.
-        objective = partial(_loss_and_gradient, examples.rows.coalesce(1), ridge)
+        examples = staged.rows.withColumn("importance", 0.5 / own_share).coalesce(1)
+        objective = partial(_loss_and_gradient, examples, ridge)
         return UrlModel(minimize(objective, np.zeros(_BIAS + 1), _MAX_STEPS, _TOLERANCE))
 
 
@@ -160,7 +164,7 @@ def _loss_and_gradient(
         .withColumns({"loss": log_loss, "slope": slope})
         .withColumn("bucket", F.explode("buckets"))
         .groupBy("bucket")
-        .agg(F.sum("slope"), F.sum("loss"))
+        .agg(F.expr("sum(importance * slope)"), F.expr("sum(importance * loss)"))
     )
     loss, gradient = ridge * (weights @ weights) / 2, ridge * weights
     for bucket, total_slope, total_loss in sums.collect():
