@@ -47,10 +47,7 @@ class Warehouse:
             return CatalogTable.create(self.spark, name, schema, adopt, partition_by, table_format)
         entries = self._entries(name)
         if not self._is_stored(entries):
-            location = adopt or f"{self._folder}/{name.lower().replace('.', '.db/')}"
-            if entries and not adopt:
-                location = files.OwnFolder(self.spark, *location.rsplit("/", 1)).path
-            files.make_folder(self.spark, location)
+            location = adopt or self._new_location(name, is_reused=bool(entries))
             entry = {
                 "schema": schema.jsonValue(),
                 "location": files.qualified(self.spark, location),
@@ -80,6 +77,14 @@ class Warehouse:
             entries = self._entries(name)
             entries.publish(len(entries), {})
 
+    def _new_location(self, name: str, is_reused: bool) -> str:
+        """Where Spark would put the table, unless a dropped one may have left its files there."""
+        location = f"{self._folder}/{name.lower().replace('.', '.db/')}"
+        if is_reused:
+            location = files.OwnFolder(self.spark, *location.rsplit("/", 1)).path
+        files.make_folder(self.spark, location)
+        return location
+
     def _names(self, prefix: str = "") -> list[str]:
         folder = f"{self._folder}/_tables"
         if not self._keeps_entries or not files.exists(self.spark, folder):
