@@ -1,7 +1,8 @@
 """Running array code inside tasks, on pieces small enough to stay in the processor's cache.
 
 A piece is about a megabyte of whole rows, so a task's memory follows its longest text and not the
-size of its partition.
+size of its partition. For the same reason a session that hasn't limited the bytes of its Arrow
+batches is given a limit of a few pieces; both the JVM and Python hold several copies of a batch.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +21,14 @@ PieceWork = Callable[[pa.RecordBatch], Columns]
 
 _PIECE_BYTES = 1 << 20
 _VALUE_BYTES = 8
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows. The limit has to stay in their session, because they are computed later."""
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, 8 * _PIECE_BYTES)
+    return rows
 
 
 def pieces(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
@@ -44,25 +53,25 @@ def map_pieces(rows: DataFrame, work: PieceWork, ddl: str, by: str = "text") ->
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(work(piece), schema=schema) for piece in pieces(batches, by))
 
-    return rows.mapInArrow(run, ddl)
+    return in_small_batches(rows).mapInArrow(run, ddl)
 
 
-def per_text(work: PieceWork, ddl: str, *columns: Column | str) -> Column:
-    """A struct of the one row that ``work`` makes of each row of ``text`` and the other columns.
+def with_found(rows: DataFrame, work: PieceWork, ddl: str, *columns: Column | str) -> DataFrame:
+    """Add ``found``: the one row that ``work`` makes of each row of ``text`` and other columns.
 
     Texts of similar length share a piece, which suits work that steps through them together.
     """
     schema = _arrow_schema(ddl)
 
     @F.arrow_udf(ddl)
-    def run(rows: pa.Array) -> pa.Array:
-        order = np.argsort(_sizes(rows.field("text")), kind="stable")
-        batch = pa.RecordBatch.from_struct_array(rows.take(order))
+    def run(given: pa.Array) -> pa.Array:
+        order = np.argsort(_sizes(given.field("text")), kind="stable")
+        batch = pa.RecordBatch.from_struct_array(given.take(order))
         made = [pa.record_batch(work(piece), schema=schema) for piece in pieces([batch])]
         return pa.concat_batches(made).to_struct_array().take(np.argsort(order))
 
     # Otherwise Spark would push a later filter below the call, and so make it twice.
-    return run.asNondeterministic()(F.struct(*columns))
+    return in_small_batches(rows).withColumn("found", run.asNondeterministic()(F.struct(*columns)))
 
 
 def map_rows(
@@ -90,7 +99,7 @@ def map_rows(
         if made:
             yield as_batch(made)
 
-    return rows.mapInArrow(run, ddl)
+    return in_small_batches(rows).mapInArrow(run, ddl)
 
 
 def as_lists(values: pa.Array | np.ndarray | Columns, lengths: np.ndarray) -> pa.ListArray:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import Columns, as_lists, per_text, pieces
+from ledgerlake.llm.batches import Columns, as_lists, in_small_batches, pieces, with_found
 from ledgerlake.llm.rows import array_literal, packed, row_key, unpacked, valid_text
 from ledgerlake.llm.scripts import N_BUCKETS, N_KINDS, ScriptWords, script_table
 from ledgerlake.llm.viterbi import best_spans
@@ -54,7 +54,7 @@ def train_language_model(docs: DataFrame, examples_per_language: int = 20_000) -
     size = array_literal(list(sizes.values()), "bigint")[number]
     sample = known.where(F.pmod(F.xxhash64("row_key"), size) < examples_per_language)
     cells = (
-        sample.select("text", number.alias("language"))
+        in_small_batches(sample.select("text", number.alias("language")))
         .mapInArrow(partial(_count_cells, table=script_table()), "cell bigint, n bigint")
         .groupBy("cell")
         .agg(F.sum("n").alias("n"))
@@ -86,7 +86,7 @@ def identify_languages(
     """
     label = partial(_label, model=model, table=script_table(), penalty=switch_penalty)
     return unpacked(
-        packed(docs, per_text(label, _PREDICTIONS, valid_text()).alias("found")),
+        with_found(packed(docs, valid_text()), label, _PREDICTIONS, "text"),
         lang_pred=F.col("found.lang"),
         score=F.col("found.score"),
         spans=F.col("found.spans"),

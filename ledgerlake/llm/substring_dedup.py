@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import Columns, as_bytes, as_lists, map_pieces, per_text
+from ledgerlake.llm.batches import Columns, as_bytes, as_lists, map_pieces, with_found
 from ledgerlake.llm.minhash import Banding, similar_components
 from ledgerlake.llm.rows import (
     ROW_KEY,
@@ -81,10 +81,10 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     is_cut = F.col("spans").isNotNull()
     removed = F.coalesce("spans", F.array())
     to_cut = F.when(is_cut, F.col("row.text")).otherwise("").alias("text")
-    cut = per_text(_cut, "text binary", to_cut, removed.alias("spans"))
+    joined = join_findings(packed(docs, row_key()), findings.rows)
     return unpacked(
-        join_findings(packed(docs, row_key()), findings.rows).withColumn("cut", cut),
-        text=F.when(is_cut, F.col("cut.text").cast("string")).otherwise(F.col("row.text")),
+        with_found(joined, _cut, "text binary", to_cut, removed.alias("spans")),
+        text=F.when(is_cut, F.col("found.text").cast("string")).otherwise(F.col("row.text")),
         n_removed=total_length(removed),
         removed=removed,
         copied_from=F.coalesce("copied_from", F.array()),

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import Columns, as_lists, map_pieces, per_text
+from ledgerlake.llm.batches import Columns, as_lists, map_pieces, with_found
 from ledgerlake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from ledgerlake.llm.rows import bounded_sample, packed, unpacked, valid_text
 from ledgerlake.llm.words import NOT_PUNCTUATION, Words
@@ -86,7 +86,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         above = model.regression.exceedance(_rates(_words(piece), model.vocabulary))
         return {"above": as_lists(above.ravel(), np.full(len(above), above.shape[1]))}
 
-    scored = packed(docs, per_text(exceedance, "above array<double>", valid_text()).alias("found"))
+    scored = with_found(packed(docs, valid_text()), exceedance, "above array<double>", "text")
     above = F.col("found.above")
     return unpacked(
         scored,
