@@ -15,12 +15,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.graph.components import connected_labels
 from ledgerlake.graph.contraction import relabel
 from ledgerlake.graph.forest import Forest
+from ledgerlake.llm.batches import Columns, in_small_batches, map_pieces
 from ledgerlake.llm.rows import join_salted
 from ledgerlake.llm.words import mixed
 from ledgerlake.staging import Staged, stage
@@ -78,12 +79,13 @@ def similar_components(
     """
     sizes = collisions.groupBy("band").agg(F.ceil(F.count("*") / max_block).alias("n_blocks"))
     with stage(sizes.where("n_blocks > 1")) as split:
-        placed = split.join_to(collisions, "band", how="left")
+        part = F.pmod(F.xxhash64("band", "node"), "n_blocks").alias("part")
+        placed = split.join_to(collisions, "band", how="left").select("node", "band", part)
         labels = connected_labels(_links_in_blocks(placed, sets, similarity))
         if not split.n_rows:
             return labels
-        members = split.join_to(collisions, "band", how="semi").withColumn("label", F.col("node"))
-        unsettled = stage(_in_mixed_buckets(relabel(members, labels, "label")).join(sets, "node"))
+        members = placed.where("part IS NOT NULL").withColumn("label", F.col("node"))
+        unsettled = stage(_unsettled_blocks(relabel(members, labels, "label"), sets))
     with unsettled:
         if not unsettled.n_rows:
             return labels
@@ -103,14 +105,14 @@ def _needed_overlap(size_a, size_b, similarity: float):
 def _links_in_blocks(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     # Near copies collide in most bands, but each distinct block is verified only once.
     blocks = (
-        placed.groupBy("band", F.pmod(F.xxhash64("band", "node"), "n_blocks"))
+        placed.groupBy("band", "part")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
         .select("nodes")
         .distinct()
         .select(F.xxhash64("nodes").alias("block"), F.explode("nodes").alias("node"))
     )
     return (
-        blocks.join(sets.hint("merge"), "node")
+        in_small_batches(blocks.join(sets.hint("merge"), "node"))
         .groupBy("block")
         .agg(F.collect_list(F.struct("node", "shingles")).alias("members"))
         .mapInArrow(partial(_verify_blocks, similarity=similarity), "a bigint, b bigint")
@@ -142,36 +144,66 @@ def _similar_pairs(shingles: np.ndarray, sizes: np.ndarray, similarity: float) -
     return np.nonzero(overlaps >= _needed_overlap(sizes, sizes[:, None], similarity))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """``node`` and ``label`` of the members of those buckets that span several components."""
+def _unsettled_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``members`` of the buckets that span several components, each in just one ``block``."""
     is_mixed = (F.min("label") != F.max("label")).alias("is_mixed")
     buckets = members.groupBy("band").agg(is_mixed).where("is_mixed")
-    return join_salted(members, buckets, "band", how="semi").select("node", "label").distinct()
+    return (
+        join_salted(members, buckets, "band", how="semi")
+        .groupBy("node", "label")
+        .agg(F.xxhash64(F.min("band"), F.min_by("part", "band")).alias("block"))
+        .join(sets, "node")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("node", "label", "shingles")).alias("members"))
+    )
 
 
-def _links_across(sets: DataFrame, similarity: float) -> Staged:
+def _prefixes(blocks: DataFrame, similarity: float) -> Staged:
+    """Each ``node`` with the rarest shingles that it shares, as far as they leave enough ``room``.
+
+    The sets of a block are much alike, so it counts and looks up each of their shingles only once.
+    """
+    pooled = blocks.select("block", F.flatten("members.shingles").alias("tokens"))
+    counted = map_pieces(pooled, _count_tokens, "block bigint, token bigint, n bigint", by="tokens")
+    n_leading = f"size(shared) - int(ceil(size(shingles) * {similarity}D - {_ROUNDING})) + 1"
+    leading = f"slice(shared, 1, greatest({n_leading}, 0))"
+    kind = "struct(token, label, size(shingles) AS size, size(shared) - place AS room) AS kind"
+    with stage(counted) as counts:
+        totals = counts.rows.groupBy("token").agg(F.sum("n").alias("total")).where("total > 1")
+        return stage(
+            join_salted(counts.rows, totals, "token")
+            .groupBy("block")
+            .agg(F.sort_array(F.collect_list(F.struct("total", "token"))).token.alias("by_rarity"))
+            .join(blocks, "block")
+            .select("by_rarity", F.inline("members"))
+            .withColumn("shared", F.array_intersect("by_rarity", "shingles"))
+            .select("*", F.posexplode(F.expr(leading)).alias("place", "token"))
+            .selectExpr("node", kind)
+        )
+
+
+def _count_tokens(piece: pa.RecordBatch) -> Columns:
+    blocks = piece["block"].take(piece["tokens"].value_parent_indices())
+    pairs = pa.table({"block": blocks, "token": piece["tokens"].flatten()})
+    counts = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+    block, token, n = (counts[name].to_numpy() for name in ("block", "token", "count_all"))
+    return {"block": block, "token": token, "n": n}
+
+
+def _links_across(blocks: DataFrame, similarity: float) -> Staged:
     """``a`` and ``b``: every similar pair of sets whose labels differ.
 
     With shingles in order of rarity, the first one that two similar sets share leaves ``room`` for
     their whole overlap in both. Sets that agree in that shingle, their label, size and room pass or
     fail this test together, so the many members of one component never meet each other.
     """
-    size, room = F.col("size"), F.col("room")
-    sized = sets.withColumn("size", F.size("shingles"))
-    tokens = sized.select("node", "label", "size", F.explode("shingles").alias("token"))
-    by_rarity = Window.partitionBy("node").orderBy("count", "token")
-    prefixes = (
-        join_salted(tokens, tokens.groupBy("token").count(), "token")
-        .withColumn("room", size + 1 - F.row_number().over(by_rarity))
-        .where((F.col("count") > 1) & (room >= size * similarity - _ROUNDING))
-        .select("node", F.struct("token", "label", "size", "room").alias("kind"))
-    )
 
     def has_room(a: Column, b: Column) -> Column:
         return F.least(a.room, b.room) >= _needed_overlap(a["size"], b["size"], similarity)
 
     a, b = F.col("kind_a"), F.col("kind_b")
-    with stage(prefixes) as staged:
+    sets = blocks.select(F.inline("members"))
+    with _prefixes(blocks, similarity) as staged:
         kinds = staged.rows.select("kind").distinct()
         smaller = kinds.toDF("kind_b").where(has_room(b, b))
         meet = (a.token == b.token) & (a.label != b.label) & (a["size"] >= b["size"])
