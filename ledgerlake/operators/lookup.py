@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ledgerlake.functions.names import quoted
 from ledgerlake.operators.frequent import HotKeys, key_hash
@@ -98,10 +98,23 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def total_bytes(schema: StructType) -> Column:
     """Aggregate: about how much memory the rows take, uncompressed."""
-    terms = [f"{_BYTES_PER_COLUMN * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            terms.append(f"4L * coalesce(octet_length(to_json({quoted(field.name)})), 0)")
+    terms = (_bytes_of(quoted(field.name), field.dataType) for field in schema)
     return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for the size of a value. It mentions the value only if the size depends on it."""
+    parts = []
+    if isinstance(data_type, StringType | BinaryType):
+        parts = [f"coalesce(octet_length({value}), 0)"]
+    elif isinstance(data_type, StructType):
+        parts = [_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type]
+    elif isinstance(data_type, ArrayType):
+        each = _bytes_of("_item", data_type.elementType)
+        if "_item" in each:
+            parts = [f"coalesce(aggregate({value}, 0L, (_sum, _item) -> _sum + {each}), 0)"]
+        else:
+            parts = [f"coalesce(array_size({value}), 0) * ({each})"]
+    elif isinstance(data_type, MapType):
+        parts = [f"4L * coalesce(octet_length(to_json({value})), 0)"]
+    return " + ".join([f"{_BYTES_PER_COLUMN}L", *parts])

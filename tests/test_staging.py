@@ -36,6 +36,12 @@ def test_only_rows_that_are_small_before_compression_are_broadcast(spark, capsys
     assert "BroadcastHashJoin" not in join_with(1_000)
 
 
+def test_nested_values_are_measured_by_what_they_hold(spark):
+    nested = "array(named_struct('text', repeat('x', 5000), 'numbers', sequence(1, 1000)), NULL)"
+    with staging.stage(spark.range(10).selectExpr(f"{nested} AS nested")) as staged:
+        assert 10 * (5_000 + 4 * 1_000) < staged.n_bytes < 10 * 25_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
