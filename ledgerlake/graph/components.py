@@ -6,6 +6,7 @@ needs only a logarithmic number of levels (Bögeholz, Brand and Todor, ICDE 2020
 """
 
 from collections.abc import Iterable, Iterator
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -55,7 +56,10 @@ def _contract_fully(edges: DataFrame) -> list[Staged]:
     levels: list[Staged] = []
     remaining = stage(edges.where("a != b").distinct())
     while remaining.n_rows:
-        levels.append(stage(_lowest_connected(remaining.rows, seed=len(levels))))
+        n_chunks = ceil(remaining.n_rows / _EDGES_PER_CHUNK)
+        levels.append(stage(_lowest_connected(remaining.rows.coalesce(n_chunks), seed=len(levels))))
+        if n_chunks == 1:
+            break
         with remaining as previous:
             remaining = stage(contract(previous.rows, levels[-1]).where("a != b").distinct())
     remaining.discard()
