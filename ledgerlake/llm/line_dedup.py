@@ -74,6 +74,7 @@ class LineIndex:
     references: DataFrame
     counts: DataFrame
     filters: Lookup
+    staged: tuple[Staged, ...] = ()
 
     @classmethod
     def empty(cls, spark: SparkSession, rules: LineRules = LineRules()) -> Self:
@@ -108,8 +109,13 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> Self:
         """Add the lines of the documents. To replace a document's text, delete it first."""
-        lines = self._lines(docs).selectExpr(*_LINE, "row_key.doc_id", "true AS holds")
-        return self._changed(lines)
+        return self._holding(self._lines(docs))
+
+    def insert_and_deduplicate(self, docs: DataFrame) -> tuple[Self, DataFrame]:
+        """Both steps for a new batch, whose lines are hashed only once."""
+        with stage(self._lines(docs)) as lines:
+            grown = self._holding(lines.rows)
+            return grown, grown._without_repeats(docs, lines.rows)
 
     def delete(self, doc_ids: DataFrame) -> Self:
         """Forget the documents in the column ``doc_id``. Unknown ones are ignored."""
@@ -124,7 +130,16 @@ class LineIndex:
         often as it occurs there. A null or empty text is one empty line, and a text that loses
         nothing is returned as it came. One that loses every line becomes empty.
         """
-        with self._candidates(docs) as candidates:
+        with stage(self._lines(docs)) as lines:
+            return self._without_repeats(docs, lines.rows)
+
+    def discard(self) -> None:
+        """Remove what the changes since ``empty`` or ``load`` have staged. Results stay valid."""
+        for table in self.staged:
+            table.discard()
+
+    def _without_repeats(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
+        with stage(self._candidates(lines)) as candidates:
             drops = stage(
                 join_salted(candidates.rows, self._repeated_lines(), *_LINE)
                 .where("NOT row_key.doc_id <=> owner")
@@ -154,6 +169,9 @@ class LineIndex:
         relevant = self.counts.where(self._is_repeated("n_docs") | self._is_repeated("n_before"))
         return _latest(relevant, *_LINE).where(self._is_repeated("n_docs")).select(*_LINE, "owner")
 
+    def _holding(self, lines: DataFrame) -> Self:
+        return self._changed(lines.selectExpr(*_LINE, "row_key.doc_id", "true AS holds"))
+
     def _changed(self, references: DataFrame) -> Self:
         """Append the references, count their lines anew and bring the filters in step."""
         version = self.version + 1
@@ -162,14 +180,15 @@ class LineIndex:
         if self.version:
             touched = Lookup(new.rows.select(*_LINE).distinct(), new.n_bytes)
             history = history.unionByName(touched.join_to(self.references, *_LINE, how="semi"))
-        counts = stage(_count_holders(history, version)).rows
+        counts = stage(_count_holders(history, version))
         index = replace(
             self,
             version=version,
             references=self.references.unionByName(new.rows),
-            counts=self.counts.unionByName(counts),
+            counts=self.counts.unionByName(counts.rows),
         )
-        return replace(index, filters=index._filters_after(counts))
+        filters = index._filters_after(counts.rows)
+        return replace(index, filters=filters, staged=(*self.staged, new, counts, filters))
 
     def _filters_after(self, counts: DataFrame) -> Staged:
         """The filters, patched. One that runs out of room is rebuilt from the exact counts."""
@@ -189,30 +208,27 @@ class LineIndex:
         patched = by_shard.applyInArrow(_patch_filter, _TABLES["filters"])
         return stage(patched, n_full=F.count_if(F.isnull("slots")))
 
-    def _candidates(self, docs: DataFrame) -> Staged:
+    def _candidates(self, lines: DataFrame) -> DataFrame:
         """The lines that their shard's filter lets through.
 
-        Filters that are measured to be small go to the texts. Otherwise the digests go to the
+        Filters that are measured to be small go to the lines. Otherwise the lines go to the
         filters, and a shard with a very common line is served by many tasks.
         """
-        rules = self.rules
         if self.filters.is_small:
-            shared = docs.sparkSession.sparkContext.broadcast(dict(self.filters.rows.collect()))
-
-            def probe(piece: pa.RecordBatch) -> Columns:
-                passing = _passing(pa.table(_lines(piece, rules)), shared.value)
-                return {name: passing[name].combine_chunks() for name in passing.column_names}
-
-            return stage(map_pieces(keyed_texts(docs), probe, _LINES))
-        with stage(self._lines(docs)) as staged:
-            lines, filters, keys = self.filters.sides(staged.rows, ["shard"])
-            by_shard = lines.groupBy(*keys).cogroup(filters.groupBy(*keys))
-            return stage(by_shard.applyInArrow(_probe_shard, lines.schema.toNullable()).drop(SALT))
+            shared = lines.sparkSession.sparkContext.broadcast(dict(self.filters.rows.collect()))
+            return lines.mapInArrow(
+                lambda batches: (_passing(batch, shared.value) for batch in batches), _LINES
+            )
+        lines, filters, keys = self.filters.sides(lines, ["shard"])
+        by_shard = lines.groupBy(*keys).cogroup(filters.groupBy(*keys))
+        return by_shard.applyInArrow(_probe_shard, lines.schema.toNullable()).drop(SALT)
 
 
 def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """Index a corpus and deduplicate it in one go; see ``LineIndex.deduplicate``."""
-    return LineIndex.empty(docs.sparkSession, rules).insert(docs).deduplicate(docs)
+    """Deduplicate a corpus without keeping its index; see ``LineIndex.deduplicate``."""
+    index, kept = LineIndex.empty(docs.sparkSession, rules).insert_and_deduplicate(docs)
+    index.discard()
+    return kept
 
 
 def _latest(log: DataFrame, *keys: str) -> DataFrame:
@@ -249,7 +265,9 @@ def _lines(piece: pa.RecordBatch, rules: LineRules) -> Columns:
     }
 
 
-def _passing(lines: pa.Table, slots_by_shard: dict[int, bytes]) -> pa.Table:
+def _passing(
+    lines: pa.Table | pa.RecordBatch, slots_by_shard: dict[int, bytes]
+) -> pa.Table | pa.RecordBatch:
     shards, keys = lines["shard"].to_numpy(), lines["low"].to_numpy()
     passes = np.zeros(len(lines), bool)
     for shard in slots_by_shard.keys() & set(shards.tolist()):
