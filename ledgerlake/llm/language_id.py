@@ -46,7 +46,7 @@ def train_language_model(docs: DataFrame, examples_per_language: int = 20_000) -
     Rows with a null ``lang`` are skipped, and a language whose texts have no letter isn't learned.
     More than ``MAX_LANGUAGES`` values are refused, which bounds the model at 128 MiB.
     """
-    known = docs.select(row_key(), valid_text(), F.col("lang").cast("string")).dropna()
+    known = docs.select(row_key(), valid_text(), F.col("lang").cast("string")).dropna(subset="lang")
     sizes = dict(sorted(known.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
