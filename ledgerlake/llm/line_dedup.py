@@ -16,6 +16,7 @@ import json
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from hashlib import sha256
+from math import ceil
 from typing import Self
 
 import numpy as np
@@ -42,7 +43,8 @@ from ledgerlake.staging import Staged, stage
 
 # The two halves of a 128-bit digest stand for a line. One picks the shard, the other is filtered.
 _LINE = ("high", "low")
-_LINES = f"{ROW_KEY}, line_no int, shard int, high bigint, low bigint"
+_LINES = f"{ROW_KEY}, line_no int, high bigint, low bigint"
+_COUNTERS = ("version", "n_repeated", "n_shards")
 _TABLES = {
     "references": "high bigint, low bigint, doc_id bigint, holds boolean, version int",
     "counts": "high bigint, low bigint, n_docs bigint, n_before bigint, owner bigint, version int",
@@ -57,12 +59,13 @@ class LineRules:
     Attributes:
         min_docs: A line is repeated once this many documents hold it.
         min_chars: Lines of fewer code points always stay.
-        n_shards: One task builds a shard's filter; plan for a million repeated lines in each.
+        lines_per_shard: One task builds a shard's filter. Shards are added before the average one
+            holds more repeated lines than this.
     """
 
     min_docs: int = 3
     min_chars: int = 20
-    n_shards: int = 64
+    lines_per_shard: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,12 @@ class LineIndex:
     """The lines of a set of documents. Changes return a new index and leave this one usable."""
 
     rules: LineRules
-    version: int
     references: DataFrame
     counts: DataFrame
     filters: Lookup
+    version: int = 0
+    n_repeated: int = 0
+    n_shards: int = 16
     staged: tuple[Staged, ...] = ()
 
     @classmethod
@@ -82,7 +87,7 @@ class LineIndex:
         references, counts, filters = (
             spark.createDataFrame([], ddl).limit(0) for ddl in _TABLES.values()
         )
-        return cls(rules, 0, references, counts, Lookup(filters, 0))
+        return cls(rules, references, counts, Lookup(filters, 0))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -91,8 +96,8 @@ class LineIndex:
         references, counts, filters = (
             spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in _TABLES.items()
         )
-        filters = Lookup(filters, saved["filter_bytes"])
-        return cls(LineRules(**saved["rules"]), saved["version"], references, counts, filters)
+        rules, filters = LineRules(**saved["rules"]), Lookup(filters, saved["filter_bytes"])
+        return cls(rules, references, counts, filters, **saved["counters"])
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, leaving out what later changes have superseded."""
@@ -102,7 +107,7 @@ class LineIndex:
         self.filters.rows.write.parquet(f"{folder}/filters")
         saved = {
             "rules": asdict(self.rules),
-            "version": self.version,
+            "counters": {name: getattr(self, name) for name in _COUNTERS},
             "filter_bytes": self.filters.n_bytes,
         }
         files.publish_text(self.counts.sparkSession, f"{folder}/index.json", json.dumps(saved))
@@ -157,10 +162,11 @@ class LineIndex:
         )
 
     def _lines(self, docs: DataFrame) -> DataFrame:
-        return map_pieces(keyed_texts(docs), partial(_lines, rules=self.rules), _LINES)
+        digest = partial(_digest_lines, min_chars=self.rules.min_chars)
+        return map_pieces(keyed_texts(docs), digest, _LINES)
 
     def _shard(self) -> Column:
-        return F.pmod("high", F.lit(self.rules.n_shards)).cast("int").alias("shard")
+        return F.pmod("high", F.lit(self.n_shards)).cast("int").alias("shard")
 
     def _is_repeated(self, count: str) -> Column:
         return F.col(count) >= self.rules.min_docs
@@ -180,14 +186,20 @@ class LineIndex:
         if self.version:
             touched = Lookup(new.rows.select(*_LINE).distinct(), new.n_bytes)
             history = history.unionByName(touched.join_to(self.references, *_LINE, how="semi"))
-        counts = stage(_count_holders(history, version))
+        gained = F.count_if(self._is_repeated("n_docs")) - F.count_if(self._is_repeated("n_before"))
+        counts = stage(_count_holders(history, version), gained=gained)
         index = replace(
             self,
             version=version,
+            n_repeated=self.n_repeated + counts.metrics["gained"],
             references=self.references.unionByName(new.rows),
             counts=self.counts.unionByName(counts.rows),
         )
-        filters = index._filters_after(counts.rows)
+        if (n_needed := ceil(index.n_repeated / self.rules.lines_per_shard)) > self.n_shards:
+            index = replace(index, n_shards=2 * n_needed)
+            filters = index._patch(self.filters.rows.limit(0), index._repeated_lines(), F.lit(True))
+        else:
+            filters = index._filters_after(counts.rows)
         return replace(index, filters=filters, staged=(*self.staged, new, counts, filters))
 
     def _filters_after(self, counts: DataFrame) -> Staged:
@@ -214,10 +226,11 @@ class LineIndex:
         Filters that are measured to be small go to the lines. Otherwise the lines go to the
         filters, and a shard with a very common line is served by many tasks.
         """
+        lines = lines.select("*", self._shard())
         if self.filters.is_small:
             shared = lines.sparkSession.sparkContext.broadcast(dict(self.filters.rows.collect()))
             return lines.mapInArrow(
-                lambda batches: (_passing(batch, shared.value) for batch in batches), _LINES
+                lambda batches: (_passing(batch, shared.value) for batch in batches), lines.schema
             )
         lines, filters, keys = self.filters.sides(lines, ["shard"])
         by_shard = lines.groupBy(*keys).cogroup(filters.groupBy(*keys))
@@ -249,17 +262,16 @@ def _count_holders(references: DataFrame, version: int) -> DataFrame:
     )
 
 
-def _lines(piece: pa.RecordBatch, rules: LineRules) -> Columns:
+def _digest_lines(piece: pa.RecordBatch, min_chars: int) -> Columns:
     lines = pc.split_pattern(piece["text"], "\n")
     keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines.flatten()))
-    counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= rules.min_chars)
+    counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
     digests = b"".join(sha256(key).digest() for key in as_bytes(keys.take(counted)))
     high, low, _, _ = np.frombuffer(digests, "<i8").reshape(-1, 4).T
     text_no = lines.value_parent_indices().to_numpy()[counted]
     return {
         "row_key": piece["row_key"].take(text_no),
         "line_no": counted - lines.offsets.to_numpy()[text_no],
-        "shard": high % rules.n_shards,
         "high": high,
         "low": low,
     }

@@ -61,7 +61,7 @@ def test_a_filter_fills_up_by_evictions_and_then_says_so():
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_every_state_of_the_index_matches_a_count_from_scratch(request, session, docs, tmp_path):
     spark = request.getfixturevalue(session)
-    few = LineIndex.empty(spark, LineRules(n_shards=2)).insert(texts_frame(spark, docs[:20]))
+    few = LineIndex.empty(spark).insert(texts_frame(spark, docs[:20]))
     grown = few.insert(texts_frame(spark, docs[10:]))
     assert_deduplicates(grown, docs)
     gone = frame(spark, "doc_id bigint", [(doc_id,) for doc_id in range(50, 200)])
@@ -72,6 +72,13 @@ def test_every_state_of_the_index_matches_a_count_from_scratch(request, session,
     assert_deduplicates(few, docs[:20])
 
 
+def test_shards_are_added_as_the_index_grows(spark, docs):
+    few = LineIndex.empty(spark, LineRules(lines_per_shard=5)).insert(texts_frame(spark, docs[:20]))
+    grown, kept = few.insert_and_deduplicate(texts_frame(spark, docs))
+    assert few.n_shards == 16 and grown.n_shards >= grown.n_repeated / 5 > 16
+    assert_same_rows(kept.select("doc_id", "text"), brute_force(docs))
+
+
 def test_deleting_every_document_empties_the_filters(spark, docs):
     rows = texts_frame(spark, [*docs, (None, docs[0][1])])
     emptied = LineIndex.empty(spark, LineRules(min_docs=1)).insert(rows).delete(rows).delete(rows)
