@@ -46,10 +46,18 @@ class MixRules:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the cycle, repeated over the sources by code point, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    sources = docs.select("source").distinct()
-    return sources.withColumn("weight", F.lit(list(cycle))[turn % len(cycle)])
+    """``source`` and ``weight``: the cycle, repeated over the sources by code point, null last.
+
+    Sources are numbered within sorted partitions, of which only the sizes meet in one task.
+    """
+    by_name = F.asc_nulls_last("source")
+    in_order = docs.select("source").distinct().orderBy(by_name)
+    sources = stage(in_order.withColumn("part", F.spark_partition_id())).rows
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    parts = sources.groupBy("part").count().withColumn("before", before)
+    turn = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(by_name)) - 1
+    weight = F.lit(list(cycle))[turn % len(cycle)]
+    return sources.join(F.broadcast(parts), "part").select("source", weight.alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules()) -> DataFrame:

@@ -20,8 +20,8 @@ def docs() -> list[tuple]:
     return [(no, random.choice(sources), "w " * random.randint(0, 40)) for no in range(3_000)]
 
 
-def test_weights_cycle_by_code_point_with_null_last(spark, docs):
-    weights = cycled_weights(frame(spark, DOCS, docs), (5, 2, 1))
+def test_weights_cycle_by_code_point_with_null_last(cluster_like, docs):
+    weights = cycled_weights(frame(cluster_like, DOCS, docs), (5, 2, 1))
     assert dict(weights.collect()) == {"B": 5, "a": 2, "c": 1, "d": 5, "hot": 2, "é": 1, None: 5}
 
 
