@@ -7,6 +7,7 @@ folder, and those are dealt out again over as many partitions as their measured
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial, reduce
 from hashlib import sha256
 from math import ceil
@@ -35,18 +36,19 @@ def exact_duplicate_groups(
     empty one. Its smallest or largest id stays; a null id does so only if the group has no other.
     Rows that tie for that id are the same document, and all of them are marked as kept.
     """
-    return _groups(docs, keep, max_trie_bytes).drop("row_key")
+    return _groups(docs, keep, max_trie_bytes, ExitStack()).drop("row_key")
 
 
 def drop_exact_duplicates(
     docs: DataFrame, keep: Keep = "smallest", max_trie_bytes: int = MAX_TRIE_BYTES
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``exact_duplicate_groups``."""
-    keepers = _groups(docs, keep, max_trie_bytes).where("kept").select("row_key")
-    return one_row_each(docs, keepers)
+    with ExitStack() as scratch:
+        return one_row_each(docs, _groups(docs, keep, max_trie_bytes, scratch).where("kept"))
 
 
-def _groups(docs: DataFrame, keep: Keep, max_trie_bytes: int) -> DataFrame:
+def _groups(docs: DataFrame, keep: Keep, max_trie_bytes: int, scratch: ExitStack) -> DataFrame:
+    """The groups with each ``row_key``. They can be read until ``scratch`` is closed."""
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
 
@@ -57,8 +59,9 @@ def _groups(docs: DataFrame, keep: Keep, max_trie_bytes: int) -> DataFrame:
     text = whole_text().cast("binary")
     entries = docs.select(text.alias("text"), ranked(F.col("doc_id").cast("bigint")), F.lit(1))
     folded = map_rows(entries, partial(_fold, max_bytes=max_trie_bytes), _ENTRIES)
-    owners = _owners(folded, max_trie_bytes).where("group_size > 1")
-    members = stage(docs.select(row_key(), F.unhex(F.sha2(text, 256)).alias("digest"))).rows
+    owners = _owners(folded, max_trie_bytes, scratch).where("group_size > 1")
+    digests = docs.select(row_key(), F.unhex(F.sha2(text, 256)).alias("digest"))
+    members = scratch.enter_context(stage(digests)).rows
     doc_id = F.col("row_key.doc_id")
     keep_id = F.coalesce(ranked(F.col("rank")), doc_id)
     return join_salted(members, owners, "digest", how="left").select(
@@ -71,7 +74,7 @@ def _groups(docs: DataFrame, keep: Keep, max_trie_bytes: int) -> DataFrame:
     )
 
 
-def _owners(entries: DataFrame, max_trie_bytes: int) -> DataFrame:
+def _owners(entries: DataFrame, max_trie_bytes: int, scratch: ExitStack) -> DataFrame:
     """``digest``, smallest ``rank`` and ``group_size`` of each distinct text."""
     settle = partial(_settle, max_bytes=max_trie_bytes)
     passes: list[DataFrame] = []
@@ -82,6 +85,7 @@ def _owners(entries: DataFrame, max_trie_bytes: int) -> DataFrame:
             n_spilled=F.count("text"),
             spilled_bytes=F.sum(F.length("text") + 2 * NODE_BYTES),
         )
+        scratch.enter_context(written)
         passes.append(written.rows.where("digest IS NOT NULL").drop("text"))
         if not written.metrics["n_spilled"]:
             return reduce(DataFrame.union, passes)

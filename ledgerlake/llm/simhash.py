@@ -54,7 +54,8 @@ def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules())
     Null, empty and blank texts share the fingerprint zero and are linked like any others. A null id
     names a component only if that has no other.
     """
-    return _with_keepers(docs, rules).select(
+    hashed, keepers = _find_keepers(docs, rules)
+    return join_salted(hashed.rows, keepers.rows, "fingerprint").select(
         "row_key.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), _BITS // 4, "0")).alias("fingerprint"),
         F.col("keeper.doc_id").alias("component_id"),
@@ -63,7 +64,10 @@ def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules())
 
 def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """Exactly one row, with all its columns, of each component: one that has its smallest id."""
-    return one_row_each(docs, _with_keepers(docs, rules).where("row_key = keeper"))
+    hashed, keepers = _find_keepers(docs, rules)
+    with hashed, keepers:
+        joined = join_salted(hashed.rows, keepers.rows, "fingerprint")
+        return one_row_each(docs, joined.where("row_key = keeper"))
 
 
 def linked_fingerprints(fingerprints: DataFrame, rules: SimHashRules) -> Staged:
@@ -96,13 +100,13 @@ def linked_fingerprints(fingerprints: DataFrame, rules: SimHashRules) -> Staged:
             pending = scratch.enter_context(stage(crowded.join_to(members, "bucket"))).rows
 
 
-def _with_keepers(docs: DataFrame, rules: SimHashRules) -> DataFrame:
-    """``row_key``, ``fingerprint`` and ``keeper``, the lowest row key of the row's component."""
+def _find_keepers(docs: DataFrame, rules: SimHashRules) -> tuple[Staged, Staged]:
+    """Each row's ``fingerprint``, and each fingerprint's ``keeper``: its component's lowest row."""
     fingerprint = partial(_fingerprints, shingle_words=rules.shingle_words)
-    rows = stage(map_pieces(keyed_texts(docs), fingerprint, f"{ROW_KEY}, fingerprint bigint")).rows
+    hashed = stage(map_pieces(keyed_texts(docs), fingerprint, f"{ROW_KEY}, fingerprint bigint"))
     lowest = F.min(F.struct(F.isnull("row_key.doc_id").alias("is_last"), "row_key"))
     with (
-        stage(rows.groupBy("fingerprint").agg(lowest.alias("lowest"))) as distinct,
+        stage(hashed.rows.groupBy("fingerprint").agg(lowest.alias("lowest"))) as distinct,
         linked_fingerprints(distinct.rows, rules) as labels,
     ):
         linked = labels.rows.withColumnRenamed("node", "fingerprint").hint("merge")
@@ -110,7 +114,7 @@ def _with_keepers(docs: DataFrame, rules: SimHashRules) -> DataFrame:
         of_linked = join_salted(linked, of_label.agg(F.min("lowest").alias("lowest")), "label")
         both = distinct.rows.unionByName(of_linked.drop("label"))
         keepers = stage(both.groupBy("fingerprint").agg(F.min("lowest").row_key.alias("keeper")))
-    return join_salted(rows, keepers.rows, "fingerprint")
+    return hashed, keepers
 
 
 def _first_blocks(n_blocks: int) -> Column:

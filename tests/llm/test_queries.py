@@ -1,6 +1,6 @@
 """Every corpus query answers for every row, and agrees with its SQL where it has any."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from itertools import product
 
 import duckdb
@@ -15,6 +15,7 @@ from tests.llm.corpus import SCHEMAS
 WITH_SQL = ["line_dedup", "exact_dedup", "warc_round_trip", "benchmark_contamination"]
 QUERIES = [*WITH_SQL, "toxicity", "source_mix", "substring_dedup", "simhash_groups", "language_id"]
 DATA = ["sample", "odd", "empty"]
+MAX_LOSSES = 15
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,18 @@ def test_query_matches_its_sql(results, corpus_dirs, name, data):
     found = results[name, data].result()
     assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
     assert_same_rows(found, wanted)
+
+
+def test_results_survive_the_loss_of_all_shuffle_output(spark, results, corpus_dirs):
+    def run(name: str) -> pa.Table:
+        return getattr(queries, name)(spark, corpus_dirs["sample"]).toArrow()
+
+    wait(results.values())
+    environment = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(len(QUERIES)) as pool:
+        running = {name: pool.submit(run, name) for name in QUERIES}
+        for _ in range(MAX_LOSSES):
+            wait(running.values(), timeout=0.7)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for name, rerun in running.items():
+        assert_same_rows(rerun.result(), results[name, "sample"].result())
