@@ -110,16 +110,13 @@ def report_lateness(feed: Feed, length: timedelta = DEFAULT_INTERVAL) -> DataFra
         .withColumn("interval_start", period_start(happened, length))
         .withColumn("delay", micros_between(happened, received) / 1e6)
     )
-    counts = delays.groupBy("interval_start").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(received >= interval_end).alias("n_late"),
-        F.count_if(received >= interval_end + duration(timedelta(days=1))).alias("n_day_late"),
-        F.max("delay").alias("max_delay_seconds"),
-    )
-    typical = exact_quantiles(delays, ["interval_start"], "delay", {"p95_delay_seconds": 95})
-    return counts.join(typical, "interval_start").select(
-        *counts.columns[:-1], "p95_delay_seconds", "max_delay_seconds"
-    )
+    percents = {"p95_delay_seconds": 95, "max_delay_seconds": 100}
+    late = {
+        "n_late": received >= interval_end,
+        "n_day_late": received >= interval_end + duration(timedelta(days=1)),
+    }
+    summary = exact_quantiles(delays, ["interval_start"], "delay", percents, **late)
+    return summary.withColumnRenamed("n_rows", "n_records")
 
 
 def reconcile(source: DataFrame, lake: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ exceed. Spark's own exact percentiles hold all values of a group in the memory o
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.frequent import HotKeys
@@ -15,36 +15,41 @@ from ledgerlake.staging import stage
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], **counted: Column
 ) -> DataFrame:
     """One row per key with ``n_rows`` and the named quantiles of ``value``, which must be finite.
 
     A histogram over slices of the values tells which slice holds each wanted rank. Only the
-    distinct values of those slices are then sorted.
+    distinct values of those slices are then sorted. The histogram also counts, as further columns,
+    the rows that meet each ``counted`` condition.
     """
-    sliced = Slices(rows, [value]).assign(rows.select(F.struct(*keys).alias("_key"), value))
+    flags = (condition.alias(name) for name, condition in counted.items())
+    sliced = Slices(rows, [value]).assign(rows.select(F.struct(*keys).alias("_key"), value, *flags))
     ranks = {name: f"(n_rows * {percent} + 99) div 100" for name, percent in percents.items()}
 
     by_key = Window.partitionBy("_key")
-    histogram = sliced.groupBy("_key", SLICE).agg(F.count("*").alias("_n"))
+    histogram = sliced.groupBy("_key", SLICE).agg(
+        F.count("*").alias("_n"), *(F.count_if(name).alias(name) for name in counted)
+    )
     histogram = histogram.withColumns(
         {
             "_n_before": F.sum("_n").over(by_key.orderBy(SLICE)) - F.col("_n"),
             "n_rows": F.sum("_n").over(by_key),
+            **{name: F.sum(name).over(by_key) for name in counted},
         }
     )
     holds_rank = " OR ".join(f"{rank} - _n_before BETWEEN 1 AND _n" for rank in ranks.values())
     wanted = stage(histogram.where(holds_rank).drop("_n"))
 
     values = (
-        wanted.join_to(sliced, "_key", SLICE)
-        .select("_key.*", value, "n_rows", "_n_before")
-        .groupBy(*keys, "n_rows", "_n_before", value)
+        wanted.join_to(sliced.drop(*counted), "_key", SLICE)
+        .select("_key.*", value, "n_rows", *counted, "_n_before")
+        .groupBy(*keys, "n_rows", *counted, "_n_before", value)
         .agg(F.count("*").alias("_n"))
     )
     in_slice = Window.partitionBy(*keys, "_n_before").orderBy(value)
     ranked = values.withColumn("_rank", F.col("_n_before") + F.sum("_n").over(in_slice))
-    return ranked.groupBy(*keys, "n_rows").agg(
+    return ranked.groupBy(*keys, "n_rows", *counted).agg(
         *(
             F.expr(f"min({value}) FILTER (WHERE _rank >= {rank})").alias(name)
             for name, rank in ranks.items()
