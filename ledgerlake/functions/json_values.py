@@ -10,7 +10,8 @@ thus a text column whose first character tells its kind:
     '{...}'   an object, '[...]' an array; the strings inside are still marked
     'true'    also false, null and numbers, of which NaN and the infinities come in quotes
 
-Inside an object or an array, JSON's null is SQL's null.
+Inside an object or an array, JSON's null is SQL's null. Spark's parser refuses nesting over 1,000
+deep and numbers of over 1,000 digits, so such a text counts as invalid.
 """
 
 from collections.abc import Callable, Iterable, Mapping

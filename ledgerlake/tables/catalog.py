@@ -19,7 +19,8 @@ from ledgerlake.tables.base import MergeCounts, Table, counting_actions, countin
 from ledgerlake.tables.notes import Notes
 
 TABLE_FORMATS = ("parquet", "iceberg", "delta")
-# The folder, if any, in which a Parquet table keeps a copy of its catalog entry.
+# The folder, if any, in which a Parquet table keeps a copy of its catalog entry. It is in hex,
+# because Spark hides any value that happens to contain a word such as "url" or "token".
 ENTRY_PROPERTY = "ledgerlake.entry"
 _WHOLE_TABLE = ""
 
@@ -230,7 +231,7 @@ class ParquetCatalogTable(CatalogTable):
         """Note what the catalog now says, if this is a table that it would forget."""
         properties = self._properties()
         if ENTRY_PROPERTY in properties:
-            entries = Notes(self.spark, properties[ENTRY_PROPERTY])
+            entries = Notes(self.spark, bytes.fromhex(properties[ENTRY_PROPERTY]).decode())
             entry = entries.latest()
             entry["moved_partitions"].update(moved_partitions)
             schema = self.read().schema.jsonValue()

@@ -53,7 +53,7 @@ class Warehouse:
                 "location": files.qualified(self.spark, location),
                 "partition_by": partition_by,
                 "moved_partitions": {},
-                "properties": {ENTRY_PROPERTY: self._entry_folder(name)},
+                "properties": {ENTRY_PROPERTY: self._entry_folder(name).encode().hex()},
             }
             entries.publish(len(entries), entry)
         return ParquetCatalogTable.register(self.spark, name, entries.latest())

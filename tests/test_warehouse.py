@@ -54,14 +54,15 @@ def test_load_retry_load_merge_and_sql_work_as_separate_processes(spark, tmp_pat
 @pytest.mark.parametrize("partition_by", [None, "day"])
 def test_every_kind_of_change_outlives_the_catalog(spark, tmp_path, name, partition_by):
     def table():
-        return after_restart(tmp_path, spark, name).table(name, SCHEMA, None, partition_by)
+        return after_restart(folder, spark, name).table(name, SCHEMA, None, partition_by)
 
+    folder = tmp_path / "hourly"
     table().append(frame(spark, SCHEMA, [("kept", 1), ("replaced", 2), ("cleared", 3)]))
     table().replace_where(F.col("day") > 1, frame(spark, SCHEMA, [("new", 2), ("newer", 4)]))
     table().append_run("monday", frame(spark, SCHEMA, [("late", 2), ("last", 5)]))
     table().add_columns(columns(extra=IntegerType()))
     assert table().has_run("monday") and not table().has_run("tuesday")
-    after_restart(tmp_path, spark, name).register_all()
+    after_restart(folder, spark, name).register_all()
     wanted = [("kept", 1), ("new", 2), ("late", 2), ("newer", 4), ("last", 5)]
     assert_same_rows(spark.sql(f"SELECT note, day FROM {name} WHERE extra IS NULL"), wanted)
 
