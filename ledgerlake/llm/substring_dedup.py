@@ -168,19 +168,23 @@ def _owned_runs(stretches: DataFrame, n_words: int) -> DataFrame:
 
 
 def _signed_units(piece: pa.RecordBatch, rules: PassageRules) -> Columns:
+    """The paragraphs and stretches. Of the copies within the piece, only one carries the bands."""
     words = Words(piece["text"], NOT_SPACE)
     banding = Banding.tuned(rules.similarity, rules.recall)
     paragraphs, stretches = _paragraphs(words, rules, banding), _stretches(words, rules)
     starts, ends, bands = map(np.concatenate, zip(paragraphs, stretches, strict=True))
     is_paragraph = np.arange(len(starts)) < len(paragraphs[0])
-    text_no = words.text_of[starts]
+    text_no, n_bands = words.text_of[starts], np.where(is_paragraph, banding.n_bands, 1)
+    nodes = (words.span_hashes(starts, ends) + is_paragraph).view(np.int64)
+    is_first = np.zeros(len(nodes), bool)
+    is_first[np.unique(nodes, return_index=True)[1]] = True
     return {
         "row_key": piece["row_key"].take(text_no),
-        "node": (words.span_hashes(starts, ends) + is_paragraph).view(np.int64),
+        "node": nodes,
         "is_paragraph": is_paragraph,
         "start": starts - words.first[text_no],
         "end": ends - words.first[text_no],
-        "bands": as_lists(bands.view(np.int64), np.where(is_paragraph, banding.n_bands, 1)),
+        "bands": as_lists(bands[np.repeat(is_first, n_bands)].view(np.int64), n_bands * is_first),
     }
 
 
