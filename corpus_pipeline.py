@@ -32,12 +32,14 @@ def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take the repeated lines out of the texts, and count ``n_chars`` anew. Every row stays."""
-    kept = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
-    rows = kept.select(F.col("given").withField("text", F.col("text")).alias("given"))
-    rows = rows.select("given.*")
-    if "n_chars" not in docs.columns:
-        return rows
-    return rows.withColumn("n_chars", F.length("text").cast("bigint"))
+    # In a struct, no column is replaced by one of the operator's. The text travels beside it.
+    given = F.struct("*").withField("text", F.lit("")).alias("given")
+    kept = drop_repeated_lines(docs.select("doc_id", "text", given))
+    row = F.col("given").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        counted = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("given.n_chars"))
+        row = row.withField("n_chars", counted)
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
