@@ -1,13 +1,15 @@
-"""How toxic a document is, by ordinal regression on the rates of its words.
+"""How toxic a document is, by ordinal regression on the rates of its terms.
 
-Spark picks the words whose use goes with the grade by more than chance would explain, which keeps
-noisy labels from turning rare words into evidence. The regression is then fitted on a bounded
-sample, and scoring a corpus is one pass without a shuffle.
+The terms are the words and their stems, which let unseen inflections count. Spark picks those whose
+use goes with the grade by more than chance would explain, which keeps noisy labels from turning
+rare words into evidence. The regression is then fitted on a bounded sample, and scoring a corpus is
+one pass without a shuffle.
 """
 
 from dataclasses import dataclass
 from functools import partial
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,25 @@ from ledgerlake.llm.words import NOT_PUNCTUATION, Words
 from ledgerlake.staging import Staged, stage
 
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
+_STEM_BYTES = 5
 # Rates are per 100 words of a text that is taken to be a little longer, so one word proves little.
 _RATE_WORDS = 100
 _EXTRA_WORDS = 20
-# How many documents' worth of agreeing evidence a word needs. Fewer may all be wrongly labelled.
+# How many documents' worth of agreeing evidence a term needs. Fewer may all be wrongly labelled.
 _MIN_WITNESSES = 3
 
 
+class _Terms(NamedTuple):
+    """The hash and the text of each term of a piece, and the number of words in each text."""
+
+    hashes: np.ndarray
+    text_of: np.ndarray
+    n_words: np.ndarray
+
+
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the telling words, and a regression with one weight for each."""
+    """The hashes of the telling terms, and a regression with one weight for each."""
 
     vocabulary: np.ndarray
     regression: OrdinalModel
@@ -42,12 +53,12 @@ def train_severity_model(
     grades: DataFrame,
     n_grades: int,
     max_examples: int = 20_000,
-    max_words: int = 5_000,
+    max_terms: int = 5_000,
     ridge: float = 0.2,
 ) -> SeverityModel:
     """Fit the model to ``grades``: a ``doc_id`` and its ``grade``, from 0 (clean) upwards.
 
-    It learns from at most ``max_examples`` documents and keeps at most ``max_words`` words. Labels
+    It learns from at most ``max_examples`` documents and keeps at most ``max_terms`` terms. Labels
     with a null, a grade out of range or no document are skipped. Of several labels for a document
     the highest counts, and copies of a text count once, with their commonest grade. Without any
     label, the model calls every text clean.
@@ -64,7 +75,7 @@ def train_severity_model(
         .agg(F.min("doc_id").alias("doc_id"), F.mode("grade", deterministic=True).alias("grade"))
     )
     with stage(sample, mean=F.avg("grade"), variance=F.var_pop("grade")) as examples:
-        vocabulary = _telling_words(examples, max_words)
+        vocabulary = _telling_terms(examples, max_terms)
         ddl = "doc_id bigint, grade int, cells array<struct<feature: int, value: float>>"
         matrix = map_pieces(examples.rows, partial(_examples, vocabulary=vocabulary), ddl).toArrow()
     matrix = matrix.sort_by("doc_id")
@@ -79,11 +90,11 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """The rows with ``expected_severity``, ``p_toxic``, ``grade`` and ``toxic``.
 
     ``p_toxic`` is the probability of any grade above 0, ``grade`` the median grade, and ``toxic``
-    whether that is above 0. A null or empty text scores like one without any telling word.
+    whether that is above 0. A null or empty text scores like one without any telling term.
     """
 
     def exceedance(piece: pa.RecordBatch) -> Columns:
-        above = model.regression.exceedance(_rates(_words(piece), model.vocabulary))
+        above = model.regression.exceedance(_rates(_terms(piece), model.vocabulary))
         return {"above": as_lists(above.ravel(), np.full(len(above), above.shape[1]))}
 
     scored = with_found(packed(docs, valid_text()), exceedance, "above array<double>", "text")
@@ -97,13 +108,13 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     )
 
 
-def _telling_words(examples: Staged, max_words: int) -> np.ndarray:
-    """The words whose score test exceeds what the best of as many useless words would reach."""
+def _telling_terms(examples: Staged, max_terms: int) -> np.ndarray:
+    """The terms whose score test exceeds what the best of as many useless ones would reach."""
     if not examples.metrics["variance"]:
         return np.empty(0, np.uint64)
     moments = partial(_moments, mean_grade=examples.metrics["mean"])
-    ddl = "word bigint, evidence double, evidence_squares double, value_squares double"
-    sums = map_pieces(examples.rows, moments, ddl).groupBy("word")
+    ddl = "term bigint, evidence double, evidence_squares double, value_squares double"
+    sums = map_pieces(examples.rows, moments, ddl).groupBy("term")
     squared = F.sum("evidence") ** 2
     statistics = sums.agg(
         (squared / F.sum("value_squares") / examples.metrics["variance"]).alias("chi_square"),
@@ -112,32 +123,37 @@ def _telling_words(examples: Staged, max_words: int) -> np.ndarray:
     with stage(statistics) as tested:
         is_significant = F.col("chi_square") > 2 * log(tested.n_rows + 1)
         telling = tested.rows.where(is_significant & (F.col("n_witnesses") > _MIN_WITNESSES))
-        best = telling.orderBy(F.desc("chi_square"), "word").limit(max_words).toArrow()
-    return np.sort(best["word"].to_numpy()).view(np.uint64)
+        best = telling.orderBy(F.desc("chi_square"), "term").limit(max_terms).toArrow()
+    return np.sort(best["term"].to_numpy()).view(np.uint64)
 
 
-def _words(piece: pa.RecordBatch) -> Words:
+def _terms(piece: pa.RecordBatch) -> _Terms:
     texts = pc.replace_substring_regex(pc.utf8_lower(piece["text"]), _OTHER_PUNCTUATION, " ")
-    return Words(texts, NOT_PUNCTUATION)
+    words = Words(texts, NOT_PUNCTUATION)
+    stemmed = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
+    starts = np.append(words.starts, words.starts[stemmed])
+    ends = np.append(words.ends, words.starts[stemmed] + _STEM_BYTES)
+    text_of = np.append(words.text_of, words.text_of[stemmed])
+    return _Terms(words.byte_hashes(starts, ends), text_of, words.counts)
 
 
-def _rates(words: Words, vocabulary: np.ndarray) -> SparseRows:
-    """Per text and word of the vocabulary that it uses, the square root of the word's rate."""
-    feature = pc.index_in(words.hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
+def _rates(terms: _Terms, vocabulary: np.ndarray) -> SparseRows:
+    """Per text and term of the vocabulary that it uses, the square root of the term's rate."""
+    feature = pc.index_in(terms.hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     used = feature >= 0
-    cells, counts = np.unique(words.text_of[used] << 32 | feature[used], return_counts=True)
+    cells, counts = np.unique(terms.text_of[used] << 32 | feature[used], return_counts=True)
     rows, features = np.divmod(cells, 1 << 32)
-    rates = _RATE_WORDS * counts / (words.counts[rows] + _EXTRA_WORDS)
-    return SparseRows(len(words.counts), rows, features, np.sqrt(rates))
+    rates = _RATE_WORDS * counts / (terms.n_words[rows] + _EXTRA_WORDS)
+    return SparseRows(len(terms.n_words), rows, features, np.sqrt(rates))
 
 
 def _moments(piece: pa.RecordBatch, mean_grade: float) -> Columns:
-    words = _words(piece)
-    vocabulary = pc.unique(words.hashes).to_numpy()
-    _, rows, features, values = _rates(words, vocabulary)
+    terms = _terms(piece)
+    vocabulary = pc.unique(terms.hashes).to_numpy()
+    _, rows, features, values = _rates(terms, vocabulary)
     evidence = values * (piece["grade"].to_numpy()[rows] - mean_grade)
     return {
-        "word": vocabulary.view(np.int64),
+        "term": vocabulary.view(np.int64),
         "evidence": np.bincount(features, evidence),
         "evidence_squares": np.bincount(features, evidence**2),
         "value_squares": np.bincount(features, values**2),
@@ -145,7 +161,7 @@ def _moments(piece: pa.RecordBatch, mean_grade: float) -> Columns:
 
 
 def _examples(piece: pa.RecordBatch, vocabulary: np.ndarray) -> Columns:
-    n_rows, rows, features, values = _rates(_words(piece), vocabulary)
+    n_rows, rows, features, values = _rates(_terms(piece), vocabulary)
     cells = {"feature": features, "value": values.astype(np.float32)}
     return {
         "doc_id": piece["doc_id"],

@@ -98,8 +98,11 @@ class Words(Runs):
     @cached_property
     def hashes(self) -> np.ndarray:
         """Per word, the hash of its bytes."""
-        lengths = (self.ends - self.starts).view(np.uint64)
-        return SpanHasher(self.data)(self.starts, self.ends) + lengths
+        return self.byte_hashes(self.starts, self.ends)
+
+    def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of the bytes of ``data`` from each start up to its end."""
+        return SpanHasher(self.data)(starts, ends) + (ends - starts).view(np.uint64)
 
     @cached_property
     def span_hashes(self) -> SpanHasher:

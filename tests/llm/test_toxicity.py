@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerlake.llm.ordinal import SparseRows, fit_ordinal
+from ledgerlake.llm.queries import IS_HELD_OUT, read_table
 from ledgerlake.llm.toxicity import score_severity, train_severity_model
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import prose, texts_frame
@@ -64,6 +65,23 @@ def test_case_punctuation_and_length_hide_nothing_and_no_text_is_clean(spark, mo
     assert_same_rows(scored.select("doc_id", "toxic"), wanted)
 
 
+def test_an_unseen_inflection_counts_through_its_stem(spark, model):
+    docs = texts_frame(spark, [(1, "such vextroggish vextrogs")])
+    assert score_severity(docs, model).first().toxic
+
+
+def test_held_out_labels_of_the_sample_are_met(spark, data_dirs):
+    docs, labels = (
+        read_table(spark, data_dirs["large_sample"], name) for name in ("documents", "labels")
+    )
+    grades = labels.selectExpr("doc_id", "toxic AS grade", f"{IS_HELD_OUT} AS held_out")
+    trained = train_severity_model(docs, grades.where("NOT held_out"), n_grades=2)
+    unseen = docs.join(grades.where("held_out").withColumnRenamed("grade", "truth"), "doc_id")
+    flagged = score_severity(unseen, trained).groupBy("truth").avg("grade")
+    shares = dict(flagged.collect())
+    assert shares[1] >= 0.85 and shares[0] <= 0.01
+
+
 def test_without_labels_every_text_is_clean(spark):
     docs = texts_frame(spark, [(1, "vextrog")])
     untrained = train_severity_model(docs, frame(spark, GRADES, []), n_grades=4)
