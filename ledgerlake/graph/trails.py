@@ -33,10 +33,15 @@ def trace_fraud(lake: DataFrame) -> DataFrame:
         while (news := frontiers[-1]).n_rows:
             later = edges.rows.where(F.col("step") >= news.metrics["earliest"])
             senders = news.select("account_id AS origin_id", "first_step")
-            onward, hops = senders.join_to(later, "origin_id"), len(frontiers) + 1
-            with stage(_earliest_arrivals(onward.where("step >= first_step"), hops)) as arrivals:
-                frontiers.append(frontier(_improving(arrivals, read_together(frontiers), hops)))
-        by_account = read_together(frontiers).groupBy("account_id")
+            onward = senders.join_to(later, "origin_id").where("step >= first_step")
+            arrivals = _earliest_arrivals(onward, hops=len(frontiers) + 1)
+            if (known := read_together(frontiers)).is_small:
+                rivals = F.broadcast(known.rows)
+            else:
+                staged = scratch.enter_context(stage(arrivals))
+                arrivals, rivals = staged.rows, staged.screen(known.rows, ["account_id"])
+            frontiers.append(frontier(_improving(arrivals, rivals)))
+        by_account = read_together(frontiers).rows.groupBy("account_id")
         best = (F.min(name).alias(name) for name in ("first_step", "min_hops"))
         return stage(by_account.agg(*best)).rows
 
@@ -46,12 +51,10 @@ def _earliest_arrivals(moves: DataFrame, hops: int) -> DataFrame:
     return by_account.agg(F.min("step").alias("first_step"), F.lit(hops).alias("min_hops"))
 
 
-def _improving(arrivals: Staged, known: DataFrame, hops: int) -> DataFrame:
+def _improving(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """The arrivals that are their account's first, or earlier than all that are known."""
-    rivals = arrivals.select("account_id").join_to(known, "account_id", how="semi")
-    by_account = arrivals.rows.union(rivals).groupBy("account_id")
-    best = by_account.agg(F.expr("min(struct(first_step, min_hops)) AS best"))
-    return best.select("account_id", "best.*").where(F.col("min_hops") == hops)
+    is_no_news = F.expr("known.account_id = new.account_id AND known.first_step <= new.first_step")
+    return arrivals.alias("new").join(known.alias("known"), is_no_news, "anti")
 
 
 def round_trips(lake: DataFrame, max_steps: int = STEPS_PER_DAY) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.functions.names import quoted
 from ledgerlake.operators.lookup import SALT, Lookup, Sides
@@ -81,9 +82,12 @@ def unmatched(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
         stored_keys = F.broadcast(match(stored_keys, source, rule, "left_semi").distinct())
     else:
         stored_keys = source.screen(stored_keys, rule.keys).distinct()
-    return source.rows.alias("source").join(
-        stored_keys.alias("target"), rule.matches(), "left_anti"
-    )
+    return absent_from(stored_keys, source, rule)
+
+
+def absent_from(stored_keys: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
+    """``unmatched``, for keys that are already cut down to those that may match."""
+    return source.rows.alias("source").join(stored_keys.alias("target"), rule.matches(), "anti")
 
 
 def existing_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
@@ -91,10 +95,10 @@ def existing_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFra
     return _merged(_marked(target, source, rule), rule, "left", target.columns)
 
 
-def inserted_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
-    """The rows that the merge adds, with 'insert'. Columns that the source lacks are null."""
-    new = unmatched(target, source, rule).to(target.schema.toNullable())
-    return new.where(F.lit(rule.inserts)).withColumn(ACTION, F.lit("insert"))
+def inserted_rows(new: DataFrame, rule: MergeRule, schema: StructType) -> DataFrame:
+    """The rows that unmatched records become, with 'insert'. Columns that they lack are null."""
+    rows = new.where(F.lit(rule.inserts)).to(schema.toNullable())
+    return rows.withColumn(ACTION, F.lit("insert"))
 
 
 def merge_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
@@ -105,7 +109,7 @@ def merge_rows(target: DataFrame, source: Lookup, rule: MergeRule) -> DataFrame:
     sides = _marked(target, source, rule)
     if source.is_small or SALT in sides.keys or not rule.inserts:
         existing = _merged(sides, rule, "left", target.columns)
-        return existing.union(inserted_rows(target, source, rule))
+        return existing.union(inserted_rows(unmatched(target, source, rule), rule, target.schema))
     return _merged(sides, rule, "full", target.columns)
 
 

@@ -79,7 +79,8 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     )
 
 
-def read_together(parts: Sequence[Staged]) -> DataFrame:
-    """The rows of staged results of one schema, as a single scan however many they are."""
+def read_together(parts: Sequence[Staged]) -> Lookup:
+    """Staged results of one schema, as a single scan however many they are."""
     like = parts[0].rows
-    return like.sparkSession.read.schema(like.schema).parquet(*(one.folder.path for one in parts))
+    rows = like.sparkSession.read.schema(like.schema).parquet(*(one.folder.path for one in parts))
+    return Lookup(rows, sum(one.n_bytes for one in parts))

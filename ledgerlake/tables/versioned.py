@@ -21,7 +21,13 @@ from pyspark.sql.types import StructField, StructType
 
 from ledgerlake import files
 from ledgerlake.functions.names import quoted
-from ledgerlake.operators.merge import MergeRule, existing_rows, inserted_rows, matching
+from ledgerlake.operators.merge import (
+    MergeRule,
+    absent_from,
+    existing_rows,
+    inserted_rows,
+    matching,
+)
 from ledgerlake.operators.ranges import clustered
 from ledgerlake.staging import Staged, stage
 from ledgerlake.tables.base import MergeCounts, Table, counting_actions, counting_rows
@@ -148,7 +154,8 @@ class VersionedTable(Table):
         with stage(matching(keys, source, rule), names=F.collect_set("_file")) as found:
             touched = _named(current, found.metrics["names"])
             existing = existing_rows(self._read(touched), source, rule)
-            new = inserted_rows(self.conform(found.rows.drop("_file")), source, rule)
+            matched = F.broadcast(found.rows) if found.is_small else found.rows.distinct()
+            new = inserted_rows(absent_from(matched, source, rule), rule, self.schema)
             if source.is_small:
                 merged, counts = counting_actions(existing.union(self._clustered(new)))
             else:
