@@ -13,6 +13,7 @@ never changed in the index, so deleting documents brings back the lines that the
 """
 
 import json
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from hashlib import sha256
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import files
-from ledgerlake.llm.batches import Columns, as_bytes, map_pieces
+from ledgerlake.llm.batches import Columns, as_bytes, in_small_batches, map_pieces
 from ledgerlake.llm.cuckoo import CuckooFilter
 from ledgerlake.llm.rows import (
     ROW_KEY,
@@ -224,7 +225,8 @@ class LineIndex:
         """The lines that their shard's filter lets through.
 
         Filters that are measured to be small go to the lines. Otherwise the lines go to the
-        filters, and a shard with a very common line is served by many tasks.
+        filters, and a shard with a very common line is served by many tasks. A shard may have any
+        number of lines that aren't repeated, so they stream past its filter in small batches.
         """
         lines = lines.select("*", self._shard())
         if self.filters.is_small:
@@ -233,8 +235,9 @@ class LineIndex:
                 lambda batches: (_passing(batch, shared.value) for batch in batches), lines.schema
             )
         lines, filters, keys = self.filters.sides(lines, ["shard"])
-        by_shard = lines.groupBy(*keys).cogroup(filters.groupBy(*keys))
-        return by_shard.applyInArrow(_probe_shard, lines.schema.toNullable()).drop(SALT)
+        both = lines.unionByName(filters, allowMissingColumns=True).repartition(*keys)
+        in_order = both.sortWithinPartitions("shard", F.isnull("slots")).drop(SALT)
+        return in_small_batches(in_order).mapInArrow(probe_in_order, in_order.drop("slots").schema)
 
 
 def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -244,6 +247,16 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     return kept
 
 
+def probe_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that pass, of rows sorted by ``shard`` in which each filter precedes its lines."""
+    held: dict[int, bytes] = {}
+    for batch in batches:
+        filters = batch.select(["shard", "slots"]).drop_null().to_pydict()
+        held.update(zip(filters["shard"], filters["slots"], strict=True))
+        yield _passing(batch.filter(batch["slots"].is_null()).drop_columns("slots"), held)
+        held = {shard: held[shard] for shard in batch["shard"][-1:].to_pylist() if shard in held}
+
+
 def _latest(log: DataFrame, *keys: str) -> DataFrame:
     values = (F.max_by(name, "version").alias(name) for name in log.columns if name not in keys)
     return log.groupBy(*keys).agg(*values)
@@ -277,9 +290,7 @@ def _digest_lines(piece: pa.RecordBatch, min_chars: int) -> Columns:
     }
 
 
-def _passing(
-    lines: pa.Table | pa.RecordBatch, slots_by_shard: dict[int, bytes]
-) -> pa.Table | pa.RecordBatch:
+def _passing(lines: pa.RecordBatch, slots_by_shard: dict[int, bytes]) -> pa.RecordBatch:
     shards, keys = lines["shard"].to_numpy(), lines["low"].to_numpy()
     passes = np.zeros(len(lines), bool)
     for shard in slots_by_shard.keys() & set(shards.tolist()):
@@ -288,10 +299,6 @@ def _passing(
     return lines.filter(passes)
 
 
-def _probe_shard(lines: pa.Table, filters: pa.Table) -> pa.Table:
-    return _passing(lines, {row["shard"]: row["slots"] for row in filters.to_pylist()})
-
-
 def _patch_filter(key: tuple[pa.Scalar], stored: pa.Table, changes: pa.Table) -> pa.Table:
     """A shard's filter after its changes, with null slots if it is full."""
     keys, enters = changes["low"].to_numpy(), changes["enters"].to_numpy()

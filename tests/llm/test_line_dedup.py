@@ -2,13 +2,16 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from itertools import chain, islice, repeat
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm.cuckoo import CuckooFilter
-from ledgerlake.llm.line_dedup import LineIndex, LineRules, drop_repeated_lines
+from ledgerlake.llm.line_dedup import LineIndex, LineRules, drop_repeated_lines, probe_in_order
+from ledgerlake.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import prose, texts_frame
 
@@ -79,6 +82,24 @@ def test_shards_are_added_as_the_index_grows(spark, docs):
     assert_same_rows(kept.select("doc_id", "text"), brute_force(docs))
 
 
+def test_a_shard_is_probed_without_waiting_for_its_last_line():
+    schema = pa.schema({"shard": pa.int32(), "low": pa.int64(), "slots": pa.binary()})
+    member, stranger = 7 << 40, 9 << 40
+    opening = pa.record_batch([[3], [None], [bytes(CuckooFilter.of(np.array([member])))]], schema)
+    lines = pa.record_batch([[3, 3], [stranger, member], [None, None]], schema)
+    probed = islice(probe_in_order(chain([opening], repeat(lines))), 4)
+    assert [batch["low"].to_pylist() for batch in probed] == [[], [member], [member], [member]]
+
+
+def test_lines_find_a_filter_that_came_many_batches_earlier(spark, docs):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, -1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    with_footer = [(doc_id, f"{text}\n{FOOTER}") for doc_id, text in docs]
+    kept = drop_repeated_lines(texts_frame(session, with_footer))
+    assert_same_rows(kept.select("doc_id", "text"), brute_force(with_footer))
+
+
 def test_deleting_every_document_empties_the_filters(spark, docs):
     rows = texts_frame(spark, [*docs, (None, docs[0][1])])
     emptied = LineIndex.empty(spark, LineRules(min_docs=1)).insert(rows).delete(rows).delete(rows)
