@@ -2,18 +2,24 @@
 
 import numpy as np
 
+from ledgerlake.llm.words import ranges
+
+# So many segments side by side cost little more per step than one does.
+_MAX_CUTS = 256
+
 
 def best_spans(
-    scores: np.ndarray, bounds: np.ndarray, penalty: float
+    scores: np.ndarray, bounds: np.ndarray, penalty: float, min_segment: int = 256
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts, in order, and the labels of the spans of the best path through each sequence.
 
     Args:
-        scores: How well each label (row) fits each item (column).
+        scores: How well each label (row) fits each item (column). All must be finite.
         bounds: The item with which each sequence starts, and then the number of items.
         penalty: What a path loses each time it changes its label.
+        min_segment: No sequence is cut more often than every so many items. It changes no result.
     """
-    lags = _lags(scores, bounds, penalty)
+    lags = _lags(scores, bounds, penalty, max(min_segment, scores.shape[1] // _MAX_CUTS))
     # Going back, a path keeps its label until that lags so far that it must have come from another.
     given_up = np.where(lags < -penalty, np.arange(lags.shape[1], dtype=np.int32), np.int32(-1))
     last_given_up = np.maximum.accumulate(given_up, axis=1)
@@ -29,24 +35,44 @@ def best_spans(
     return starts[order], labels[order]
 
 
-def _lags(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
+def _lags(scores: np.ndarray, bounds: np.ndarray, penalty: float, stride: int) -> np.ndarray:
     """How far the best path to each item and label is behind the best path to that item.
 
-    The items are laid out step by step, longest sequence first, so that each step of all the
-    sequences is one slice.
+    Long sequences are cut into segments that run side by side. A segment runs again until it has
+    started from what the one before hands over, so the result is exact. Lags beyond the penalty are
+    all alike, which makes a segment forget its start, and two passes nearly always do (Maleki,
+    Musuvathi and Mytkowicz, PPoPP 2014).
+    """
+    cuts = np.arange(0, scores.shape[1], stride)
+    cuts = cuts[cuts - bounds[np.searchsorted(bounds, cuts, "right") - 1] >= stride]
+    edges = np.union1d(bounds, cuts)
+    starts, lengths, continues = edges[:-1], np.diff(edges), np.isin(edges[:-1], cuts)
+    lags, entries = np.empty_like(scores), np.zeros((len(scores), len(starts)), scores.dtype)
+    stale = np.ones(len(starts), bool)
+    while stale.any():
+        items, found = _advance(scores, starts[stale], lengths[stale], entries[:, stale], penalty)
+        lags[:, items] = found
+        handed_over = np.where(continues, np.maximum(lags[:, starts - 1], -penalty), 0)
+        stale, entries = (handed_over != entries).any(axis=0), handed_over
+    return lags
+
+
+def _advance(
+    scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entries: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The items of the segments and their lags, given the lags with which each segment is entered.
+
+    The items are laid out step by step, longest segment first, so that each step of all the
+    segments is one slice.
     """
-    lengths = np.diff(bounds)
+    by_length = np.argsort(-lengths, kind="stable")
     n_open = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    step_starts = np.cumsum(n_open) - n_open
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
-    step_of = np.arange(scores.shape[1]) - np.repeat(bounds[:-1], lengths)
-    place = step_starts[step_of] + np.repeat(rank, lengths)
-    lags = np.empty_like(scores)
-    lags[:, place] = scores
-    before = np.zeros((len(scores), len(lengths)), scores.dtype)
-    for start, n in zip(step_starts.tolist(), n_open.tolist(), strict=True):
-        step = lags[:, start : start + n]
+    segment_of = by_length[ranges(np.zeros_like(n_open), n_open)]
+    items = starts[segment_of] + np.repeat(np.arange(len(n_open)), n_open)
+    lags, before = scores.take(items, axis=1), entries[:, by_length]
+    for end, n in zip(np.cumsum(n_open).tolist(), n_open.tolist(), strict=True):
+        step = lags[:, end - n : end]
         step += np.maximum(before[:, :n], -penalty)
         step -= np.maximum.reduce(step)
         before = step
-    return lags.take(place, axis=1)
+    return items, lags

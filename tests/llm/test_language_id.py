@@ -45,6 +45,18 @@ def test_no_labelling_beats_the_viterbi_path(sequences, penalty):
         assert worth(items, path) == max(worth(items, labelling) for labelling in every)
 
 
+@given(
+    st.lists(st.integers(0, 80), min_size=1, max_size=4),
+    st.sampled_from([0, 2, 1_000]),
+    st.integers(1, 9),
+)
+def test_cutting_sequences_into_segments_changes_no_span(lengths, penalty, min_segment):
+    scores = np.random.default_rng(lengths).normal(size=(3, sum(lengths))).astype(np.float32)
+    bounds = np.cumsum([0, *lengths])
+    uncut = best_spans(scores, bounds, penalty, min_segment=1_000)
+    assert np.array_equal(best_spans(scores, bounds, penalty, min_segment), uncut)
+
+
 def test_held_out_documents_of_the_sample_get_their_language(spark, corpus_dirs):
     docs = queries.read_table(spark, corpus_dirs["sample"], "documents")
     found = queries.language_id(spark, corpus_dirs["sample"]).join(docs, "doc_id")
