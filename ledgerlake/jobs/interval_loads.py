@@ -20,6 +20,7 @@ from ledgerlake.functions.wall_clock import at, duration
 from ledgerlake.jobs.interval_loop import run_intervals
 from ledgerlake.jobs.retries import Retrier
 from ledgerlake.jobs.writes import WriteReport, append_if_any, append_missing
+from ledgerlake.operators.frequent import watching_for_hot_keys
 from ledgerlake.operators.ordered import slice_count
 from ledgerlake.operators.time_ranges import TimeRanges
 from ledgerlake.plans.intervals import DEFAULT_INTERVAL, TimeWindow
@@ -27,7 +28,8 @@ from ledgerlake.plans.requests import scheduled_window
 from ledgerlake.schema import FIELD_NAMES, RECORD_SCHEMA, TRANSACTIONS_SCHEMA, columns
 from ledgerlake.session import LOCAL_ZONE
 from ledgerlake.sources.attempts import BOUNDS, PastLoads, successes
-from ledgerlake.sources.feed import Feed
+from ledgerlake.sources.feed import RAW_FIELD_NAMES, Feed
+from ledgerlake.staging import stage
 from ledgerlake.tables import Table, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -76,8 +78,13 @@ def load_intervals(
     def load(first: datetime, last: datetime) -> None:
         span = TimeWindow(first, last)
         fetched = feed.within(span)
-        _set_aside(fetched, quarantine)
+        watched, copies = watching_for_hot_keys(fetched.raw, RAW_FIELD_NAMES)
+        with stage(Feed(watched).rejects()) as rejects:
+            append_missing(quarantine, rejects.rows)
         records = fetched.records(*bounds_around(F.col("event_ts")))
+        if copies.get["is_hot"]:
+            # Worth a second shuffle, ahead of which each task combines its own copies.
+            records = records.distinct()
         distinct = _distinct_by_interval(records, span.count(length))
         table.replace_where(span.holds(start), distinct, grouped=True)
         logger.info("loaded %s into %s", span, table.name)

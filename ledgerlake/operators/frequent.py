@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import among, quoted
@@ -11,6 +11,8 @@ from ledgerlake.operators.ordered import slice_count
 
 # With this many, counts are off by less than 0.03% of all values.
 _TRACKED_VALUES = 10_000
+# With this many, a key that has 0.4% of the rows can't go unnoticed.
+_WATCHED_VALUES = 1_000
 _SKETCH_MERGERS = 1024
 _MIN_HOT_ROWS = 10
 # Parts go to tasks by their hash, so several will meet in one. Small parts even that out.
@@ -48,6 +50,17 @@ def key_hash(like: DataFrame, keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'{quoted(key)}::{types[key]}' for key in keys)})"
 
 
+def watching_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """The rows, and whether any key ``is_hot``, which is known once a write has read them.
+
+    This takes no pass of its own. The write must have no shuffle, or the answer may be lost.
+    """
+    top = f"approx_top_k(xxhash64({', '.join(map(quoted, keys))}), 1, {_WATCHED_VALUES})"
+    share = f"greatest(count(*) / {slice_count(rows.sparkSession)}, {_MIN_HOT_ROWS})"
+    seen = Observation()
+    return rows.observe(seen, F.expr(f"(get({top}, 0).count >= {share}) IS TRUE AS is_hot")), seen
+
+
 class HotKeys:
     """The keys that hold more than a task's share of the rows; false if there is none.
 

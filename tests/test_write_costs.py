@@ -47,7 +47,7 @@ def rows_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(event_log)
             event_log.stop()
-        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     moved.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     moved.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
@@ -125,6 +125,14 @@ def test_a_backfill_shuffles_each_record_once(spark):
     assert moved.shuffled == moved.written == 600
 
 
+def test_a_backfill_combines_the_copies_of_a_hot_record_before_any_shuffle(spark):
+    table = scratch.catalog_table(spark, "load", interval_loads.INTERVALS_SCHEMA, "interval_start")
+    feed = feed_of(spark, *[(1, "5")] * 3_000, *((no % 12 + 1, f"{no}.5") for no in range(50)))
+    with rows_moved(spark) as moved:
+        interval_loads.load_intervals(feed, table, scratch.quarantine_table(spark), hours(0, 12))
+    assert table.read().count() == 51 and moved.shuffled < 300
+
+
 def test_a_scheduled_run_looks_only_at_the_partition_of_its_day(spark, capsys):
     table = scratch.catalog_table(spark, "runs", interval_loads.RUNS_SCHEMA, "window_day")
     run = frame(spark, "request_id bigint, window_day date", [(1, hour(0).date())])
