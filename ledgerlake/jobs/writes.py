@@ -134,7 +134,7 @@ def upsert(
     """Merge records that are already unique by key. No records is no error here."""
     if rule.inserts and table.is_empty():
         return _logged(table, MergeCounts(0, table.append(records, maxRecordsPerFile=batch_rows)))
-    with stage(table.with_declared_types(records)) as source:
+    with stage(table.with_declared_types(records), **table.source_metrics(records, rule)) as source:
         return merge_staged(table, source, rule, batch_rows)
 
 

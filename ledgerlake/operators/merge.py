@@ -30,6 +30,8 @@ class MergeRule:
         nulls_match: Whether null equals null in the key. By default it doesn't, as in SQL, so a
             record with a null key part is inserted by every merge that brings it.
         inserts: Whether a record without a match is inserted.
+        joins_all_records: Whether records with a null key part enter every join, although they
+            can't match. The result is the same, but several joins can then share one shuffle.
     """
 
     keys: Sequence[str]
@@ -37,11 +39,14 @@ class MergeRule:
     only_if_newer: Sequence[str] = ()
     nulls_match: bool = False
     inserts: bool = True
+    joins_all_records: bool = False
 
     def matches(self, target: str = "target", source: str = "source") -> Column:
         """The join condition between the two named relations."""
-        equals = "<=>" if self.nulls_match else "="
-        parts = (f"{target}.{key} {equals} {source}.{key}" for key in map(quoted, self.keys))
+        equals = "<=>" if self.nulls_match or self.joins_all_records else "="
+        parts = [f"{target}.{key} {equals} {source}.{key}" for key in map(quoted, self.keys)]
+        if self.joins_all_records and not self.nulls_match:
+            parts += [f"{target}.{key} IS NOT NULL" for key in map(quoted, self.keys)]
         return F.expr(" AND ".join(parts))
 
     def can_match(self) -> Column:
@@ -125,9 +130,11 @@ def _marked(target: DataFrame, source: Lookup, rule: MergeRule) -> Sides:
 
 
 def _merged(sides: Sides, rule: MergeRule, how: str, names: Sequence[str]) -> DataFrame:
+    # Where a matched key can't be null it serves as the mark, and the source is shuffled as it is.
+    mark = "_is_sent" if rule.nulls_match else f"source.{quoted(rule.keys[0])}"
     action = (
         F.when(F.isnull("_is_stored"), "insert")
-        .when(F.col("_is_sent") & rule.may_update(), "update")
+        .when(F.isnotnull(mark) & rule.may_update(), "update")
         .otherwise("keep")
     )
 

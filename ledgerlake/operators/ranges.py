@@ -2,9 +2,9 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZType
 
 from ledgerlake.functions.names import quoted
 from ledgerlake.functions.wall_clock import STEPS_PER_DAY
@@ -12,6 +12,7 @@ from ledgerlake.functions.wall_clock import STEPS_PER_DAY
 RANGED_TYPES = IntegralType | DateType | TimestampNTZType
 _MAX_VALUES = 10_000
 _MAX_RANGES = 16
+_TRACKED_VALUES = 4 * _MAX_VALUES
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
@@ -23,15 +24,33 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
     return by_day.drop("_day").sortWithinPartitions(name)
 
 
-def ranges_around(rows: DataFrame, column: str) -> Column:
+def tally(column: StructField) -> Column:
+    """Aggregate of bounded size: how often the column holds each number or day."""
+    return F.expr(f"approx_top_k({_number_or_day(column)}, {_MAX_VALUES}, {_TRACKED_VALUES})")
+
+
+def tallied(counts: list[Row] | None, n_rows: int) -> set[int | None] | None:
+    """All values of a ``tally`` of so many rows, or None if there is none or it may lack some.
+
+    The sketch is exact until it is full. Then it takes counts from far more values than it
+    reports, so that those no longer add up to the number of rows.
+    """
+    if counts is None or sum(count for _, count in counts) != n_rows:
+        return None
+    return {value for value, _ in counts}
+
+
+def ranges_around(rows: DataFrame, column: str, found: set[int | None] | None = None) -> Column:
     """A filter, fit for a file scan, that keeps the numbers or the days which the rows have.
 
     It is a few ranges with the widest gaps left out, so a stray value doesn't make it cover all.
+    The rows are read only if their values haven't been ``found`` already.
     """
     data_type, name = rows.schema[column].dataType, quoted(column)
     is_number = isinstance(data_type, IntegralType)
-    values = rows.selectExpr(f"{name if is_number else f'unix_date(date({name}))'} AS value")
-    found = {value for (value,) in values.distinct().take(_MAX_VALUES + 1)}
+    values = rows.selectExpr(f"{_number_or_day(rows.schema[column])} AS value")
+    if found is None:
+        found = {value for (value,) in values.distinct().take(_MAX_VALUES + 1)}
     if len(found) > _MAX_VALUES:
         bounds, has_null = list(values.selectExpr("min(value)", "max(value)").first()), True
     else:
@@ -48,3 +67,8 @@ def ranges_around(rows: DataFrame, column: str) -> Column:
 
     ranges = map(between, bounds[::2], bounds[1::2])
     return F.expr(" OR ".join([*ranges, f"{name} IS NULL" if has_null else "false"]))
+
+
+def _number_or_day(column: StructField) -> str:
+    name = quoted(column.name)
+    return name if isinstance(column.dataType, IntegralType) else f"unix_date(date({name}))"

@@ -38,12 +38,23 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The current rows."""
 
-    def near(self, rows: DataFrame, keys: Sequence[str]) -> Column:
-        """A filter that keeps all that equals one of ``rows`` in the keys, and lets scans skip."""
-        ranged = [key for key in keys if isinstance(self.schema[key].dataType, RANGED_TYPES)]
-        if not ranged:
+    def near(self, rows: DataFrame, keys: Sequence[str], values: set | None = None) -> Column:
+        """A filter that keeps all that equals one of ``rows`` in the keys, and lets scans skip.
+
+        The rows aren't read if their ``values`` of ``cluster_by`` are known from a tally.
+        """
+        if not (ranged := self._ranged(keys)):
             return F.lit(True)
-        return ranges_around(rows, self.cluster_by if self.cluster_by in ranged else ranged[0])
+        if self.cluster_by in ranged:
+            return ranges_around(rows, self.cluster_by, values)
+        return ranges_around(rows, ranged[0])
+
+    def _ranged(self, keys: Sequence[str]) -> list[str]:
+        return [key for key in keys if isinstance(self.schema[key].dataType, RANGED_TYPES)]
+
+    def source_metrics(self, records: DataFrame, rule: MergeRule) -> dict[str, Column]:
+        """Aggregates that spare ``merge`` a pass, if they are taken while its source is staged."""
+        return {}
 
     def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that equal one of ``rows`` in the keys, and as few others as is practical."""

@@ -28,7 +28,7 @@ from ledgerlake.operators.merge import (
     inserted_rows,
     matching,
 )
-from ledgerlake.operators.ranges import clustered
+from ledgerlake.operators.ranges import clustered, tallied, tally
 from ledgerlake.staging import Staged, stage
 from ledgerlake.tables.base import MergeCounts, Table, counting_actions, counting_rows
 from ledgerlake.tables.notes import Notes
@@ -111,6 +111,12 @@ class VersionedTable(Table):
         """The rows of a version, by default the current one."""
         return self._read(self.version(version).files)
 
+    def source_metrics(self, records: DataFrame, rule: MergeRule) -> dict[str, Column]:
+        keys = [key for key in rule.keys if key == self.cluster_by and key in records.columns]
+        if rule.set_columns and self._ranged(keys):
+            return {"tally": tally(self.schema[self.cluster_by])}
+        return {}
+
     def is_empty(self) -> bool:
         return not self.version().files
 
@@ -145,16 +151,22 @@ class VersionedTable(Table):
     def merge(self, source: Staged, rule: MergeRule, **options: str | int) -> MergeCounts:
         """Look up the keys, and rewrite only the files that hold a match.
 
-        If the source is small, neither step shuffles a stored row.
+        If the source is small, neither step shuffles a stored row. A large one is shuffled once
+        for both the updates and the inserts, unless hot keys have to be salted.
         """
-        current = self.version()
-        near = self._read(current.files).where(self.near(source.rows, rule.keys))
+        current, values = self.version(), tallied(source.metrics.get("tally"), source.n_rows)
+        near = self._read(current.files).where(self.near(source.rows, rule.keys, values))
         file_name = F.col("_metadata.file_name") if current.files else F.lit("")
         keys = near.select(*map(quoted, rule.keys), file_name.alias("_file"))
         with stage(matching(keys, source, rule), names=F.collect_set("_file")) as found:
             touched = _named(current, found.metrics["names"])
+            both_joins_shuffle = rule.inserts and not source.is_small and not found.is_small
+            rule = replace(rule, joins_all_records=both_joins_shuffle)
             existing = existing_rows(self._read(touched), source, rule)
-            matched = F.broadcast(found.rows) if found.is_small else found.rows.distinct()
+            matched = F.broadcast(found.rows) if found.is_small else found.rows
+            if source.is_small and not found.is_small:
+                # Only the lookup of a small source leaves a stored key's copies in.
+                matched = matched.distinct()
             new = inserted_rows(absent_from(matched, source, rule), rule, self.schema)
             if source.is_small:
                 merged, counts = counting_actions(existing.union(self._clustered(new)))

@@ -13,6 +13,7 @@ from ledgerlake.operators.dedup import count_copies, keep_last
 from ledgerlake.operators.frequent import frequent_values
 from ledgerlake.operators.ordered import SLICE, Slices, with_previous, with_row_number
 from ledgerlake.operators.quantiles import exact_quantiles, with_quantile
+from ledgerlake.operators.ranges import tallied, tally
 from ledgerlake.operators.shape import Shaper, select_range
 from ledgerlake.operators.time_ranges import TimeRanges
 from ledgerlake.schema import Field
@@ -101,6 +102,15 @@ def test_previous_row_is_found_across_slices(cluster_like, skewed):
     assert_same_rows(linked.selectExpr("no", "previous.no AS previous_no"), expected)
 
 
+@pytest.mark.parametrize("n_values", [0, 10_000, 10_001, 49_200, 59_000, 200_000])
+def test_a_tally_gives_all_values_or_none(spark, n_values):
+    once = spark.range(n_values, numPartitions=1).selectExpr("nullif(id, 0) AS value")
+    rows = once.union(once.selectExpr("1L")).coalesce(1)
+    (counts,) = rows.agg(tally(rows.schema["value"])).first()
+    values = {value or None for value in range(n_values)}
+    assert tallied(counts, 2 * n_values) == (values if n_values <= 10_000 else None)
+
+
 def test_quantiles_are_exact(cluster_like, skewed):
     rows = frame(cluster_like, SKEWED_SCHEMA, skewed)
     percents = {"p1": 1, "p50": 50, "p100": 100}

@@ -89,6 +89,19 @@ def test_a_batch_too_large_to_broadcast_shuffles_only_the_rows_it_repeats(cluste
     assert moved.shuffled < 5 * batch.count()
 
 
+def test_a_large_merge_has_one_pass_for_both_updates_and_inserts(cluster_like, tmp_path):
+    lake, n_stored = adopted_lake(cluster_like, tmp_path), ROWS_PER_DAY * N_DAYS
+    n_sent, first = 5 * n_stored, n_stored - ROWS_PER_DAY
+    records = entries(cluster_like.range(first, first + n_sent), "new")
+    before = set(files_of(lake.read()))
+    with rows_moved(cluster_like) as moved:
+        counts = upsert(lake, records, MergeRule(["step", "id"], ["note"]))
+    assert counts == (ROWS_PER_DAY, n_sent - ROWS_PER_DAY)
+    assert len(before - set(files_of(lake.read()))) == 1
+    # The other three passes stage the records, build the bitmap and look up the keys.
+    assert moved.read < 4.2 * n_sent and moved.shuffled < 4.2 * n_sent
+
+
 def test_a_batch_of_totals_writes_only_the_accounts_that_it_changes(spark, tmp_path):
     state = totals.account_state(Feed(stream_files(spark, f"{tmp_path}/feed*", "txn_feed")))
     table, raw = scratch.empty_table(spark, state.schema), feed_of(spark, *[(1, "5")] * 200).raw
