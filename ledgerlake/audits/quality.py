balance_continuity_breaks: keep settled movements out of the last shuffle

Symptom: balance_continuity_breaks shuffled 286 MB for a feed of 0.06 GB.
Evidence: All 1.96 million movements were shuffled twice, 97 MB and 93 MB. Every account was cut into time slices, however few rows it had, and every row went on to the window that links the slices.
Fix: Cut only the busy accounts, which the pass that finds the cuts now finds too. After the first window, pass on only the breaks and the first and last rows of those accounts' slices.
Effect: at 1 GB of input CPU 354 -> 418 s, shuffle 2.97 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.73 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1847 -> 1398 s, shuffle 18.11 -> 13.68 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 4.36 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 459 -> 473 s, shuffle 3.00 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.72 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -110,14 +110,18 @@ def continuity_breaks(feed: Feed) -> DataFrame:
     movements = records.selectExpr("record_no", "event_ts", sides).where(
         F.col("account_id").startswith("C") & is_finite("old_balance") & is_finite("new_balance")
     )
-    linked = with_previous(
-        Slices(feed.raw, ["event_ts", "record_no"]).assign(movements),
+    ids = (name for name in feed.raw.columns if name.lower() in ("nameorig", "namedest"))
+    accounts = [to_string(F.col(name).cast("string")) for name in ids]
+    slices = Slices(feed.raw, ["event_ts", "record_no"], keys=accounts)
+    gap = F.abs(F.col("old_balance") - F.col("previous.new_balance"))
+    breaks = with_previous(
+        slices.assign_if_large(movements, "account_id"),
         keys=["account_id"],
         order_by=["event_ts", "record_no", "side_no"],
         columns=["record_no", "new_balance"],
+        where=gap > BALANCE_TOLERANCE,
     )
-    gap = F.abs(F.col("old_balance") - F.col("previous.new_balance"))
-    return linked.where(gap > BALANCE_TOLERANCE).selectExpr(
+    return breaks.selectExpr(
         "record_no",
         "elt(side_no, 'origin', 'destination') AS side",
         "account_id",

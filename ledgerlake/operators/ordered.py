@@ -7,19 +7,23 @@ cuts come from approximate quantiles, which affect the balance of the work but n
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import INFINITY
+from ledgerlake.functions.names import among
 
 SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 8192
 _PROBES_PER_SLICE = 200
 _EXACT_IN_DOUBLE = 2**53
+# A key is worth cutting if this many like it would hold more rows than a slice.
+_LARGE_KEYS_PER_SLICE = 4
+_TRACKED_PER_LARGE_KEY = 10
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -34,22 +38,29 @@ class Slices:
     The order columns are non-null numbers or wall-clock times. Where very many rows tie in one
     column, the next one splits them. ``like`` only has to be distributed roughly like the rows to
     be sliced, so a raw table can stand in for something costly that is derived from it.
+
+    Each of ``keys`` gives a key to which a row of ``like`` belongs. With them, the pass that finds
+    the cuts also finds the keys that are large enough to need cutting.
     """
 
-    def __init__(self, like: DataFrame, order_by: Sequence[str]):
+    def __init__(self, like: DataFrame, order_by: Sequence[str], keys: Sequence[Column] = ()):
         self._count = slice_count(like.sparkSession)
         types = dict(like.dtypes)
         self._numbers = [_as_number(name, types[name]) for name in order_by]
         shares = ", ".join(f"{k / self._count}D" for k in range(1, self._count))
         # Estimated from all rows, the cuts would need a large summary from every task.
         fraction = min(1.0, _PROBES_PER_SLICE * self._count / max(like.count(), 1))
-        cuts = like.sample(fraction, seed=0).selectExpr(
-            *(
-                f"percentile_approx({number}, array({shares}), {4 * self._count})"
-                for number in self._numbers
-            )
+        quantiles = (
+            F.expr(f"percentile_approx({number}, array({shares}), {4 * self._count})")
+            for number in self._numbers
         )
-        self._cuts = [Counter(column_cuts or [0.0]) for column_cuts in cuts.first()]
+        n_keys = _LARGE_KEYS_PER_SLICE * self._count
+        sizes = F.lit(n_keys), F.lit(_TRACKED_PER_LARGE_KEY * n_keys)
+        sketches = F.array(*(F.call_function("approx_top_k", F.xxhash64(k), *sizes) for k in keys))
+        probes = like.sample(fraction, seed=0)
+        n_probes, frequent, *cuts = probes.agg(F.count("*"), sketches, *quantiles).first()
+        self._cuts = [Counter(column_cuts or [0.0]) for column_cuts in cuts]
+        self._large_keys = {hashed for hashed, n in chain(*frequent) if n * n_keys >= n_probes}
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``_slice``, a number that never falls as the order rises."""
@@ -73,6 +84,11 @@ class Slices:
             slice_no, is_tied = F.col(SLICE), F.col("_is_tied")
         return rows.drop("_is_tied")
 
+    def assign_if_large(self, rows: DataFrame, key: str) -> DataFrame:
+        """``assign``, except that a small ``key`` stays in one piece, with a null ``_slice``."""
+        is_large = among(f"xxhash64({key})", self._large_keys)
+        return self.assign(rows).withColumn(SLICE, F.when(is_large, F.col(SLICE)))
+
 
 def _as_number(name: str, type_name: str) -> str:
     """A double that never falls as the column rises. Adding zero turns -0 into 0."""
@@ -98,14 +114,22 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> Data
 
 
 def with_previous(
-    sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    columns: Sequence[str],
+    where: Column | None = None,
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``columns`` of the key's preceding row, or null.
 
     The rows must have been given slices of this order, and no two rows of a key may tie in it. The
     first row of a slice finds its predecessor in a second window, where only the outer rows of the
-    key's slices meet.
+    key's slices meet. A key whose slice is null is in one piece and needs only the first window.
+
+    ``where`` filters the result and may use ``previous``. A row that fails it is dropped ahead of
+    the second window, unless it is an outer row of a slice.
     """
+    wanted = F.lit(True) if where is None else where
     current = F.struct(*columns)
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order_by)
     linked = sliced.withColumns(
@@ -114,4 +138,6 @@ def with_previous(
     slice_if_inner = F.when(F.col("previous").isNotNull(), F.col("_next_slice"))
     across = Window.partitionBy(*keys, slice_if_inner).orderBy(*order_by)
     previous = F.coalesce("previous", F.lag(current).over(across))
-    return linked.withColumn("previous", previous).drop(SLICE, "_next_slice")
+    is_outer = F.isnotnull(SLICE) & slice_if_inner.isNull()
+    needed = linked.where(is_outer | wanted)
+    return needed.withColumn("previous", previous).where(wanted).drop(SLICE, "_next_slice")

@@ -1,8 +1,12 @@
 """Building small inputs, and comparing results whatever their order."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
 
 import duckdb
@@ -44,6 +48,33 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Afterwards: how many rows the block's jobs have ``read``, ``shuffled`` and ``written``."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), place, settings
+        )
+        context.listenerBus().waitUntilEmpty()
+        event_log.start()
+        context.addSparkListener(event_log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    moved.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    moved.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    moved.written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 def files_of(rows: DataFrame) -> list[Path]:
     """The local files that the DataFrame reads."""
     return sorted(Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles())

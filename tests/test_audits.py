@@ -9,7 +9,7 @@ from ledgerlake.sources.datasets import SCHEMAS
 from ledgerlake.sources.feed import Feed
 from ledgerlake.tables import scratch
 from tests.feed_rows import feed_of, hour, hours
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, rows_moved
 
 
 def record(step: int | None, amount: float | None, **more) -> dict:
@@ -156,6 +156,37 @@ def test_a_resent_record_breaks_no_chain_of_balances_but_a_gap_does(spark):
     )
 
 
+def test_only_breaks_and_the_edges_of_a_busy_account_are_shuffled_again(cluster_like):
+    n_records, n_accounts = 4_000, 1_000
+
+    def payment(no: int) -> dict:
+        """A busy account pays each of the others in turn. Its balance jumps every 100 records."""
+        paid, turn = no + no // 100, no // n_accounts
+        pays = dict(nameorig="C" + " " * (no % 50), oldbalanceorg=-paid, newbalanceorig=-paid - 1)
+        gets = dict(namedest=f"C{no % n_accounts}", oldbalancedest=turn, newbalancedest=turn + 1)
+        return dict(event_ts=hour(no)) | {name: str(value) for name, value in (pays | gets).items()}
+
+    feed = raw_feed(cluster_like, *map(payment, range(n_records)))
+    with rows_moved(cluster_like) as moved:
+        found = quality.continuity_breaks(feed)["record_no", "previous_record_no"].collect()
+    assert_same_rows(found, ((no, no - 1) for no in range(100, n_records, 100)))
+    # Each record is shuffled once, and so are its two movements.
+    assert moved.shuffled < 3.1 * n_records
+
+
+def test_odd_records_neither_hide_nor_make_a_break(cluster_like):
+    pays = dict(event_ts=hour(1), nameorig="C1", oldbalanceorg="9", newbalanceorig="7")
+    to_itself = pays | dict(namedest=" C1", oldbalancedest="6", newbalancedest="8")
+    odd = [dict(nameorig=None), dict(nameorig=""), dict(event_ts=None), dict(oldbalanceorg="nan")]
+    feed = raw_feed(cluster_like, *(pays | change for change in odd), {}, to_itself)
+    twice = Feed(feed.raw.union(feed.raw))
+    assert_same_rows(
+        quality.continuity_breaks(twice), [(5, "destination", "C1", hour(1), 6.0, 5, 7.0)]
+    )
+    for raw in (feed.raw.drop("namedest"), feed.raw.limit(0)):
+        assert quality.continuity_breaks(Feed(raw)).isEmpty()
+
+
 def test_only_the_exact_text_1_is_an_alarm(spark):
     cases = [("1", "1"), ("1", " 1"), ("1", None), ("0", "1"), ("0", "0"), (None, "1")]
     rows = [dict(isfraud=label, flagged=alarm) for label, alarm in cases]

@@ -102,6 +102,22 @@ def test_previous_row_is_found_across_slices(cluster_like, skewed):
     assert_same_rows(linked.selectExpr("no", "previous.no AS previous_no"), expected)
 
 
+@pytest.mark.parametrize("hot", ["-1", "NULL"])
+def test_only_a_large_key_is_cut_and_a_filter_loses_no_predecessor(cluster_like, hot):
+    numbers = cluster_like.range(4_000)
+    rows = numbers.selectExpr(f"IF(id % 2 = 0, {hot}, id % 1000) AS key", "id AS no")
+    sliced = Slices(rows, ["no"], keys=[F.col("key")]).assign_if_large(rows, "key")
+    assert sliced.where(F.isnull(SLICE) != (F.col("no") % 2 == 1)).isEmpty()
+    assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 200
+    wanted = F.expr("previous IS NULL OR previous.no % 3 = 0")
+    linked = with_previous(sliced, ["key"], ["no"], ["no"], where=wanted)
+    pairs = ((no, no - (1_000 if no % 2 else 2)) for no in range(4_000))
+    assert_same_rows(
+        linked.selectExpr("no", "previous.no AS previous_no"),
+        ((no, last if last >= 0 else None) for no, last in pairs if last < 0 or last % 3 == 0),
+    )
+
+
 @pytest.mark.parametrize("n_values", [0, 10_000, 10_001, 49_200, 59_000, 200_000])
 def test_a_tally_gives_all_values_or_none(spark, n_values):
     once = spark.range(n_values, numPartitions=1).selectExpr("nullif(id, 0) AS value")

@@ -1,12 +1,6 @@
 """A small write costs what it brings, however large the table is."""
 
-import json
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
-from pathlib import Path
-from tempfile import TemporaryDirectory
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -22,38 +16,11 @@ from ledgerlake.streaming import totals
 from ledgerlake.streaming.runner import Batch, Run
 from ledgerlake.tables import VersionedTable, scratch
 from tests.feed_rows import feed_of, hour, hours
-from tests.helpers import assert_same_rows, files_of, frame, plan_of
+from tests.helpers import assert_same_rows, files_of, frame, plan_of, rows_moved
 
 ROWS_PER_DAY, N_DAYS = 2_400, 10
 
 
-@contextmanager
-def rows_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Afterwards: how many rows the block's jobs have ``read``, ``shuffled`` and ``written``."""
-    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
-    settings = context.getConf().set("spark.eventLog.compress", "false")
-    settings.set("spark.eventLog.rolling.enabled", "false")
-    with TemporaryDirectory() as folder:
-        place = jvm.java.net.URI(Path(folder).as_uri())
-        event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-            "events", jvm.scala.Option.empty(), place, settings
-        )
-        context.listenerBus().waitUntilEmpty()
-        event_log.start()
-        context.addSparkListener(event_log)
-        try:
-            yield moved
-        finally:
-            context.listenerBus().waitUntilEmpty()
-            context.removeSparkListener(event_log)
-            event_log.stop()
-        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    moved.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
-    moved.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
-    moved.written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
-
-
 def entries(ids: DataFrame, note: str) -> DataFrame:
     return ids.selectExpr(f"int(id * 24 div {ROWS_PER_DAY} + 1) AS step", "id", f"'{note}' AS note")
 
