@@ -1,7 +1,8 @@
 """Loads of whole deliveries: the CSV snapshot, and all three sources at once."""
 
 import logging
-from functools import reduce
+from contextlib import ExitStack
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ledgerlake.schema import FIELD_NAMES, RECORD_SCHEMA, columns
 from ledgerlake.sources import messages
 from ledgerlake.sources.csv_files import CsvFiles
 from ledgerlake.sources.feed import Feed
+from ledgerlake.sources.shaped import Shaped
 from ledgerlake.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -38,21 +40,34 @@ def load_transactions(
     many intervals that holds, and not at all if it is empty. The table notes the folder and the
     window with the rows. So a retry adds nothing, be it the job's own or a scheduler's, while a run
     for another window appends the records again.
+
+    The job's own retry goes on from the step that failed. Files that it has parsed aren't read
+    again, and nothing of that is kept for a later run.
     """
     if window.start >= window.end:
         logger.info("the window %s is empty", window)
         return WriteReport()
     run = f"{qualified(table.spark, folder)} for {window}"
+    until_run_ends = ExitStack()
+
+    @cache
+    def parsed_lines() -> Shaped:
+        with CsvFiles.from_folder(table.spark, folder) as files:
+            return until_run_ends.enter_context(files.shape().staged())
+
+    @cache
+    def quarantine_rejects() -> None:
+        append_missing(quarantine, parsed_lines().rejects())
 
     def load() -> WriteReport:
         if table.has_run(run):
             logger.info("%s already holds %s", table.name, run)
             return WriteReport()
-        with CsvFiles.from_folder(table.spark, folder) as files, files.shape().staged() as lines:
-            append_missing(quarantine, lines.rejects())
-            return append_if_any(table, lines.records(), batch_rows=batch_rows, run=run)
+        quarantine_rejects()
+        return append_if_any(table, parsed_lines().records(), batch_rows=batch_rows, run=run)
 
-    return (retrier or Retrier(max_retries=3)).run(load, run)
+    with until_run_ends:
+        return (retrier or Retrier(max_retries=3)).run(load, run)
 
 
 def combine_sources(

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,10 +16,12 @@ from ledgerlake.jobs.retries import Retrier
 from ledgerlake.jobs.writes import upsert
 from ledgerlake.operators.merge import MergeRule
 from ledgerlake.schema import TRANSACTIONS_SCHEMA
+from ledgerlake.sources.csv_files import CsvFiles
 from ledgerlake.sources.datasets import SCHEMAS
+from ledgerlake.staging import shared_folder
 from ledgerlake.tables import VersionedTable, scratch
 from tests.feed_rows import START, feed_of, hour, hours
-from tests.helpers import assert_same_rows, files_of, frame
+from tests.helpers import assert_same_rows, files_of, frame, rows_moved
 from tests.plain_python import HEADER
 
 
@@ -120,6 +123,44 @@ def test_a_retry_after_the_append_of_the_main_job_doubles_nothing(spark, tmp_pat
     assert (retrier.n_errors, table.read().count(), quarantine.read().count()) == (2, 1, 1)
 
 
+@pytest.fixture
+def odd_delivery(tmp_path) -> str:
+    """A folder with 501 distinct records and 5 rejects. All lines, broken ones too, are made up."""
+    records = [f"{step},DEBIT,1.5,,,,,,,0" for step in range(500)]
+    lines = [*records, ",,,,,,,,,", "", "short", "x,DEBIT,1.5,,,,,,,0"]
+    (tmp_path / "twice.csv").write_text("\n".join([",".join(HEADER), *lines, *lines]))
+    (tmp_path / "refused.csv").write_text("step,type\n1,DEBIT")
+    (tmp_path / "empty.csv").touch()
+    return str(tmp_path)
+
+
+def test_a_retry_after_a_failed_write_repeats_only_that_write(spark, odd_delivery, break_after):
+    def load(n_failures: int):
+        table = scratch.catalog_table(spark, "lake", TRANSACTIONS_SCHEMA)
+        quarantine, retrier = scratch.quarantine_table(spark), Retrier(first_pause_seconds=0)
+        break_after(table, "_write_aside", lambda call: call <= n_failures)
+        with rows_moved(spark) as moved:
+            file_loads.load_transactions(odd_delivery, table, quarantine, hours(0, 4), retrier)
+        assert (table.read().count(), quarantine.read().count()) == (501, 5)
+        return moved
+
+    assert load(n_failures=2).written - load(n_failures=0).written == 2 * 501
+
+
+def test_the_steps_of_a_load_share_its_retries_and_leave_nothing(spark, odd_delivery, break_after):
+    table = scratch.catalog_table(spark, "lake", TRANSACTIONS_SCHEMA)
+    quarantine, retrier = scratch.quarantine_table(spark), Retrier(first_pause_seconds=0)
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("staged-*"))
+    break_after(CsvFiles, "shape", lambda call: call == 1)
+    break_after(quarantine, "append", lambda call: call == 1)
+    break_after(table, "_write_aside", lambda call: True)
+    with pytest.raises(LoadFailedError, match="failed 4 times"):
+        file_loads.load_transactions(odd_delivery, table, quarantine, hours(0, 4), retrier)
+    assert (table.read().count(), quarantine.read().count()) == (0, 5)
+    assert set(shared.glob("staged-*")) == before
+
+
 @pytest.mark.parametrize("stop_after", ["append_run", "replace_where", "has_run"])
 def test_a_stopped_archiving_neither_loses_nor_doubles_a_row(spark, break_after, stop_after):
     live = lake_of(spark, (-1, 1.0), (2, 2.0), (2, 2.0), (5, 5.0), (None, 0.0))
